@@ -1,0 +1,36 @@
+"""Removing repeats from a stream."""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from farelane.operators.records import message_records, parse_records
+
+
+def thin_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop repeats among neighbouring rows, before any shuffle.
+
+    Unlike a batch ``distinct``, streaming deduplication has no map-side step, so a flood of copies
+    of one row would all be sent to one task. This leaves one for each Arrow batch.
+    """
+    names = list(keys)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(names)).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(names, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
+def drop_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Pass on each key once, however late it comes again. Only the keys are kept as state."""
+    return thin_repeats(rows, keys).dropDuplicates(list(keys))
+
+
+def distinct_trips(messages: DataFrame) -> DataFrame:
+    """Turn a stream of messages into a stream of clean trips."""
+    return parse_records(drop_repeats(message_records(messages), ["record"]))
