@@ -32,13 +32,13 @@ def fare_percentiles(trips: DataFrame) -> DataFrame:
 
 
 def route_fare_outliers(trips: DataFrame, min_fares: int = 10, spreads: int = 3) -> DataFrame:
-    """List the trips whose fare lies more than ``spreads`` interquartile ranges outside the
-    quartiles of their route. Routes with fewer than ``min_fares`` fares are not judged.
+    """List the fares more than ``spreads`` interquartile ranges beyond their route's quartiles.
+
+    Routes with fewer than ``min_fares`` fares have no usual range and are left out.
     """
-    fares = priced(trips)
     # Most routes are ridden once, and are left behind before any fare is ranked.
-    routes = trips.groupBy(*ROUTE).count().where(F.col("count") >= min_fares).drop("count")
-    regular = priced(Lookup(routes, ROUTE).join(trips, "semi"))
+    routes = trips.groupBy(*ROUTE).count().where(F.col("count") >= min_fares)
+    regular = priced(Lookup(routes, ROUTE, weight="count").join(trips, "semi"))
     quartiles = exact_percentiles(
         regular,
         ROUTE,
@@ -50,8 +50,8 @@ def route_fare_outliers(trips: DataFrame, min_fares: int = 10, spreads: int = 3)
     lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
     margin = (upper - lower) * spreads
     return (
-        Lookup(quartiles, ROUTE)
-        .join(fares)
+        Lookup(quartiles, ROUTE, weight="route_fares")
+        .join(priced(trips))
         .where(~F.col("fare").between(lower - margin, upper + margin))
         .select(*RAW_FIELDS, lower.cast("double"), upper.cast("double"), "route_fares")
     )

@@ -9,6 +9,7 @@ from farelane.operators.graphs import connected_components
 from farelane.operators.joins import Lookup
 from farelane.operators.readings import located, priced, timed
 from farelane.schema import RAW_FIELDS, ROUTE
+from farelane.workspace import materialize
 
 
 def shared_ride_candidates(trips: DataFrame, within: int = 5 * MINUTE) -> DataFrame:
@@ -34,9 +35,9 @@ def shared_ride_candidates(trips: DataFrame, within: int = 5 * MINUTE) -> DataFr
         .withColumn("partner_count", until_end - F.coalesce(before, F.lit(0)) - 1)
         .withColumn("nearest_seconds", nearest)
         .where(F.col("is_own_day") & (F.col("partner_count") > 0))
-        .select(*moment, "partner_count", "nearest_seconds")
+        .select(*moment, "count", "partner_count", "nearest_seconds")
     )
-    return Lookup(company, moment).join(rides).drop(*moment)
+    return Lookup(company, moment, weight="count").join(rides).drop(*moment, "count")
 
 
 def same_ride_groups(trips: DataFrame, within: int = MINUTE) -> DataFrame:
@@ -50,7 +51,7 @@ def same_ride_groups(trips: DataFrame, within: int = MINUTE) -> DataFrame:
         F.min("node").alias("group_key"), F.count("*").alias("group_size")
     )
     return (
-        Lookup(groups, ["component"])
+        Lookup(groups, ["component"], weight="group_size")
         .join(members)
         .select(F.col("node").alias("key"), "group_key", "group_size")
     )
@@ -64,26 +65,27 @@ def _same_ride_links(trips: DataFrame, within: int) -> DataFrame:
     ride = [*ROUTE, "passenger_count", "fare"]
     moment = [*ride, "pickup_second"]
     entries = located(timed(priced(trips.where(F.col("key") != ""))), PICKUP).select("key", *moment)
-    moments = entries.groupBy(*moment).agg(F.min("key").alias("first"), F.max("key").alias("last"))
+    moments = entries.groupBy(*moment).agg(
+        F.min("key").alias("first"), F.max("key").alias("last"), F.count("*").alias("rows")
+    )
 
     in_order = Window.partitionBy(*ride, "day").orderBy("pickup_second")
     follows = F.col("pickup_second") - F.lag("pickup_second").over(in_order) <= within
-    anchor = F.when(follows, F.lag("first").over(in_order)).when(
-        F.col("first") != F.col("last"), F.col("first")
-    )
-    anchors = (
+    target = F.when(follows, F.lag("first").over(in_order)).when(F.col("rows") > 1, F.col("first"))
+    linked = materialize(
         _in_overlapping_days(moments, within)
-        .withColumn("target", anchor)
+        .withColumn("target", target)
         .where(F.col("is_own_day") & F.col("target").isNotNull())
-        .select(*moment, "target")
-    )
-    return (
-        Lookup(anchors, moment)
-        .join(entries)
-        .select(F.col("key").alias("source"), "target")
-        .where(F.col("source") != F.col("target"))
     )
 
+    # First and last are all the keys of most seconds; only fuller ones need their rows again.
+    is_full = F.col("rows") > 2
+    links = linked.where(~is_full).select(F.explode(F.array("first", "last")), "target")
+    full = Lookup(linked.where(is_full).select(*moment, "rows", "target"), moment, weight="rows")
+    if full.row_count:
+        links = links.union(full.join(entries).select("key", "target"))
+    return links.toDF("source", "target").where(F.col("source") != F.col("target")).distinct()
+
 
 def _in_overlapping_days(moments: DataFrame, margin: int) -> DataFrame:
     """Put each second in its ``day``, and also in another day that is within the margin.

@@ -30,12 +30,12 @@ def sample_by_month(trips: DataFrame, one_in: int = 100, seed: int = 0) -> DataF
         drawn.groupBy(*MONTH, "band")
         .count()
         .withColumns({"quota": wanted - taken_before, "sample_weight": rows / wanted})
-        .where(F.col("quota") > 0)
     )
     place = F.row_number().over(Window.partitionBy(*MONTH, "band").orderBy("lot", *RAW_FIELDS))
     return (
-        Lookup(quotas, [*MONTH, "band"])
+        Lookup(quotas, [*MONTH, "band"], weight="count")
         .join(drawn)
+        .where(F.col("quota") > 0)
         .withColumn("place", place)
         .where(F.col("place") <= F.col("quota"))
         .select(*trips.columns, "sample_weight")

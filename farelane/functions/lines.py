@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from farelane.schema import HEADER
 
 # Eight fields, the third having a space before any colon, which is what gives a pickup hour.
-_RECORD = r"\A[^,]*+,[^,]*+,[^,: ]*+ [^,]*+(?:,[^,]*+){5}"
-_EIGHT_FIELDS = r"\A(?:[^,]*+,){7}"
+_RECORD = r"\A[^,]*,[^,]*,[^,: ]* [^,]*(?:,[^,]*){5}"
+_EIGHT_FIELDS = r"\A(?:[^,]*,){7}"
 
 
 def record(line: Column) -> Column:

@@ -15,8 +15,6 @@ _CLOSING = r'\\n\""'
 
 # Printable ASCII other than the quote and the backslash: what JSON carries unchanged.
 _PLAIN = r"[ !#-\[\]-~]"
-_PLAIN_TEXT = rf"\A{_PLAIN}*+\z"
-_PLAIN_PAYLOAD = rf"\A\Q{_OPENING}\E{_PLAIN}*+\Q{_CLOSING}\E\z"
 
 # Spark's JSON reader forgives single quotes and trailing text, so the grammar is checked first.
 # The quantifiers are possessive to keep long payloads off the regex engine's stack.
@@ -39,16 +37,22 @@ _ESCAPES = {
 def encode_line(line: Column) -> Column:
     """Return the pure-ASCII payload for a line that is given without its ending."""
     twice = F.regexp_replace(_escaped(line), r'["\\]', r"\\$0")
-    body = F.when(line.rlike(_PLAIN_TEXT), line).otherwise(twice)
+    body = F.when(_is_plain(line), line).otherwise(twice)
     return F.concat(F.lit(_OPENING), body, F.lit(_CLOSING))
 
 
 def decode_payload(payload: Column) -> Column:
     """Return the line in a payload, less one final LF or CRLF; null if it is not in the format."""
-    text = payload.cast("string")
-    framed = F.substring(text, len(_OPENING) + 1, F.octet_length(text) - len(_OPENING + _CLOSING))
+    text, data = payload.cast("string"), payload.cast("binary")
+    body_bytes = F.octet_length(data) - len(_OPENING + _CLOSING)
+    body = F.substring(data, len(_OPENING) + 1, body_bytes).cast("string")
+    is_framed = text.startswith(_OPENING) & text.endswith(_CLOSING)
     unescaped = F.regexp_replace(_json_string(_json_string(text)), r"\r?\n\z", "")
-    return F.when(text.rlike(_PLAIN_PAYLOAD), framed).when(F.is_valid_utf8(text), unescaped)
+    return F.when(is_framed & _is_plain(body), body).when(F.is_valid_utf8(text), unescaped)
+
+
+def _is_plain(text: Column) -> Column:
+    return ~text.contains("\\") & ~text.contains('"') & text.rlike(r"\A[ -~]*\z")
 
 
 def _json_string(text: Column) -> Column:
@@ -56,16 +60,16 @@ def _json_string(text: Column) -> Column:
 
 
 def _escaped(text: Column) -> Column:
-    """Escape text for JSON, taking it as runs of plain characters and single other ones."""
+    """Escape text for JSON, taking it as runs of plain or non-ASCII characters and single others."""
     short = F.create_map(*map(F.lit, chain.from_iterable(_ESCAPES.items())))
 
     def escape(piece: Column) -> Column:
         units = F.lower(F.hex(F.encode(piece, "UTF-16BE")))
         return F.coalesce(
-            F.when(piece.rlike(_PLAIN_TEXT), piece),
+            F.when(_is_plain(piece), piece),
             F.try_element_at(short, piece),
             F.regexp_replace(units, ".{4}", r"\\u$0"),
         )
 
-    pieces = F.regexp_extract_all(text, F.lit(rf"(?s){_PLAIN}++|."), 0)
+    pieces = F.regexp_extract_all(text, F.lit(rf"(?s){_PLAIN}+|[^\x00-~]+|."), 0)
     return F.array_join(F.transform(pieces, escape), "")

@@ -1,17 +1,21 @@
 """Graph algorithms on DataFrames of ``source`` and ``target`` nodes.
 
-Each step is written to the shared folder, so plans stay short and a lost executor costs only
-its current tasks.
+Progress is written to the shared folder as it is made, so plans stay short and a lost executor
+costs little to make up for.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.operators.joins import Lookup
+from farelane.session import small_frame
 from farelane.workspace import materialize, materialize_measured
 
 COST_TYPE = "decimal(28,4)"
 
+_EVERY_NODE = -(1 << 63)
+_STEPS_PER_CUT = 5
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Return every edge along with its reverse."""
@@ -59,9 +63,12 @@ def _followed(merges: list[Lookup]) -> DataFrame:
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Give each ``node`` its ``outgoing`` and ``incoming`` edge ``weight`` and its ``score``.
+    """Give each ``node``, a bigint, its ``outgoing`` and ``incoming`` ``weight`` and ``score``.
 
     Scores start equal and sum to 1. A node without outgoing edges hands its score to all nodes.
+
+    The part of the score that all nodes have in common is held by one extra node. That makes a
+    step a single join and sum against edges that stay where they are, with no total to wait for.
     """
     edges = materialize(edges)
     ends = edges.unpivot("weight", ["source", "target"], "end", "node")
@@ -69,34 +76,33 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         F.sum(F.when(F.col("end") == end, F.col("weight")).otherwise(0)).alias(name)
         for end, name in (("source", "outgoing"), ("target", "incoming"))
     ]
-    totals = Lookup(ends.groupBy("node").agg(*weights), ["node"])
-    nodes, node_count = totals.frame, max(totals.row_count, 1)
-    # Kept partitioned by target, the edges are summed in place at every step.
-    moves = (
-        totals.join(edges, names=["source", "outgoing", "incoming"])
-        .select("source", "target", (F.col("weight") / F.col("outgoing")).alias("share"))
-        .repartition("target")
-        .persist()
+    nodes = Lookup(ends.groupBy("node").agg(*weights), ["node"])
+    node_count = max(nodes.row_count, 1)
+
+    along_edges = nodes.join(edges, names=["source", "outgoing", "incoming"]).select(
+        "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
     )
+    undirected = F.when(F.col("outgoing") > 0, 1 - damping).otherwise(1.0) / node_count
+    shares = along_edges.union(nodes.frame.select("node", F.lit(_EVERY_NODE), undirected))
+    common = shares.groupBy(F.lit(_EVERY_NODE).alias("source"), "target").agg(F.sum("share"))
+    transitions = shares.union(common).repartition("source").persist()
 
-    # A score is what a node received along edges plus an even part of everything else.
-    carrying, score = moves, F.lit(1 / node_count)
-    scored = nodes
+    start = [(_EVERY_NODE, 1 / node_count)]
+    held = small_frame(edges.sparkSession, start, "node bigint, score double")
     try:
-        for _ in range(iterations):
-            arriving = F.sum(score * F.col("share")) * damping
-            inflow = Lookup(
-                carrying.groupBy(F.col("target").alias("node")).agg(arriving.alias("received")),
-                ["node"],
-                total=F.sum("received"),
+        for step in range(1, iterations + 1):
+            held = (
+                transitions.join(held.toDF("source", "score").hint("shuffle_hash"), "source")
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
             )
-            even_part = (1 - (inflow.metrics["total"] or 0)) / node_count
-            score = F.coalesce("received", F.lit(0.0)) + even_part
-            carrying = inflow.join(moves, "left", names=["source", "received"])
-            scored = inflow.join(nodes, "left")
+            if step % _STEPS_PER_CUT == 0 or step == iterations:
+                held = materialize(held)
     finally:
-        moves.unpersist()
-    return scored.select(*nodes.columns, score.alias("score"))
+        transitions.unpersist()
+    in_common = held.where(F.col("node") == _EVERY_NODE).select("score").scalar()
+    score = F.coalesce("score", F.lit(0.0)) + in_common
+    return nodes.frame.join(held, "node", "left").withColumn("score", score)
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -105,26 +111,24 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     Edges have a positive decimal ``cost`` and are read at every step; ``origins`` has the starting
     nodes. Only nodes that improved in one step are expanded in the next, until none does.
     """
+
+    def stored(paths: DataFrame) -> Lookup:
+        return Lookup(paths, ["node"], improvements=F.count_if("improved"))
+
+    def path(node: str, cost: Column, hops: Column) -> list[Column]:
+        columns = {"node": F.col(node), "cost": cost.cast(COST_TYPE), "hops": hops}
+        return [*(c.alias(name) for name, c in columns.items()), F.lit(True).alias("improved")]
+
     edges = edges.select("source", "target", F.col("cost").alias("edge_cost"))
-    known = materialize(
-        origins.select(
-            "node",
-            F.lit(0).cast(COST_TYPE).alias("cost"),
-            F.lit(0).alias("hops"),
-            F.lit(True).alias("improved"),
-        )
-    )
-    while True:
-        frontier = Lookup(known.where("improved"), ["node"])
-        if frontier.row_count == 0:
-            return known.drop("improved")
-        offers = frontier.join(edges, names=["source", "cost", "hops", "improved"]).select(
-            F.col("target").alias("node"),
-            (F.col("cost") + F.col("edge_cost")).cast(COST_TYPE).alias("cost"),
-            (F.col("hops") + 1).alias("hops"),
-            "improved",
+    known = stored(origins.select(path("node", F.lit(0), F.lit(0))))
+    while known.metrics["improvements"]:
+        offers = (
+            known.join(edges, names=["source", "cost", "hops", "improved"])
+            .where("improved")
+            .select(path("target", F.col("cost") + F.col("edge_cost"), F.col("hops") + 1))
         )
         # False sorts first, so an offer that only equals the known path is no improvement.
-        candidates = known.withColumn("improved", F.lit(False)).unionByName(offers)
+        candidates = known.frame.withColumn("improved", F.lit(False)).unionByName(offers)
         best = F.min(F.struct("cost", "hops", "improved")).alias("best")
-        known = materialize(candidates.groupBy("node").agg(best).select("node", "best.*"))
+        known = stored(candidates.groupBy("node").agg(best).select("node", "best.*"))
+    return known.frame.drop("improved")

@@ -25,11 +25,17 @@ class Lookup:
     it is broadcast. Otherwise the join is shuffled, with the rows of each hot key spread over
     several tasks and that key's lookup row repeated for each.
 
-    Further aggregates over its rows can be named as keywords and read from ``metrics``.
+    Args:
+        weight: a column that says how many rows each key will meet; keys that the lookup lacks
+            must then be rare. Without one, hot keys are found from a sample of the rows, which
+            decides only where they are joined.
+        metrics: further aggregates over the lookup's rows, to be read from ``metrics``.
     """
 
-    def __init__(self, frame: DataFrame, keys: Sequence[str], **metrics: Column):
-        self.keys = list(keys)
+    def __init__(
+        self, frame: DataFrame, keys: Sequence[str], weight: str | None = None, **metrics: Column
+    ):
+        self._keys, self._weight = list(keys), weight
         self.frame, self.metrics = materialize_measured(
             frame, _rows=F.count("*"), _bytes=F.sum(_row_bytes(frame)), **metrics
         )
@@ -37,41 +43,37 @@ class Lookup:
         self.size: int = self.metrics.pop("_bytes") or 0
 
     def join(
-        self,
-        rows: DataFrame,
-        how: str = "inner",
-        *,
-        names: Sequence[str] | None = None,
-        like: DataFrame | None = None,
+        self, rows: DataFrame, how: str = "inner", *, names: Sequence[str] | None = None
     ) -> DataFrame:
-        """Join rows, as the left side, to the lookup.
+        """Join rows, as the left side, to the lookup. A stream needs a lookup with a weight.
 
         Args:
             how: ``inner``, ``left``, ``semi`` or ``anti``.
             names: other names for all the lookup's columns, in order.
-            like: a batch whose keys are spread like those of ``rows``; needed if that is a stream.
         """
-        lookup = self.frame.toDF(*names) if names else self.frame
-        keys = [lookup.columns[self.frame.columns.index(key)] for key in self.keys]
+        renamed = dict(zip(self.frame.columns, names or self.frame.columns, strict=True))
+        lookup, keys = self.frame.toDF(*renamed.values()), [renamed[key] for key in self._keys]
         limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         if self.size <= limit:
             return rows.join(F.broadcast(lookup), keys, how)
-        shards = hot_key_shards(rows if like is None else like, keys)
-        return _salted_join(rows, lookup, keys, how, shards)
+        if self._weight is None:
+            loads = rows.sample(_SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*keys)).count()
+        else:
+            loads = lookup.select(F.xxhash64(*keys), renamed[self._weight])
+        return _salted_join(rows, lookup, keys, how, _shards_of_hot_keys(loads))
 
 
-def hot_key_shards(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Map the hash of each key that would overfill a task to the number of shards it needs.
+def _shards_of_hot_keys(loads: DataFrame) -> dict[int, int]:
+    """From key hashes and their row counts, find those that need several tasks, and how many.
 
-    A sample is enough, as it decides only where rows are joined. There are at most four hot keys
-    for each shuffle partition.
+    There are at most four such keys for each shuffle partition.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(loads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     all_shards = partitions * _SHARDS_PER_PARTITION
-    sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(_SAMPLE_FRACTION, seed=0)
-    counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(all_shards + 1))
-    shard_rows = max(counts.pop(None, 0) / all_shards, 1)
-    return {key: math.ceil(n / shard_rows) for key, n in counts.items() if n > shard_rows}
+    loads, metrics = materialize_measured(loads.toDF("key_hash", "rows"), total=F.sum("rows"))
+    shard_rows = max((metrics["total"] or 0) / all_shards, 1)
+    hot = loads.where(F.col("rows") > shard_rows).collect()
+    return {key_hash: math.ceil(rows / shard_rows) for key_hash, rows in hot}
 
 
 def _salted_join(

@@ -13,7 +13,7 @@ _BANDS_PER_DOUBLING = 16
 
 
 def with_previous(
-    frame: DataFrame, groups: Sequence[str], position: str, band_bits: int = 20
+    frame: DataFrame, groups: Sequence[str], position: str, band_bits: int = 16
 ) -> DataFrame:
     """Add ``previous``, a struct of the row before this one in its group; null for the first.
 
@@ -86,5 +86,7 @@ def exact_percentiles(
 
 def _magnitude_band(value: Column) -> Column:
     """Cut numbers into order-preserving bands about 4% wide: under 2,100 for any 64-bit value."""
-    signed = F.coalesce(value.cast("double"), F.lit(0.0))
-    return F.floor(F.signum(signed) * F.log2(F.abs(signed) + 1) * _BANDS_PER_DOUBLING)
+    signed = value.cast("double")
+    band = F.floor(F.signum(signed) * F.log2(F.abs(signed) + 1) * _BANDS_PER_DOUBLING)
+    # A key that cannot be null adds no filter to one side of the join, so both share one shuffle.
+    return F.coalesce(band, F.lit(0))

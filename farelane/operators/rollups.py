@@ -61,10 +61,9 @@ def route_ranking(trips: DataFrame, top_n: int | None = None) -> DataFrame:
     level = [*MONTH, "total_ride"]
     busier = Window.partitionBy(*MONTH).orderBy(F.desc("total_ride"))
     rank = F.sum("count").over(busier) - F.col("count") + 1
-    ranks = routes.groupBy(*level).count().select(*level, rank.alias("route_rank"))
-    if top_n is not None:
-        ranks = ranks.where(F.col("route_rank") <= top_n)
-    return Lookup(ranks, level).join(routes).select(*routes.columns, "route_rank")
+    ranks = routes.groupBy(*level).count().withColumn("route_rank", rank)
+    ranked = Lookup(ranks, level, weight="count").join(routes).select(*routes.columns, "route_rank")
+    return ranked if top_n is None else ranked.where(F.col("route_rank") <= top_n)
 
 
 def busiest_order(keys: Sequence[str]) -> list[Column]:
@@ -99,7 +98,7 @@ def with_busiest_positions(report: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     place = F.col("serial") - F.col("first_serial") + 1
     return (
-        Lookup(runs, run)
+        Lookup(runs, run, weight="rows")
         .join(numbered)
         .select(
             *report.columns,

@@ -67,3 +67,14 @@ def refresh_touched_months(staged: DataFrame, stored: DataFrame, root: str) -> L
     trips = touched.join(stored.select(*TRIP_COLUMNS), "semi").unionByName(added)
     write_reports(trips, root, keep_other_months=True)
     return touched
+
+
+@scratch_scope()
+def apply_delivery(
+    spark: SparkSession, staging_table: str, table: str, root: str | None = None
+) -> None:
+    """Merge a staged delivery into a trip table and, given a root, refresh the touched months."""
+    staged = snapshot_table(spark, staging_table)
+    if root is not None:
+        refresh_touched_months(staged, snapshot_table(spark, table), root)
+    merge_new_trips(staged, table)

@@ -23,7 +23,7 @@ _VALUE_FIELDS = RAW_FIELDS[1:]
 def key_conflicts(trips: DataFrame) -> Lookup:
     """Find the keys that occur in several rows, with their ``row_count``, from the keys alone."""
     counts = trips.groupBy("key").agg(F.count("key").alias("row_count"))
-    return Lookup(counts.where(F.col("row_count") > 1), ["key"])
+    return Lookup(counts.where(F.col("row_count") > 1), ["key"], weight="row_count")
 
 
 def repeated_keys(trips: DataFrame) -> DataFrame:

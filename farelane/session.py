@@ -3,6 +3,7 @@
 Jobs accept any session: their results depend on neither its time zone nor its ANSI mode.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,12 +17,17 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+# Recording the Python call site of every expression makes plans several times slower to build.
+_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
+_settings_lock = threading.RLock()
+
 
 def build_session(
     name: str = "farelane", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session; whatever is not given here is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName(name).config(map={**_SETTINGS, **(settings or {})})
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
@@ -36,14 +42,15 @@ def is_local(spark: SparkSession) -> bool:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session has not chosen."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    with _settings_lock:
+        missing = [name for name in settings if spark.conf.get(name, None) is None]
         for name in missing:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in missing:
+                spark.conf.unset(name)
 
 
 def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:

@@ -18,7 +18,7 @@ from farelane.sources.topics import FolderBroker, read_topic
 from farelane.streaming import corrections, ingestion, live_reports, scoring
 from farelane.streaming.gate import StreamGate
 from farelane.streaming.live_reports import LiveReport
-from farelane.streaming.replay import time_slices
+from farelane.streaming.replay import replay_in_order
 from farelane.workspace import Workspace
 
 BOTH_TOPICS = (TRIP_TOPIC, CORRECTION_TOPIC)
@@ -37,10 +37,12 @@ def stream_bounded_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive in time order through an ingest that remembers only a day of trips."""
     table, checkpoint = _new_table(spark)
     broker = FolderBroker(Workspace(spark).path("topics"))
-    for messages in time_slices(archive.trip_messages(spark, data_dir), REPLAY_BATCHES):
-        broker.deliver(messages)
-        query = ingestion.consume(spark, checkpoint, broker, [TRIP_TOPIC], table, "24 hours")
-        query.awaitTermination()
+    replay_in_order(
+        archive.trip_messages(spark, data_dir),
+        broker,
+        lambda: ingestion.ingest(read_topic(spark, broker), table, checkpoint, "24 hours"),
+        REPLAY_BATCHES,
+    )
     return read_table(spark, table)
 
 
@@ -143,7 +145,13 @@ def stream_gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate the trip topic batch by batch; show each month's published and set-aside trips."""
     root, checkpoint = _new_folder(spark)
     gate = StreamGate(spark, root, default_suite())
-    gate.start(_messages(spark, data_dir), checkpoint).awaitTermination()
+    broker = FolderBroker(Workspace(spark).path("topics"))
+    replay_in_order(
+        archive.trip_messages(spark, data_dir),
+        broker,
+        lambda: gate.start(read_topic(spark, broker), checkpoint),
+        REPLAY_BATCHES,
+    )
     return (
         gate.report(FARES_BY_MONTH)
         .join(gate.set_aside.read().groupBy(*MONTH).count(), list(MONTH), "full")

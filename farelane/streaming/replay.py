@@ -1,24 +1,33 @@
 """Replaying a message archive in the order in which it was sent."""
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from farelane.sources.topics import FolderBroker
 
-def time_slices(messages: DataFrame, count: int) -> Iterator[DataFrame]:
-    """Cut an archive into equal stretches of ``msg_time``, oldest first.
 
-    Files come in no particular order, so a job with a watermark must be given one stretch at a
-    time. An empty archive is a single empty stretch.
+def replay_in_order(
+    messages: DataFrame, broker: FolderBroker, start: Callable[[], StreamingQuery], stretches: int
+) -> None:
+    """Deliver an archive in equal stretches of ``msg_time``, running a job to its end after each.
+
+    A file stream takes files in no useful order, so this is how to give history to a job that
+    expects time to move forward.
     """
-    micros = F.unix_micros("msg_time")
+    for stretch in _stretches(messages, stretches):
+        broker.deliver(stretch)
+        start().awaitTermination()
+
+
+def _stretches(messages: DataFrame, count: int) -> list[DataFrame]:
+    micros, sent = F.unix_micros("msg_time"), F.col("msg_time")
     first, last = messages.agg(F.min(micros), F.max(micros)).first()
     if first is None:
-        yield messages
-        return
+        return [messages]
     span = last - first + 1
     cuts = [F.timestamp_micros(F.lit(first + span * step // count)) for step in range(count + 1)]
-    for start, end in pairwise(cuts):
-        yield messages.where((F.col("msg_time") >= start) & (F.col("msg_time") < end))
+    return [messages.where((sent >= start) & (sent < end)) for start, end in pairwise(cuts)]

@@ -10,7 +10,7 @@ from farelane.models.tariff import Tariff
 from farelane.operators.joins import Lookup
 from farelane.operators.records import message_records, parse_records
 from farelane.schema import RAW_FIELDS
-from farelane.streaming.repeats import distinct_trips, drop_repeats
+from farelane.streaming.repeats import distinct_trips, thin_repeats
 from farelane.streaming.sinks import append_stream
 
 
@@ -28,14 +28,14 @@ def alert_on_fares(
     The medians are computed once for each start. Repeats are dropped after the comparison, so the
     state holds alerts rather than all trips.
     """
-    past_rides = paid_rides(history)
-    usual = Lookup(usual_fares(past_rides).where(F.col("history_rides") >= min_history), CELL_PAIR)
+    usual = usual_fares(paid_rides(history)).where(F.col("history_rides") >= min_history)
     alerts = (
-        usual.join(paid_rides(parse_records(message_records(messages))), like=past_rides)
+        Lookup(usual, CELL_PAIR, weight="history_rides")
+        .join(paid_rides(parse_records(thin_repeats(message_records(messages), ["record"]))))
         .where(F.col("fare") > F.col("usual_fare") * factor)
         .select(*RAW_FIELDS, F.col("usual_fare").cast("double"), "history_rides")
     )
-    return append_stream(drop_repeats(alerts, RAW_FIELDS), table, checkpoint, interval)
+    return append_stream(alerts.dropDuplicates(list(RAW_FIELDS)), table, checkpoint, interval)
 
 
 def score_fares(

@@ -17,6 +17,8 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # No job emits rows when the watermark moves, so expiry can wait for the next batch.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
