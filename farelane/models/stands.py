@@ -56,8 +56,10 @@ def cluster_pickups(trips: DataFrame, count: int = 12, seed: int = 0) -> DataFra
             F.count("*").alias("rides"), *(F.avg(name).alias(name) for name in points.columns)
         )
     )
-    clusters = []
-    if fullest := _fullest_cells(blocks, count):
+    fullest = _fullest_cells(blocks, count)
+    if len(fullest) < count:
+        clusters = _settle(points, fullest, count) if fullest else []
+    else:
         clusters, obvious = in_parallel(
             spark,
             [

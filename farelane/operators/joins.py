@@ -15,7 +15,10 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 
 _FIELD_BYTES = 16
 _SAMPLE_FRACTION = 0.01
-_SHARDS_PER_PARTITION = 4
+# A key is hot from this part of a task's fair share of the rows. Its shards are far smaller, since
+# they are dealt to tasks by hash and several may meet.
+_HOT_SHARE = 1 / 4
+_SHARD_SHARE = 1 / 32
 
 
 class Lookup:
@@ -69,11 +72,10 @@ def _shards_of_hot_keys(loads: DataFrame) -> dict[int, int]:
     There are at most four such keys for each shuffle partition.
     """
     partitions = int(loads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    all_shards = partitions * _SHARDS_PER_PARTITION
     loads, metrics = materialize_measured(loads.toDF("key_hash", "rows"), total=F.sum("rows"))
-    shard_rows = max((metrics["total"] or 0) / all_shards, 1)
-    hot = loads.where(F.col("rows") > shard_rows).collect()
-    return {key_hash: math.ceil(rows / shard_rows) for key_hash, rows in hot}
+    task_rows = (metrics["total"] or 0) / partitions
+    hot = loads.where(F.col("rows") > max(task_rows * _HOT_SHARE, 1)).collect()
+    return {key_hash: math.ceil(rows / (task_rows * _SHARD_SHARE)) for key_hash, rows in hot}
 
 
 def _salted_join(

@@ -8,6 +8,15 @@ from pyspark.sql.types import StructType
 
 from farelane.schema import MONTH
 
+# Enough that a small month seldom shares a bucket with a large one and is split along with it, and
+# few enough that Spark still tracks the size of each.
+_BUCKETS = 1000
+
+
+def gathered(frame: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Arrange rows for writing: one task for a small partition, many for a large one."""
+    return frame.hint("rebalance", _BUCKETS, *by) if by else frame
+
 
 def write_partitioned(
     frame: DataFrame,
@@ -19,11 +28,10 @@ def write_partitioned(
 ) -> None:
     """Replace a partitioned dataset, or only those of its partitions that the frame has rows for.
 
-    Rebalancing gives a small partition one file and splits a large one over many tasks. Rows
-    follow ``order`` within each file, which needs no global sort.
+    Rows follow ``order`` within each file, which needs no global sort.
     """
     (
-        frame.hint("rebalance", *by)
+        gathered(frame, by)
         .sortWithinPartitions(*by, *order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")

@@ -8,11 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane.filesystem import Location
-from farelane.sources.datasets import with_empty_text
+from farelane.session import default_settings
+from farelane.sources.datasets import gathered, with_empty_text
 from farelane.workspace import materialize
 
 STREAM_LOG = "_spark_metadata"
 
+_INFER_PARTITION_TYPES = "spark.sql.sources.partitionColumnTypeInference.enabled"
+
 
 @dataclass(frozen=True)
 class TableLayout:
@@ -48,8 +51,9 @@ def table_location(spark: SparkSession, name: str) -> str:
 
 
 def register_table(spark: SparkSession, name: str, path: str) -> None:
-    """Enter existing Parquet files in the catalog, without copying them."""
-    spark.catalog.createTable(name, path=Location(spark, path).uri(), source="parquet")
+    """Enter existing Parquet files in the catalog, uncopied, with partition values as text."""
+    with default_settings(spark, {_INFER_PARTITION_TYPES: "false"}):
+        spark.catalog.createTable(name, path=Location(spark, path).uri(), source="parquet")
     if table_layout(spark, name).partition_columns:
         spark.catalog.recoverPartitions(name)
 
@@ -77,7 +81,7 @@ def save_table(frame: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
 
     With ``partition_by``, a small partition gets one file and a large one several.
     """
-    writer = _arranged(frame, partition_by).write.format("parquet").partitionBy(*partition_by)
+    writer = gathered(frame, partition_by).write.format("parquet").partitionBy(*partition_by)
     writer.mode("overwrite").saveAsTable(name)
 
 
@@ -88,7 +92,7 @@ def append_table(frame: DataFrame, name: str) -> None:
     if Location(spark, f"{layout.location}/{STREAM_LOG}").exists():
         raise ValueError(f"{name} is written by a stream, whose log would hide appended rows")
     in_order = frame.select(spark.table(name).columns)
-    _arranged(in_order, layout.partition_columns).write.insertInto(name)
+    gathered(in_order, layout.partition_columns).write.insertInto(name)
 
 
 def rewrite_table(spark: SparkSession, name: str, rewrite: Callable[[DataFrame], DataFrame]) -> str:
@@ -107,15 +111,14 @@ def rewrite_table(spark: SparkSession, name: str, rewrite: Callable[[DataFrame],
 
     layout = table_layout(spark, name)
     folder = posixpath.join(posixpath.dirname(layout.location), f"{name.split('.')[-1]}_{edition}")
-    content = _arranged(rewrite(read_table(spark, name)), layout.partition_columns)
+    content = gathered(rewrite(read_table(spark, name)), layout.partition_columns)
     writer = content.write.format("parquet").partitionBy(*layout.partition_columns)
     writer.option("path", folder).saveAsTable(successor)
 
     backup = f"{name}_before_{edition}"
     spark.sql(f"ALTER TABLE {name} RENAME TO {backup}")
     spark.sql(f"ALTER TABLE {successor} RENAME TO {name}")
+    if layout.partition_columns:
+        # Renaming moves a managed table's folder, and not every catalog updates the partitions.
+        spark.sql(f"REPAIR TABLE {backup} SYNC PARTITIONS")
     return backup
-
-
-def _arranged(frame: DataFrame, partition_columns: Sequence[str]) -> DataFrame:
-    return frame.hint("rebalance", *partition_columns) if partition_columns else frame
