@@ -1,10 +1,14 @@
-"""Estimates from small summaries that merge, in place of shuffling every distinct value."""
+"""Estimates from small summaries that merge, in place of shuffling every distinct value.
+
+Each task makes its own sketches. They are merged in two steps, by groups of tasks and then
+overall, so that no task has to read those of all others.
+"""
 
 import math
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from farelane.operators.readings import priced
@@ -12,7 +16,9 @@ from farelane.schema import MONTH, ROUTE
 
 # 2^14 registers: a standard error of 0.8% in at most 16 KB.
 DISTINCT_PRECISION = 14
-RANK_ACCURACY = 1000
+# The size of a KLL sketch whose ranks are right to about 0.15%.
+RANK_PRECISION = 2000
+MERGE_GROUPS = 256
 
 FILTER_WORDS = 4
 FILTER_BITS_PER_KEY = 14
@@ -21,10 +27,13 @@ FILTER_BITS_PER_KEY = 14
 def monthly_summaries(trips: DataFrame) -> DataFrame:
     """Summarize each month as its ride count and HyperLogLog sketches of its routes and keys."""
     # The sketch would skip empty text, which is a value here, so it is given hashes.
-    return trips.groupBy(*MONTH).agg(
-        F.count("*").alias("total_ride"),
-        F.hll_sketch_agg(F.xxhash64(*ROUTE), DISTINCT_PRECISION).alias("route_sketch"),
-        F.hll_sketch_agg(F.xxhash64("key"), DISTINCT_PRECISION).alias("key_sketch"),
+    hashes = {"route_sketch": F.xxhash64(*ROUTE), "key_sketch": F.xxhash64("key")}
+    parts = _by_task_group(trips, *MONTH).agg(
+        F.count("*").alias("rides"),
+        *(F.hll_sketch_agg(value, DISTINCT_PRECISION).alias(name) for name, value in hashes.items()),
+    )
+    return parts.groupBy(*MONTH).agg(
+        F.sum("rides").alias("total_ride"), *(F.hll_union_agg(name).alias(name) for name in hashes)
     )
 
 
@@ -43,31 +52,35 @@ def distinct_estimates(summaries: DataFrame) -> DataFrame:
 
 
 def approx_fare_percentiles(trips: DataFrame) -> DataFrame:
-    """Estimate high and median fares by year and hour of day, to within 0.1% in rank."""
+    """Estimate median and high fares by year and hour of day. Every estimate is an actual fare."""
     shares = {"p50_fare": 0.5, "p90_fare": 0.9, "p99_fare": 0.99}
-    fare = F.col("fare").cast("double")
-    estimates = F.percentile_approx(fare, list(shares.values()), RANK_ACCURACY)
-    return (
-        priced(trips)
-        .groupBy("pickup_year", "pickup_hour")
-        .agg(
-            F.count("*").alias("fare_count"),
-            *(estimates[position].alias(name) for position, name in enumerate(shares)),
-        )
+    slot = ["pickup_year", "pickup_hour"]
+    sketch = F.kll_sketch_agg_double(F.col("fare").cast("double"), RANK_PRECISION)
+    parts = _by_task_group(priced(trips), *slot).agg(sketch.alias("sketch"))
+    merged = F.kll_merge_agg_double("sketch", RANK_PRECISION)
+    return parts.groupBy(*slot).agg(
+        F.kll_sketch_get_n_double(merged).alias("fare_count"),
+        *(F.kll_sketch_get_quantile_double(merged, F.lit(p)).alias(n) for n, p in shares.items()),
     )
 
 
 def heavy_routes(trips: DataFrame, one_in: int = 500) -> DataFrame:
     """Find every route with more than one in ``one_in`` rides, and none with under half of that.
 
-    A Misra-Gries sketch with k counters is off by at most 3.5 / k of the rides. It is sized so
-    that this is less than the distance from the cut to either of the two limits.
+    A Misra-Gries sketch of k routes is off by less than 3 / k of the rides. It is sized so that
+    this is the distance from the cut to either of the two limits.
     """
-    route = F.to_json(F.array(*ROUTE))
-    frequent = F.call_function("approx_top_k", route, F.lit(2 * one_in), F.lit(16 * one_in))
+    tracked = F.lit(12 * one_in)
+    sketch = F.call_function("approx_top_k_accumulate", F.to_json(F.array(*ROUTE)), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    frequent = F.call_function("approx_top_k_estimate", merged, F.lit(2 * one_in))
     texts = F.from_json("item", "array<string>")
     return (
-        trips.agg(frequent.alias("frequent"), F.count("*").alias("table_rows"))
+        _by_task_group(trips)
+        .agg(sketch.alias("sketch"), F.count("*").alias("rides"))
+        # Unlike a global aggregate, this yields no row, rather than an error, for no trips.
+        .groupBy(F.lit("all"))
+        .agg(frequent.alias("frequent"), F.sum("rides").alias("table_rows"))
         .select(F.inline("frequent"), "table_rows")
         .where(F.col("count") * one_in > F.col("table_rows") * 0.75)
         .select(
@@ -107,6 +120,10 @@ def screen_keys(delivery: DataFrame, stored_filter: DataFrame) -> DataFrame:
     )
 
 
+def _by_task_group(rows: DataFrame, *keys: str) -> GroupedData:
+    return rows.withColumn("tasks", F.spark_partition_id() % MERGE_GROUPS).groupBy(*keys, "tasks")
+
+
 def _block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("key"), blocks).alias("block")
 

@@ -19,10 +19,20 @@ from farelane.schema import TRIP_TOPIC
 from farelane.session import build_session
 from farelane.sources.tables import register_table
 from farelane.sources.topics import read_topic
-from farelane.streaming import ingestion
+from farelane.streaming import corrections, ingestion, live_reports
+from farelane.streaming.gate import StreamGate
 
 FAILED_CHECKS = 3
 
+LIVE_REPORTS = {
+    "hourly-fares": live_reports.HOURLY_FARES,
+    "top-routes": live_reports.TOP_ROUTES,
+    "topic-health": live_reports.TOPIC_HEALTH,
+    "sliding-demand": live_reports.SLIDING_DEMAND,
+    "pickup-bursts": live_reports.PICKUP_BURSTS,
+    "current-trips": corrections.CURRENT_TRIPS,
+}
+
 _BROKER_HELP = "kafka://host:port, or a folder that stands in for the broker"
 
 # A command's options are the parameters of its function, described here.
@@ -44,6 +54,8 @@ OPTIONS: dict[str, dict] = {
     "partitioned_table": {"help": "the table to write"},
     "suite_path": {"help": "a JSON quality suite; by default the 15 standard checks"},
     "root": {"help": "the output root; reports go to its analytics folder"},
+    "report": {"help": "the report to keep current", "choices": list(LIVE_REPORTS)},
+    "destination": {"help": "the folder that the stream keeps its tables in"},
     "name": {"help": "the query; list-queries shows them all"},
     "data_dir": {"help": "the data folder"},
     "output": {"help": "a new folder for the result as Parquet; by default its top is printed"},
@@ -90,6 +102,34 @@ def quarantine(
     ingestion.quarantine(messages, quarantine_table, checkpoint, interval).awaitTermination()
 
 
+def live(
+    spark: SparkSession,
+    report: str,
+    source: str,
+    topics: Sequence[str],
+    checkpoint: str,
+    destination: str,
+    interval: str | None = None,
+) -> None:
+    """Keep a live report current from topics."""
+    messages = read_topic(spark, source, topics)
+    LIVE_REPORTS[report].start(messages, destination, checkpoint, interval).awaitTermination()
+
+
+def gate_stream(
+    spark: SparkSession,
+    source: str,
+    topics: Sequence[str],
+    checkpoint: str,
+    destination: str,
+    suite_path: str | None = None,
+    interval: str | None = None,
+) -> None:
+    """Validate each batch of a stream, publishing the good ones and setting the others aside."""
+    gate = StreamGate(spark, destination, load_suite(spark, suite_path))
+    gate.start(read_topic(spark, source, topics), checkpoint, interval).awaitTermination()
+
+
 def publish(
     spark: SparkSession,
     table: str,
@@ -140,6 +180,8 @@ COMMANDS: dict[str, Callable] = {
     "run-all": end_to_end.file_to_reports,
     "stage": stage,
     "quarantine": quarantine,
+    "live": live,
+    "gate-stream": gate_stream,
     "backfill": loading.backfill,
     "rebuild": loading.rebuild_clean_table,
     "merge": loading.apply_delivery,

@@ -11,6 +11,7 @@ LONGITUDES = (-75, -72)
 LATITUDES = (40, 42)
 
 # Grid lines per degree. A cell is about a kilometre wide, and the area has 301 x 201 of them.
+DISTRICT_GRID = 20
 CELL_GRID = 100
 SQUARE_GRID = 500
 BLOCK_GRID = 1000

@@ -5,7 +5,14 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.functions.geo import DROPOFF, PICKUP, distance_km, grid_position, place_id
+from farelane.functions.geo import (
+    DISTRICT_GRID,
+    DROPOFF,
+    PICKUP,
+    distance_km,
+    grid_position,
+    place_id,
+)
 from farelane.functions.times import hour_of_week, month_number, pickup_second
 from farelane.models.tariff import Tariff
 from farelane.operators.joins import Lookup
@@ -14,13 +21,14 @@ from farelane.schema import RAW_FIELDS
 
 ASPECTS = ("fare", "distance", "place", "time")
 
-# The learned frequency tables: an outcome, and the circumstance that it is counted within.
+# The learned frequency tables: an outcome, and the circumstance that it is counted within. Map and
+# calendar limit them to about 300,000 rows in all.
 _TABLES = {
     "pickup_cell": None,
     "dropoff_cell": None,
-    "km_band": "pickup_cell",
+    "km_band": "district",
     "month": None,
-    "part_of_day": "pickup_cell",
+    "part_of_day": "district",
 }
 _SMALLEST_SPREAD = 0.02
 
@@ -30,8 +38,8 @@ def unusual_trip_scores(trips: DataFrame) -> DataFrame:
 
     A surprise is the logarithm of how much less likely a value is than the most ordinary one. The
     fare is compared with the learned tariff for that distance and time; distance and time of day
-    with other trips from the same cell; cells and month with all trips. A value that is missing
-    or impossible is as surprising as one seen only once.
+    with other trips from the same district; cells and month with all trips. A value that is
+    missing or impossible is as surprising as one seen only once.
     """
     features = _features(trips, Tariff.fit(trips))
     is_first_table = F.col("table") == 0
@@ -75,6 +83,7 @@ def _features(trips: DataFrame, tariff: Tariff) -> DataFrame:
     return computed_once(
         readings.withColumn("pickup_second", pickup_second()),
         fare_error=F.abs(F.log(F.col("fare").cast("double") / tariff.price())),
+        district=place_id(*grid_position(PICKUP, DISTRICT_GRID)),
         pickup_cell=place_id(*grid_position(PICKUP)),
         dropoff_cell=place_id(*grid_position(DROPOFF)),
         km_band=F.floor(2 * F.log2(distance_km() + 1)),
@@ -94,7 +103,7 @@ def _table_key(number: int, outcome: str) -> list[Column]:
 
 
 def _frequency_tables(features: DataFrame) -> DataFrame:
-    """Count all tables in one pass. A context has no more outcomes than there are cells or months."""
+    """Count all tables, and sum the fare errors, in one pass."""
     keys = [F.struct(*_table_key(number, outcome)) for number, outcome in enumerate(_TABLES)]
     commonest = F.max("rides").over(Window.partitionBy("table", "context"))
     return (

@@ -2,20 +2,21 @@
 
 from datetime import UTC, datetime
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.geo import PICKUP, grid_position
 from farelane.functions.times import HOUR, HOURS_PER_WEEK, period_number
 from farelane.operators.readings import located, timed
-from farelane.workspace import materialize_measured
+from farelane.workspace import materialize
 
-_YEAR_HOURS = 52 * HOURS_PER_WEEK
-_QUARTER_HOURS = 13 * HOURS_PER_WEEK
+_CELL = ["cell_x", "cell_y"]
+_YEAR_WEEKS = 52
+_QUARTER_WEEKS = 13
 
-# Rides' worth of evidence for the citywide weekly pattern in a cell, and for an unchanged level.
+# How many rides' worth of evidence pulls a cell's weekly pattern towards the citywide one.
 _PATTERN_PRIOR = 500.0
-_LEVEL_PRIOR = 100.0
 # How far growth and season may move the forecast from the long-run mean.
 _MAX_LEVEL_SHIFT = 0.4
 
@@ -30,64 +31,62 @@ def forecast_hourly_rides(
     """Forecast every hour from ``start`` to ``end`` for each cell with ``min_percent`` of rides.
 
     A forecast is the cell's mean for that hour of the week, smoothed towards the citywide pattern,
-    times a level: that of the same weeks last year, grown as the last quarter has over a year.
-    Only pickups from ``history_start`` until ``start`` are used.
+    times a citywide level for growth and season. Only pickups from ``history_start`` until
+    ``start`` are used.
     """
     first, cut, stop = (int(time.timestamp()) // HOUR for time in (history_start, start, end))
     hour = F.col("hour")
-
-    def within(begin: int, length: int) -> Column:
-        return F.count_if((hour >= begin) & (hour < begin + length))
-
-    totals = {
-        "rides": F.count("*"),
-        "season": within(cut - _YEAR_HOURS, stop - cut),
-        "quarter": within(cut - _QUARTER_HOURS, _QUARTER_HOURS),
-        "quarter_last_year": within(cut - _QUARTER_HOURS - _YEAR_HOURS, _QUARTER_HOURS),
-    }
-    counts, city = materialize_measured(
+    counts = materialize(
         located(timed(trips), PICKUP)
         .withColumn("hour", period_number(F.col("pickup_second"), HOUR))
         .where((hour >= first) & (hour < cut))
-        .groupBy(*grid_position(PICKUP, name="cell"), _slot(hour, first))
-        .agg(*(total.alias(name) for name, total in totals.items())),
-        **{name: F.coalesce(F.sum(name), F.lit(0)) for name in totals},
-    )
-    level = _level(city, history_hours=cut - first, horizon_hours=stop - cut)
-
-    cell = ["cell_x", "cell_y"]
-    busy = counts.groupBy(*cell).agg(F.sum("rides").alias("cell_rides"))
-    busy = busy.where(F.col("cell_rides") * 100 >= city["rides"] * min_percent)
-    pattern = counts.groupBy("slot").agg((F.sum("rides") / city["rides"]).alias("city_share"))
-
-    share = (F.col("rides") + _PATTERN_PRIOR * F.col("city_share")) / (
-        F.col("cell_rides") + _PATTERN_PRIOR
+        .select(
+            *grid_position(PICKUP, name="cell"),
+            _slot(first),
+            F.floor((cut - 1 - hour) / HOURS_PER_WEEK).alias("weeks_ago"),
+        )
+        .groupingSets([[*_CELL, "slot"], ["weeks_ago"]], *_CELL, "slot", "weeks_ago")
+        .agg(F.count("*").alias("rides"))
     )
+    by_slot = counts.dropna(subset=["slot"])
+    by_week = dict(counts.select("weeks_ago", "rides").dropna().collect())
+    all_rides = sum(by_week.values())
+    level = _level(np.array([by_week.get(w, 0) for w in range((cut - first) // HOURS_PER_WEEK)]))
+
+    cells = by_slot.groupBy(*_CELL).agg(F.sum("rides").alias("cell_rides"))
+    pattern = by_slot.groupBy("slot").agg((F.sum("rides") / all_rides).alias("city_share"))
+    smoothed = F.col("rides") + _PATTERN_PRIOR * F.col("city_share")
+    share = smoothed / (F.col("cell_rides") + _PATTERN_PRIOR)
     weeks_seen = F.greatest(F.ceil((cut - first - F.col("slot")) / HOURS_PER_WEEK), F.lit(1))
     return (
-        busy.withColumn("hour", F.explode(F.sequence(F.lit(cut).cast("bigint"), F.lit(stop - 1))))
-        .select("*", _slot(hour, first))
-        .join(counts, [*cell, "slot"], "left")
+        cells.where(F.col("cell_rides") * 100 >= all_rides * min_percent)
+        .withColumn("hour", F.explode(F.sequence(F.lit(cut).cast("bigint"), F.lit(stop - 1))))
+        .select("*", _slot(first))
+        .join(by_slot, [*_CELL, "slot"], "left")
         .join(pattern, "slot", "left")
         .fillna(0)
         .select(
-            *cell,
+            *_CELL,
             F.timestamp_seconds(hour * HOUR).alias("hour_start"),
             (level * F.col("cell_rides") * share / weeks_seen).alias("forecast_rides"),
         )
     )
 
 
-def _slot(hour: Column, first: int) -> Column:
+def _slot(first_hour: int) -> Column:
     """Number the hours of the week, starting from the first hour of the history."""
-    return ((hour - first) % HOURS_PER_WEEK).alias("slot")
+    return ((F.col("hour") - first_hour) % HOURS_PER_WEEK).alias("slot")
 
 
-def _level(city: dict[str, int], history_hours: int, horizon_hours: int) -> float:
-    """Estimate the coming demand as a multiple of the long-run mean."""
-    if history_hours < _YEAR_HOURS + _QUARTER_HOURS or not city["quarter_last_year"]:
+def _level(weeks: np.ndarray) -> float:
+    """Estimate the coming weeks' demand as a multiple of the mean of past ones, newest first.
+
+    It is the middle one of three guesses, so that no outage or double load can decide it: the mean,
+    the typical week of the last quarter, and this time last year times the typical yearly growth.
+    """
+    if len(weeks) < _YEAR_WEEKS + _QUARTER_WEEKS or not weeks.any():
         return 1.0
-    growth = (city["quarter"] + _LEVEL_PRIOR) / (city["quarter_last_year"] + _LEVEL_PRIOR)
-    at_mean = city["rides"] * horizon_hours / history_hours
-    level = (city["season"] * growth + _LEVEL_PRIOR) / (at_mean + _LEVEL_PRIOR)
-    return min(max(level, 1 - _MAX_LEVEL_SHIFT), 1 + _MAX_LEVEL_SHIFT)
+    growth = np.median((weeks[:-_YEAR_WEEKS] + 1) / (weeks[_YEAR_WEEKS:] + 1))
+    last_year = np.median(weeks[_YEAR_WEEKS - 4 : _YEAR_WEEKS])
+    guess = np.median([weeks.mean(), np.median(weeks[:_QUARTER_WEEKS]), last_year * growth])
+    return float(np.clip(guess / weeks.mean(), 1 - _MAX_LEVEL_SHIFT, 1 + _MAX_LEVEL_SHIFT))

@@ -43,7 +43,8 @@ class Lookup:
             frame, _rows=F.count("*"), _bytes=F.sum(_row_bytes(frame)), **metrics
         )
         self.row_count: int = self.metrics.pop("_rows")
-        self.size: int = self.metrics.pop("_bytes") or 0
+        limit = int(frame.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        self.is_broadcast = (self.metrics.pop("_bytes") or 0) <= limit
 
     def join(
         self, rows: DataFrame, how: str = "inner", *, names: Sequence[str] | None = None
@@ -56,8 +57,7 @@ class Lookup:
         """
         renamed = dict(zip(self.frame.columns, names or self.frame.columns, strict=True))
         lookup, keys = self.frame.toDF(*renamed.values()), [renamed[key] for key in self._keys]
-        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        if self.size <= limit:
+        if self.is_broadcast:
             return rows.join(F.broadcast(lookup), keys, how)
         if self._weight is None:
             loads = rows.sample(_SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*keys)).count()

@@ -8,7 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.operators.joins import Lookup
+from farelane.operators.months import Months
 from farelane.plans.reports import write_reports
 from farelane.quality.diagnostics import key_conflicts
 from farelane.quality.suites import Suite
@@ -46,8 +46,8 @@ def publish_valid_months(spark: SparkSession, table: str, suite: Suite, root: st
         )
     )
     with scratch_scope():
-        passing = Lookup(months.where("published").select(*MONTH), MONTH)
-        write_reports(passing.join(trips, "semi"), root, keep_other_months=True)
+        passing = Months(months.where("published"))
+        write_reports(passing.rows_within(trips), root, keep_other_months=True)
     return months
 
 
@@ -63,6 +63,9 @@ def quarantine_and_publish(
     conflicts = key_conflicts(trips)
     set_aside = conflicts.join(trips, "semi").select(trips.columns)
     rest = conflicts.join(trips, "anti").select(trips.columns)
+    if not conflicts.is_broadcast:
+        # The checks and every report would otherwise each repeat the shuffle.
+        rest = materialize(rest)
     _, verdict = in_parallel(
         spark, [lambda: save_table(set_aside, quarantine_table), lambda: run_suite(rest, suite)]
     )

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from farelane.operators.joins import Lookup
+from farelane.operators.months import Months
 from farelane.operators.records import clean, drop_incomplete, trips_from_lines
 from farelane.plans.reports import write_reports
 from farelane.schema import MONTH, TRIP_COLUMNS
@@ -29,18 +29,13 @@ def rebuild_clean_table(spark: SparkSession, staging_table: str, table: str) ->
     save_table(clean(snapshot_table(spark, staging_table)), table)
 
 
-def months_of(trips: DataFrame) -> Lookup:
-    """List the months that some trips fall in, for cutting another table down to them."""
-    return Lookup(trips.select(*MONTH).distinct(), MONTH)
-
-
 def new_trips(staged: DataFrame, stored: DataFrame) -> DataFrame:
     """Return the clean staged rows that equal no stored row.
 
     Only the stored months that the delivery has rows for take part in the comparison.
     """
     staged = staged.select(*TRIP_COLUMNS)
-    nearby = months_of(drop_incomplete(staged)).join(stored.select(*TRIP_COLUMNS), "semi")
+    nearby = Months(drop_incomplete(staged)).rows_within(stored.select(*TRIP_COLUMNS))
     return clean(staged).join(nearby, list(TRIP_COLUMNS), "anti")
 
 
@@ -56,15 +51,15 @@ def merge_new_trips(
     append_table(added.withColumns(dict(labels or {})), table)
 
 
-def refresh_touched_months(staged: DataFrame, stored: DataFrame, root: str) -> Lookup:
+def refresh_touched_months(staged: DataFrame, stored: DataFrame, root: str) -> Months:
     """Rewrite, in all four reports, the months that gain trips from a delivery; return them.
 
     Run this before merging the delivery: as long as it is unmerged, a rerun finds the same months
     and writes the same rows.
     """
     added = materialize(new_trips(staged, stored))
-    touched = months_of(added)
-    trips = touched.join(stored.select(*TRIP_COLUMNS), "semi").unionByName(added)
+    touched = Months(added)
+    trips = touched.rows_within(stored.select(*TRIP_COLUMNS)).unionByName(added)
     write_reports(trips, root, keep_other_months=True)
     return touched
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from farelane.functions.times import pickup_second
 from farelane.functions.values import AMOUNT_LIMIT, fare, names_where, number, whole_number
-from farelane.plans.loading import months_of
+from farelane.operators.months import Months
 from farelane.schema import MONTH, RAW_FIELDS, ROUTE
-from farelane.sources.datasets import with_empty_text
+from farelane.sources.datasets import from_folders
 from farelane.sources.tables import rewrite_table, save_table, snapshot_table
 from farelane.workspace import scratch_scope
 
@@ -20,11 +20,11 @@ def without_stray_letters(trips: DataFrame) -> DataFrame:
     The letter is what remained of an escaped line feed in an old loader. Only the months that
     have such rows are shuffled.
     """
-    damaged = months_of(trips.where(F.col("passenger_count").rlike(_STRAY_LETTER)))
-    repaired = damaged.join(trips, "semi").withColumn(
+    damaged = Months(trips.where(F.col("passenger_count").rlike(_STRAY_LETTER)))
+    repaired = damaged.rows_within(trips).withColumn(
         "passenger_count", F.regexp_replace("passenger_count", _STRAY_LETTER, "$1")
     )
-    return damaged.join(trips, "anti").unionByName(repaired.distinct()).select(trips.columns)
+    return damaged.rows_outside(trips).unionByName(repaired.distinct())
 
 
 @scratch_scope()
@@ -62,8 +62,7 @@ def partition_by_month(spark: SparkSession, table: str, partitioned_table: str)
 
 def month_manifest(spark: SparkSession, table: str) -> DataFrame:
     """Describe each month of a trip table: rows, distinct keys, time range and data files."""
-    located = spark.table(table).withColumn("file", F.col("_metadata.file_name"))
-    trips = with_empty_text(located, MONTH)
+    trips = from_folders(spark.table(table).withColumn("file", F.col("_metadata.file_name")), MONTH)
     by_file = trips.groupBy(*MONTH, "file").agg(
         F.count("*").alias("row_count"),
         F.min("pickup_datetime").alias("first_pickup"),

@@ -115,8 +115,8 @@ def refresh_touched_months(spark: SparkSession, data_dir: str) -> DataFrame:
     reports.write_reports(stored, root)
     touched = loading.refresh_touched_months(staged, stored, root)
     routes = reports.ROUTES_BY_MONTH.read(spark, root)
-    refreshed = touched.join(routes, "semi").withColumn("refreshed", F.lit(True))
-    return refreshed.unionByName(touched.join(routes, "anti").withColumn("refreshed", F.lit(False)))
+    refreshed = touched.rows_within(routes).withColumn("refreshed", F.lit(True))
+    return refreshed.unionByName(touched.rows_outside(routes).withColumn("refreshed", F.lit(False)))
 
 
 def gated_republish(spark: SparkSession, data_dir: str) -> DataFrame:

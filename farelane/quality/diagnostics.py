@@ -59,10 +59,10 @@ def diff_delivery(staged: DataFrame, stored: DataFrame) -> DataFrame:
         .when(F.col("replayed"), "replayed")
         .otherwise("changed")
     )
-    compared = related.join(Lookup(versions, ["key"]).join(delivery, "left"), "left").select(
-        *RAW_FIELDS,
-        status.alias("status"),
-        F.coalesce("stored_versions", F.lit(0)).alias("stored_versions"),
+    compared = materialize(
+        related.join(Lookup(versions, ["key"]).join(delivery, "left"), "left")
+        .select(*RAW_FIELDS, status.alias("status"), "stored_versions")
+        .fillna(0)
     )
     is_changed = F.col("status") == "changed"
     changed = _with_changed_fields(compared.where(is_changed), related.frame)

@@ -89,8 +89,8 @@ def _parse_check(entry: Any) -> Check:
     names = _member(arguments, "column_set", list)
     all_text = names is not None and all(isinstance(name, str) for name in names)
     return Check(
-        kind=_member(entry, "expectation_type", str),
-        column=_member(arguments, "column", str),
+        kind=_name(entry, "expectation_type"),
+        column=_name(arguments, "column"),
         column_set=frozenset(names) if all_text else None,
     )
 
@@ -100,5 +100,11 @@ def _member(container: Any, name: str, expected: type) -> Any:
     return value if isinstance(value, expected) else None
 
 
+def _name(container: Any, key: str) -> str | None:
+    """Read a text member. JSON can spell half a surrogate pair, which a report cannot hold."""
+    text = _member(container, key, str)
+    return text and text.encode(errors="replace").decode()
+
+
 def _reject_constant(name: str) -> NoReturn:
     raise ValueError(f"{name} is not a JSON value")

@@ -4,7 +4,7 @@ However many checks and suites there are, all nulls are counted in one scan and
 must be unique is grouped once.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -12,24 +12,18 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.quality.suites import COLUMN_SET, NOT_NULL, UNIQUE, Check, Suite, load_suite
-from farelane.session import empty_frame, small_frame
+from farelane.session import small_frame
 from farelane.sources.tables import read_table
 
-REPORT_COLUMNS = {
-    "check_index": "bigint",
-    "expectation_type": "string",
-    "column_name": "string",
-    "success": "boolean",
-    "element_count": "bigint",
-    "unexpected_count": "bigint",
-    "error": "string",
-}
-REPORT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in REPORT_COLUMNS.items())
+REPORT_SCHEMA = (
+    "check_index bigint, expectation_type string, column_name string, success boolean, "
+    "element_count bigint, unexpected_count bigint, error string"
+)
 
 
 @dataclass(frozen=True)
 class Verdict:
-    """The outcome of one suite on one table: a row of :data:`REPORT_COLUMNS` for each check."""
+    """The outcome of one suite on one table: a row of :data:`REPORT_SCHEMA` for each check."""
 
     results: Sequence[Row]
 
@@ -60,16 +54,15 @@ def validate_suites(
     rows: DataFrame, suites: Mapping[str, Suite], by: Sequence[str] = ()
 ) -> DataFrame:
     """Report on several named suites. One that is unreadable gives a failed row of index -1."""
+    result_type = f"struct<suite_name string, {REPORT_SCHEMA}>"
     results = [
-        F.struct(F.lit(name).alias("suite_name"), *result)
+        F.struct(*map(F.lit, (name, *result))).cast(result_type)
         for name, suite in suites.items()
         for result in _results(suite, rows.columns)
     ]
-    if not results:
-        report = empty_frame(rows.sparkSession, f"suite_name string, {REPORT_SCHEMA}")
-        return rows.select(*by).limit(0).unionByName(report, allowMissingColumns=True)
     checks = (check for suite in suites.values() for check in suite.checks)
-    return _count_faults(rows, checks, by).select(*by, F.inline(F.array(*results)))
+    report = F.inline(F.array(*results).cast(f"array<{result_type}>"))
+    return _count_faults(rows, checks, by).select(*by, report)
 
 
 def run_suite(rows: DataFrame, suite: Suite) -> Verdict:
@@ -109,32 +102,16 @@ def _fault_column(check: Check, columns: Sequence[str]) -> str:
     return f"_{check.kind}_{columns.index(check.column)}"
 
 
-def _results(suite: Suite, columns: Sequence[str]) -> list[list[Column]]:
+def _results(suite: Suite, columns: Sequence[str]) -> Iterator[tuple]:
+    """Yield the report's rows, as constants and as expressions over the fault counts."""
     if suite.error is not None:
-        return [_result(-1, Check(None), error=suite.error)]
-    results = []
+        yield -1, None, None, False, None, None, suite.error
     for index, check in enumerate(suite.checks):
-        if (error := check.obstacle(columns)) is not None:
-            results.append(_result(index, check, error=error))
+        error = check.obstacle(columns)
+        if error is not None:
+            elements, unexpected = None, None
         elif check.kind == COLUMN_SET:
-            mismatches = len(check.column_set.symmetric_difference(columns))
-            results.append(_result(index, check, F.lit(len(columns)), F.lit(mismatches)))
+            elements, unexpected = len(columns), len(check.column_set.symmetric_difference(columns))
         else:
-            faults = F.col(_fault_column(check, columns))
-            results.append(_result(index, check, F.col("_rows"), faults))
-    return results
-
-
-def _result(
-    index: int,
-    check: Check,
-    elements: Column | None = None,
-    unexpected: Column | None = None,
-    error: str | None = None,
-) -> list[Column]:
-    success = False if unexpected is None else unexpected == 0
-    values = (index, check.kind, check.column, success, elements, unexpected, error)
-    return [
-        F.lit(value).cast(kind).alias(name)
-        for value, (name, kind) in zip(values, REPORT_COLUMNS.items(), strict=True)
-    ]
+            elements, unexpected = F.col("_rows"), F.col(_fault_column(check, columns))
+        yield index, check.kind, check.column, unexpected == 0, elements, unexpected, error

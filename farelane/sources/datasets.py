@@ -1,4 +1,4 @@
-"""Parquet datasets with one folder for each month."""
+"""Parquet datasets with one folder for each value of some text columns, usually the month."""
 
 from collections.abc import Sequence
 
@@ -12,10 +12,9 @@ from farelane.schema import MONTH
 # few enough that Spark still tracks the size of each.
 _BUCKETS = 1000
 
-
-def gathered(frame: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Arrange rows for writing: one task for a small partition, many for a large one."""
-    return frame.hint("rebalance", _BUCKETS, *by) if by else frame
+# Spark escapes every character that a folder name cannot hold but this one. The stand-in is longer
+# than any year or month text, so it cannot be mistaken for one.
+_NUL, _NUL_STAND_IN = "\x00", "(NUL byte)"
 
 
 def write_partitioned(
@@ -31,7 +30,7 @@ def write_partitioned(
     Rows follow ``order`` within each file, which needs no global sort.
     """
     (
-        gathered(frame, by)
+        for_folders(frame, by)
         .sortWithinPartitions(*by, *order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
@@ -47,9 +46,25 @@ def read_partitioned(
 
     The schema keeps ``2012`` from turning into a number and lets an empty dataset be read.
     """
-    return with_empty_text(spark.read.schema(schema).parquet(path), by).select(schema.names)
+    return from_folders(spark.read.schema(schema).parquet(path), by).select(schema.names)
+
+
+def for_folders(frame: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Arrange rows for a partitioned write: one task for a small partition, many for a large one."""
+    if not by:
+        return frame
+    nameable = {n: F.replace(n, F.lit(_NUL), F.lit(_NUL_STAND_IN)) for n in _texts(frame, by)}
+    return frame.withColumns(nameable).hint("rebalance", _BUCKETS, *by)
+
+
+def from_folders(frame: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Restore partition values, including the empty text that folder names store as null."""
+    restored = {
+        name: F.coalesce(F.replace(name, F.lit(_NUL_STAND_IN), F.lit(_NUL)), F.lit(""))
+        for name in _texts(frame, by)
+    }
+    return frame.withColumns(restored)
 
 
-def with_empty_text(frame: DataFrame, partition_columns: Sequence[str]) -> DataFrame:
-    """Restore the empty text in partition columns, which folder names can only store as null."""
-    return frame.fillna("", list(partition_columns)) if partition_columns else frame
+def _texts(frame: DataFrame, names: Sequence[str]) -> list[str]:
+    return [name for name, kind in frame.dtypes if name in names and kind == "string"]

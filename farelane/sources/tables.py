@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelane.filesystem import Location
 from farelane.session import default_settings
-from farelane.sources.datasets import gathered, with_empty_text
+from farelane.sources.datasets import for_folders, from_folders
 from farelane.workspace import materialize
 
 STREAM_LOG = "_spark_metadata"
@@ -61,7 +61,7 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a table as it is now, including what streams have added since it was last read."""
     spark.catalog.refreshTable(name)
-    return with_empty_text(spark.table(name), table_layout(spark, name).partition_columns)
+    return from_folders(spark.table(name), table_layout(spark, name).partition_columns)
 
 
 def snapshot_table(spark: SparkSession, name: str) -> DataFrame:
@@ -73,7 +73,7 @@ def snapshot_table(spark: SparkSession, name: str) -> DataFrame:
     if layout.file_format != "parquet":
         return materialize(read_table(spark, name))
     files = spark.read.schema(spark.table(name).schema).parquet(layout.location)
-    return with_empty_text(files, layout.partition_columns)
+    return from_folders(files, layout.partition_columns)
 
 
 def save_table(frame: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
@@ -81,7 +81,7 @@ def save_table(frame: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
 
     With ``partition_by``, a small partition gets one file and a large one several.
     """
-    writer = gathered(frame, partition_by).write.format("parquet").partitionBy(*partition_by)
+    writer = for_folders(frame, partition_by).write.format("parquet").partitionBy(*partition_by)
     writer.mode("overwrite").saveAsTable(name)
 
 
@@ -92,7 +92,7 @@ def append_table(frame: DataFrame, name: str) -> None:
     if Location(spark, f"{layout.location}/{STREAM_LOG}").exists():
         raise ValueError(f"{name} is written by a stream, whose log would hide appended rows")
     in_order = frame.select(spark.table(name).columns)
-    gathered(in_order, layout.partition_columns).write.insertInto(name)
+    for_folders(in_order, layout.partition_columns).write.insertInto(name)
 
 
 def rewrite_table(spark: SparkSession, name: str, rewrite: Callable[[DataFrame], DataFrame]) -> str:
@@ -111,7 +111,7 @@ def rewrite_table(spark: SparkSession, name: str, rewrite: Callable[[DataFrame],
 
     layout = table_layout(spark, name)
     folder = posixpath.join(posixpath.dirname(layout.location), f"{name.split('.')[-1]}_{edition}")
-    content = gathered(rewrite(read_table(spark, name)), layout.partition_columns)
+    content = for_folders(rewrite(read_table(spark, name)), layout.partition_columns)
     writer = content.write.format("parquet").partitionBy(*layout.partition_columns)
     writer.option("path", folder).saveAsTable(successor)
 

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelane.functions.times import WEEK
+from farelane.functions.times import WEEK, period_number
 from farelane.functions.values import amount
+from farelane.operators.joins import Lookup
 from farelane.operators.records import message_records, parse_records, split_fields
 from farelane.schema import CORRECTION_TOPIC, RAW_FIELDS, TRIP_SCHEMA
-from farelane.streaming.live_reports import LiveReport
 from farelane.streaming.sinks import for_each_batch
-from farelane.streaming.tables import BatchLog
+from farelane.streaming.tables import BatchLog, LiveReport
 
 MATCH_MICROS = WEEK * 1_000_000
 
@@ -83,22 +83,36 @@ class FareChanges:
 
     def _add_batch(self, sent: DataFrame, batch_id: int) -> None:
         self._spans.write(_weekly_spans(sent), batch_id)
-        first, last = self._spans.read([batch_id]).agg(F.min("week"), F.max("week")).first()
-        nearby = self._spans.read().where(F.col("week").between(F.lit(first) - 1, F.lit(last) + 1))
-        known = self._matches.read([i for i in self._matches.batch_ids() if i < batch_id])
+        known = self._matches.read(self._matches.batch_ids(before=batch_id))
+        found = _matching_fares(self._affected_spans(batch_id)).join(known, _MATCH, "anti")
         change = amount(F.col("new_fare_amount")) - amount(F.col("old_fare_amount"))
-        found = _matching_fares(nearby).join(known, _MATCH, "anti")
         self._matches.write(found.withColumn("fare_change", change.cast("double")), batch_id)
 
+    def _affected_spans(self, batch_id: int) -> DataFrame:
+        """Return a batch's spans with the earlier ones of the same keys in weeks nearby."""
+        own, earlier_ids = self._spans.read([batch_id]), self._spans.batch_ids(before=batch_id)
+        if not earlier_ids:
+            return own
+        first, last = own.agg(F.min("week") - 1, F.max("week") + 1).first()
+        nearby = self._spans.read(earlier_ids).where(F.col("week").between(first, last))
+        keys = Lookup(own.select("key").distinct(), ["key"])
+        return _merged_spans(own.unionByName(keys.join(nearby, "semi")))
+
 
 def _weekly_spans(sent: DataFrame) -> DataFrame:
-    micros = F.unix_micros("msg_time")
-    return sent.groupBy(
-        "key",
-        F.floor(F.unix_seconds("msg_time") / WEEK).alias("week"),
-        (F.col("topic") == CORRECTION_TOPIC).alias("is_correction"),
-        "fare_amount",
-    ).agg(F.min(micros).alias("first_sent"), F.max(micros).alias("last_sent"))
+    instants = {
+        "week": period_number(F.unix_seconds("msg_time"), WEEK),
+        "is_correction": F.col("topic") == CORRECTION_TOPIC,
+        "first_sent": F.unix_micros("msg_time"),
+        "last_sent": F.unix_micros("msg_time"),
+    }
+    return _merged_spans(sent.withColumns(instants))
+
+
+def _merged_spans(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("key", "week", "is_correction", "fare_amount").agg(
+        F.min("first_sent").alias("first_sent"), F.max("last_sent").alias("last_sent")
+    )
 
 
 def _matching_fares(spans: DataFrame) -> DataFrame:

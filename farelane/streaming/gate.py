@@ -78,7 +78,7 @@ class StreamGate:
 
     def _with_collisions(self, trips: DataFrame, batch_id: int) -> DataFrame:
         """Add the accepted trips that share with the batch a value that must be unique."""
-        earlier_ids = [i for i in self.accepted.batch_ids() if i < batch_id]
+        earlier_ids = self.accepted.batch_ids(before=batch_id)
         if not earlier_ids:
             return trips
         earlier = self.accepted.read(earlier_ids).drop("batch_id")

@@ -1,11 +1,7 @@
 """Reports that a stream keeps current. No period is ever closed: late trips update old rows."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from farelane.functions.geo import PICKUP, grid_position
 from farelane.functions.lines import line_fault
@@ -17,41 +13,12 @@ from farelane.operators.readings import located, timed
 from farelane.operators.records import line_records, parse_records, split_fields, unwrap_messages
 from farelane.schema import DATED_HOUR, MESSAGE_ID, MONTH, RAW_FIELDS, ROUTE, text_columns
 from farelane.streaming.repeats import distinct_trips, drop_repeats
-from farelane.streaming.tables import LiveTable, Merge, latest_by
+from farelane.streaming.tables import LiveReport, latest_by
 
 LEADERBOARD_SIZE = 10
 BAD_MESSAGE_PERCENT = 5
 BURST_GAP = 30 * MINUTE
 
-Transform = Callable[[DataFrame], DataFrame]
-
-
-@dataclass(frozen=True)
-class LiveReport:
-    """A streaming computation and the table that holds its current result.
-
-    Attributes:
-        changes: turns the input stream into a stream of new or changed rows.
-        merge: reduces the table's rows and newer ones to the current ones.
-        prepare: turns one batch of ``changes`` into rows of the table.
-    """
-
-    schema: str
-    changes: Transform
-    merge: Merge
-    prepare: Transform = lambda batch: batch
-
-    def start(
-        self, stream: DataFrame, path: str, checkpoint: str, interval: str | None = None
-    ) -> StreamingQuery:
-        """Start keeping the table at ``path`` current."""
-        table = LiveTable(stream.sparkSession, path, self.schema, self.merge)
-        return table.follow(self.changes(stream), checkpoint, interval, self.prepare)
-
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """Return the current rows, whether or not the stream is running."""
-        return LiveTable(spark, path, self.schema, self.merge).read()
-
 
 def _monthly_fares(lines: DataFrame) -> DataFrame:
     return rollups.fares_by_month(parse_records(drop_repeats(line_records(lines), ["record"])))

@@ -17,8 +17,8 @@ from farelane.sources.tables import read_table
 from farelane.sources.topics import FolderBroker, read_topic
 from farelane.streaming import corrections, ingestion, live_reports, scoring
 from farelane.streaming.gate import StreamGate
-from farelane.streaming.live_reports import LiveReport
 from farelane.streaming.replay import replay_in_order
+from farelane.streaming.tables import LiveReport
 from farelane.workspace import Workspace
 
 BOTH_TOPICS = (TRIP_TOPIC, CORRECTION_TOPIC)
@@ -92,7 +92,7 @@ def stream_files_to_monthly_fares(spark: SparkSession, data_dir: str) -> DataFra
     """Keep the monthly fare report current while trip files are picked up, a few at a time."""
     inbox = Workspace(spark).path("inbox")
     lines = archive.trip_lines(spark, data_dir)
-    files = max(lines.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism, REPLAY_BATCHES)
+    files = max(len(lines.inputFiles()), spark.sparkContext.defaultParallelism, REPLAY_BATCHES)
     write_lines(lines.repartition(files, "file_id", "line_no"), inbox)
     arriving = stream_lines(spark, inbox, files_per_batch=math.ceil(files / REPLAY_BATCHES))
     return _final(live_reports.MONTHLY_FARES, arriving)

@@ -1,6 +1,8 @@
 """Parquet tables that a stream extends or updates batch by batch."""
 
+import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from farelane.filesystem import Location
 from farelane.session import empty_frame
 from farelane.streaming.sinks import for_each_batch
 
-Merge = Callable[[DataFrame], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 
 REWRITE_BYTES = 1 << 30
 MAX_PENDING_BATCHES = 1000
@@ -25,10 +27,11 @@ class BatchLog:
     def folder(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
 
-    def batch_ids(self) -> list[int]:
+    def batch_ids(self, before: float = math.inf) -> list[int]:
         """Return the batches that were written in full, oldest first."""
         markers = Location(self.spark, f"{self.path}/batch_id=*/_SUCCESS").matches()
-        return sorted(int(path.split("/")[-2].removeprefix("batch_id=")) for path in markers)
+        ids = (int(path.split("/")[-2].removeprefix("batch_id=")) for path in markers)
+        return sorted(batch_id for batch_id in ids if batch_id < before)
 
     def size(self, batch_ids: Sequence[int]) -> int:
         return sum(Location(self.spark, self.folder(batch_id)).size() for batch_id in batch_ids)
@@ -61,10 +64,9 @@ class LiveTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        merge: Merge,
+        merge: Transform,
         rewrite_bytes: int = REWRITE_BYTES,
     ):
-        self.path = path
         self._spark, self._merge, self._rewrite_bytes = spark, merge, rewrite_bytes
         self._versions = BatchLog(spark, f"{path}/versions", schema)
         self._changes = BatchLog(spark, f"{path}/changes", schema)
@@ -83,29 +85,19 @@ class LiveTable:
             # A replay changes nothing here, but the stream's state needs it to be computed.
             changes.write.format("noop").mode("append").save()
             return
-        log = self._versions if self._rewrite_is_due(version, pending) else self._changes
-        if version and log is self._versions:
+        if not version:
+            log, rows = self._versions, changes
+        elif self._rewrite_is_due(version, pending):
             newest = changes.withColumn("batch_id", F.lit(batch_id))
-            changes = self._merge(self._stacked(version, pending).unionByName(newest))
-        log.write(changes.drop("batch_id"), batch_id)
+            everything = self._stacked(version, pending).unionByName(newest)
+            log, rows = self._versions, self._merge(everything).drop("batch_id")
+        else:
+            log, rows = self._changes, changes
+        log.write(rows, batch_id)
         self._written[batch_id] = log.folder(batch_id)
         if version:
             self._remove_own_folders(before=version[0])
 
-    def follow(
-        self,
-        stream: DataFrame,
-        checkpoint: str,
-        interval: str | None = None,
-        prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-    ) -> StreamingQuery:
-        """Start a query that updates the table with ``prepare`` of each batch."""
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            self.update(prepare(batch), batch_id)
-
-        return for_each_batch(stream, handle, self.path, checkpoint, interval)
-
     def _parts(self) -> tuple[list[int], list[int]]:
         """Return the newest version, if any, and the batches of changes that came after it."""
         version = self._versions.batch_ids()[-1:]
@@ -124,7 +116,38 @@ class LiveTable:
             Location(self._spark, self._written.pop(batch_id)).remove()
 
 
-def latest_by(keys: Sequence[str]) -> Merge:
+@dataclass(frozen=True)
+class LiveReport:
+    """A streaming computation and the table that holds its current result.
+
+    Attributes:
+        changes: turns the input stream into a stream of new or changed rows.
+        merge: reduces the table's rows and newer ones to the current ones.
+        prepare: turns one batch of ``changes`` into rows of the table.
+    """
+
+    schema: str
+    changes: Transform
+    merge: Transform
+    prepare: Transform = lambda batch: batch
+
+    def start(
+        self, stream: DataFrame, path: str, checkpoint: str, interval: str | None = None
+    ) -> StreamingQuery:
+        """Start keeping the table at ``path`` current."""
+        table = LiveTable(stream.sparkSession, path, self.schema, self.merge)
+
+        def update(batch: DataFrame, batch_id: int) -> None:
+            table.update(self.prepare(batch), batch_id)
+
+        return for_each_batch(self.changes(stream), update, path, checkpoint, interval)
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """Return the current rows, whether or not the stream is running."""
+        return LiveTable(spark, path, self.schema, self.merge).read()
+
+
+def latest_by(keys: Sequence[str]) -> Transform:
     """Return the merge in which each key's row from the newest batch wins."""
 
     def merge(rows: DataFrame) -> DataFrame:

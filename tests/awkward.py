@@ -19,6 +19,7 @@ TIMES = [
     *("2012-02-29 23:59:59", "2012-03-11 02:30:00 UTC", "2012-11-04 01:30:00.250 EST"),
     *("1969-12-31 23:59:58", "1970-01-01 00:00:01", "2088-01-01 00:00:00", "1500-01-01 00:00:00"),
     *("06/17/2013 07:39:47", " 2013-06-11 12:37:44", "2013-02-15  18:33:41", "0012 07", " "),
+    "20\x0012 07",
     *("1e5 07", "a=b%2F 07", "*?[{\\ 07", "_hid 07", "..  .. 07", "\u8def\u00e9\U0001f695 07"),
 ]
 POINTS = [

@@ -77,7 +77,7 @@ def test_kafka_publishing_names_servers_and_topic():
 
 
 def test_partition_values_survive_as_text(spark, folder):
-    values = ["0012", "1e5", " ", "", "a/b", "%2F", "..", "null", "\t\n", "\u8def", "A", "a", "x:y"]
+    values = ["0012", "1e5", " ", "", "a/b", "%2F", "..", "null", "\t\n", "\u8def", "A", "a", "\0:"]
     frame = column_frame(spark, "part", values).withColumn("copy", F.col("part"))
     write_partitioned(frame, folder("data"), ["part"])
     stored = read_partitioned(spark, folder("data"), frame.schema, ["part"])
