@@ -30,7 +30,7 @@ def monthly_summaries(trips: DataFrame) -> DataFrame:
     hashes = {"route_sketch": F.xxhash64(*ROUTE), "key_sketch": F.xxhash64("key")}
     parts = _by_task_group(trips, *MONTH).agg(
         F.count("*").alias("rides"),
-        *(F.hll_sketch_agg(value, DISTINCT_PRECISION).alias(name) for name, value in hashes.items()),
+        *(F.hll_sketch_agg(hashes[name], DISTINCT_PRECISION).alias(name) for name in hashes),
     )
     return parts.groupBy(*MONTH).agg(
         F.sum("rides").alias("total_ride"), *(F.hll_union_agg(name).alias(name) for name in hashes)

@@ -92,7 +92,7 @@ def monthly_growth(trips: DataFrame) -> DataFrame:
 
 
 def daily_moving_fares(trips: DataFrame) -> DataFrame:
-    """Give each date's rides, those of its last seven days, their mean fare and the month so far."""
+    """Give each date's rides, its seven-day rides and mean fare, and the month's takings so far."""
     days = tally(timed(trips), [times.period_number(F.col("pickup_second"), DAY).alias("day")])
     own = F.col("age") == 0
     weeks = (

@@ -60,7 +60,7 @@ def _json_string(text: Column) -> Column:
 
 
 def _escaped(text: Column) -> Column:
-    """Escape text for JSON, taking it as runs of plain or non-ASCII characters and single others."""
+    """Escape text for JSON, by runs of plain or of non-ASCII characters and single other ones."""
     short = F.create_map(*map(F.lit, chain.from_iterable(_ESCAPES.items())))
 
     def escape(piece: Column) -> Column:

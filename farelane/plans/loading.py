@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from farelane.operators.months import Months
 from farelane.operators.records import clean, drop_incomplete, trips_from_lines
 from farelane.plans.reports import write_reports
-from farelane.schema import MONTH, TRIP_COLUMNS
+from farelane.schema import TRIP_COLUMNS
 from farelane.sources.lines import read_lines
-from farelane.sources.tables import append_table, save_table, snapshot_table
+from farelane.sources.tables import append_table, read_table, save_table, snapshot_table
 from farelane.sources.topics import Broker, publish_lines
 from farelane.workspace import materialize, scratch_scope
 
@@ -25,8 +25,11 @@ def backfill(spark: SparkSession, folder: str, table: str) -> None:
 
 
 def rebuild_clean_table(spark: SparkSession, staging_table: str, table: str) -> None:
-    """Replace a trip table by the distinct complete rows of a snapshot of the staging table."""
-    save_table(clean(snapshot_table(spark, staging_table)), table)
+    """Replace a trip table by the distinct complete rows of the staging table.
+
+    The staging table is scanned once, so the result is one snapshot even while a stream feeds it.
+    """
+    save_table(clean(read_table(spark, staging_table)), table)
 
 
 def new_trips(staged: DataFrame, stored: DataFrame) -> DataFrame:

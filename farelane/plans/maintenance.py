@@ -8,7 +8,7 @@ from farelane.functions.values import AMOUNT_LIMIT, fare, names_where, number, w
 from farelane.operators.months import Months
 from farelane.schema import MONTH, RAW_FIELDS, ROUTE
 from farelane.sources.datasets import from_folders
-from farelane.sources.tables import rewrite_table, save_table, snapshot_table
+from farelane.sources.tables import read_table, rewrite_table, save_table
 from farelane.workspace import scratch_scope
 
 _STRAY_LETTER = r"\A(\d*+)n\z"
@@ -51,13 +51,13 @@ def typed_trips(trips: DataFrame) -> DataFrame:
 
 
 def write_typed_table(spark: SparkSession, table: str, typed_table: str) -> None:
-    """Replace ``typed_table`` by a typed copy of a trip table."""
-    save_table(typed_trips(snapshot_table(spark, table)), typed_table)
+    """Write a copy of a trip table with numbers and timestamps, replacing any earlier one."""
+    save_table(typed_trips(read_table(spark, table)), typed_table)
 
 
 def partition_by_month(spark: SparkSession, table: str, partitioned_table: str) -> None:
-    """Replace ``partitioned_table`` by a copy of a trip table with one folder for each month."""
-    save_table(snapshot_table(spark, table), partitioned_table, partition_by=MONTH)
+    """Write a copy of a trip table with one folder for each month, replacing any earlier one."""
+    save_table(read_table(spark, table), partitioned_table, partition_by=MONTH)
 
 
 def month_manifest(spark: SparkSession, table: str) -> DataFrame:

@@ -17,8 +17,12 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-# Recording the Python call site of every expression makes plans several times slower to build.
-_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+_SETTINGS = {
+    # Recording the Python call site of every expression makes plans much slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and micro-batches repeat more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 
 _settings_lock = threading.RLock()
 

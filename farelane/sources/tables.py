@@ -24,6 +24,7 @@ class TableLayout:
     location: str | None
     file_format: str | None
     partition_columns: tuple[str, ...]
+    is_external: bool
 
 
 def table_layout(spark: SparkSession, name: str) -> TableLayout:
@@ -38,7 +39,12 @@ def table_layout(spark: SparkSession, name: str) -> TableLayout:
             partition_columns.append(label)
         elif section is not None:
             details[label] = value
-    return TableLayout(details.get("Location"), details.get("Provider"), tuple(partition_columns))
+    return TableLayout(
+        location=details.get("Location"),
+        file_format=details.get("Provider"),
+        partition_columns=tuple(partition_columns),
+        is_external=details.get("Type") == "EXTERNAL",
+    )
 
 
 def table_location(spark: SparkSession, name: str) -> str:
@@ -77,11 +83,14 @@ def snapshot_table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def save_table(frame: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a table by the frame, creating it if absent.
+    """Replace a table by the frame, creating it if absent. An external table stays where it is.
 
     With ``partition_by``, a small partition gets one file and a large one several.
     """
+    spark = frame.sparkSession
     writer = for_folders(frame, partition_by).write.format("parquet").partitionBy(*partition_by)
+    if spark.catalog.tableExists(name) and (layout := table_layout(spark, name)).is_external:
+        writer = writer.option("path", layout.location)
     writer.mode("overwrite").saveAsTable(name)
 
 

@@ -1,6 +1,7 @@
 """Starting streaming queries that write exactly once."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -28,7 +29,8 @@ def append_stream(
     """Append a stream to a catalog table, which can be queried meanwhile."""
     folder = table_location(rows.sparkSession, table)
     writer = _file_writer(rows, folder, checkpoint, interval)
-    with default_settings(rows.sparkSession, _stream_settings(rows.sparkSession)):
+    Location(rows.sparkSession, folder).make_folder()
+    with _stream_defaults(rows.sparkSession):
         return writer.toTable(table)
 
 
@@ -37,7 +39,7 @@ def append_files(
 ) -> StreamingQuery:
     """Append a stream to a folder of Parquet files."""
     writer = _file_writer(rows, folder, checkpoint, interval)
-    with default_settings(rows.sparkSession, _stream_settings(rows.sparkSession)):
+    with _stream_defaults(rows.sparkSession):
         return writer.start()
 
 
@@ -62,7 +64,7 @@ def for_each_batch(
             handle(nothing.union(batch), batch_id)
 
     writer = _writer(rows, checkpoint, interval).outputMode("update").foreachBatch(handle_batch)
-    with default_settings(spark, _stream_settings(spark)):
+    with _stream_defaults(spark):
         return writer.start()
 
 
@@ -80,11 +82,12 @@ def _writer(rows: DataFrame, checkpoint: str, interval: str | None) -> DataStrea
     return writer.trigger(processingTime=interval)
 
 
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    if not is_local(spark):
-        return STATE_SETTINGS
-    cores = spark.sparkContext.defaultParallelism
-    return {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(cores)}
+def _stream_defaults(spark: SparkSession) -> AbstractContextManager:
+    """Return the settings to start a query under. It keeps its own copy of them."""
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return default_settings(spark, settings)
 
 
 def _require_matching_checkpoint(

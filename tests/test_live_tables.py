@@ -39,7 +39,7 @@ def run_roughly(feed, start, messages):
         (live_reports.PICKUP_BURSTS, queries.stream_pickup_bursts),
     ],
 )
-def test_live_reports_ignore_order_batching_and_crashes(spark, awkward_data, tmp_path, report, query):
+def test_order_batching_and_crashes_change_nothing(spark, awkward_data, tmp_path, report, query):
     feed = Feed(spark, tmp_path)
     run_roughly(
         feed,

@@ -1,13 +1,23 @@
 from collections import defaultdict
+from pathlib import Path
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from farelane.plans import maintenance
+from farelane.plans.loading import new_trips, rebuild_clean_table
 from farelane.schema import MONTH, TRIP_COLUMNS
 from farelane.sources import archive
-from farelane.sources.tables import read_table, rewrite_table, save_table, table_layout
+from farelane.sources.tables import (
+    read_table,
+    rewrite_table,
+    save_table,
+    snapshot_table,
+    table_layout,
+)
 from tests.builders import read_dataset, trip, trip_frame
 from tests.comparing import assert_same_rows, rows_of
 
@@ -67,3 +77,24 @@ def test_the_month_layout_holds_every_row_and_its_manifest_is_right(spark, awkwa
         expected[month] = (len(rows), len({row["key"] for row in rows}), min(times), max(times), 1)
     manifest = maintenance.month_manifest(spark, table).collect()
     assert {row[:2]: row[2:] for row in manifest} == expected
+
+
+@pytest.mark.parametrize(
+    "job", [rebuild_clean_table, maintenance.write_typed_table, maintenance.partition_by_month]
+)
+def test_a_table_cannot_be_replaced_from_itself(spark, table, job):
+    save_table(trip_frame(spark, DAMAGED), table)
+    with pytest.raises(AnalysisException, match="UNSUPPORTED_OVERWRITE"):
+        job(spark, table, table)
+    assert_same_rows(content(spark, table), DAMAGED)
+
+
+def test_a_merge_reads_only_the_months_of_the_delivery(spark, table):
+    stored = [trip("a"), trip("b", time="2011-01-01 00:00:00")]
+    save_table(trip_frame(spark, stored), table, MONTH)
+    # Made-up corruption, so that opening the other month's file would fail the job.
+    other_month = next(path for path in spark.table(table).inputFiles() if "=2011-01" in path)
+    Path(urlparse(other_month).path).write_bytes(b"not Parquet")
+
+    added = new_trips(trip_frame(spark, [trip("a"), trip("c")]), snapshot_table(spark, table))
+    assert rows_of(added) == [trip("c")]

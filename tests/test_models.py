@@ -150,7 +150,8 @@ def test_regions_recover_towns_with_little_traffic_between_them(spark):
 
     towns = [(n % 3, n % 3 if n % 20 else (n + 1) % 3) for n in range(1500)]
     trips = [trip(n, pickup=spot(a), dropoff=spot(b)) for n, (a, b) in enumerate(towns)]
-    trips += [trip("off_map", pickup=("0", "0")), trip("end", pickup=spot(0), dropoff=("-74.4", "41"))]
+    trips.append(trip("off_the_map", pickup=("0", "0")))
+    trips.append(trip("dead_end", pickup=spot(0), dropoff=("-74.4", "41")))
     cells = travel_regions(trip_frame(spark, trips)).collect()
     assert len(cells) == 28
     assert len({(row.cell_x // 100, row.region_id) for row in cells}) == 3
@@ -176,7 +177,8 @@ def test_most_stored_rides_stay_in_their_region(spark, sample_data):
 def test_planted_oddities_get_high_scores_for_the_right_reason(spark, sample_data):
     stored = read_dataset(sample_data, "stored_trips")
     route = Counter(plain.raw(row)[3:7] for row in stored).most_common(1)[0][0]
-    usual = np.median([float(f) for r in stored if plain.raw(r)[3:7] == route and (f := plain.fare(r))])
+    fares = [plain.fare(row) for row in stored if plain.raw(row)[3:7] == route]
+    usual = np.median([float(fare) for fare in fares if fare])
     ends, noon = (route[:2], route[2:]), later(hours=5)
     planted = [
         trip("ordinary", usual, noon, *ends),

@@ -25,7 +25,8 @@ def test_percentiles_equal_those_of_the_sorted_values(spark):
     rng = random.Random(2)
     groups = defaultdict(list, {"single": [5], "equal": [3] * 9})
     for _ in range(900):
-        groups[rng.choice("aab")].append(rng.choice([-1, 1]) * rng.randrange(10 ** rng.randrange(18)))
+        size = rng.randrange(10 ** rng.randrange(18))
+        groups[rng.choice("aab")].append(rng.choice([-1, 1]) * size)
     rows = [(group, value) for group, values in groups.items() for value in [*values, None]]
     frame = small_frame(spark, [*rows, ("none", None)], "team string, value bigint")
 

@@ -33,7 +33,7 @@ def published_rides(spark, root):
 
 
 def files_of(root, month):
-    return {path: written for path, written in data_files(root).items() if month in path.parent.name}
+    return {path: time for path, time in data_files(root).items() if month in path.parent.name}
 
 
 def test_reports_lie_in_month_folders_with_the_busiest_rows_first(spark, sample_data, folder):

@@ -23,7 +23,7 @@ def results(request):
     def run(name, session, data_dir):
         return rows_of(QUERIES[name](session, data_dir))
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [i.callspec.params for i in request.session.items if i.module is request.module]
     with ThreadPoolExecutor(max_workers=5) as pool:
         yield {
             (case["name"], case["data"]): pool.submit(

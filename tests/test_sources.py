@@ -114,3 +114,10 @@ def test_partitioned_files_can_be_registered(spark, table, folder):
     write_partitioned(trip_frame(spark, [trip("a", time="0012-03-04 07")]), folder("data"))
     tables.register_table(spark, table, folder("data"))
     assert tables.read_table(spark, table).first().pickup_year == "0012"
+
+
+def test_a_replaced_external_table_stays_in_its_folder(spark, table, folder):
+    trip_frame(spark, [trip("old")]).write.parquet(folder("data"))
+    tables.register_table(spark, table, folder("data"))
+    tables.save_table(trip_frame(spark, [trip("new")]), table)
+    assert [row.key for row in spark.read.parquet(folder("data")).collect()] == ["new"]

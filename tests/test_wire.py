@@ -8,12 +8,12 @@ from tests import awkward, plain
 from tests.builders import column_frame, payload
 
 TEXTS = st.text() | st.text('"\\n\r\n\t,a\x7f\u00e9\U0001f695')
-# Fragments from which to make up payloads that are nearly, or just, in the wire format.
-FRAGMENTS = [b'"', b'\\"', b"\\\\", b"\\\\n", b"\\\\r", b"\\u0041", b"a", b" ", b"\n", b"\xff", b"'"]
+# Pieces from which to make up payloads that are nearly, or just, in the wire format.
+PIECES = [b'"', b'\\"', b"\\\\", b"\\\\n", b"\\\\r", b"\\u0041", b"a", b" ", b"\n", b"\xff", b"'"]
 NEAR_PAYLOADS = st.builds(
     lambda *parts: b"".join(parts),
     st.sampled_from([b'"\\"', b' "\\n\\"', b'"', b""]),
-    st.lists(st.sampled_from(FRAGMENTS), max_size=4).map(b"".join),
+    st.lists(st.sampled_from(PIECES), max_size=4).map(b"".join),
     st.sampled_from([b'\\\\n\\""', b'\\""', b'\\" "\n', b'"']),
 )
 
