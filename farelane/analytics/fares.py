@@ -38,9 +38,9 @@ def route_fare_outliers(trips: DataFrame, min_fares: int = 10, spreads: int = 3)
     """
     # Most routes are ridden once, and are left behind before any fare is ranked.
     routes = trips.groupBy(*ROUTE).count().where(F.col("count") >= min_fares)
-    regular = priced(Lookup(routes, ROUTE, weight="count").join(trips, "semi"))
+    regular = Lookup(routes, ROUTE, weight="count").join(trips.select(*ROUTE, "fare_amount"))
     quartiles = exact_percentiles(
-        regular,
+        priced(regular),
         ROUTE,
         "fare",
         {"lower_quartile": 25, "upper_quartile": 75},

@@ -60,7 +60,8 @@ def same_ride_groups(trips: DataFrame, within: int = MINUTE) -> DataFrame:
 def _same_ride_links(trips: DataFrame, within: int) -> DataFrame:
     """Return just enough links to connect the groups: at most one for each row.
 
-    Every key is linked to the smallest key of the previous second in reach, or else of its own.
+    Entries that follow each other within reach form a run. All its keys on one day are linked to
+    the one that opens it, which leaves stars rather than long chains.
     """
     ride = [*ROUTE, "passenger_count", "fare"]
     moment = [*ride, "pickup_second"]
@@ -71,11 +72,12 @@ def _same_ride_links(trips: DataFrame, within: int) -> DataFrame:
 
     in_order = Window.partitionBy(*ride, "day").orderBy("pickup_second")
     follows = F.col("pickup_second") - F.lag("pickup_second").over(in_order) <= within
-    target = F.when(follows, F.lag("first").over(in_order)).when(F.col("rows") > 1, F.col("first"))
+    opener = F.when(F.col("follows"), None).otherwise(F.col("first"))
     linked = materialize(
         _in_overlapping_days(moments, within)
-        .withColumn("target", target)
-        .where(F.col("is_own_day") & F.col("target").isNotNull())
+        .withColumn("follows", follows)
+        .withColumn("target", F.last(opener, ignorenulls=True).over(in_order))
+        .where(F.col("is_own_day") & (F.col("follows") | (F.col("rows") > 1)))
     )
 
     # First and last are all the keys of most seconds; only fuller ones need their rows again.

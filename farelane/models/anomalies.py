@@ -55,18 +55,20 @@ def unusual_trip_scores(trips: DataFrame) -> DataFrame:
     unseen = F.lit(math.log(totals["rides"] + 1))
     spread = max(totals["fare_errors"] / max(totals["fares"], 1), _SMALLEST_SPREAD)
 
-    scored, found = features, {}
+    scored = features
     for number, outcome in enumerate(_TABLES):
         joined = tables.join(scored.select("*", *_table_key(number, outcome)), "left")
-        scored = joined.select(*scored.columns, F.col("surprise").alias(f"_{outcome}"))
-        found[outcome] = F.coalesce(f"_{outcome}", unseen)
+        scored = joined.select(*scored.columns, F.col("surprise").alias(f"{outcome}_rarity"))
 
-    has_fare = F.col("fare") > 0
+    def rarity(outcome: str, if_missing: Column = unseen) -> Column:
+        return F.coalesce(f"{outcome}_rarity", if_missing)
+
+    # Without points there is neither a distance nor a price, which counts once, under place.
     surprises = {
-        "fare": F.coalesce(F.col("fare_error") / spread, F.when(has_fare, 0.0), unseen),
-        "distance": found["km_band"],
-        "place": (found["pickup_cell"] + found["dropoff_cell"]) / 2,
-        "time": F.greatest(found["month"], found["part_of_day"]),
+        "fare": F.coalesce(F.col("fare_error") / spread, F.when(F.col("fare") > 0, 0.0), unseen),
+        "distance": rarity("km_band", if_missing=F.lit(0.0)),
+        "place": (rarity("pickup_cell") + rarity("dropoff_cell")) / 2,
+        "time": F.greatest(rarity("month"), rarity("part_of_day")),
     }
     parts = [F.col(f"{aspect}_surprise") for aspect in ASPECTS]
     largest = F.array_position(F.array(*parts), F.greatest(*parts)).cast("int")

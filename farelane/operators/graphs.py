@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.operators.joins import Lookup
-from farelane.session import small_frame
+from farelane.session import shuffle_partitions, small_frame
 from farelane.workspace import materialize, materialize_measured
 
 COST_TYPE = "decimal(28,4)"
 
 _EVERY_NODE = -(1 << 63)
+_EDGES_PER_TASK = 100_000
 _STEPS_PER_CUT = 5
 
 
@@ -43,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         between = _relabelled(edges, merges[-1]).where(F.col("source") != F.col("target"))
         edges, metrics = materialize_measured(between.distinct(), edges=F.count("*"))
         remaining = metrics["edges"] > 0
-    return _followed(merges).toDF("node", "component")
+    return materialize(_followed(merges))
 
 
 def _relabelled(edges: DataFrame, merge: Lookup) -> DataFrame:
@@ -54,12 +55,19 @@ def _relabelled(edges: DataFrame, merge: Lookup) -> DataFrame:
 
 
 def _followed(merges: list[Lookup]) -> DataFrame:
-    """Follow each first-step node through all merges, starting from the smallest graph."""
-    final = merges[-1]
-    for merge in reversed(merges[:-1]):
-        joined = final.join(merge.frame.toDF("node", "next"), "left", names=["next", "last"])
-        final = Lookup(joined.select("node", F.coalesce("last", "next").alias("last")), ["node"])
-    return final.frame
+    """Follow the nodes of the first merge through all later ones.
+
+    Later merges that cannot be broadcast are first combined among themselves, so that each
+    shuffle is only as large as the graph was at that step.
+    """
+    first, *later = merges
+    if len(later) > 1 and not later[0].is_broadcast:
+        later = [Lookup(_followed(later), ["node"])]
+    members = first.frame
+    for merge in later:
+        joined = merge.join(members, "left", names=["component", "merged"])
+        members = joined.select("node", F.coalesce("merged", "component").alias("component"))
+    return members
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -70,7 +78,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     The part of the score that all nodes have in common is held by one extra node. That makes a
     step a single join and sum against edges that stay where they are, with no total to wait for.
     """
-    edges = materialize(edges)
+    edges, metrics = materialize_measured(edges, edges=F.count("*"))
     ends = edges.unpivot("weight", ["source", "target"], "end", "node")
     weights = [
         F.sum(F.when(F.col("end") == end, F.col("weight")).otherwise(0)).alias(name)
@@ -85,7 +93,8 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     undirected = F.when(F.col("outgoing") > 0, 1 - damping).otherwise(1.0) / node_count
     shares = along_edges.union(nodes.frame.select("node", F.lit(_EVERY_NODE), undirected))
     common = shares.groupBy(F.lit(_EVERY_NODE).alias("source"), "target").agg(F.sum("share"))
-    transitions = shares.union(common).repartition("source").persist()
+    tasks = min(metrics["edges"] // _EDGES_PER_TASK + 2, shuffle_partitions(edges.sparkSession))
+    transitions = shares.union(common).repartition(tasks, "source").persist()
 
     start = [(_EVERY_NODE, 1 / node_count)]
     held = small_frame(edges.sparkSession, start, "node bigint, score double")

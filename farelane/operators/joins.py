@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from farelane.session import small_frame
+from farelane.session import shuffle_partitions, small_frame
 from farelane.workspace import materialize_measured
 
 BROADCAST_SETTING = "spark.farelane.broadcastBytes"
@@ -71,9 +71,8 @@ def _shards_of_hot_keys(loads: DataFrame) -> dict[int, int]:
 
     There are at most four such keys for each shuffle partition.
     """
-    partitions = int(loads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     loads, metrics = materialize_measured(loads.toDF("key_hash", "rows"), total=F.sum("rows"))
-    task_rows = (metrics["total"] or 0) / partitions
+    task_rows = (metrics["total"] or 0) / shuffle_partitions(loads.sparkSession)
     hot = loads.where(F.col("rows") > max(task_rows * _HOT_SHARE, 1)).collect()
     return {key_hash: math.ceil(rows / (task_rows * _SHARD_SHARE)) for key_hash, rows in hot}
 

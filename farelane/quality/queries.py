@@ -17,6 +17,7 @@ def validate_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_quality_suites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every user-written suite on the staged trips, reporting broken checks as failed."""
+    # Suites are job configuration: a few files, however many trips there are.
     files = archive.quality_suites(spark, data_dir).collect()
     named = {file.suite_name: suites.parse_suite(file.suite_json) for file in files}
     return validate_suites(archive.staged_trips(spark, data_dir), named)

@@ -21,6 +21,11 @@ KAFKA_SCHEME = "kafka://"
 BATCH_MESSAGES_PER_CORE = 4_000_000
 
 
+def messages_per_batch(spark: SparkSession) -> int:
+    """Return how much of a backlog keeps the cluster busy for one batch."""
+    return BATCH_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 @dataclass(frozen=True)
 class KafkaBroker:
     """Topics on a Kafka cluster. Needs Spark's Kafka connector on the class path."""
@@ -28,13 +33,12 @@ class KafkaBroker:
     servers: str
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str], offsets: str) -> DataFrame:
-        batch_messages = BATCH_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
         records = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", self.servers)
             .option("subscribe", ",".join(topics))
             .option("startingOffsets", offsets)
-            .option("maxOffsetsPerTrigger", batch_messages)
+            .option("maxOffsetsPerTrigger", messages_per_batch(spark))
             # Splits a topic partition that holds much of the traffic over many tasks.
             .option("minPartitions", spark.sparkContext.defaultParallelism)
             .load()

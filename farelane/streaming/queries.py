@@ -14,7 +14,7 @@ from farelane.schema import CORRECTION_TOPIC, MONTH, TRIP_COLUMNS, TRIP_TOPIC
 from farelane.sources import archive
 from farelane.sources.lines import stream_lines, write_lines
 from farelane.sources.tables import read_table
-from farelane.sources.topics import FolderBroker, read_topic
+from farelane.sources.topics import read_topic
 from farelane.streaming import corrections, ingestion, live_reports, scoring
 from farelane.streaming.gate import StreamGate
 from farelane.streaming.replay import replay_in_order
@@ -22,7 +22,7 @@ from farelane.streaming.tables import LiveReport
 from farelane.workspace import Workspace
 
 BOTH_TOPICS = (TRIP_TOPIC, CORRECTION_TOPIC)
-REPLAY_BATCHES = 3
+FILE_BATCHES = 3
 
 
 def ingest_topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,12 +36,10 @@ def ingest_topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_bounded_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the archive in time order through an ingest that remembers only a day of trips."""
     table, checkpoint = _new_table(spark)
-    broker = FolderBroker(Workspace(spark).path("topics"))
     replay_in_order(
         archive.trip_messages(spark, data_dir),
-        broker,
-        lambda: ingestion.ingest(read_topic(spark, broker), table, checkpoint, "24 hours"),
-        REPLAY_BATCHES,
+        Workspace(spark).path("topics"),
+        lambda broker: ingestion.ingest(read_topic(spark, broker), table, checkpoint, "24 hours"),
     )
     return read_table(spark, table)
 
@@ -92,9 +90,9 @@ def stream_files_to_monthly_fares(spark: SparkSession, data_dir: str) -> DataFra
     """Keep the monthly fare report current while trip files are picked up, a few at a time."""
     inbox = Workspace(spark).path("inbox")
     lines = archive.trip_lines(spark, data_dir)
-    files = max(len(lines.inputFiles()), spark.sparkContext.defaultParallelism, REPLAY_BATCHES)
+    files = max(len(lines.inputFiles()), spark.sparkContext.defaultParallelism, FILE_BATCHES)
     write_lines(lines.repartition(files, "file_id", "line_no"), inbox)
-    arriving = stream_lines(spark, inbox, files_per_batch=math.ceil(files / REPLAY_BATCHES))
+    arriving = stream_lines(spark, inbox, files_per_batch=math.ceil(files / FILE_BATCHES))
     return _final(live_reports.MONTHLY_FARES, arriving)
 
 
@@ -145,12 +143,10 @@ def stream_gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate the trip topic batch by batch; show each month's published and set-aside trips."""
     root, checkpoint = _new_folder(spark)
     gate = StreamGate(spark, root, default_suite())
-    broker = FolderBroker(Workspace(spark).path("topics"))
     replay_in_order(
         archive.trip_messages(spark, data_dir),
-        broker,
-        lambda: gate.start(read_topic(spark, broker), checkpoint),
-        REPLAY_BATCHES,
+        Workspace(spark).path("topics"),
+        lambda broker: gate.start(read_topic(spark, broker), checkpoint),
     )
     return (
         gate.report(FARES_BY_MONTH)

@@ -1,5 +1,6 @@
 """Replaying a message archive in the order in which it was sent."""
 
+import math
 from collections.abc import Callable
 from itertools import pairwise
 
@@ -7,27 +8,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelane.sources.topics import FolderBroker
+from farelane.sources.topics import Broker, FolderBroker, messages_per_batch
+
+_ALL_FILES = 2**31 - 1
 
 
 def replay_in_order(
-    messages: DataFrame, broker: FolderBroker, start: Callable[[], StreamingQuery], stretches: int
+    messages: DataFrame,
+    folder: str,
+    start: Callable[[Broker], StreamingQuery],
+    min_batches: int = 3,
 ) -> None:
-    """Deliver an archive in equal stretches of ``msg_time``, running a job to its end after each.
+    """Deliver an archive to a folder in stretches of ``msg_time``, running a job after each.
 
     A file stream takes files in no useful order, so this is how to give history to a job that
-    expects time to move forward.
+    expects time to move forward. Every stretch is one batch, and a larger archive gets more.
     """
-    for stretch in _stretches(messages, stretches):
+    broker = FolderBroker(folder, files_per_batch=_ALL_FILES)
+    for stretch in _stretches(messages, min_batches):
         broker.deliver(stretch)
-        start().awaitTermination()
+        start(broker).awaitTermination()
 
 
-def _stretches(messages: DataFrame, count: int) -> list[DataFrame]:
+def _stretches(messages: DataFrame, at_least: int) -> list[DataFrame]:
     micros, sent = F.unix_micros("msg_time"), F.col("msg_time")
-    first, last = messages.agg(F.min(micros), F.max(micros)).first()
-    if first is None:
+    size, first, last = messages.agg(F.count("*"), F.min(micros), F.max(micros)).first()
+    if size == 0:
         return [messages]
+    count = max(at_least, math.ceil(size / messages_per_batch(messages.sparkSession)))
     span = last - first + 1
     cuts = [F.timestamp_micros(F.lit(first + span * step // count)) for step in range(count + 1)]
     return [messages.where((sent >= start) & (sent < end)) for start, end in pairwise(cuts)]

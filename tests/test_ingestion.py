@@ -1,11 +1,19 @@
+import os
 from datetime import timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from farelane.sources import archive
+from farelane.sources.lines import stream_lines
 from farelane.sources.tables import append_table, read_table, save_table
+from farelane.sources.topics import read_topic
 from farelane.streaming import ingestion, queries
+from farelane.streaming.live_reports import MONTHLY_FARES
 from farelane.streaming.repeats import thin_repeats
+from farelane.streaming.replay import replay_in_order
+from farelane.streaming.scoring import alert_on_fares
 from tests import plain
 from tests.builders import later, line, message, read_dataset, trip, trip_frame
 from tests.comparing import rows_of
@@ -83,6 +91,34 @@ def test_the_quarantine_keeps_each_original_payload_once(spark, feed, table):
     assert [(row["reason"], row["payload"]) for row in rejects] == [("undecodable", b"\xff\x00")]
 
 
+def test_exported_lines_survive_a_crash_once_each(spark, feed):
+    for offsets in ([0, 1], [1, 2]):
+        feed.deliver([message(offset, "same line") for offset in offsets])
+        ingestion.export_lines(feed.messages, feed.output, feed.checkpoint).awaitTermination()
+        feed.forget_last_commit()
+    assert sorted(row.msg_offset for row in spark.read.parquet(feed.output).collect()) == [0, 1, 2]
+
+
+def test_an_alert_needs_more_than_three_times_the_median_and_is_raised_once(spark, feed, table):
+    history = trip_frame(spark, [trip(fare, fare) for fare in (0, 8, 9, 10, 11, 12, 13)])
+    for late in ("c", "d"):
+        feed.deliver([message(0, line(*sent)) for sent in [("a", 30), ("b", 30.0001), (late, 99)]])
+        alert_on_fares(feed.messages, history, table, feed.checkpoint).awaitTermination()
+        feed.forget_last_commit()
+    assert keys(spark, table) == ["b", "c", "d"]
+
+
+def test_a_watched_folder_takes_files_with_old_dates_after_a_restart(spark, tmp_path, folder):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    lines = stream_lines(spark, str(inbox))
+    for name, trip_keys, modified in (("new", "a", 2e9), ("old", "ab", 1e9)):
+        (inbox / name).write_text("\n".join(map(line, trip_keys)))
+        os.utime(inbox / name, (modified, modified))
+        MONTHLY_FARES.start(lines, folder("report"), folder("checkpoint")).awaitTermination()
+    assert [row.total_ride for row in MONTHLY_FARES.read(spark, folder("report")).collect()] == [2]
+
+
 def test_a_watermark_forgets_old_trips_without_admitting_them_again(spark, feed, table):
     def sent(key, pickup_hour, sent_hour):
         return message(0, line(key, time=later(hours=pickup_hour)), later(hours=sent_hour))
@@ -115,6 +151,19 @@ def test_bounded_ingest_has_every_timely_trip_once_and_invents_none(request, spa
     assert required <= set(found) <= allowed
 
 
+def test_a_replay_never_splits_a_stretch_into_batches(spark, small_data, folder, table):
+    messages = archive.trip_messages(spark, small_data).repartition(4)
+    runs = []
+
+    def start(broker):
+        runs.append(ingestion.stage(read_topic(spark, broker), table, folder("checkpoint")))
+        return runs[-1]
+
+    with patch("farelane.sources.folders.BATCH_BYTES_PER_CORE", 1):
+        replay_in_order(messages, folder("topics"), start, min_batches=2)
+    assert [run.lastProgress["batchId"] for run in runs] == [0, 1]
+
+
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
     key = F.when(F.col("id") % 1000 == 0, F.col("id")).alias("key")
     thinned = thin_repeats(spark.range(100_000, numPartitions=2).select(key), ["key"]).collect()
