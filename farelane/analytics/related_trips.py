@@ -1,5 +1,7 @@
 """Trips that lie close together in time and place, found without ever forming their pairs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,31 +15,10 @@ from farelane.workspace import materialize
 
 
 def shared_ride_candidates(trips: DataFrame, within: int = 5 * MINUTE) -> DataFrame:
-    """List the trips that have partners: others between the same cells, ``within`` seconds apart.
-
-    Trips are counted by second, and a trip's partners are a difference of two running counts.
-    """
+    """List the trips that have partners: others between the same cells, ``within`` seconds."""
     rides = located(timed(trips), PICKUP, DROPOFF)
-    rides = rides.select(*RAW_FIELDS, "pickup_second", *cell_pair())
-    moment = [*CELL_PAIR, "pickup_second"]
-
-    second = F.col("pickup_second")
-    in_order = Window.partitionBy(*CELL_PAIR, "day").orderBy(second)
-    until_end = F.sum("count").over(in_order.rangeBetween(Window.unboundedPreceding, within))
-    before = F.sum("count").over(in_order.rangeBetween(Window.unboundedPreceding, -within - 1))
-    nearest = F.least(
-        F.when(F.col("count") > 1, 0),
-        second - F.lag(second).over(in_order),
-        F.lead(second).over(in_order) - second,
-    )
-    company = (
-        _in_overlapping_days(rides.groupBy(*moment).count(), within)
-        .withColumn("partner_count", until_end - F.coalesce(before, F.lit(0)) - 1)
-        .withColumn("nearest_seconds", nearest)
-        .where(F.col("is_own_day") & (F.col("partner_count") > 0))
-        .select(*moment, "count", "partner_count", "nearest_seconds")
-    )
-    return Lookup(company, moment, weight="count").join(rides).drop(*moment, "count")
+    between_cells = rides.select(*RAW_FIELDS, "pickup_second", *cell_pair())
+    return _with_partners(between_cells, CELL_PAIR, within).drop(*CELL_PAIR, "pickup_second")
 
 
 def same_ride_groups(trips: DataFrame, within: int = MINUTE) -> DataFrame:
@@ -65,28 +46,52 @@ def _same_ride_links(trips: DataFrame, within: int) -> DataFrame:
     """
     ride = [*ROUTE, "passenger_count", "fare"]
     moment = [*ride, "pickup_second"]
-    entries = located(timed(priced(trips.where(F.col("key") != ""))), PICKUP).select("key", *moment)
-    moments = entries.groupBy(*moment).agg(
-        F.min("key").alias("first"), F.max("key").alias("last"), F.count("*").alias("rows")
-    )
+    entries = located(timed(priced(trips.where(F.col("key") != ""))), PICKUP)
+    # Few entries have any link. A hash rules out the others, so only those few are sorted whole.
+    hashed = entries.select("key", *moment, F.xxhash64(*ride).alias("ride"))
+    suspects = materialize(_with_partners(hashed, ["ride"], within).select("key", *moment))
+    moments = suspects.groupBy(*moment).agg(F.min("key").alias("key"), F.count("*").alias("rows"))
 
     in_order = Window.partitionBy(*ride, "day").orderBy("pickup_second")
     follows = F.col("pickup_second") - F.lag("pickup_second").over(in_order) <= within
-    opener = F.when(F.col("follows"), None).otherwise(F.col("first"))
-    linked = materialize(
+    openers = (
         _in_overlapping_days(moments, within)
-        .withColumn("follows", follows)
-        .withColumn("target", F.last(opener, ignorenulls=True).over(in_order))
-        .where(F.col("is_own_day") & (F.col("follows") | (F.col("rows") > 1)))
+        .withColumn("opener", F.when(follows, None).otherwise(F.col("key")))
+        .withColumn("target", F.last("opener", ignorenulls=True).over(in_order))
+        .where("is_own_day")
+        .select(*moment, "rows", "target")
     )
+    return (
+        Lookup(openers, moment, weight="rows")
+        .join(suspects)
+        .select(F.col("key").alias("source"), "target")
+        .where(F.col("source") != F.col("target"))
+    )
+
 
-    # First and last are all the keys of most seconds; only fuller ones need their rows again.
-    is_full = F.col("rows") > 2
-    links = linked.where(~is_full).select(F.explode(F.array("first", "last")), "target")
-    full = Lookup(linked.where(is_full).select(*moment, "rows", "target"), moment, weight="rows")
-    if full.row_count:
-        links = links.union(full.join(entries).select("key", "target"))
-    return links.toDF("source", "target").where(F.col("source") != F.col("target")).distinct()
+def _with_partners(rows: DataFrame, group: Sequence[str], within: int) -> DataFrame:
+    """Keep the rows that start near others of their group, adding how many and how near.
+
+    Rows are counted by second, and a row's partners are a difference of two running counts.
+    """
+    moment = [*group, "pickup_second"]
+    second = F.col("pickup_second")
+    in_order = Window.partitionBy(*group, "day").orderBy(second)
+    until_end = F.sum("count").over(in_order.rangeBetween(Window.unboundedPreceding, within))
+    before = F.sum("count").over(in_order.rangeBetween(Window.unboundedPreceding, -within - 1))
+    nearest = F.least(
+        F.when(F.col("count") > 1, 0),
+        second - F.lag(second).over(in_order),
+        F.lead(second).over(in_order) - second,
+    )
+    company = (
+        _in_overlapping_days(rows.groupBy(*moment).count(), within)
+        .withColumn("partner_count", until_end - F.coalesce(before, F.lit(0)) - 1)
+        .withColumn("nearest_seconds", nearest)
+        .where(F.col("is_own_day") & (F.col("partner_count") > 0))
+        .select(*moment, "count", "partner_count", "nearest_seconds")
+    )
+    return Lookup(company, moment, weight="count").join(rows).drop("count")
 
 
 def _in_overlapping_days(moments: DataFrame, margin: int) -> DataFrame:

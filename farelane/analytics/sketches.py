@@ -11,6 +11,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from farelane.frames import stacked
 from farelane.operators.readings import priced
 from farelane.schema import MONTH, ROUTE
 
@@ -48,7 +49,7 @@ def distinct_estimates(summaries: DataFrame) -> DataFrame:
         summaries.groupBy(*keys).agg(*figures).select(F.lit(grain).alias("grain"), "*")
         for grain, keys in (("month", MONTH), ("year", MONTH[:1]), ("all", ()))
     )
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), levels)
+    return stacked(*levels)
 
 
 def approx_fare_percentiles(trips: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.analytics.places import ride_flows
+from farelane.frames import stacked
 from farelane.functions.geo import CELL_GRID, place_position
 from farelane.operators.graphs import both_ways
 from farelane.operators.joins import Lookup
@@ -74,7 +75,7 @@ def _reassign_cells(links: DataFrame, regions: Lookup, ends: int) -> DataFrame:
     staying = regions.frame.select(F.col("cell").alias("source"), "region")
     pull = F.sum(F.when(F.col("source") != F.col("target"), F.col("weight")).otherwise(0))
     options = (
-        labelled.unionByName(staying.withColumn("other", F.col("region")), allowMissingColumns=True)
+        stacked(labelled, staying.withColumn("other", F.col("region")))
         .groupBy(F.col("source").alias("cell"), "region", "other")
         .agg(pull.alias("pull"), F.sum("weight").alias("weight"))
         .withColumn("size", F.sum("weight").over(Window.partitionBy("cell")))

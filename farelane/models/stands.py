@@ -13,9 +13,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelane.frames import small_frame
 from farelane.functions.geo import BLOCK_GRID, CELL_GRID, PICKUP, grid_position
 from farelane.operators.readings import located
-from farelane.session import in_parallel, small_frame
+from farelane.session import in_parallel
 from farelane.workspace import materialize, scratch_scope
 
 KM_PER_LONGITUDE = 84.3

@@ -7,8 +7,9 @@ costs little to make up for.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelane.frames import small_frame
 from farelane.operators.joins import Lookup
-from farelane.session import shuffle_partitions, small_frame
+from farelane.session import shuffle_partitions
 from farelane.workspace import materialize, materialize_measured
 
 COST_TYPE = "decimal(28,4)"

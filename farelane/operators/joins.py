@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from farelane.session import shuffle_partitions, small_frame
+from farelane.frames import small_frame
+from farelane.session import shuffle_partitions
 from farelane.workspace import materialize_measured
 
 BROADCAST_SETTING = "spark.farelane.broadcastBytes"
@@ -66,6 +67,16 @@ class Lookup:
         return _salted_join(rows, lookup, keys, how, _shards_of_hot_keys(loads))
 
 
+def possible_matches(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the rows whose key occurs in ``others``, and on rare occasions one whose key does not.
+
+    Only hashes are compared, so far more keys can be broadcast than with an exact semi join.
+    """
+    key_hash = F.xxhash64(*keys).alias("_wanted")
+    wanted = Lookup(others.select(key_hash).distinct(), ["_wanted"])
+    return wanted.join(rows.select("*", key_hash), "semi").drop("_wanted")
+
+
 def _shards_of_hot_keys(loads: DataFrame) -> dict[int, int]:
     """From key hashes and their row counts, find those that need several tasks, and how many.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelane.frames import stacked
 from farelane.functions.times import pickup_second
 from farelane.functions.values import AMOUNT_LIMIT, fare, names_where, number, whole_number
 from farelane.operators.months import Months
@@ -70,7 +71,7 @@ def month_manifest(spark: SparkSession, table: str) -> DataFrame:
     )
     keys = trips.groupBy(*MONTH).agg(F.count_distinct("key").alias("key_count"))
     return (
-        by_file.unionByName(keys, allowMissingColumns=True)
+        stacked(by_file, keys)
         .groupBy(*MONTH)
         .agg(
             F.sum("row_count").alias("row_count"),

@@ -8,13 +8,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelane.frames import empty_frame
 from farelane.operators.records import trips_from_lines
 from farelane.operators.rollups import fares_by_hour as hourly_fares
 from farelane.plans import end_to_end, gates, loading, maintenance, reports
 from farelane.quality.suites import default_suite
 from farelane.quality.validation import Verdict
 from farelane.schema import MONTH, TRIP_TOPIC
-from farelane.session import empty_frame
 from farelane.sources import archive
 from farelane.sources.tables import read_table, save_table
 from farelane.sources.topics import FolderBroker

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farelane.frames import stacked
 from farelane.functions.geo import CELL_PAIR, DROPOFF, PICKUP, cell_pair
 from farelane.functions.measures import MEASURE_SCHEMA, summed_tallies
 from farelane.operators import rollups
@@ -122,7 +123,7 @@ def read_reports(
 ) -> DataFrame:
     """Stack published reports, named in ``report``; keys that one does not have are null."""
     parts = (r.read(spark, root).select(F.lit(r.name).alias("report"), "*") for r in reports)
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return stacked(*parts)
 
 
 def control_totals(stacked_reports: DataFrame) -> DataFrame:

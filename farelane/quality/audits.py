@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelane.frames import stacked
 from farelane.functions.lines import line_fault
 from farelane.functions.times import DAY, month_label, month_number
 from farelane.operators.ordering import exact_percentiles, with_previous
@@ -40,7 +41,7 @@ def file_load_audit(lines: DataFrame) -> DataFrame:
         return F.sum(F.when(F.col("fault").eqNullSafe(fault), F.col("lines")).otherwise(0))
 
     return (
-        classified.unionByName(kept, allowMissingColumns=True)
+        stacked(classified, kept)
         .fillna(0, ["lines", "kept"])
         .groupBy("file_id")
         .agg(

@@ -6,10 +6,11 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelane.frames import stacked
 from farelane.functions.geo import DROPOFF, PICKUP
 from farelane.functions.times import pickup_second
 from farelane.functions.values import is_numeric, names_where
-from farelane.operators.joins import Lookup
+from farelane.operators.joins import Lookup, possible_matches
 from farelane.operators.readings import is_usable, with_fare, with_points
 from farelane.operators.records import clean
 from farelane.schema import MONTH, RAW_FIELDS
@@ -48,25 +49,22 @@ def diff_delivery(staged: DataFrame, stored: DataFrame) -> DataFrame:
     paired up, so a key with many rows on both sides costs no more than its rows.
     """
     delivery = materialize(clean(staged).select(*RAW_FIELDS))
-    delivered_keys = Lookup(delivery.select("key").distinct(), ["key"])
-    related = Lookup(
-        delivered_keys.join(stored.select(*RAW_FIELDS, F.lit(True).alias("replayed")), "semi"),
-        RAW_FIELDS,
+    candidates = possible_matches(stored.select(*RAW_FIELDS), delivery, ["key"])
+    related = Lookup(candidates.withColumn("status", F.lit("replayed")), RAW_FIELDS)
+    versions = Lookup(
+        related.frame.groupBy("key").agg(F.count("*").alias("stored_versions")), ["key"]
     )
-    versions = related.frame.groupBy("key").agg(F.count("*").alias("stored_versions"))
-    status = (
-        F.when(F.col("stored_versions").isNull(), "new")
-        .when(F.col("replayed"), "replayed")
-        .otherwise("changed")
-    )
-    compared = materialize(
-        related.join(Lookup(versions, ["key"]).join(delivery, "left"), "left")
-        .select(*RAW_FIELDS, status.alias("status"), "stored_versions")
-        .fillna(0)
+    known = materialize(
+        related.join(versions.join(delivery), "left")
+        .fillna({"status": "changed"})
+        .select(*RAW_FIELDS, "status", "stored_versions")
     )
     is_changed = F.col("status") == "changed"
-    changed = _with_changed_fields(compared.where(is_changed), related.frame)
-    return changed.unionByName(compared.where(~is_changed), allowMissingColumns=True)
+    return stacked(
+        _with_changed_fields(known.where(is_changed), related.frame),
+        known.where(~is_changed),
+        versions.join(delivery, "anti"),
+    ).fillna({"status": "new", "stored_versions": 0})
 
 
 def _with_changed_fields(changed: DataFrame, stored: DataFrame) -> DataFrame:
@@ -101,7 +99,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     top = F.min(F.when(value.isNotNull(), F.struct((-frequency).alias("rarity"), value)))
     tests = {"null": value.isNull(), "empty": value == "", "numeric": is_numeric(value)}
     return (
-        frequencies.unionByName(blanks, allowMissingColumns=True)
+        stacked(frequencies, blanks)
         .groupBy("column_name")
         .agg(
             F.sum(frequency).alias("row_count"),

@@ -6,13 +6,12 @@ must be unique is grouped once.
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from farelane.frames import small_frame, stacked
 from farelane.quality.suites import COLUMN_SET, NOT_NULL, UNIQUE, Check, Suite, load_suite
-from farelane.session import small_frame
 from farelane.sources.tables import read_table
 
 REPORT_SCHEMA = (
@@ -93,9 +92,9 @@ def _count_faults(rows: DataFrame, checks: Iterable[Check], by: Sequence[str]) -
         repeated = values.where(F.col("_copies") > 1)
         parts.append(repeated.groupBy(*by).agg(F.sum("_copies").alias(name)))
 
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    counts = [name for name in stacked.columns if name not in by]
-    return stacked.groupBy(*by).agg(*(F.sum(name).alias(name) for name in counts)).fillna(0, counts)
+    faults = stacked(*parts)
+    counts = faults.drop(*by).columns
+    return faults.groupBy(*by).agg(*(F.sum(name).alias(name) for name in counts)).fillna(0, counts)
 
 
 def _fault_column(check: Check, columns: Sequence[str]) -> str:

@@ -73,7 +73,7 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
 def snapshot_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a table so that every action sees the same rows, whatever is appended meanwhile.
 
-    For a Parquet table this fixes the list of files and copies nothing.
+    For a Parquet table this fixes the list of files in its folder and copies nothing.
     """
     layout = table_layout(spark, name)
     if layout.file_format != "parquet":

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelane.functions.times import WEEK, period_number
 from farelane.functions.values import amount
-from farelane.operators.joins import Lookup
+from farelane.operators.joins import possible_matches
 from farelane.operators.records import message_records, parse_records, split_fields
 from farelane.schema import CORRECTION_TOPIC, RAW_FIELDS, TRIP_SCHEMA
 from farelane.streaming.sinks import for_each_batch
@@ -95,8 +95,7 @@ class FareChanges:
             return own
         first, last = own.agg(F.min("week") - 1, F.max("week") + 1).first()
         nearby = self._spans.read(earlier_ids).where(F.col("week").between(first, last))
-        keys = Lookup(own.select("key").distinct(), ["key"])
-        return _merged_spans(own.unionByName(keys.join(nearby, "semi")))
+        return _merged_spans(own.unionByName(possible_matches(nearby, own, ["key"])))
 
 
 def _weekly_spans(sent: DataFrame) -> DataFrame:

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farelane.filesystem import Location
-from farelane.session import default_settings, empty_frame, is_local
+from farelane.frames import empty_frame
+from farelane.session import default_settings, is_local
 from farelane.sources.tables import STREAM_LOG, table_location
 from farelane.workspace import scratch_scope
 
-# State grows with the trips seen, so it belongs on disk, with only its changes uploaded.
-STATE_SETTINGS = {
+STREAM_SETTINGS = {
+    # State grows with the trips seen, so it belongs on disk, with only its changes uploaded.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -84,7 +85,7 @@ def _writer(rows: DataFrame, checkpoint: str, interval: str | None) -> DataStrea
 
 def _stream_defaults(spark: SparkSession) -> AbstractContextManager:
     """Return the settings to start a query under. It keeps its own copy of them."""
-    settings = dict(STATE_SETTINGS)
+    settings = dict(STREAM_SETTINGS)
     if is_local(spark):
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     return default_settings(spark, settings)

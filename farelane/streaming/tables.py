@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelane.filesystem import Location
-from farelane.session import empty_frame
+from farelane.frames import empty_frame
 from farelane.streaming.sinks import for_each_batch
 
 Transform = Callable[[DataFrame], DataFrame]

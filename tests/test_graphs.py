@@ -7,8 +7,8 @@ from itertools import pairwise
 import pytest
 
 from farelane.analytics import queries
+from farelane.frames import small_frame
 from farelane.operators.graphs import connected_components
-from farelane.session import small_frame
 from tests import plain
 from tests.builders import read_dataset
 from tests.comparing import assert_same_rows, rows_of

@@ -2,10 +2,10 @@ import random
 
 import pytest
 
+from farelane.frames import small_frame
 from farelane.plans.reports import MAIN_REPORTS
 from farelane.quality.suites import default_suite
 from farelane.schema import TRIP_COLUMNS, TRIP_TOPIC
-from farelane.session import small_frame
 from farelane.statements import statement_for
 from farelane.streaming import live_reports, queries
 from farelane.streaming.corrections import CURRENT_TRIPS, FareChanges

@@ -2,9 +2,10 @@ import random
 from collections import defaultdict
 from itertools import pairwise
 
+from farelane.frames import small_frame
 from farelane.operators import rollups
 from farelane.operators.ordering import exact_percentiles, with_previous
-from farelane.session import default_settings, small_frame
+from farelane.session import default_settings
 from tests.builders import trip, trip_frame
 
 

@@ -5,8 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from farelane.frames import empty_frame, small_frame
 from farelane.schema import MESSAGE_SCHEMA, MONTH
-from farelane.session import default_settings, empty_frame, small_frame
+from farelane.session import default_settings
 from farelane.sources import tables
 from farelane.sources.datasets import read_partitioned, write_partitioned
 from farelane.sources.lines import read_lines, write_lines

@@ -4,11 +4,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from farelane.frames import small_frame
 from farelane.quality import queries, suites
 from farelane.quality.suites import COLUMN_SET, NOT_NULL, UNIQUE, Suite, default_suite, parse_suite
 from farelane.quality.validation import run_suite, validate_table
 from farelane.schema import TRIP_COLUMNS
-from farelane.session import small_frame
 from farelane.sources.tables import save_table
 from tests.builders import read_dataset, trip, trip_frame
 
