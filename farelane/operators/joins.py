@@ -20,6 +20,8 @@ _SAMPLE_FRACTION = 0.01
 # they are dealt to tasks by hash and several may meet.
 _HOT_SHARE = 1 / 4
 _SHARD_SHARE = 1 / 32
+# In a stream any key can turn hot later, so each gets at least this many shards.
+_STREAM_SHARDS = 32
 
 
 class Lookup:
@@ -92,10 +94,10 @@ def _salted_join(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, shards: dict[int, int]
 ) -> DataFrame:
     # The hints keep Spark from broadcasting, by its compressed size, what was measured too large.
-    if not shards:
+    if not shards and not rows.isStreaming:
         return rows.join(lookup.hint("merge"), keys, how)
     hot = small_frame(rows.sparkSession, list(shards.items()), "_key_hash bigint, _shards bigint")
-    shard_count = F.coalesce("_shards", F.lit(1))
+    shard_count = F.greatest("_shards", F.lit(_STREAM_SHARDS if rows.isStreaming else 1))
 
     def sharded(frame: DataFrame, shard: Column) -> DataFrame:
         marked = frame.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), "left")

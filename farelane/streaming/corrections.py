@@ -83,19 +83,20 @@ class FareChanges:
 
     def _add_batch(self, sent: DataFrame, batch_id: int) -> None:
         self._spans.write(_weekly_spans(sent), batch_id)
-        known = self._matches.read(self._matches.batch_ids(before=batch_id))
-        found = _matching_fares(self._affected_spans(batch_id)).join(known, _MATCH, "anti")
         change = amount(F.col("new_fare_amount")) - amount(F.col("old_fare_amount"))
-        self._matches.write(found.withColumn("fare_change", change.cast("double")), batch_id)
+        found = self._new_matches(batch_id).withColumn("fare_change", change.cast("double"))
+        self._matches.write(found, batch_id)
 
-    def _affected_spans(self, batch_id: int) -> DataFrame:
-        """Return a batch's spans with the earlier ones of the same keys in weeks nearby."""
+    def _new_matches(self, batch_id: int) -> DataFrame:
+        """Match a batch's spans. Of the history, only that of its keys and weeks is shuffled."""
         own, earlier_ids = self._spans.read([batch_id]), self._spans.batch_ids(before=batch_id)
         if not earlier_ids:
-            return own
+            return _matching_fares(own)
         first, last = own.agg(F.min("week") - 1, F.max("week") + 1).first()
         nearby = self._spans.read(earlier_ids).where(F.col("week").between(first, last))
-        return _merged_spans(own.unionByName(possible_matches(nearby, own, ["key"])))
+        spans = _merged_spans(own.unionByName(possible_matches(nearby, own, ["key"])))
+        known = possible_matches(self._matches.read(earlier_ids), own, ["key"])
+        return _matching_fares(spans).join(known, _MATCH, "anti")
 
 
 def _weekly_spans(sent: DataFrame) -> DataFrame:

@@ -27,8 +27,9 @@ class StreamGate:
     """Publishes the batches of new trips that pass a suite and sets the others aside, whole.
 
     A batch is checked together with the accepted trips that it collides with, so that the
-    accepted trips as a whole always satisfy the suite. The four reports grow by each accepted
-    batch's tallies and are never rebuilt.
+    accepted trips as a whole always satisfy the suite. Finding those takes a scan of the accepted
+    keys, which favours large batches. The four reports grow by each accepted batch's tallies and
+    are never rebuilt.
 
     Attributes:
         accepted, set_aside: the trips, by batch. Every trip is in exactly one of the two.

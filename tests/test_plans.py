@@ -9,6 +9,7 @@ from farelane.operators import records, rollups
 from farelane.quality import queries as quality
 from farelane.schema import TRIP_TOPIC
 from farelane.sources import archive
+from farelane.streaming.live_reports import TOP_ROUTES
 from tests.comparing import final_plan
 
 
@@ -29,6 +30,11 @@ def test_a_rollup_reads_only_its_columns_and_combines_before_its_one_shuffle(spa
     assert plan.count("Exchange") == 1
 
 
+def test_the_leaderboard_is_cut_down_before_a_month_meets_in_one_task(spark, small_data):
+    counts = rollups.routes_by_month(archive.stored_trips(spark, small_data))
+    assert re.search("WindowGroupLimit .* Partial", final_plan(TOP_ROUTES.prepare(counts)))
+
+
 @pytest.mark.parametrize(
     "query",
     [
