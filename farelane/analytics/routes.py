@@ -7,12 +7,7 @@ from farelane.functions.measures import measures, summed_tallies
 from farelane.functions.times import month_label, month_number
 from farelane.operators.joins import Lookup
 from farelane.operators.readings import timed
-from farelane.operators.rollups import (
-    busiest_first,
-    busiest_order,
-    tally,
-    with_busiest_positions,
-)
+from farelane.operators.rollups import busiest_first, busiest_order, tally, with_busiest_positions
 from farelane.schema import DATED_HOUR, MONTH, ROUTE
 
 

@@ -9,13 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.functions import times
-from farelane.functions.measures import (
-    TALLIES,
-    average_fare,
-    measures,
-    summed_tallies,
-    total_fare,
-)
+from farelane.functions.measures import TALLIES, average_fare, measures, summed_tallies, total_fare
 from farelane.functions.times import DAY, HOUR, HOURS_PER_WEEK
 from farelane.operators.ordering import with_previous
 from farelane.operators.readings import timed
@@ -116,7 +110,10 @@ def daily_moving_fares(trips: DataFrame) -> DataFrame:
 
 
 def missing_hours(trips: DataFrame) -> DataFrame:
-    """List the runs of hours without a pickup, with the rides in the hours on either side."""
+    """List the runs of hours without a pickup, with the rides in the hours on either side.
+
+    The only step in a single task sees one row for each half year that has rides.
+    """
     gap = F.col("hour") - F.col("previous.hour") - 1
     return (
         with_previous(_hourly_rides(trips), [], "hour", band_bits=12)

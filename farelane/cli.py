@@ -111,7 +111,7 @@ def live(
     destination: str,
     interval: str | None = None,
 ) -> None:
-    """Keep a live report current from topics."""
+    """Keep a live report current. For current-trips, list the corrections topic as well."""
     messages = read_topic(spark, source, topics)
     LIVE_REPORTS[report].start(messages, destination, checkpoint, interval).awaitTermination()
 

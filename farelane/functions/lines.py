@@ -1,4 +1,4 @@
-"""Judgements on a trip line that need no splitting.
+"""What can be told from a trip line without splitting it.
 
 A *record* is the first eight fields of a line whose parsed row is complete. Two lines give the
 same trip exactly when their records are equal, so one short string can stand in for all
@@ -8,7 +8,7 @@ thirteen columns in shuffles and in streaming state.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farelane.schema import HEADER
+from farelane.schema import HEADER, RAW_FIELDS
 
 # Eight fields, the third having a space before any colon, which is what gives a pickup hour.
 _RECORD = r"\A[^,]*,[^,]*,[^,: ]* [^,]*(?:,[^,]*){5}"
@@ -20,6 +20,11 @@ def record(line: Column) -> Column:
     return F.regexp_substr(line, F.lit(_RECORD))
 
 
+def field(line: Column, name: str) -> Column:
+    """Pick one raw field from a record, or from a line that is known to be complete."""
+    return F.substring_index(F.substring_index(line, ",", RAW_FIELDS.index(name) + 1), ",", -1)
+
+
 def line_fault(line: Column) -> Column:
     """Say why a line holds no trip: ``header``, ``too_few_fields`` or ``no_hour``; else null."""
     return (

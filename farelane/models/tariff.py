@@ -5,6 +5,7 @@ follows rush hours and night surcharges.
 """
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
@@ -129,11 +130,10 @@ def predict_fares(
 
 def _summarize(trips: DataFrame) -> DataFrame:
     """Reduce trips, in one scan, to mean distances and fares by month, hour and distance band."""
-    fare = F.col("fare").cast("double")
     plausible = priced(trips).where((F.col("fare") > 0) & (F.col("fare") <= MAX_PLAUSIBLE_FARE))
     cells = (
         located(timed(plausible), PICKUP, DROPOFF)
-        .withColumns({"km": distance_km(), "fare": fare})
+        .withColumns({"km": distance_km(), "fare": F.col("fare").cast("double")})
         .groupBy(
             month_number(F.col("pickup_second")).alias("month"),
             _hour_of_day().alias("hour"),
@@ -142,19 +142,23 @@ def _summarize(trips: DataFrame) -> DataFrame:
         )
         .agg(F.count("*").alias("rides"), F.sum("km").alias("km"), F.sum("fare").alias("fare"))
     )
+    means = [(F.sum(name) / F.sum("rides")).alias(name) for name in ("km", "fare")]
+    return (
+        _without_outliers(cells)
+        .groupBy("month", "hour", "km_band")
+        .agg(F.sum("rides").alias("rides"), *means)
+    )
+
+
+def _without_outliers(cells: DataFrame) -> DataFrame:
+    """Drop the fares far from the geometric mean of their distance band, but never all of it."""
     peers = Window.partitionBy("km_band")
     level = F.log(F.col("fare") / F.col("rides"))
     typical = F.sum(level * F.col("rides")).over(peers) / F.sum("rides").over(peers)
-    excess = F.col("deviation") - F.min("deviation").over(peers)
     return (
         cells.withColumn("deviation", F.abs(level - typical))
-        .withColumn("is_outlier", excess > float(np.log(_OUTLIER_RATIO)))
-        .where(~F.col("is_outlier"))
-        .groupBy("month", "hour", "km_band")
-        .agg(
-            F.sum("rides").alias("rides"),
-            *((F.sum(name) / F.sum("rides")).alias(name) for name in ("km", "fare")),
-        )
+        .withColumn("excess", F.col("deviation") - F.min("deviation").over(peers))
+        .where(F.col("excess") <= math.log(_OUTLIER_RATIO))
     )
 
 

@@ -16,7 +16,7 @@ from farelane.operators.readings import located
 from farelane.schema import DATED_HOUR, MONTH, ROUTE
 from farelane.session import in_parallel
 from farelane.sources.datasets import read_partitioned, write_partitioned
-from farelane.sources.tables import snapshot_table
+from farelane.sources.tables import read_table
 from farelane.workspace import materialize, scratch_scope
 
 
@@ -98,23 +98,23 @@ def write_reports(trips: DataFrame, root: str, keep_other_months: bool = False)
 
 def publish_fare_reports(spark: SparkSession, table: str, root: str) -> None:
     """Replace both fare reports from a trip table."""
-    write_fare_reports(snapshot_table(spark, table), root)
+    write_fare_reports(read_table(spark, table), root)
 
 
 def publish_route_reports(spark: SparkSession, table: str, root: str) -> None:
     """Replace both route reports from a trip table."""
-    write_route_reports(snapshot_table(spark, table), root)
+    write_route_reports(read_table(spark, table), root)
 
 
 @scratch_scope()
 def publish_route_ranking(spark: SparkSession, table: str, root: str) -> None:
     """Replace the ranking of each month's routes from a trip table."""
-    ROUTE_RANKING.write(rollups.route_ranking(snapshot_table(spark, table)), root)
+    ROUTE_RANKING.write(rollups.route_ranking(read_table(spark, table)), root)
 
 
 def publish_cell_routes(spark: SparkSession, table: str, root: str) -> None:
     """Replace the monthly report of rides between map cells, which repeat as coordinates do not."""
-    trips = located(snapshot_table(spark, table), PICKUP, DROPOFF)
+    trips = located(read_table(spark, table), PICKUP, DROPOFF)
     CELL_ROUTES.write(rollups.fare_rollup(trips, [*MONTH, *cell_pair()]), root)
 
 

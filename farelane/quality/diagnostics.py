@@ -69,7 +69,8 @@ def diff_delivery(staged: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _with_changed_fields(changed: DataFrame, stored: DataFrame) -> DataFrame:
     fields = list(_VALUE_FIELDS)
-    stored_values = stored.unpivot("key", fields, "field", "value").distinct()
+    relevant = possible_matches(stored, changed, ["key"])
+    stored_values = relevant.unpivot("key", fields, "field", "value").distinct()
     known = Lookup(stored_values.withColumn("known", F.lit(True)), ["key", "field", "value"])
     is_novel = {
         name: F.bool_or((F.col("field") == name) & F.col("known").isNull()) for name in fields

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farelane.functions.lines import field
 from farelane.functions.times import WEEK, period_number
 from farelane.functions.values import amount
 from farelane.operators.joins import possible_matches
@@ -20,7 +21,7 @@ _MATCH = ["key", "old_fare_amount", "new_fare_amount"]
 
 def _versions(messages: DataFrame) -> DataFrame:
     return message_records(messages, "topic", *_PRECEDENCE[1:]).select(
-        F.substring_index("record", ",", 1).alias("key"),
+        field(F.col("record"), "key").alias("key"),
         (F.col("topic") == CORRECTION_TOPIC).alias("is_correction"),
         *_PRECEDENCE[1:],
         F.col("topic").alias("source_topic"),

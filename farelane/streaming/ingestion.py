@@ -6,14 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelane.functions.lines import line_fault
+from farelane.functions.lines import field, line_fault
 from farelane.operators.readings import having, timed
-from farelane.operators.records import (
-    message_records,
-    parse_lines,
-    parse_records,
-    unwrap_messages,
-)
+from farelane.operators.records import message_records, parse_lines, parse_records, unwrap_messages
 from farelane.schema import MESSAGE_ID
 from farelane.sources.topics import Broker, read_topic
 from farelane.streaming.repeats import distinct_trips, drop_repeats, thin_repeats
@@ -56,7 +51,7 @@ def ingest(
 def _timely_trips(messages: DataFrame, watermark: str) -> DataFrame:
     records = message_records(messages, "msg_time")
     candidates = (
-        timed(records.withColumn("pickup_datetime", F.split_part("record", F.lit(","), F.lit(3))))
+        timed(records.withColumn("pickup_datetime", field(F.col("record"), "pickup_datetime")))
         .withColumn("pickup_time", F.timestamp_seconds("pickup_second"))
         # A pickup after its own message is a wrong clock, and would make all others look late.
         .where(F.col("pickup_time") <= F.col("msg_time"))

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.functions.geo import PICKUP, grid_position
-from farelane.functions.lines import line_fault
+from farelane.functions.lines import field, line_fault
 from farelane.functions.measures import MEASURE_SCHEMA
 from farelane.functions.times import MINUTE, period_number, utc_date
-from farelane.functions.values import fare
+from farelane.functions.values import is_numeric
 from farelane.operators import rollups
 from farelane.operators.readings import located, timed
-from farelane.operators.records import line_records, parse_records, split_fields, unwrap_messages
-from farelane.schema import DATED_HOUR, MESSAGE_ID, MONTH, RAW_FIELDS, ROUTE, text_columns
+from farelane.operators.records import line_records, parse_records, unwrap_messages
+from farelane.schema import DATED_HOUR, MESSAGE_ID, MONTH, ROUTE, text_columns
 from farelane.streaming.repeats import distinct_trips, drop_repeats
 from farelane.streaming.tables import LiveReport, latest_by
 
@@ -49,14 +49,14 @@ def _merge_leaders(leaders: DataFrame) -> DataFrame:
 
 
 def _daily_health(messages: DataFrame) -> DataFrame:
-    decoded = unwrap_messages(messages).withColumn("fault", line_fault(F.col("line")))
+    line = F.col("line")
     state = (
-        F.when(F.col("key").isNull(), "undecodable")
-        .when(F.col("fault").isNotNull(), "incomplete")
-        .when(fare().isNull(), "no_fare")
+        F.when(line.isNull(), "undecodable")
+        .when(line_fault(line).isNotNull(), "incomplete")
+        .when(~is_numeric(field(line, "fare_amount")), "no_fare")
         .otherwise("sound")
     )
-    states = split_fields(decoded, RAW_FIELDS[:2]).select(
+    states = unwrap_messages(messages).select(
         *MESSAGE_ID,
         utc_date(F.unix_seconds("msg_time")).alias("arrival_date"),
         state.alias("state"),

@@ -8,6 +8,7 @@ from farelane.plans.reports import FARES_BY_MONTH
 from farelane.queries import named_queries
 from farelane.schema import HEADER
 from farelane.sources.tables import read_table
+from farelane.streaming.live_reports import TOP_ROUTES
 from tests.builders import line
 
 
@@ -41,6 +42,14 @@ def test_the_stages_can_be_run_one_by_one(spark, trip_file, table, folder):
     assert [read_table(spark, name).count() for name in (staged, rejects, table)] == [5, 2, 2]
 
 
+def test_a_live_report_can_be_kept(spark, trip_file, folder):
+    places = {name: folder(name) for name in ("source", "checkpoint", "destination")}
+    assert run("publish-file", path=trip_file, target=places["source"]) == 0
+    assert run("live", report="top-routes", **places) == 0
+    leaders = TOP_ROUTES.read(spark, places["destination"]).collect()
+    assert [row.total_ride for row in leaders] == [2]
+
+
 def test_failed_checks_set_the_exit_status(spark, awkward_data, table, capsys):
     attach = ["--attach", table, f"{awkward_data}/stored_trips.parquet"]
     assert run("validate", *attach, table=table) == FAILED_CHECKS
