@@ -15,7 +15,7 @@ from farelane.quality.suites import Suite
 from farelane.quality.validation import Verdict, run_suite, validate
 from farelane.schema import MONTH
 from farelane.session import in_parallel
-from farelane.sources.tables import save_table, snapshot_table
+from farelane.sources.tables import save_table, snapshot_table, table_location
 from farelane.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -59,6 +59,8 @@ def quarantine_and_publish(
 
     No row of a repeated key is preferred, and the trip table itself is not changed.
     """
+    if table_location(spark, quarantine_table) == table_location(spark, table):
+        raise ValueError(f"the quarantine would replace the trip table {table}")
     trips = snapshot_table(spark, table)
     conflicts = key_conflicts(trips)
     set_aside = conflicts.join(trips, "semi").select(trips.columns)

@@ -85,6 +85,13 @@ def test_quarantined_rows_are_kept_unchanged(spark, root, table):
     assert published_rides(spark, root) == {"2012-07": 1}
 
 
+def test_the_trip_table_cannot_be_its_own_quarantine(spark, folder, table):
+    save_table(trip_frame(spark, [trip("a")]), table)
+    with pytest.raises(ValueError, match="would replace"):
+        gates.quarantine_and_publish(spark, table, f"default.{table}", default_suite(), folder("x"))
+    assert read_table(spark, table).count() == 1
+
+
 def test_a_delivery_rewrites_only_the_months_it_adds_to_even_after_a_stop(spark, root, table):
     before = files_of(root, "2012-05")
     stored = trip_frame(spark, [trip("may", time=MAY), trip("june", time=JUNE)])
