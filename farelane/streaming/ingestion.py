@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelane.functions.lines import field, line_fault
+from farelane.functions.times import DAY
 from farelane.operators.readings import having, timed
 from farelane.operators.records import message_records, parse_lines, parse_records, unwrap_messages
 from farelane.schema import MESSAGE_ID
@@ -14,6 +15,10 @@ from farelane.sources.topics import Broker, read_topic
 from farelane.streaming.repeats import distinct_trips, drop_repeats, thin_repeats
 from farelane.streaming.sinks import append_files, append_stream
 
+# Spark's watermark starts at 1970, which would make anything up to then late, even from a sender
+# whose clock was reset to it. Event time is therefore pickup time plus 2,000 years.
+_SHIFT = 730_485 * DAY
+
 
 def consume(
     spark: SparkSession,
@@ -52,12 +57,11 @@ def _timely_trips(messages: DataFrame, watermark: str) -> DataFrame:
     records = message_records(messages, "msg_time")
     candidates = (
         timed(records.withColumn("pickup_datetime", field(F.col("record"), "pickup_datetime")))
-        .withColumn("pickup_time", F.timestamp_seconds("pickup_second"))
         # A pickup after its own message is a wrong clock, and would make all others look late.
-        .where(F.col("pickup_time") <= F.col("msg_time"))
-        .select("record", "pickup_time")
+        .where(F.col("pickup_second") <= F.unix_seconds("msg_time"))
+        .select("record", F.timestamp_seconds(F.col("pickup_second") + _SHIFT).alias("event_time"))
     )
-    remembered = thin_repeats(candidates, ["record"]).withWatermark("pickup_time", watermark)
+    remembered = thin_repeats(candidates, ["record"]).withWatermark("event_time", watermark)
     return parse_records(remembered.dropDuplicates().select("record"))
 
 

@@ -1,5 +1,5 @@
 import os
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from unittest.mock import patch
 
 import pytest
@@ -137,6 +137,13 @@ def test_a_watermark_forgets_old_trips_without_admitting_them_again(spark, feed,
     assert removed == 1
 
 
+def test_a_watermark_keeps_timely_trips_from_a_clock_that_was_reset(spark, feed, table):
+    reset = datetime(1970, 1, 1, tzinfo=UTC)
+    feed.deliver([message(0, line("a", time=reset), reset + timedelta(minutes=10))])
+    ingest(feed, table, watermark="24 hours")
+    assert keys(spark, table) == ["a"]
+
+
 @pytest.mark.parametrize("data", ["sample_data", "awkward_data"])
 def test_bounded_ingest_has_every_timely_trip_once_and_invents_none(request, spark, data):
     data_dir = request.getfixturevalue(data)
