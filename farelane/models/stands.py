@@ -28,6 +28,9 @@ STAND_SCHEMA = (
     "squared_km double"
 )
 
+# Enough for the six million blocks of the service area.
+_SEARCH_TASKS = 8
+
 Point = tuple[float, float]
 
 
@@ -85,7 +88,10 @@ def _fullest_cells(blocks: DataFrame, count: int) -> list[Point]:
 def _search(blocks: DataFrame, count: int, seed: int) -> list[Point]:
     km = F.array(F.col("pickup_lon") * KM_PER_LONGITUDE, F.col("pickup_lat") * KM_PER_LATITUDE)
     search = KMeans(k=count, seed=seed, weightCol="rides", tol=SETTLED_KM / 2, maxIter=100)
-    model = search.fit(blocks.select(array_to_vector(km).alias("features"), "rides"))
+    # The seed gives the same start only if the blocks always lie in the same order.
+    position = ["pickup_x", "pickup_y"]
+    in_order = blocks.repartition(_SEARCH_TASKS, *position).sortWithinPartitions(*position)
+    model = search.fit(in_order.select(array_to_vector(km).alias("features"), "rides"))
     return [
         (float(east) / KM_PER_LONGITUDE, float(north) / KM_PER_LATITUDE)
         for east, north in model.clusterCenters()

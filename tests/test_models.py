@@ -13,7 +13,7 @@ from farelane.models.tariff import Tariff, predict_fares
 from farelane.streaming.queries import stream_score_fares
 from tests import plain
 from tests.builders import later, read_dataset, trip, trip_frame
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 
 APRIL, JUNE = (datetime(2013, month, 1, tzinfo=UTC) for month in (4, 6))
 
@@ -136,6 +136,11 @@ def test_stands_sit_at_the_mean_of_their_pickups(request, spark, data):
     assert_sound_clusters(stands, read_dataset(data_dir, "stored_trips"))
 
 
+def test_stands_do_not_depend_on_how_the_trips_are_partitioned(spark, contrary_spark, small_data):
+    first, second = (queries.cluster_pickups(s, small_data) for s in (spark, contrary_spark))
+    assert_same_rows(rows_of(first), rows_of(second))
+
+
 @pytest.mark.parametrize("distinct", [1, 3, 14])
 def test_stands_separate_points_that_share_a_block(spark, distinct):
     trips = [trip(n, pickup=(f"-73.9001{n % distinct:02}", "40.7001")) for n in range(30)]
