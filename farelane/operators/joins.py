@@ -5,14 +5,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
 from farelane.frames import small_frame
 from farelane.session import shuffle_partitions
 from farelane.workspace import materialize_measured
 
 BROADCAST_SETTING = "spark.farelane.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
+DEFAULT_BROADCAST_BYTES = 32 << 20
 
 _FIELD_BYTES = 16
 _SAMPLE_FRACTION = 0.01
@@ -113,8 +113,11 @@ def _salted_join(
 def _row_bytes(frame: DataFrame) -> Column:
     size = F.lit(_FIELD_BYTES * len(frame.columns)).cast("bigint")
     for field in frame.schema:
-        if isinstance(field.dataType, StringType | BinaryType):
+        kind = field.dataType
+        if isinstance(kind, StringType | BinaryType):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif not isinstance(field.dataType, AtomicType):
+        elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+            size += F.coalesce(F.array_size(field.name), F.lit(0)) * _FIELD_BYTES
+        elif not isinstance(kind, AtomicType):
             raise TypeError(f"cannot measure the nested column {field.name}")
     return size
