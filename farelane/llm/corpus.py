@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelane.operators.joins import Lookup
 from farelane.sources.archive import dataset_path
 
 _FOLDS = 5
@@ -20,6 +21,17 @@ def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(dataset_path(data_dir, "labels"))
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the labels that models may learn from."""
+    return labels(spark, data_dir).where(~is_held_out())
+
+
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the documents that the training labels call good."""
+    good = training_labels(spark, data_dir).where(F.col("quality") == 1)
+    return with_ids(documents(spark, data_dir), good)
+
+
 def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read ``vec_id`` and ``embedding``, an array of floats."""
     return spark.read.parquet(dataset_path(data_dir, "embeddings"))
@@ -40,6 +52,21 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def with_ids(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """Keep the documents whose ``doc_id`` is listed, with their columns in order."""
+    return _by_ids(docs, listed, "semi")
+
+
+def without_ids(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """Keep the documents whose ``doc_id`` is null or not listed, with their columns in order."""
+    return _by_ids(docs, listed, "anti")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Return the path of a vocabulary file, by default in the folder ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def _by_ids(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    ids = Lookup(listed.select("doc_id").distinct(), ["doc_id"])
+    return ids.join(docs.select("doc_id", F.struct("*").alias("row")), how).select("row.*")

@@ -22,6 +22,7 @@ from farelane.shipping import ship_library
 from farelane.workspace import materialize_measured
 
 SEQUENCE_LENGTH = 2048
+DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _CALL_BYTES = 1 << 18
 

@@ -3,20 +3,59 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.llm import bpe, corpus, packing, sharding, top_k
+from farelane.llm import (
+    bpe,
+    corpus,
+    near_duplicates,
+    packing,
+    quality,
+    sharding,
+    substrings,
+    top_k,
+    toxicity,
+)
 from farelane.llm.tokens import ID_TYPE
+from farelane.llm.winnowing import BETWEEN_WORDS
 
-PACKING_TOKENIZER = "byte_bpe_50k.json"
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with a model that has not seen the held-out labels."""
+    docs = corpus.documents(spark, data_dir)
+    model = toxicity.ToxicityModel.train(docs, corpus.training_labels(spark, data_dir))
+    scored = docs.select(
+        "doc_id", corpus.is_held_out().alias("held_out"), model.score(F.col("text")).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens and show where each piece went."""
-    tokenizer = corpus.tokenizer_file(PACKING_TOKENIZER)
+    tokenizer = corpus.tokenizer_file(packing.DEFAULT_TOKENIZER)
     pieces = packing.cut_documents(corpus.documents(spark, data_dir), tokenizer)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every document by its perplexity under a model of the documents labelled as good."""
+    trusted = corpus.trusted_documents(spark, data_dir)
+    return quality.judge_quality(corpus.documents(spark, data_dir), trusted)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every run of 35 words that occurs twice, and show what each document has left."""
+    cut = substrings.remove_repeated_windows(corpus.documents(spark, data_dir).select("doc_id", "text"))
+    words = F.array_remove(F.split(corpus.text_or_empty(), BETWEEN_WORDS), "")
+    digest = F.sha2(F.array_join(words, " "), 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share three quarters of their five-word shingles."""
+    return near_duplicates.near_duplicate_groups(corpus.documents(spark, data_dir))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five best matches, among all vectors, of those whose id is divisible by 50."""
     vector = top_k.quantized(F.col("embedding")).alias("vector")
