@@ -33,7 +33,7 @@ from farelane.llm.arrays import (
     tally,
 )
 from farelane.llm.corpus import text_or_empty
-from farelane.llm.vocabulary import BEGIN, END, TOKEN_BITS, Vocabulary
+from farelane.llm.vocabulary import BEGIN, END, TOKEN_BITS, Vocabulary, text_half
 from farelane.session import shuffle_partitions
 from farelane.workspace import materialize
 
@@ -232,7 +232,7 @@ class _Shard:
 
 
 def _fold(cross_fit: bool) -> Column:
-    return F.pmod(F.xxhash64(text_or_empty()), F.lit(_FOLDS)) if cross_fit else F.lit(0).cast("bigint")
+    return text_half() if cross_fit else F.lit(0).cast("bigint")
 
 
 def _trigrams(block: pa.RecordBatch, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:

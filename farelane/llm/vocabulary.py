@@ -7,10 +7,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.llm.arrays import WHITE_SPACE, Words, bounded
+from farelane.llm.corpus import text_or_empty
 from farelane.shipping import ship_library
 from farelane.workspace import materialize_measured
 
@@ -23,7 +24,7 @@ RESERVED = SIGNS + 1
 _CLASSES = bytes(
     0 if byte in WHITE_SPACE else 2 if chr(byte) in string.punctuation else 1 for byte in range(256)
 )
-_TOKENS_HELD = 1_000_000
+_COUNTING_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -36,18 +37,23 @@ class Vocabulary:
     def learn(cls, docs: DataFrame, size: int) -> tuple["Vocabulary", int]:
         """Return the vocabulary of at most ``size`` ids for all ``text``, and its token count.
 
-        Tokens seen only once stay out, so that the stand-ins are seen in training too.
+        The texts are split in two by a hash, and a token is ranked by the half that has fewer of
+        it. So the words of one text stay out however often it is copied, and the stand-ins are
+        seen in training too.
         """
         if not RESERVED < size <= 1 << TOKEN_BITS:
             raise ValueError(f"the size must be from {RESERVED + 1} to {1 << TOKEN_BITS}")
         ship_library(docs.sparkSession)
-        counts = docs.select("text").mapInArrow(_count_tokens, "token binary, count bigint")
+        halves = docs.select("text", text_half().alias("half"))
+        counts = halves.mapInArrow(_count_tokens, "token binary, both bigint, second bigint")
+        rarer = F.least(F.sum("second"), F.sum("both") - F.sum("second"))
         totals, metrics = materialize_measured(
-            counts.groupBy("token").agg(F.sum("count").alias("count")), tokens=F.sum("count")
+            counts.groupBy("token").agg(F.sum("both").alias("both"), rarer.alias("rarer")),
+            tokens=F.sum("both"),
         )
-        frequent = totals.where("count > 1").orderBy(F.desc("count"), "token").limit(size - RESERVED)
-        tokens = pa.array([row.token for row in frequent.collect()], pa.large_binary())
-        return cls(tokens), metrics["tokens"] or 0
+        frequent = totals.where("rarer > 0").orderBy(F.desc("rarer"), "token")
+        tokens = [row.token for row in frequent.limit(size - RESERVED).collect()]
+        return cls(pa.array(tokens, pa.large_binary())), metrics["tokens"] or 0
 
     @property
     def size(self) -> int:
@@ -66,19 +72,19 @@ class Vocabulary:
         return ids, words.counts()
 
 
+def text_half() -> Column:
+    """Return 0 or 1 by a hash of the ``text``, so that exact copies fall in the same half."""
+    return F.pmod(F.xxhash64(text_or_empty()), F.lit(2))
+
+
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count a partition's tokens, passing the counts on whenever too many are held."""
-
-    def merged(parts: list[pa.Table]) -> list[pa.RecordBatch]:
-        summed = pa.concat_tables(parts).group_by("values", use_threads=False).aggregate([("counts", "sum")])
-        return summed.rename_columns({"values": "token", "counts_sum": "count"}).to_batches()
-
-    held: list[pa.Table] = []
-    for batch in bounded(batches):
-        tokens = Words.of(batch["text"], _CLASSES).values.cast(pa.binary())
-        held.append(pa.Table.from_struct_array(tokens.value_counts()))
-        if sum(map(len, held)) > _TOKENS_HELD:
-            yield from merged(held)
-            held = []
-    if held:
-        yield from merged(held)
+    for batch in bounded(batches, _COUNTING_BYTES):
+        words = Words.of(batch["text"], _CLASSES)
+        coded = words.values.dictionary_encode()
+        codes, halves = coded.indices.to_numpy(), np.repeat(batch["half"], words.counts())
+        columns = {
+            "token": coded.dictionary.cast(pa.binary()),
+            "both": np.bincount(codes),
+            "second": np.bincount(codes, halves).astype(np.int64),
+        }
+        yield pa.record_batch(columns)
