@@ -1,9 +1,9 @@
 """A generative model of noisy voters, fitted without knowing most of the truth.
 
-Each voter fires on a document or stays silent. Given the hidden class, the voters form a tree: a
-voter's chance of firing depends on the class and on the one other voter that explains it best
+Each voter fires on a document or stays silent. Given the hidden class, the voters form a forest: a
+voter's chance of firing depends on the class and on at most one voter that it is correlated with
 (Friedman, Geiger and Goldszmidt, 1997). Voters that echo each other so count once, not twice.
-Expectation-maximization finds the tree and the chances, as in data programming (Ratner and others,
+Expectation-maximization finds the links and the chances, as in data programming (Ratner and others,
 2016). It needs only how often each pattern of votes occurs, which Spark counts over the corpus.
 """
 
@@ -14,16 +14,18 @@ import numpy as np
 UNKNOWN = -1
 
 _SMOOTHING = 0.05
+# Weaker ties are not modelled: they could stand in for the class itself.
+_LEAST_CORRELATION = 0.3
 _ITERATIONS = 100
 _TOLERANCE = 1e-5
 
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The class prior and the voters' tree.
+    """The class prior and the voters' forest.
 
     Attributes:
-        parents: the voter that each one depends on; the root depends on none, written -1.
+        parents: the voter that each one depends on, or -1 for none.
         chances: the probability of firing, by class, voter and whether the parent fired.
         accuracies: for each voter, the share of its firings that are on positive documents.
         correlations: of each two voters, within the classes.
@@ -69,16 +71,19 @@ class LabelModel:
         first, second = joint.sum(axis=4, keepdims=True), joint.sum(axis=2, keepdims=True)
         independent = first * second / first.sum(axis=2, keepdims=True)
 
-        parents = _spanning_tree((joint * np.log(joint / independent)).sum(axis=(0, 2, 4)))
+        covariance = (joint - independent)[:, :, 1, :, 1].sum(axis=0)
+        spread = np.sqrt(np.maximum(covariance.diagonal(), 1))
+        correlations = covariance / np.outer(spread, spread)
+        information = (joint * np.log(joint / independent)).sum(axis=(0, 2, 4))
+        parents = _spanning_forest(np.where(abs(correlations) >= _LEAST_CORRELATION, information, 0))
+
         given_parent = joint[:, parents, :, voters]
         given_parent[parents < 0] = given_parent[parents < 0].sum(axis=2, keepdims=True)
         chances = (given_parent[..., 1] / given_parent.sum(axis=3)).transpose(1, 0, 2)
 
         mass, firings = by_class.sum(axis=1) + _SMOOTHING, by_class @ votes + _SMOOTHING
-        covariance = (joint - independent)[:, :, 1, :, 1].sum(axis=0)
-        spread = np.sqrt(np.maximum(covariance.diagonal(), _SMOOTHING))
-        correlations = covariance / np.outer(spread, spread)
-        return cls(mass[1] / mass.sum(), parents, chances, firings[1] / firings.sum(axis=0), correlations)
+        accuracies = firings[1] / firings.sum(axis=0)
+        return cls(mass[1] / mass.sum(), parents, chances, accuracies, correlations)
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -86,11 +91,11 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2
 
 
-def _spanning_tree(information: np.ndarray) -> np.ndarray:
-    """Return each node's parent in the tree, from node 0, with the most information on its edges."""
+def _spanning_forest(information: np.ndarray) -> np.ndarray:
+    """Return each node's parent, or -1, in the forest with the most information on its edges."""
     parents, joined = np.full(len(information), -1), np.arange(len(information)) == 0
     while not joined.all():
         offers = np.where(joined[:, None] & ~joined, information, -np.inf)
         parent, child = np.unravel_index(offers.argmax(), offers.shape)
-        parents[child], joined[child] = parent, True
+        parents[child], joined[child] = parent if offers[parent, child] > 0 else -1, True
     return parents
