@@ -22,10 +22,10 @@ from farelane.schema import RAW_FIELDS
 ASPECTS = ("fare", "distance", "place", "time")
 
 # The learned frequency tables: an outcome, and the circumstance that it is counted within. Map and
-# calendar limit them to about 300,000 rows in all.
+# calendar limit the outcomes of one circumstance to 120,000.
 _TABLES = {
     "pickup_cell": None,
-    "dropoff_cell": None,
+    "dropoff_cell": "pickup_cell",
     "km_band": "district",
     "month": None,
     "part_of_day": "district",
@@ -36,9 +36,10 @@ _SMALLEST_SPREAD = 0.02
 def unusual_trip_scores(trips: DataFrame) -> DataFrame:
     """Give every trip an ``unusual_score``, the sum of four surprises, and name the largest.
 
-    A surprise is the logarithm of how much less likely a value is than the most ordinary one. The
+    A surprise is the logarithm of how much less likely a value is than a typical trip's. The
     fare is compared with the learned tariff for that distance and time; distance and time of day
-    with other trips from the same district; cells and month with all trips. A value that is
+    with other trips from the same district; the month with all trips. The place is the route: the
+    pickup cell among all trips, and the dropoff cell among the trips from there. A value that is
     missing or impossible is as surprising as one seen only once.
     """
     features = _features(trips, Tariff.fit(trips))
@@ -67,7 +68,7 @@ def unusual_trip_scores(trips: DataFrame) -> DataFrame:
     surprises = {
         "fare": F.coalesce(F.col("fare_error") / spread, F.when(F.col("fare") > 0, 0.0), unseen),
         "distance": rarity("km_band", if_missing=F.lit(0.0)),
-        "place": (rarity("pickup_cell") + rarity("dropoff_cell")) / 2,
+        "place": F.coalesce(F.col("pickup_cell_rarity") + F.col("dropoff_cell_rarity"), unseen),
         "time": F.greatest(rarity("month"), rarity("part_of_day")),
     }
     parts = [F.col(f"{aspect}_surprise") for aspect in ASPECTS]
@@ -83,8 +84,8 @@ def _features(trips: DataFrame, tariff: Tariff) -> DataFrame:
     second = F.col("pickup_second")
     readings = with_fare(with_points(trips.select(*RAW_FIELDS), PICKUP, DROPOFF))
     return computed_once(
-        readings.withColumn("pickup_second", pickup_second()),
-        fare_error=F.abs(F.log(F.col("fare").cast("double") / tariff.price())),
+        tariff.with_price(readings.withColumn("pickup_second", pickup_second()), "price"),
+        fare_error=F.abs(F.log(F.col("fare").cast("double") / F.col("price"))),
         district=place_id(*grid_position(PICKUP, DISTRICT_GRID)),
         pickup_cell=place_id(*grid_position(PICKUP)),
         dropoff_cell=place_id(*grid_position(DROPOFF)),
@@ -107,7 +108,8 @@ def _table_key(number: int, outcome: str) -> list[Column]:
 def _frequency_tables(features: DataFrame) -> DataFrame:
     """Count all tables, and sum the fare errors, in one pass."""
     keys = [F.struct(*_table_key(number, outcome)) for number, outcome in enumerate(_TABLES)]
-    commonest = F.max("rides").over(Window.partitionBy("table", "context"))
+    peers = Window.partitionBy("table", "context")
+    typical = F.sum(F.col("rides") * F.log("rides")).over(peers) / F.sum("rides").over(peers)
     return (
         features.select(F.inline(F.array(*keys)), "fare_error")
         .dropna(subset=["outcome"])
@@ -117,5 +119,5 @@ def _frequency_tables(features: DataFrame) -> DataFrame:
             F.count("fare_error").alias("fares"),
             F.sum("fare_error").alias("fare_errors"),
         )
-        .withColumn("surprise", F.log(commonest / F.col("rides")))
+        .withColumn("surprise", F.greatest(typical - F.log("rides"), F.lit(0.0)))
     )

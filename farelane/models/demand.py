@@ -17,8 +17,6 @@ _QUARTER_WEEKS = 13
 
 # How many rides' worth of evidence pulls a cell's weekly pattern towards the citywide one.
 _PATTERN_PRIOR = 500.0
-# How far growth and season may move the forecast from the long-run mean.
-_MAX_LEVEL_SHIFT = 0.4
 
 
 def forecast_hourly_rides(
@@ -27,12 +25,16 @@ def forecast_hourly_rides(
     start: datetime = datetime(2013, 6, 1, tzinfo=UTC),
     end: datetime = datetime(2013, 7, 1, tzinfo=UTC),
     min_percent: int = 1,
+    max_level_shift: float = 0.4,
 ) -> DataFrame:
     """Forecast every hour from ``start`` to ``end`` for each cell with ``min_percent`` of rides.
 
     A forecast is the cell's mean for that hour of the week, smoothed towards the citywide pattern,
     times a citywide level for growth and season. Only pickups from ``history_start`` until
     ``start`` are used.
+
+    Args:
+        max_level_shift: how far, as a share, the level may lie from the long-run mean.
     """
     first, cut, stop = (int(time.timestamp()) // HOUR for time in (history_start, start, end))
     hour = F.col("hour")
@@ -51,7 +53,8 @@ def forecast_hourly_rides(
     by_slot = counts.dropna(subset=["slot"])
     by_week = dict(counts.select("weeks_ago", "rides").dropna().collect())
     all_rides = sum(by_week.values())
-    level = _level(np.array([by_week.get(w, 0) for w in range((cut - first) // HOURS_PER_WEEK)]))
+    weeks = np.array([by_week.get(w, 0) for w in range((cut - first) // HOURS_PER_WEEK)])
+    level = min(max(_level(weeks), 1 - max_level_shift), 1 + max_level_shift)
 
     cells = by_slot.groupBy(*_CELL).agg(F.sum("rides").alias("cell_rides"))
     pattern = by_slot.groupBy("slot").agg((F.sum("rides") / all_rides).alias("city_share"))
@@ -89,4 +92,4 @@ def _level(weeks: np.ndarray) -> float:
     growth = np.median((weeks[:-_YEAR_WEEKS] + 1) / (weeks[_YEAR_WEEKS:] + 1))
     last_year = np.median(weeks[_YEAR_WEEKS - 4 : _YEAR_WEEKS])
     guess = np.median([weeks.mean(), np.median(weeks[:_QUARTER_WEEKS]), last_year * growth])
-    return float(np.clip(guess / weeks.mean(), 1 - _MAX_LEVEL_SHIFT, 1 + _MAX_LEVEL_SHIFT))
+    return float(guess / weeks.mean())

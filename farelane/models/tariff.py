@@ -12,27 +12,21 @@ from datetime import UTC, datetime
 from typing import Self
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farelane.frames import small_frame
 from farelane.functions.geo import DROPOFF, PICKUP, distance_km
 from farelane.functions.times import hour_of_week, month_number, pickup_second
 from farelane.operators.readings import located, priced, timed, with_points
 from farelane.schema import RAW_FIELDS
-from farelane.workspace import materialize, scratch_scope
 
 MAX_PLAUSIBLE_FARE = 500
 LOWEST_PRICE = 0.01
 
-# A month gets prices of its own if it has one in this many rides, which also bounds their number.
-_MAX_PERIODS = 240
-# Fares this many times above or below those typical for their distance are taken for typing errors.
-_OUTLIER_RATIO = 3.0
-# How many rides' worth of evidence pulls a month or an hour towards the general prices.
-_PRIOR_RIDES = 100.0
 _TYPICAL_KM = 5.0
+# Settles the rate where all rides have the same length.
+_RATE_RIDGE = 1e-6
 _HOURS = 24
 
 
@@ -54,60 +48,53 @@ class Tariff:
     hour_per_km: Sequence[float] = ()
 
     @classmethod
-    @scratch_scope()
-    def fit(cls, trips: DataFrame) -> Self:
-        """Learn from the trips with a time, both ends in the service area and a plausible fare."""
-        summary = materialize(_summarize(trips))
-        months = summary.rollup("month").agg(F.sum("rides").alias("rides"))
-        counts = dict(months.orderBy(F.desc("rides")).take(_MAX_PERIODS + 1))
-        if not counts:
+    def fit(cls, trips: DataFrame, prior_rides: float = 100.0, outlier_ratio: float = 3.0) -> Self:
+        """Learn from all trips with a time, both ends in the service area and a plausible fare.
+
+        Spark reduces them to five sums for each month and hour of the day, which the calendar
+        bounds, and the penalized least squares are solved from those. Every month that has a trip
+        starts a period.
+
+        Args:
+            prior_rides: the evidence that pulls a month towards its neighbours, and an hour
+                towards no surcharge.
+            outlier_ratio: a fare this many times above or below what is typical for its distance
+                counts half, and one further off quickly less, as a likely typing error.
+        """
+        sums = _sums(trips, outlier_ratio).toArrow()
+        if not len(sums):
             return cls()
-        rides = counts.pop(None)
-        periods = sorted(m for m, n in counts.items() if n * _MAX_PERIODS >= rides) or [min(counts)]
-
-        # A period's terms stay on from its start, so each is a price change, shrunk towards none.
-        terms = [F.col("month") >= start for start in periods[1:]]
-        terms += [F.col("hour") == hour for hour in range(_HOURS)]
-        flags = F.array(*terms).cast("array<double>")
-        per_km = F.transform(flags, lambda flag: flag * F.col("km") / _TYPICAL_KM)
-        features = array_to_vector(F.concat(F.array("km"), flags, per_km))
-        model = LinearRegression(
-            labelCol="fare",
-            weightCol="rides",
-            solver="normal",
-            regParam=_PRIOR_RIDES / rides,
-            standardization=False,
-        ).fit(summary.withColumn("features", features))
-
-        rate, *others = model.coefficients.toArray()
-        bases, rates = np.split(np.array(others), 2)
-        rates /= _TYPICAL_KM
-        return cls(
-            periods,
-            period_base=np.cumsum([model.intercept, *bases[:-_HOURS]]).tolist(),
-            period_per_km=np.cumsum([rate, *rates[:-_HOURS]]).tolist(),
-            hour_base=bases[-_HOURS:].tolist(),
-            hour_per_km=rates[-_HOURS:].tolist(),
-        )
-
-    def price(self) -> Column:
-        """Return the fare, to the cent, of a row with a ``pickup_second`` and both points."""
+        month, hour, *moments = (column.to_numpy() for column in sums.columns)
+        periods, period = np.unique(month, return_inverse=True)
+        cells = np.zeros((len(periods), _HOURS, len(moments)))
+        cells[period, hour] = np.transpose(moments)
+        by_period, by_hour = _solve(cells[..., [[0, 1], [1, 2]]], cells[..., 3:], prior_rides)
+        prices = (*(by_period / [1, _TYPICAL_KM]).T, *(by_hour / [1, _TYPICAL_KM]).T)
+        return cls(periods.tolist(), *(values.tolist() for values in prices))
+
+    def with_price(self, readings: DataFrame, name: str) -> DataFrame:
+        """Add the fare, to the cent, of rows with a ``pickup_second`` and both points."""
         if not self.periods:
-            return F.lit(None).cast("double")
-        first, last = self.periods[0], self.periods[-1]
-        month = month_number(F.col("pickup_second"))
-        period_of_month = np.searchsorted(self.periods, np.arange(first, last + 1), "right") - 1
-        period = _entry(period_of_month, F.greatest(F.least(month, F.lit(last)) - first, F.lit(0)))
-        hour = _hour_of_day()
-        base = _entry(self.period_base, period) + _entry(self.hour_base, hour)
-        per_km = _entry(self.period_per_km, period) + _entry(self.hour_per_km, hour)
+            return readings.withColumn(name, F.lit(None).cast("double"))
+        months = np.arange(self.periods[0], self.periods[-1] + 1)
+        own = np.searchsorted(self.periods, months, "right") - 1
+        rows = zip(months, np.take(self.period_base, own), np.take(self.period_per_km, own), strict=True)
+        schema = "_month bigint, _base double, _per_km double"
+        # Years have four digits, so there are at most 120,000 months.
+        prices = F.broadcast(small_frame(readings.sparkSession, list(rows), schema))
+
+        month = F.least(month_number(F.col("pickup_second")), F.lit(self.periods[-1]))
+        joined = readings.join(prices, F.greatest(month, F.lit(self.periods[0])) == F.col("_month"))
+        base = F.col("_base") + _entry(self.hour_base, _hour_of_day())
+        per_km = F.col("_per_km") + _entry(self.hour_per_km, _hour_of_day())
         cents = F.rint((base + per_km * distance_km()) * 100) / 100
-        return F.when(cents < LOWEST_PRICE, LOWEST_PRICE).otherwise(cents)
+        price = F.when(cents < LOWEST_PRICE, LOWEST_PRICE).otherwise(cents)
+        return joined.select(*readings.columns, price.alias(name))
 
     def apply(self, trips: DataFrame, name: str) -> DataFrame:
         """Add each trip's price, ignoring its own fare; null without a time or usable points."""
         readings = with_points(trips, PICKUP, DROPOFF).withColumn("pickup_second", pickup_second())
-        return readings.select(*trips.columns, self.price().alias(name))
+        return self.with_price(readings, name).select(*trips.columns, name)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the prices as a line of JSON in a new folder."""
@@ -125,46 +112,71 @@ def predict_fares(
     is_earlier = F.col("pickup_second") < int(cutoff.timestamp())
     tariff = Tariff.fit(timed(trips).where(is_earlier))
     later = located(timed(trips).where(~is_earlier), PICKUP, DROPOFF)
-    return later.select(*RAW_FIELDS, tariff.price().alias("predicted_fare"))
+    return tariff.with_price(later, "predicted_fare").select(*RAW_FIELDS, "predicted_fare")
 
 
-def _summarize(trips: DataFrame) -> DataFrame:
-    """Reduce trips, in one scan, to mean distances and fares by month, hour and distance band."""
+def _sums(trips: DataFrame, outlier_ratio: float) -> DataFrame:
+    """Reduce trips, in one scan, to the weighted sums that a straight line is fitted from."""
     plausible = priced(trips).where((F.col("fare") > 0) & (F.col("fare") <= MAX_PLAUSIBLE_FARE))
+    length, fare = F.col("km") / _TYPICAL_KM, F.col("fare").cast("double")
+    moments = {"rides": F.lit(1.0), "x": length, "xx": length * length, "y": fare, "xy": length * fare}
     cells = (
         located(timed(plausible), PICKUP, DROPOFF)
-        .withColumns({"km": distance_km(), "fare": F.col("fare").cast("double")})
+        .withColumn("km", distance_km())
         .groupBy(
             month_number(F.col("pickup_second")).alias("month"),
             _hour_of_day().alias("hour"),
             F.floor(2 * F.log2(F.col("km") + 1)).alias("km_band"),
-            F.floor(2 * F.log2("fare")).alias("fare_band"),
+            F.floor(2 * F.log2(fare)).alias("fare_band"),
         )
-        .agg(F.count("*").alias("rides"), F.sum("km").alias("km"), F.sum("fare").alias("fare"))
+        .agg(*(F.sum(value).alias(name) for name, value in moments.items()))
     )
-    means = [(F.sum(name) / F.sum("rides")).alias(name) for name in ("km", "fare")]
     return (
-        _without_outliers(cells)
-        .groupBy("month", "hour", "km_band")
-        .agg(F.sum("rides").alias("rides"), *means)
+        _with_weights(cells, outlier_ratio)
+        .groupBy("month", "hour")
+        .agg(*(F.sum(F.col(name) * F.col("weight")).alias(name) for name in moments))
     )
 
 
-def _without_outliers(cells: DataFrame) -> DataFrame:
-    """Drop the fares far from the geometric mean of their distance band, but never all of it."""
+def _with_weights(cells: DataFrame, outlier_ratio: float) -> DataFrame:
+    """Weigh fares by how much further than the closest they lie from their distance band's mean."""
     peers = Window.partitionBy("km_band")
-    level = F.log(F.col("fare") / F.col("rides"))
+    level = F.log(F.col("y") / F.col("rides"))
     typical = F.sum(level * F.col("rides")).over(peers) / F.sum("rides").over(peers)
-    return (
-        cells.withColumn("deviation", F.abs(level - typical))
-        .withColumn("excess", F.col("deviation") - F.min("deviation").over(peers))
-        .where(F.col("excess") <= math.log(_OUTLIER_RATIO))
+    excess = (F.col("deviation") - F.min("deviation").over(peers)) / math.log(outlier_ratio)
+    return cells.withColumn("deviation", F.abs(level - typical)).withColumn(
+        "weight", 1 / (1 + excess**8)
+    )
+
+
+def _solve(gram: np.ndarray, target: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
+    """Return base and rate by period and by hour, from normal equations by period and hour.
+
+    A period is tied only to its two neighbours and to the hours. Eliminating the periods in order
+    therefore takes time proportional to their number, and leaves a small system for the hours.
+    """
+    coupling = gram.transpose(0, 2, 1, 3).reshape(len(gram), 2, -1)
+    solved = np.concatenate([target.sum(axis=1)[..., None], coupling], axis=2)
+    evidence, pull, inverses = np.diag([0, _RATE_RIDGE * gram[..., 0, 0].sum()]), prior * np.eye(2), []
+    for period, own in enumerate(gram.sum(axis=1)):
+        inverses.append(np.linalg.inv(evidence + own + (pull if period < len(gram) - 1 else 0)))
+        solved[period] = inverses[-1] @ (solved[period] + (prior * solved[period - 1] if period else 0))
+        evidence = prior * inverses[-1] @ (evidence + own)
+    for period in reversed(range(len(gram) - 1)):
+        solved[period] += prior * inverses[period] @ solved[period + 1]
+
+    through_periods = np.einsum("pij,pik->jk", coupling, solved)
+    hours = np.einsum("hij,hg->higj", gram.sum(axis=0) + pull, np.eye(_HOURS))
+    by_hour = np.linalg.solve(
+        hours.reshape(2 * _HOURS, -1) - through_periods[:, 1:],
+        target.sum(axis=0).ravel() - through_periods[:, 0],
     )
+    return solved[..., 0] - solved[..., 1:] @ by_hour, by_hour.reshape(_HOURS, 2)
 
 
 def _hour_of_day() -> Column:
     return hour_of_week(F.col("pickup_second")) % _HOURS
 
 
-def _entry(values: Sequence[float] | np.ndarray, index: Column) -> Column:
+def _entry(values: Sequence[float], index: Column) -> Column:
     return F.get(F.lit(np.asarray(values)), index.cast("int"))

@@ -66,6 +66,22 @@ def test_later_fares_never_leak_into_predictions(spark):
     assert [row.predicted_fare for row in without] == [None] * 3
 
 
+def test_a_tariff_follows_a_price_rise_over_any_number_of_months(spark):
+    def ride(month):
+        return trip(month, 10 if month < 150 else 20, f"{1990 + month // 12}-{month % 12 + 1:02}-05 07:00:00")
+
+    tariff = Tariff.fit(trip_frame(spark, [ride(month) for month in range(300)] * 10))
+    prices = tariff.apply(trip_frame(spark, map(ride, [0, 120, 180, 299, 400])), "price").collect()
+    assert len(tariff.periods) == 300
+    assert [row.price for row in prices] == pytest.approx([10, 10, 20, 20, 20], abs=0.02)
+
+
+def test_an_inflated_fare_counts_but_only_a_little(spark):
+    usual = [trip(n, 10) for n in range(20)]
+    without, with_it = (Tariff.fit(trip_frame(spark, t)) for t in (usual, [*usual, trip("x", 100)]))
+    assert 0.001 < with_it.period_base[0] - without.period_base[0] < 0.1
+
+
 def test_a_tariff_from_odd_rows_is_positive_and_survives_saving(spark, awkward_data, folder):
     trips = trip_frame(spark, read_dataset(awkward_data, "stored_trips"))
     tariff = Tariff.fit(trips)
@@ -201,3 +217,34 @@ def test_planted_oddities_get_high_scores_for_the_right_reason(spark, sample_dat
         assert by_key[reason]["main_reason"] == reason
         assert by_key[reason]["unusual_score"] > np.quantile(scores, 0.8)
     assert by_key["fare"]["unusual_score"] > np.quantile(scores, 0.95)
+
+
+def test_a_one_off_route_between_two_common_cells_is_the_most_unusual(spark):
+    a, b, c, d = (("-73.985", "40.755"), ("-73.955", "40.755"), ("-73.955", "40.785"), ("-73.985", "40.778"))
+    trips = [trip(n, 10, later(), *((a, b) if n % 2 else (c, d))) for n in range(1000)]
+    scored = unusual_trip_scores(trip_frame(spark, [*trips, trip("odd", 10, later(), a, d)]))
+    first, second = scored.orderBy(scored.unusual_score.desc()).take(2)
+    assert (first.key, first.main_reason) == ("odd", "place")
+    assert first.unusual_score > second.unusual_score + 5
+
+
+def test_most_of_many_planted_oddities_outscore_nearly_all_sound_trips(spark, sample_data):
+    rng = random.Random(11)
+    sound = list(filter(is_plausible, read_dataset(sample_data, "stored_trips")))
+
+    def far_away():
+        return f"{rng.uniform(-72.9, -72.1):.4f}"
+
+    changes = [
+        lambda row: {"fare_amount": str(plain.fare(row) * 10)},
+        lambda row: {"fare_amount": str(plain.fare(row) / 10)},
+        lambda row: {"dropoff_longitude": far_away()},
+        lambda row: {"pickup_longitude": far_away()},
+    ]
+    planted = [
+        {**row, **changes[n % len(changes)](row), "key": "planted"}
+        for n, row in enumerate(rng.sample(sound, 120))
+    ]
+    scored = unusual_trip_scores(trip_frame(spark, sound + planted)).collect()
+    bar = np.quantile([row.unusual_score for row in scored if row.key != "planted"], 0.95)
+    assert np.mean([row.unusual_score > bar for row in scored if row.key == "planted"]) >= 0.9
