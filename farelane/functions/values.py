@@ -5,12 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-AMOUNT_TYPE = "decimal(18,4)"
+AMOUNT_TYPE = "decimal(19,4)"
 AMOUNT_LIMIT = 1e14
 
 # Spark's casts alone would also take NaN, hexadecimal, type suffixes and non-ASCII digits.
 _DIGITS = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)"
-_PLAIN_NUMBER = rf"\A\s*+{_DIGITS}\s*+\z"
+_SMALL_NUMBER = r"\A\d{1,14}+(?:\.\d*+)?+\z"
 _NUMBER = rf"\A\s*+{_DIGITS}(?:[eE][+-]?+\d++)?+\s*+\z"
 
 
@@ -19,11 +19,12 @@ def amount(text: Column) -> Column:
 
     Amounts are decimals so that their sums do not depend on the order of the rows.
     """
-    exact = text.try_cast(AMOUNT_TYPE)
+    rounded, size = text.try_cast(AMOUNT_TYPE), F.abs(text.try_cast("double"))
+    # Only a number that begins with nines is under the limit and yet rounds to it.
+    in_range = (size < AMOUNT_LIMIT) | ((size == AMOUNT_LIMIT) & text.rlike(r"\A[^1-9]*+9"))
     # Rescaling a value such as 1e-999999999 would take a billion digits.
-    negligible = F.abs(text.try_cast("double")) < 1e-5
-    scientific = F.when(negligible, F.lit(0).cast(AMOUNT_TYPE)).otherwise(exact)
-    return F.when(text.rlike(_PLAIN_NUMBER), exact).when(text.rlike(_NUMBER), scientific)
+    checked = F.when(size < 1e-5, F.lit(0).cast(AMOUNT_TYPE)).when(in_range, rounded)
+    return F.when(text.rlike(_SMALL_NUMBER), rounded).when(text.rlike(_NUMBER), checked)
 
 
 def fare() -> Column:

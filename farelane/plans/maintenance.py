@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farelane.frames import stacked
 from farelane.functions.times import pickup_second
-from farelane.functions.values import AMOUNT_LIMIT, fare, names_where, number, whole_number
+from farelane.functions.values import fare, is_numeric, names_where, number, whole_number
 from farelane.operators.months import Months
 from farelane.schema import MONTH, RAW_FIELDS, ROUTE
 from farelane.sources.datasets import from_folders
@@ -40,15 +40,12 @@ def typed_trips(trips: DataFrame) -> DataFrame:
         {
             "fare_amount": fare(),
             "pickup_datetime": F.timestamp_seconds(pickup_second()),
-            **{name: number(F.col(name)) for name in ROUTE},
+            **{name: F.when(is_numeric(F.col(name)), number(F.col(name))) for name in ROUTE},
             "passenger_count": whole_number(F.col("passenger_count")),
         }
     )
-    bounded = converted.withColumns(
-        {name: F.when(F.abs(name) < AMOUNT_LIMIT, F.col(name)) for name in ROUTE}
-    )
     is_bad = {name: F.col(name).isNull() for name in RAW_FIELDS[1:]}
-    return bounded.withColumn("bad_fields", names_where(is_bad))
+    return converted.withColumn("bad_fields", names_where(is_bad))
 
 
 def write_typed_table(spark: SparkSession, table: str, typed_table: str) -> None:

@@ -58,7 +58,8 @@ numeric_texts AS NOT MATERIALIZED (
 ),
 valued AS NOT MATERIALIZED (
   SELECT *,
-         try_cast(numbers[1] AS DECIMAL(18, 4)) AS fare,
+         CASE WHEN abs(try_cast(numbers[1] AS DECIMAL(38, 20))) < 100000000000000
+              THEN try_cast(numbers[1] AS DECIMAL(19, 4)) END AS fare,
          CASE WHEN regexp_matches(pickup_datetime, '^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d')
                AND NOT starts_with(pickup_datetime, '0000')
               THEN try(strptime(left(pickup_datetime, 19), '%Y-%m-%d %H:%M:%S')) END AS pickup_time,

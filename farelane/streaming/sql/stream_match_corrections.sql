@@ -1,7 +1,9 @@
 WITH sent AS (
-  SELECT topic, epoch_us(msg_time) AS micros, trip.key, trip.fare_amount, try_cast(regexp_extract(
+  SELECT topic, epoch_us(msg_time) AS micros, trip.key, trip.fare_amount, regexp_extract(
     trip.fare_amount, '^[[:space:]]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[[:space:]]*$', 1
-  ) AS DECIMAL(18, 4)) AS fare
+  ) AS number,
+  CASE WHEN abs(try_cast(number AS DECIMAL(38, 20))) < 100000000000000
+       THEN try_cast(number AS DECIMAL(19, 4)) END AS fare
   FROM parsed_messages
   WHERE fault IS NULL
 )

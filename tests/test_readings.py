@@ -17,6 +17,8 @@ def session(request):
 
 def test_fares_are_read_strictly(session):
     texts = [*awkward.FARES, "99999999999999.9999", "\x007", "7\u00a0", "1e", "e1", ".", "0e50"]
+    texts += ["99999999999999.99996", " -099999999999999.99995", "9.999999999999999999e13"]
+    texts += ["100000000000000", "100000000000000.00001", "900000000000000"]
     trips = [trip(n, text) for n, text in enumerate([*texts, "1" * 5000, "0." + "3" * 5000])]
     found = [row.fare for row in with_fare(trip_frame(session, trips)).collect()]
     assert found == [plain.fare(row) for row in trips]
