@@ -9,9 +9,9 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from farelane.plans import end_to_end, gates, loading, maintenance, reports
+from farelane.plans import audit, end_to_end, gates, loading, maintenance, reports
 from farelane.quality.suites import load_suite
 from farelane.quality.validation import Verdict, validate_table
 from farelane.queries import named_queries
@@ -20,7 +20,8 @@ from farelane.session import build_session
 from farelane.sources.tables import register_table
 from farelane.sources.topics import read_topic
 from farelane.streaming import corrections, ingestion, live_reports
-from farelane.streaming.gate import StreamGate
+from farelane.streaming.gate import RELEASED, StreamGate
+from farelane.workspace import materialize
 
 FAILED_CHECKS = 3
 
@@ -33,7 +34,7 @@ LIVE_REPORTS = {
     "current-trips": corrections.CURRENT_TRIPS,
 }
 
-_BROKER_HELP = "kafka://host:port, or a folder that stands in for the broker"
+_BROKER_HELP = "kafka://host:port[?client.option=value&...], or a folder that stands in for it"
 
 # A command's options are the parameters of its function, described here.
 OPTIONS: dict[str, dict] = {
@@ -130,6 +131,17 @@ def gate_stream(
     gate.start(read_topic(spark, source, topics), checkpoint, interval).awaitTermination()
 
 
+def release(spark: SparkSession, destination: str, suite_path: str | None = None) -> bool:
+    """Publish the trips that gate-stream set aside needlessly, and list those still held."""
+    outcomes = StreamGate(spark, destination, load_suite(spark, suite_path)).release()
+    return _is_clear(outcomes.where(outcomes.outcome != RELEASED))
+
+
+def audit_reports(spark: SparkSession, table: str, root: str) -> bool:
+    """List the groups on which the four reports disagree with the trip table."""
+    return _is_clear(audit.audit_reports(spark, table, root))
+
+
 def publish(
     spark: SparkSession,
     table: str,
@@ -149,9 +161,7 @@ def publish_months(
 ) -> bool:
     """Replace the valid months of the four reports and list the months that were withheld."""
     months = gates.publish_valid_months(spark, table, load_suite(spark, suite_path), root)
-    withheld = months.where(~months.published)
-    withheld.show(truncate=False)
-    return withheld.isEmpty()
+    return _is_clear(months.where(~months.published))
 
 
 def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
@@ -182,6 +192,8 @@ COMMANDS: dict[str, Callable] = {
     "quarantine": quarantine,
     "live": live,
     "gate-stream": gate_stream,
+    "release": release,
+    "audit": audit_reports,
     "backfill": loading.backfill,
     "rebuild": loading.rebuild_clean_table,
     "merge": loading.apply_delivery,
@@ -238,3 +250,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
+
+
+def _is_clear(findings: DataFrame) -> bool:
+    """Print the first findings and tell whether there are none."""
+    findings = materialize(findings)
+    findings.show(truncate=False)
+    return findings.isEmpty()

@@ -21,9 +21,9 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def size(self) -> int:
-        """Return the bytes of all files at or below this location."""
-        return self._system.getContentSummary(self._path).getLength()
+    def has_data(self) -> bool:
+        """Tell whether this is a folder with anything but Spark's own markers and logs in it."""
+        return bool(self._system.globStatus(self._path.suffix("/[^_.]*")))
 
     def matches(self) -> list[str]:
         """Return the paths that match this location, read as a glob pattern."""
@@ -39,8 +39,8 @@ class Location:
             stream.close()
 
     def write_bytes(self, content: bytes) -> None:
-        """Create a small file, which must not exist yet."""
-        stream = self._system.create(self._path, False)
+        """Write a small file."""
+        stream = self._system.create(self._path)
         try:
             stream.write(content)
         finally:

@@ -1,31 +1,39 @@
 """Cutting a table down to some of its months."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.operators.joins import Lookup
 from farelane.schema import MONTH
 
-_MAX_LISTED = 5000
+_BUCKETS = 4096
 
 
 class Months:
     """The months in which some rows fall. Malformed times can make these arbitrarily many."""
 
     def __init__(self, rows: DataFrame):
-        self._lookup = Lookup(rows.select(*MONTH).distinct(), MONTH)
+        self._lookup = Lookup(rows.select(*MONTH).distinct(), MONTH, buckets=month_buckets())
 
     def rows_within(self, rows: DataFrame) -> DataFrame:
-        """Keep the rows of these months.
-
-        A short list is also given to the scan as a filter, so that a table laid out by month is
-        read only where needed.
-        """
-        if self._lookup.row_count <= _MAX_LISTED:
-            listed = [month.pickup_year_month for month in self._lookup.frame.collect()]
-            rows = rows.where(F.col("pickup_year_month").isin(listed))
-        return self._lookup.join(rows, "semi").select(rows.columns)
+        """Keep the rows of these months. A table laid out by month is read only where needed."""
+        nearby = rows.where(in_month_buckets(self._lookup.metrics["buckets"]))
+        return self._lookup.join(nearby, "semi").select(rows.columns)
 
     def rows_outside(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of all other months."""
         return self._lookup.join(rows, "anti").select(rows.columns)
+
+
+def month_buckets() -> Column:
+    """Return the aggregate that lists the hash buckets of the months, which are never many."""
+    return F.collect_set(_bucket())
+
+
+def in_month_buckets(buckets: list[int] | None) -> Column:
+    """Return a filter for the listed buckets, which Spark applies to folder names."""
+    return _bucket().isin(buckets or [])
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("pickup_year_month"), F.lit(_BUCKETS))

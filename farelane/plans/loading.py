@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from farelane.operators.months import Months
-from farelane.operators.records import clean, drop_incomplete, trips_from_lines
+from farelane.operators.novelty import unstored_trips
+from farelane.operators.records import clean, trips_from_lines
 from farelane.plans.reports import write_reports
-from farelane.schema import TRIP_COLUMNS
+from farelane.schema import MONTH, TRIP_COLUMNS
 from farelane.sources.lines import read_lines
 from farelane.sources.tables import append_table, read_table, save_table, snapshot_table
 from farelane.sources.topics import Broker, publish_lines
@@ -21,7 +22,7 @@ def publish_file(spark: SparkSession, path: str, topic: str, target: str | Broke
 
 def backfill(spark: SparkSession, folder: str, table: str) -> None:
     """Replace a trip table by the trips in a folder of files, bypassing the topic."""
-    save_table(trips_from_lines(read_lines(spark, folder)), table)
+    save_table(trips_from_lines(read_lines(spark, folder)), table, partition_by=MONTH)
 
 
 def rebuild_clean_table(spark: SparkSession, staging_table: str, table: str) -> None:
@@ -37,9 +38,7 @@ def new_trips(staged: DataFrame, stored: DataFrame) -> DataFrame:
 
     Only the stored months that the delivery has rows for take part in the comparison.
     """
-    staged = staged.select(*TRIP_COLUMNS)
-    nearby = Months(drop_incomplete(staged)).rows_within(stored.select(*TRIP_COLUMNS))
-    return clean(staged).join(nearby, list(TRIP_COLUMNS), "anti")
+    return unstored_trips(stored, clean(staged.select(*TRIP_COLUMNS)), TRIP_COLUMNS)
 
 
 @scratch_scope()
@@ -60,7 +59,11 @@ def refresh_touched_months(staged: DataFrame, stored: DataFrame, root: str) -> M
     Run this before merging the delivery: as long as it is unmerged, a rerun finds the same months
     and writes the same rows.
     """
-    added = materialize(new_trips(staged, stored))
+    return publish_additions(materialize(new_trips(staged, stored)), stored, root)
+
+
+def publish_additions(added: DataFrame, stored: DataFrame, root: str) -> Months:
+    """Rewrite the four reports for the months of some trips that are not stored yet."""
     touched = Months(added)
     trips = touched.rows_within(stored.select(*TRIP_COLUMNS)).unionByName(added)
     write_reports(trips, root, keep_other_months=True)
@@ -72,7 +75,8 @@ def apply_delivery(
     spark: SparkSession, staging_table: str, table: str, root: str | None = None
 ) -> None:
     """Merge a staged delivery into a trip table and, given a root, refresh the touched months."""
-    staged = snapshot_table(spark, staging_table)
+    stored = snapshot_table(spark, table)
+    added = materialize(new_trips(read_table(spark, staging_table), stored))
     if root is not None:
-        refresh_touched_months(staged, snapshot_table(spark, table), root)
-    merge_new_trips(staged, table)
+        publish_additions(added, stored, root)
+    append_table(added, table)

@@ -8,16 +8,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.frames import empty_frame
+from farelane.frames import empty_frame, small_frame
 from farelane.operators.records import trips_from_lines
 from farelane.operators.rollups import fares_by_hour as hourly_fares
 from farelane.plans import end_to_end, gates, loading, maintenance, reports
 from farelane.quality.suites import default_suite
-from farelane.quality.validation import Verdict
-from farelane.schema import MONTH, TRIP_TOPIC
+from farelane.quality.validation import Verdict, validate_table
+from farelane.schema import MONTH, TRIP_COLUMNS, TRIP_TOPIC
 from farelane.sources import archive
-from farelane.sources.tables import read_table, save_table
+from farelane.sources.tables import read_table, save_table, table_exists
 from farelane.sources.topics import FolderBroker
+from farelane.streaming.ingestion import consume
 from farelane.workspace import Workspace
 
 
@@ -33,7 +34,7 @@ def backfill_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the trip files into a trip table in one batch."""
     table = Workspace(spark).table("trips")
     loading.backfill(spark, archive.restore_files(spark, data_dir), table)
-    return read_table(spark, table)
+    return read_table(spark, table).select(*TRIP_COLUMNS)
 
 
 def rebuild_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,8 +130,7 @@ def gated_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     for run, table in enumerate([file_trips, _stored_table(spark, data_dir)], start=1):
         if gates.publish_if_valid(spark, table, default_suite(), root).success:
             source_run = run
-    report = reports.FARES_BY_MONTH
-    standing = report.read(spark, root) if source_run else empty_frame(spark, report.schema())
+    standing = reports.FARES_BY_MONTH.read(spark, root)
     return standing.withColumn("source_run", F.lit(source_run).cast("int"))
 
 
@@ -148,9 +148,8 @@ def quarantine_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     root, quarantine = workspace.path("output"), workspace.table("quarantined_trips")
     table = _stored_table(spark, data_dir)
-    verdict = gates.quarantine_and_publish(spark, table, quarantine, default_suite(), root)
-    report = reports.FARES_BY_MONTH
-    published = report.read(spark, root) if verdict else empty_frame(spark, report.schema())
+    gates.quarantine_and_publish(spark, table, quarantine, default_suite(), root)
+    published = reports.FARES_BY_MONTH.read(spark, root)
     set_aside = read_table(spark, quarantine).groupBy(*MONTH).count()
     return (
         published.join(set_aside, list(MONTH), "full")
@@ -188,6 +187,44 @@ def file_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.control_totals(_reports_if_published(spark, verdict, root))
 
 
+def run_stages_separately(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill twice, ingest, validate and publish, each from an empty catalog, and log each stage."""
+    workspace, files = Workspace(spark), archive.restore_files(spark, data_dir)
+    root, checkpoint = workspace.path("output"), workspace.path("checkpoint")
+
+    def stored_rows() -> int:
+        table = workspace.table("trips")
+        return read_table(spark, table).count() if table_exists(spark, table) else 0
+
+    log, valid, found = [], True, stored_rows()
+    stages = ("backfill", "backfill", "ingest", "validate", "fare_reports", "route_reports")
+    for number, stage in enumerate(stages, start=1):
+        workspace.reopen()
+        table, status, written, left = workspace.table("trips"), "done", 0, found
+        if not valid:
+            status = "skipped"
+        elif stage == "backfill":
+            loading.backfill(spark, files, table)
+            written = left = stored_rows()
+        elif stage == "ingest":
+            consume(spark, checkpoint, archive.broker(data_dir), [TRIP_TOPIC], table).awaitTermination()
+            left = stored_rows()
+            written = left - found
+        elif stage == "validate":
+            valid = validate_table(spark, table).success
+            status = "done" if valid else "failed"
+        elif stage == "fare_reports":
+            reports.publish_fare_reports(spark, table, root)
+            written = reports.read_reports(spark, root, reports.FARE_REPORTS).count()
+        else:
+            reports.publish_route_reports(spark, table, root)
+            written = reports.read_reports(spark, root, reports.ROUTE_REPORTS).count()
+        log.append((number, stage, status, found, written))
+        found = left
+    schema = "stage_no int, stage string, status string, rows_found bigint, rows_written bigint"
+    return small_frame(spark, log, schema)
+
+
 def _stored_table(spark: SparkSession, data_dir: str) -> str:
     return archive.as_table(spark, data_dir, "stored_trips")
 

@@ -22,7 +22,5 @@ def text_columns(*names: str) -> str:
 TRIP_SCHEMA = text_columns(*TRIP_COLUMNS)
 
 MESSAGE_ID = ("topic", "partition_id", "msg_offset")
-MESSAGE_SCHEMA = (
-    "topic string, partition_id bigint, msg_offset bigint, key binary, value binary, "
-    "msg_time timestamp, time_type int"
-)
+MESSAGE_ID_SCHEMA = "topic string, partition_id bigint, msg_offset bigint"
+MESSAGE_SCHEMA = f"{MESSAGE_ID_SCHEMA}, key binary, value binary, msg_time timestamp, time_type int"

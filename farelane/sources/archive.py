@@ -8,7 +8,14 @@ from farelane.sources.tables import register_table
 from farelane.sources.topics import FolderBroker
 from farelane.workspace import Workspace
 
-DATASETS = ("trip_lines", "trip_messages", "staged_trips", "stored_trips", "quality_suites")
+DATASETS = (
+    "trip_lines",
+    "trip_messages",
+    "resent_messages",
+    "staged_trips",
+    "stored_trips",
+    "quality_suites",
+)
 
 LINE_SCHEMA = "file_id bigint, line_no bigint, line string"
 SUITE_SCHEMA = "suite_name string, suite_json string"
@@ -34,6 +41,11 @@ def trip_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return broker(data_dir).messages(spark)
 
 
+def resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the broker's further partitions, on which a second sender repeats trips."""
+    return FolderBroker(dataset_path(data_dir, "resent_messages")).messages(spark)
+
+
 def staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the latest delivery: parsed, but not cleaned."""
     return spark.read.schema(TRIP_SCHEMA).parquet(dataset_path(data_dir, "staged_trips"))

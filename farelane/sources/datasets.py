@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farelane.filesystem import Location
+from farelane.frames import empty_frame
 from farelane.schema import MONTH
 
 # Enough that a small month seldom shares a bucket with a large one and is split along with it, and
@@ -39,13 +41,21 @@ def write_partitioned(
     )
 
 
+def append_partitioned(frame: DataFrame, path: str, by: Sequence[str] = MONTH) -> None:
+    """Add rows to a partitioned dataset, creating it if absent."""
+    for_folders(frame, by).write.mode("append").partitionBy(*by).parquet(path)
+
+
 def read_partitioned(
     spark: SparkSession, path: str, schema: StructType, by: Sequence[str] = MONTH
 ) -> DataFrame:
     """Read a partitioned dataset back with its columns in order and its partition values as text.
 
-    The schema keeps ``2012`` from turning into a number and lets an empty dataset be read.
+    The schema keeps ``2012`` from turning into a number and lets an empty dataset be read. One
+    that was never written has no rows either.
     """
+    if not Location(spark, path).exists():
+        return empty_frame(spark, schema)
     return from_folders(spark.read.schema(schema).parquet(path), by).select(schema.names)
 
 

@@ -1,11 +1,17 @@
-"""Catalog tables."""
+"""Catalog tables.
 
+A catalog without a metastore forgets its tables when the application ends. Their folders stay, and
+a table is entered again from its folder when it is next asked for.
+"""
+
+import json
 import posixpath
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from farelane.filesystem import Location
 from farelane.session import default_settings
@@ -14,6 +20,7 @@ from farelane.workspace import materialize
 
 STREAM_LOG = "_spark_metadata"
 
+_COLUMNS_FILE = "_columns.json"
 _INFER_PARTITION_TYPES = "spark.sql.sources.partitionColumnTypeInference.enabled"
 
 
@@ -29,6 +36,7 @@ class TableLayout:
 
 def table_layout(spark: SparkSession, name: str) -> TableLayout:
     """Look a table up in the catalog."""
+    table_exists(spark, name)
     section, partition_columns, details = None, [], {}
     for label, value, _ in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
         if label in ("# col_name", ""):
@@ -51,23 +59,49 @@ def table_location(spark: SparkSession, name: str) -> str:
     """Return a table's folder, or the one it would get in its database."""
     if spark.catalog.tableExists(name):
         return table_layout(spark, name).location
-    database, _, table = name.rpartition(".")
-    folder = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    return f"{folder}/{table.lower()}"
+    moves = (Location(spark, note).read_text() for note in sorted(_move_notes(spark, name))[::-1])
+    return next(filter(None, moves), None) or _default_location(spark, name)
+
+
+def table_exists(spark: SparkSession, name: str) -> bool:
+    """Tell whether there is such a table, entering it in the catalog if only its folder is left."""
+    if spark.catalog.tableExists(name):
+        return True
+    folder = table_location(spark, name)
+    found = Location(spark, folder).has_data() or _columns_file(spark, folder).exists()
+    if found:
+        register_table(spark, name, folder)
+    return found
 
 
 def register_table(spark: SparkSession, name: str, path: str) -> None:
     """Enter existing Parquet files in the catalog, uncopied, with partition values as text."""
+    folder = Location(spark, path)
+    if not folder.is_file() and not folder.has_data() and _columns_file(spark, path).exists():
+        _create_table(spark, name, folder.uri(), **json.loads(_columns_file(spark, path).read_text()))
+        return
     with default_settings(spark, {_INFER_PARTITION_TYPES: "false"}):
-        spark.catalog.createTable(name, path=Location(spark, path).uri(), source="parquet")
-    if table_layout(spark, name).partition_columns:
-        spark.catalog.recoverPartitions(name)
+        spark.catalog.createTable(name, path=folder.uri(), source="parquet")
+    _recover_partitions(spark, name)
+
+
+def open_table(
+    spark: SparkSession, name: str, schema: StructType, partition_by: Sequence[str] = ()
+) -> None:
+    """Get a table ready for appending: create it, or list the partitions that a stop has left."""
+    if table_exists(spark, name):
+        _refuse_stream_table(spark, name)
+        _recover_partitions(spark, name)
+    else:
+        _create_table(spark, name, table_location(spark, name), schema.toNullable().toDDL(), partition_by)
+        _note_columns(spark, name)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a table as it is now, including what streams have added since it was last read."""
+    layout = table_layout(spark, name)
     spark.catalog.refreshTable(name)
-    return from_folders(spark.table(name), table_layout(spark, name).partition_columns)
+    return from_folders(spark.table(name), layout.partition_columns)
 
 
 def snapshot_table(spark: SparkSession, name: str) -> DataFrame:
@@ -89,17 +123,17 @@ def save_table(frame: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
     """
     spark = frame.sparkSession
     writer = for_folders(frame, partition_by).write.format("parquet").partitionBy(*partition_by)
-    if spark.catalog.tableExists(name) and (layout := table_layout(spark, name)).is_external:
+    if table_exists(spark, name) and (layout := table_layout(spark, name)).is_external:
         writer = writer.option("path", layout.location)
     writer.mode("overwrite").saveAsTable(name)
+    _note_columns(spark, name)
 
 
 def append_table(frame: DataFrame, name: str) -> None:
     """Add rows to an existing table, matching columns by name."""
     spark = frame.sparkSession
     layout = table_layout(spark, name)
-    if Location(spark, f"{layout.location}/{STREAM_LOG}").exists():
-        raise ValueError(f"{name} is written by a stream, whose log would hide appended rows")
+    _refuse_stream_table(spark, name)
     in_order = frame.select(spark.table(name).columns)
     for_folders(in_order, layout.partition_columns).write.insertInto(name)
 
@@ -119,10 +153,14 @@ def rewrite_table(spark: SparkSession, name: str, rewrite: Callable[[DataFrame],
         spark.sql(f"ALTER TABLE {successor} RENAME TO {name}_abandoned_{edition}")
 
     layout = table_layout(spark, name)
+    _refuse_stream_table(spark, name)
     folder = posixpath.join(posixpath.dirname(layout.location), f"{name.split('.')[-1]}_{edition}")
     content = for_folders(rewrite(read_table(spark, name)), layout.partition_columns)
     writer = content.write.format("parquet").partitionBy(*layout.partition_columns)
     writer.option("path", folder).saveAsTable(successor)
+    _note_columns(spark, successor)
+    note = f"{_default_location(spark, name)}.moved/{len(_move_notes(spark, name)):06}"
+    Location(spark, note).write_bytes(folder.encode())
 
     backup = f"{name}_before_{edition}"
     spark.sql(f"ALTER TABLE {name} RENAME TO {backup}")
@@ -131,3 +169,44 @@ def rewrite_table(spark: SparkSession, name: str, rewrite: Callable[[DataFrame],
         # Renaming moves a managed table's folder, and not every catalog updates the partitions.
         spark.sql(f"REPAIR TABLE {backup} SYNC PARTITIONS")
     return backup
+
+
+def _default_location(spark: SparkSession, name: str) -> str:
+    database, _, table = name.rpartition(".")
+    folder = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return f"{folder}/{table.lower()}"
+
+
+def _move_notes(spark: SparkSession, name: str) -> list[str]:
+    """Return the numbered files that name the folders to which rewrites have moved a table."""
+    return Location(spark, f"{_default_location(spark, name)}.moved/[0-9]*").matches()
+
+
+def _create_table(
+    spark: SparkSession, name: str, folder: str, columns: str, partition_by: Sequence[str]
+) -> None:
+    layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    statement = f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {{folder}}"
+    spark.sql(statement, folder=folder)
+
+
+def _columns_file(spark: SparkSession, folder: str) -> Location:
+    return Location(spark, f"{folder}/{_COLUMNS_FILE}")
+
+
+def _note_columns(spark: SparkSession, name: str) -> None:
+    """Write down the columns of a table that has no files from which they could be read."""
+    layout = table_layout(spark, name)
+    if not Location(spark, layout.location).has_data():
+        note = {"columns": spark.table(name).schema.toDDL(), "partition_by": layout.partition_columns}
+        _columns_file(spark, layout.location).write_bytes(json.dumps(note).encode())
+
+
+def _recover_partitions(spark: SparkSession, name: str) -> None:
+    if table_layout(spark, name).partition_columns:
+        spark.catalog.recoverPartitions(name)
+
+
+def _refuse_stream_table(spark: SparkSession, name: str) -> None:
+    if Location(spark, f"{table_location(spark, name)}/{STREAM_LOG}").exists():
+        raise ValueError(f"{name} is written by a stream, whose log must list all of its files")

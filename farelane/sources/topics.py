@@ -4,8 +4,9 @@ Either way a message has the columns of :data:`farelane.schema.MESSAGE_SCHEMA`.
 """
 
 import posixpath
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,14 +29,19 @@ def messages_per_batch(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class KafkaBroker:
-    """Topics on a Kafka cluster. Needs Spark's Kafka connector on the class path."""
+    """Topics on a Kafka cluster. Needs Spark's Kafka connector on the class path.
+
+    Attributes:
+        client_options: settings of the producer or consumer, such as ``linger.ms``.
+    """
 
     servers: str
+    client_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str], offsets: str) -> DataFrame:
         records = (
             spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", self.servers)
+            .options(**self._client_settings())
             .option("subscribe", ",".join(topics))
             .option("startingOffsets", offsets)
             .option("maxOffsetsPerTrigger", messages_per_batch(spark))
@@ -54,9 +60,13 @@ class KafkaBroker:
         )
 
     def send(self, payloads: DataFrame, topic: str) -> None:
-        writer = payloads.write.format("kafka").option("kafka.bootstrap.servers", self.servers)
+        writer = payloads.write.format("kafka").options(**self._client_settings())
         writer.option("topic", topic).save()
 
+    def _client_settings(self) -> dict[str, str]:
+        settings = {**self.client_options, "bootstrap.servers": self.servers}
+        return {f"kafka.{name}": value for name, value in settings.items()}
+
 
 @dataclass(frozen=True)
 class FolderBroker:
@@ -113,11 +123,15 @@ Broker = KafkaBroker | FolderBroker
 
 
 def broker_at(address: str | Broker) -> Broker:
-    """Interpret ``kafka://host:port[,host:port]`` as a cluster and other text as a folder."""
+    """Interpret ``kafka://host:port[,host:port]`` as a cluster and other text as a folder.
+
+    Client options follow as in a URL: ``kafka://host:9092?linger.ms=10&security.protocol=SSL``.
+    """
     if not isinstance(address, str):
         return address
     if address.startswith(KAFKA_SCHEME):
-        return KafkaBroker(address.removeprefix(KAFKA_SCHEME))
+        servers, _, options = address.removeprefix(KAFKA_SCHEME).partition("?")
+        return KafkaBroker(servers, dict(parse_qsl(options, keep_blank_values=True)))
     return FolderBroker(address)
 
 

@@ -1,24 +1,32 @@
 """Corrections: trips that are sent anew, under the same key, on a topic of their own."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelane.functions.lines import field
 from farelane.functions.times import WEEK, period_number
 from farelane.functions.values import amount
-from farelane.operators.joins import possible_matches
+from farelane.operators.joins import Lookup, possible_matches
 from farelane.operators.records import message_records, parse_records, split_fields
 from farelane.schema import CORRECTION_TOPIC, RAW_FIELDS, TRIP_SCHEMA
+from farelane.session import shuffle_partitions
 from farelane.streaming.sinks import for_each_batch
-from farelane.streaming.tables import BatchLog, LiveReport
+from farelane.streaming.tables import BatchLog, LiveReport, with_parts
+from farelane.workspace import materialize
 
 MATCH_MICROS = WEEK * 1_000_000
 
 _PRECEDENCE = ("is_correction", "msg_time", "partition_id", "msg_offset")
+_SLICE_FARES = 128
 _MATCH = ["key", "old_fare_amount", "new_fare_amount"]
 
 
+def _key_prefix() -> Column:
+    """Keys usually begin with the pickup month, so a batch has few different beginnings."""
+    return F.left("key", F.lit(len("yyyy-MM")))
+
+
 def _versions(messages: DataFrame) -> DataFrame:
     return message_records(messages, "topic", *_PRECEDENCE[1:]).select(
         field(F.col("record"), "key").alias("key"),
@@ -39,11 +47,13 @@ def _winners(versions: DataFrame) -> DataFrame:
 #: One row for each trip key. Any correction beats the original; among equals the latest message
 #: wins. The table holds each winner's precedence, so the stream needs no state and no order.
 CURRENT_TRIPS = LiveReport(
-    f"{TRIP_SCHEMA}, source_topic string, is_correction boolean, msg_time timestamp, "
+    rows=_versions,
+    identity=None,
+    schema=f"{TRIP_SCHEMA}, source_topic string, is_correction boolean, msg_time timestamp, "
     "partition_id bigint, msg_offset bigint",
-    _versions,
-    _winners,
-    prepare=lambda versions: parse_records(_winners(versions)),
+    locality=_key_prefix,
+    summarize=lambda versions: parse_records(_winners(versions)),
+    merge=_winners,
 )
 
 
@@ -63,11 +73,13 @@ class FareChanges:
             f"{path}/spans",
             "key string, week bigint, is_correction boolean, fare_amount string, "
             "first_sent bigint, last_sent bigint",
+            _key_prefix,
         )
         self._matches = BatchLog(
             spark,
             f"{path}/matches",
             "key string, old_fare_amount string, new_fare_amount string, fare_change double",
+            _key_prefix,
         )
 
     def start(
@@ -83,21 +95,14 @@ class FareChanges:
         return self._matches.read().drop("batch_id")
 
     def _add_batch(self, sent: DataFrame, batch_id: int) -> None:
-        self._spans.write(_weekly_spans(sent), batch_id)
+        """Match a batch's spans. Of the history, only that of its keys is shuffled."""
+        spans, parts = with_parts(_weekly_spans(sent), _key_prefix())
+        earlier = self._spans.read(parts).where(F.col("batch_id") < batch_id).drop("batch_id")
+        known = materialize(_merged_spans(spans.union(possible_matches(earlier, spans, ["key"]))))
         change = amount(F.col("new_fare_amount")) - amount(F.col("old_fare_amount"))
-        found = self._new_matches(batch_id).withColumn("fare_change", change.cast("double"))
-        self._matches.write(found, batch_id)
-
-    def _new_matches(self, batch_id: int) -> DataFrame:
-        """Match a batch's spans. Of the history, only that of its keys and weeks is shuffled."""
-        own, earlier_ids = self._spans.read([batch_id]), self._spans.batch_ids(before=batch_id)
-        if not earlier_ids:
-            return _matching_fares(own)
-        first, last = own.agg(F.min("week") - 1, F.max("week") + 1).first()
-        nearby = self._spans.read(earlier_ids).where(F.col("week").between(first, last))
-        spans = _merged_spans(own.unionByName(possible_matches(nearby, own, ["key"])))
-        known = possible_matches(self._matches.read(earlier_ids), own, ["key"])
-        return _matching_fares(spans).join(known, _MATCH, "anti")
+        found = matching_fares(known).withColumn("fare_change", change.cast("double"))
+        self._matches.add_new(found, batch_id, _MATCH)
+        self._spans.write(spans, batch_id)
 
 
 def _weekly_spans(sent: DataFrame) -> DataFrame:
@@ -116,21 +121,41 @@ def _merged_spans(spans: DataFrame) -> DataFrame:
     )
 
 
-def _matching_fares(spans: DataFrame) -> DataFrame:
-    new = spans.where("is_correction").alias("new")
-    old = (
-        spans.where(~F.col("is_correction"))
-        .withColumn("weeks_apart", F.explode(F.lit([0, 1])))
-        .withColumn("week", F.col("week") + F.col("weeks_apart"))
-        .alias("old")
+def matching_fares(spans: DataFrame) -> DataFrame:
+    """Pair the old and new fares of each key whose spans lie within a week, in the right order.
+
+    A key with many fares has that many squared pairs. Its fares are dealt into slices, and every
+    two slices meet in a task of their own.
+    """
+    apart = F.when(F.col("is_correction"), F.lit([0])).otherwise(F.lit([0, 1]))
+    offered = spans.withColumn("weeks_apart", F.explode(apart))
+    offered = offered.withColumn("week", F.col("week") + F.col("weeks_apart"))
+    sides = {"new": F.col("is_correction"), "old": ~F.col("is_correction")}
+    counts = offered.groupBy("key", "week").agg(
+        *(F.ceil(F.count_if(own) / _SLICE_FARES).alias(f"{side}_slices") for side, own in sides.items())
     )
+    busy = Lookup(counts.where("new_slices * old_slices > 1"), ["key", "week"])
+    sliced = busy.join(offered, "left").fillna(1, ["new_slices", "old_slices"])
+    tile = ["key", "week", "old_slice", "new_slice"]
+
+    def dealt(side: str, other: str) -> DataFrame:
+        every_other = F.explode(F.sequence(F.lit(0), F.col(f"{other}_slices") - 1))
+        return (
+            sliced.where(sides[side])
+            .withColumn(f"{side}_slice", F.pmod(F.xxhash64("fare_amount"), f"{side}_slices"))
+            .withColumn(f"{other}_slice", every_other)
+            # Spark would merge these small partitions, not knowing how many pairs each makes.
+            .repartition(shuffle_partitions(spans.sparkSession), *tile)
+            .alias(side)
+        )
+
     # Within one week only the order is in doubt, and across two only the distance.
     in_order = F.col("old.first_sent") <= F.col("new.last_sent")
     in_reach = F.col("new.first_sent") - F.col("old.last_sent") <= MATCH_MICROS
     return (
-        old.join(new, ["key", "week"])
-        .where(F.when(F.col("weeks_apart") == 0, in_order).otherwise(in_reach))
+        dealt("old", "new")
+        .join(dealt("new", "old"), tile)
+        .where(F.when(F.col("old.weeks_apart") == 0, in_order).otherwise(in_reach))
         .select("key", "old.fare_amount", "new.fare_amount")
         .toDF(*_MATCH)
-        .distinct()
     )

@@ -1,98 +1,110 @@
 """The quality gate, applied to each batch of a running stream."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from farelane.functions.measures import summed_tallies
-from farelane.operators.joins import Lookup
-from farelane.operators.rollups import tally, to_measures
-from farelane.plans.reports import MAIN_REPORTS, Report
+from farelane.frames import stacked
+from farelane.operators.joins import Lookup, possible_matches
+from farelane.operators.novelty import unstored_trips
+from farelane.operators.records import message_records, parse_records
+from farelane.plans.loading import publish_additions
 from farelane.quality.suites import UNIQUE, Suite
-from farelane.quality.validation import REPORT_SCHEMA, run_suite
-from farelane.schema import TRIP_COLUMNS, TRIP_SCHEMA, text_columns
-from farelane.session import in_parallel
-from farelane.streaming.repeats import distinct_trips
+from farelane.quality.validation import REPORT_SCHEMA, Verdict, run_suite
+from farelane.schema import RAW_FIELDS, TRIP_COLUMNS, TRIP_SCHEMA
+from farelane.sources.datasets import append_partitioned, read_partitioned
 from farelane.streaming.sinks import for_each_batch
-from farelane.streaming.tables import BatchLog, LiveTable
-from farelane.workspace import materialize
+from farelane.streaming.tables import BatchLog
+from farelane.workspace import materialize, materialize_measured
 
-_SUM_TYPE = "decimal(38,4)"
-_TALLY_SCHEMA = f"total_ride bigint, fare_sum {_SUM_TYPE}, fare_count bigint"
+RELEASED = "released"
 
 
 class StreamGate:
-    """Publishes the batches of new trips that pass a suite and sets the others aside, whole.
+    """Publishes the batches of trips that pass a suite and sets the others aside, whole.
+
+    The trips of a batch that are not accepted yet are checked together with the accepted trips
+    that they collide with, so the accepted trips as a whole always satisfy the suite. A trip that
+    was set aside gets a new chance when it is sent again, or through :meth:`release`.
 
-    A batch is checked together with the accepted trips that it collides with, so that the
-    accepted trips as a whole always satisfy the suite. Finding those takes a scan of the accepted
-    keys, which favours large batches. The four reports grow by each accepted batch's tallies and
-    are never rebuilt.
+    The four main reports lie under the root, and a passing batch rewrites their months that it
+    adds to. Finding collisions takes a scan of the accepted keys, which favours large batches.
 
     Attributes:
-        accepted, set_aside: the trips, by batch. Every trip is in exactly one of the two.
         results: the outcome of every check on every batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, suite: Suite):
         self._spark, self._root, self._suite = spark, root, suite
-        self.accepted = BatchLog(spark, f"{root}/accepted", TRIP_SCHEMA)
-        self.set_aside = BatchLog(spark, f"{root}/set_aside", TRIP_SCHEMA)
+        self._accepted_path = f"{root}/accepted"
+        self._failed = BatchLog(spark, f"{root}/set_aside", TRIP_SCHEMA)
         self.results = BatchLog(spark, f"{root}/results", REPORT_SCHEMA)
-        self._tallies = {
-            report: LiveTable(
-                spark,
-                f"{root}/{report.name}",
-                f"{text_columns(*report.keys)}, {_TALLY_SCHEMA}",
-                partial(_add_up, keys=report.keys),
-            )
-            for report in MAIN_REPORTS
-        }
 
     def start(
         self, messages: DataFrame, checkpoint: str, interval: str | None = None
     ) -> StreamingQuery:
         """Start gating a stream of trip messages."""
-        trips = distinct_trips(messages)
-        return for_each_batch(trips, self._add_batch, self._root, checkpoint, interval)
-
-    def report(self, report: Report) -> DataFrame:
-        """Return one of the four main reports over all accepted trips."""
-        return to_measures(self._tallies[report].read())
-
-    def _add_batch(self, trips: DataFrame, batch_id: int) -> None:
-        trips = materialize(trips)
-        verdict = run_suite(self._with_collisions(trips, batch_id), self._suite)
-        destination = self.accepted if verdict.success else self.set_aside
-        writes = [
-            partial(destination.write, trips, batch_id),
-            partial(self.results.write, verdict.to_frame(self._spark), batch_id),
-        ]
-        if verdict.success:
-            for report, table in self._tallies.items():
-                tallied = tally(trips, report.keys)
-                widened = tallied.withColumn("fare_sum", F.col("fare_sum").cast(_SUM_TYPE))
-                writes.append(partial(table.update, widened, batch_id))
-        in_parallel(self._spark, writes)
-
-    def _with_collisions(self, trips: DataFrame, batch_id: int) -> DataFrame:
-        """Add the accepted trips that share with the batch a value that must be unique."""
-        earlier_ids = self.accepted.batch_ids(before=batch_id)
-        if not earlier_ids:
-            return trips
-        earlier = self.accepted.read(earlier_ids).drop("batch_id")
+        records = message_records(messages)
+        return for_each_batch(records, self._add_batch, self._root, checkpoint, interval)
+
+    def accepted(self) -> DataFrame:
+        """Return the trips that the reports count."""
+        return read_partitioned(self._spark, self._accepted_path, StructType.fromDDL(TRIP_SCHEMA))
+
+    def set_aside(self) -> DataFrame:
+        """Return the trips of failed batches that have not been accepted since."""
+        failed = self._failed.read().drop("batch_id").distinct()
+        return unstored_trips(self.accepted(), failed)
+
+    def release(self) -> DataFrame:
+        """Publish the set-aside trips that conflict with nothing, while the stream is stopped.
+
+        Returns every set-aside trip with its ``outcome``: ``key_published`` if an accepted trip has
+        its key, ``key_repeated`` if another set-aside trip has, and otherwise ``released``, or
+        ``checks_failed`` if those trips together still fail the suite. Held trips stay set aside.
+        """
+        held = materialize(self.set_aside())
+        taken = possible_matches(self.accepted().select("key"), held, ["key"])
+        uses = stacked(held.select("key"), taken.withColumn("published", F.lit(True)))
+        reason = F.when(F.count("published") > 0, "key_published").when(F.count("*") > 1, "key_repeated")
+        conflicts = Lookup(uses.groupBy("key").agg(reason.alias("outcome")).dropna(), ["key"])
+
+        verdict = self._admit(conflicts.join(held, "anti"))
+        outcomes = conflicts.join(held, "left")
+        return outcomes.fillna({"outcome": RELEASED if verdict.success else "checks_failed"})
+
+    def _add_batch(self, records: DataFrame, batch_id: int) -> None:
+        if not self.results.read().where(F.col("batch_id") == batch_id).isEmpty():
+            return
+        trips = unstored_trips(self.accepted(), parse_records(records.distinct()))
+        verdict = self._admit(trips)
+        if not verdict.success:
+            self._failed.write(trips, batch_id)
+        self.results.write(verdict.to_frame(self._spark), batch_id)
+
+    def _admit(self, trips: DataFrame) -> Verdict:
+        """Accept new trips if they pass.
+
+        The reports are written first: until a trip is stored as accepted, a rerun after a stop
+        still takes it for new and rewrites its month.
+        """
+        accepted = self.accepted()
+        trips, metrics = materialize_measured(trips, rows=F.count("*"))
+        verdict = run_suite(self._with_collisions(trips, accepted), self._suite)
+        if verdict.success and metrics["rows"]:
+            publish_additions(trips, accepted, self._root)
+            append_partitioned(trips, self._accepted_path)
+        return verdict
+
+    def _with_collisions(self, trips: DataFrame, accepted: DataFrame) -> DataFrame:
+        """Add the accepted trips that share with the new ones a value that must be unique."""
         unique = {check.column for check in self._suite.checks if check.kind == UNIQUE}
         checked = trips
         for column in sorted(unique.intersection(TRIP_COLUMNS)):
             values = Lookup(trips.select(column).distinct(), [column])
             # One narrow scan finds collisions; whole rows are read only if there are any.
-            taken = Lookup(values.join(earlier.select(column), "semi"), [column])
+            taken = Lookup(values.join(accepted.select(column), "semi"), [column])
             if taken.row_count:
-                checked = checked.unionByName(materialize(taken.join(earlier, "semi")))
+                checked = checked.unionByName(materialize(taken.join(accepted, "semi")))
         return checked if checked is trips else checked.distinct()
-
-
-def _add_up(tallies: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    return tallies.groupBy(*keys).agg(*summed_tallies())

@@ -1,23 +1,27 @@
 """From topics to tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelane.functions.lines import field, line_fault
 from farelane.functions.times import DAY
+from farelane.operators.novelty import missing_from, unstored_trips
 from farelane.operators.readings import having, timed
 from farelane.operators.records import message_records, parse_lines, parse_records, unwrap_messages
-from farelane.schema import MESSAGE_ID
+from farelane.schema import MESSAGE_ID, MESSAGE_ID_SCHEMA, MONTH
 from farelane.sources.topics import Broker, read_topic
-from farelane.streaming.repeats import distinct_trips, drop_repeats, thin_repeats
-from farelane.streaming.sinks import append_files, append_stream
+from farelane.streaming.sinks import append_missing, append_stream, for_each_batch
+from farelane.streaming.tables import BatchLog, Transform
+from farelane.workspace import materialize
 
 # Spark's watermark starts at 1970, which would make anything up to then late, even from a sender
 # whose clock was reset to it. Event time is therefore pickup time plus 2,000 years.
 _SHIFT = 730_485 * DAY
+_OFFSET_RANGE_BITS = 24
 
 
 def consume(
@@ -43,14 +47,41 @@ def ingest(
 ) -> StreamingQuery:
     """Keep a table of the distinct complete trips in a stream of messages.
 
+    Each batch is compared with the months of the table that it has trips for. So no trip is too
+    late, the stream keeps no state, and the table may also be backfilled, merged into or repaired
+    while the stream is stopped.
+
     Args:
-        watermark: for how long to remember trips, such as ``1 day``, counted in pickup time. This
-            bounds the state, at the price of losing trips that arrive later than that. By default
-            every trip is remembered and none is lost.
+        watermark: never read the table, and instead remember trips for this long, such as
+            ``1 day``, counted in pickup time. Trips that arrive later than that are lost, and the
+            table belongs to the stream alone.
         labels: further columns for the rows that this run adds.
     """
-    trips = distinct_trips(messages) if watermark is None else _timely_trips(messages, watermark)
-    return append_stream(trips.withColumns(dict(labels or {})), table, checkpoint, interval)
+
+    def labelled(trips: DataFrame) -> DataFrame:
+        return trips.withColumns(dict(labels or {}))
+
+    if watermark is None:
+        return append_trips(messages, labelled, table, checkpoint, interval)
+    return append_stream(labelled(_timely_trips(messages, watermark)), table, checkpoint, interval)
+
+
+def append_trips(
+    messages: DataFrame, derive: Transform, table: str, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep a table, laid out by month, with at most one row for each distinct trip.
+
+    ``derive`` may drop trips and add columns, but keeps their raw fields and month.
+    """
+    return append_missing(
+        message_records(messages),
+        table,
+        checkpoint,
+        interval,
+        rows_of=lambda records: derive(parse_records(records.distinct())),
+        missing=unstored_trips,
+        partition_by=MONTH,
+    )
 
 
 def _timely_trips(messages: DataFrame, watermark: str) -> DataFrame:
@@ -61,10 +92,25 @@ def _timely_trips(messages: DataFrame, watermark: str) -> DataFrame:
         .where(F.col("pickup_second") <= F.unix_seconds("msg_time"))
         .select("record", F.timestamp_seconds(F.col("pickup_second") + _SHIFT).alias("event_time"))
     )
-    remembered = thin_repeats(candidates, ["record"]).withWatermark("event_time", watermark)
+    remembered = thin_repeats(candidates).withWatermark("event_time", watermark)
     return parse_records(remembered.dropDuplicates().select("record"))
 
 
+def thin_repeats(rows: DataFrame) -> DataFrame:
+    """Drop repeats among neighbouring rows, before any shuffle.
+
+    Unlike a batch ``distinct``, stateful deduplication has no map-side step, so a flood of copies
+    of one row would all be sent to one task. This leaves one for each Arrow batch.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from alike.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def stage(
     messages: DataFrame, table: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -77,8 +123,23 @@ def export_lines(
     messages: DataFrame, folder: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Write each message once, as its address and its decoded ``line``."""
+    exported = exported_lines(messages.sparkSession, folder)
+
+    def add(lines: DataFrame, batch_id: int) -> None:
+        exported.add_new(lines, batch_id, MESSAGE_ID)
+
     lines = unwrap_messages(messages.select(*MESSAGE_ID, "value"))
-    return append_files(drop_repeats(lines, MESSAGE_ID), folder, checkpoint, interval)
+    return for_each_batch(lines, add, folder, checkpoint, interval)
+
+
+def exported_lines(spark: SparkSession, folder: str) -> BatchLog:
+    """Return the table that :func:`export_lines` keeps in a folder."""
+    return BatchLog(spark, folder, f"{MESSAGE_ID_SCHEMA}, line string", offset_range)
+
+
+def offset_range() -> Column:
+    """Return what messages sent at about the same time have in common: their leading offset bits."""
+    return F.shiftright("msg_offset", _OFFSET_RANGE_BITS)
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
@@ -96,5 +157,11 @@ def quarantine(
     messages: DataFrame, table: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep a table of exactly those messages that :func:`ingest` drops, to run beside it."""
-    rejected = drop_repeats(rejected_messages(messages), MESSAGE_ID)
-    return append_stream(rejected, table, checkpoint, interval)
+    return append_missing(
+        rejected_messages(messages),
+        table,
+        checkpoint,
+        interval,
+        rows_of=lambda rejected: rejected.distinct(),
+        missing=lambda stored, rows: missing_from(stored, materialize(rows), MESSAGE_ID),
+    )

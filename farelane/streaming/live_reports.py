@@ -1,54 +1,74 @@
 """Reports that a stream keeps current. No period is ever closed: late trips update old rows."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelane.frames import stacked
 from farelane.functions.geo import PICKUP, grid_position
 from farelane.functions.lines import field, line_fault
-from farelane.functions.measures import MEASURE_SCHEMA
-from farelane.functions.times import MINUTE, period_number, utc_date
+from farelane.functions.times import MINUTE, month_number, period_number, utc_date
 from farelane.functions.values import is_numeric
 from farelane.operators import rollups
 from farelane.operators.readings import located, timed
-from farelane.operators.records import line_records, parse_records, unwrap_messages
-from farelane.schema import DATED_HOUR, MESSAGE_ID, MONTH, ROUTE, text_columns
-from farelane.streaming.repeats import distinct_trips, drop_repeats
-from farelane.streaming.tables import LiveReport, latest_by
+from farelane.operators.records import line_records, message_records, parse_records, unwrap_messages
+from farelane.schema import DATED_HOUR, MESSAGE_ID, MESSAGE_ID_SCHEMA, MONTH, ROUTE, text_columns
+from farelane.streaming.ingestion import offset_range
+from farelane.streaming.tables import Identity, LiveReport, Transform
 
 LEADERBOARD_SIZE = 10
 BAD_MESSAGE_PERCENT = 5
 BURST_GAP = 30 * MINUTE
 
+_CELL = ("cell_x", "cell_y")
+_TALLY_SCHEMA = "total_ride bigint, fare_sum decimal(38,4), fare_count bigint"
+_SAME_TRIP = Identity("record string", lambda: F.left(field(F.col("record"), "pickup_datetime"), F.lit(7)))
+_SAME_MESSAGE = Identity(MESSAGE_ID_SCHEMA, offset_range)
+
 
-def _monthly_fares(lines: DataFrame) -> DataFrame:
-    return rollups.fares_by_month(parse_records(drop_repeats(line_records(lines), ["record"])))
+def _summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.drop(*keys).columns))
 
 
-def _hourly_fares(messages: DataFrame) -> DataFrame:
-    return rollups.fares_by_hour(distinct_trips(messages))
+def _month_of(time: str, shift: int = 0) -> Column:
+    return month_number(F.unix_seconds(time) + shift)
 
 
-def _route_counts(messages: DataFrame) -> DataFrame:
-    return distinct_trips(messages).groupBy(*MONTH, *ROUTE).agg(F.count("*").alias("total_ride"))
+def _fare_report(records: Transform, keys: Sequence[str]) -> LiveReport:
+    return LiveReport(
+        rows=records,
+        identity=_SAME_TRIP,
+        schema=f"{text_columns(*keys)}, {_TALLY_SCHEMA}",
+        locality=lambda: F.col("pickup_year_month"),
+        summarize=lambda batch: rollups.tally(parse_records(batch), keys),
+        merge=partial(_summed, keys=keys),
+        present=rollups.to_measures,
+    )
+
 
+def _route_counts(records: DataFrame) -> DataFrame:
+    counts = parse_records(records).groupBy(*MONTH, *ROUTE).agg(F.count("*").alias("total_ride"))
+    return counts.withColumn("sort_position", F.lit(None).cast("bigint"))
 
-def _leaders(route_counts: DataFrame) -> DataFrame:
-    """Keep each month's busiest routes. Spark cuts every task's rows down before the shuffle."""
+
+def _counts_and_leaders(routes: DataFrame) -> DataFrame:
+    """Add up the counts, which have no position, and list each month's leaders beside them.
+
+    Spark cuts every task's rows down to its own leaders before a month meets in one task.
+    """
+    counts = _summed(routes.where("sort_position is null").drop("sort_position"), MONTH + ROUTE)
     busiest = Window.partitionBy(*MONTH).orderBy(*rollups.busiest_order(ROUTE))
-    position = F.row_number().over(busiest).alias("sort_position")
-    return (
-        route_counts.select(*MONTH, position, *ROUTE, "total_ride")
-        .where(F.col("sort_position") <= LEADERBOARD_SIZE)
-        .withColumn("sort_position", F.col("sort_position").cast("bigint"))
-    )
+    ranked = counts.withColumn("sort_position", F.row_number().over(busiest))
+    return stacked(counts, ranked.where(F.col("sort_position") <= LEADERBOARD_SIZE))
 
 
-def _merge_leaders(leaders: DataFrame) -> DataFrame:
-    """Counts only grow, so the new leaders are among the old ones and those that just changed."""
-    return _leaders(leaders.groupBy(*MONTH, *ROUTE).agg(F.max("total_ride").alias("total_ride")))
+def _leaders(routes: DataFrame) -> DataFrame:
+    return routes.select(*MONTH, "sort_position", *ROUTE, "total_ride").where("sort_position > 0")
 
 
-def _daily_health(messages: DataFrame) -> DataFrame:
+def _message_states(messages: DataFrame) -> DataFrame:
     line = F.col("line")
     state = (
         F.when(line.isNull(), "undecodable")
@@ -56,117 +76,126 @@ def _daily_health(messages: DataFrame) -> DataFrame:
         .when(~is_numeric(field(line, "fare_amount")), "no_fare")
         .otherwise("sound")
     )
-    states = unwrap_messages(messages).select(
-        *MESSAGE_ID,
-        utc_date(F.unix_seconds("msg_time")).alias("arrival_date"),
-        state.alias("state"),
-    )
+    arrival = utc_date(F.unix_seconds("msg_time")).alias("arrival_date")
+    return unwrap_messages(messages).select(*MESSAGE_ID, arrival, state.alias("state"))
+
+
+def _daily_health(states: DataFrame) -> DataFrame:
     counted = {
         "undecodable_count": ["undecodable"],
         "incomplete_count": ["incomplete"],
         "complete_count": ["no_fare", "sound"],
         "no_fare_count": ["no_fare"],
     }
-    bad = F.col("undecodable_count") + F.col("incomplete_count")
-    return (
-        drop_repeats(states, MESSAGE_ID)
-        .groupBy("arrival_date")
-        .agg(
-            F.count("*").alias("message_count"),
-            *(F.count_if(F.col("state").isin(of)).alias(name) for name, of in counted.items()),
-        )
-        .withColumn("alert", bad * 100 > F.col("message_count") * BAD_MESSAGE_PERCENT)
+    return states.groupBy("arrival_date").agg(
+        F.count("*").alias("message_count"),
+        *(F.count_if(F.col("state").isin(of)).alias(name) for name, of in counted.items()),
     )
 
 
-def _pickups(messages: DataFrame) -> DataFrame:
-    trips = located(timed(distinct_trips(messages)), PICKUP)
+def _with_alerts(days: DataFrame) -> DataFrame:
+    bad = F.col("undecodable_count") + F.col("incomplete_count")
+    return days.withColumn("alert", bad * 100 > F.col("message_count") * BAD_MESSAGE_PERCENT)
+
+
+def _pickups(records: DataFrame) -> DataFrame:
+    trips = located(timed(parse_records(records)), PICKUP)
     return trips.select(*grid_position(PICKUP, name="cell"), "pickup_second", "fare_amount")
 
 
-def _sliding_demand(messages: DataFrame) -> DataFrame:
+def _sliding_demand(records: DataFrame) -> DataFrame:
     window = F.window(F.timestamp_seconds("pickup_second"), "60 minutes", "15 minutes")
-    return rollups.fare_rollup(_pickups(messages), [window, "cell_x", "cell_y"]).select(
-        F.col("window.start").alias("window_start"),
-        "cell_x",
-        "cell_y",
-        "total_ride",
-        "total_fare_amount",
-    )
+    tallied = rollups.tally(_pickups(records), [window, *_CELL])
+    return tallied.withColumn("window_start", F.col("window.start")).drop("window")
 
 
-def _bursts_in_batch(pickups: DataFrame) -> DataFrame:
+def _pickup_stretches(records: DataFrame) -> DataFrame:
     """Sum up each cell's pickups by slots as long as the gap, which no burst can end inside."""
     slot = period_number(F.col("pickup_second"), BURST_GAP)
-    return _join_bursts(
-        pickups.groupBy("cell_x", "cell_y", slot.alias("slot")).agg(
-            F.timestamp_seconds(F.min("pickup_second")).alias("first_pickup"),
-            F.timestamp_seconds(F.max("pickup_second")).alias("last_pickup"),
-            F.count("*").alias("total_ride"),
-        )
-    )
+    stretches = _pickups(records).groupBy(*_CELL, slot.alias("slot"))
+    return stretches.agg(
+        F.timestamp_seconds(F.min("pickup_second")).alias("first_pickup"),
+        F.timestamp_seconds(F.max("pickup_second")).alias("last_pickup"),
+        F.count("*").alias("total_ride"),
+    ).drop("slot")
 
 
-def _join_bursts(pieces: DataFrame) -> DataFrame:
+def _join_bursts(pieces: DataFrame, within: Column) -> DataFrame:
     """Join the stretches of a cell that overlap or lie within the gap of each other.
 
-    A cell has at most 48 stretches a day from each batch, however many rides start there.
+    A cell has at most 48 stretches a day from a batch, however many rides start there.
     """
-    in_order = Window.partitionBy("cell_x", "cell_y").orderBy("first_pickup")
+    in_order = Window.partitionBy(*_CELL, "within").orderBy("first_pickup")
     reach = F.max("last_pickup").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.unix_seconds("first_pickup") - F.unix_seconds(reach) > BURST_GAP
     return (
-        pieces.withColumn("opens", opens)
+        pieces.withColumn("within", within)
+        .withColumn("opens", opens)
         .withColumn("burst", F.count_if("opens").over(in_order))
-        .groupBy("cell_x", "cell_y", "burst")
+        .groupBy(*_CELL, "within", "burst")
         .agg(
             F.min("first_pickup").alias("first_pickup"),
             F.max("last_pickup").alias("last_pickup"),
             F.sum("total_ride").alias("total_ride"),
         )
-        .drop("burst")
+        .drop("within", "burst")
     )
 
 
+def _across_months(bursts: DataFrame) -> DataFrame:
+    """Bursts are stored cut at the ends of months. Join those near one, two to a cell and month."""
+    at_edge = _month_of("first_pickup", -BURST_GAP) != _month_of("last_pickup", BURST_GAP)
+    return bursts.where(~at_edge).unionByName(_join_bursts(bursts.where(at_edge), F.lit(0)))
+
+
 #: Rides and fares by month, from a stream of file lines.
-MONTHLY_FARES = LiveReport(
-    f"{text_columns(*MONTH)}, {MEASURE_SCHEMA}", _monthly_fares, latest_by(MONTH)
-)
+MONTHLY_FARES = _fare_report(line_records, MONTH)
 
 #: Rides and fares by hour of each date. This and the following take a stream of messages.
-HOURLY_FARES = LiveReport(
-    f"{text_columns(*MONTH, *DATED_HOUR)}, {MEASURE_SCHEMA}",
-    _hourly_fares,
-    latest_by(MONTH + DATED_HOUR),
-)
+HOURLY_FARES = _fare_report(message_records, MONTH + DATED_HOUR)
 
 #: Each month's ten busiest routes, with exact counts.
 TOP_ROUTES = LiveReport(
-    f"{text_columns(*MONTH)}, sort_position bigint, {text_columns(*ROUTE)}, total_ride bigint",
-    _route_counts,
-    _merge_leaders,
-    prepare=_leaders,
+    rows=message_records,
+    identity=_SAME_TRIP,
+    schema=f"{text_columns(*MONTH, *ROUTE)}, total_ride bigint, sort_position bigint",
+    locality=lambda: F.col("pickup_year_month"),
+    summarize=_route_counts,
+    merge=_counts_and_leaders,
+    present=_leaders,
 )
 
 #: Each day's good and bad messages, with an alert when more than 5% are bad.
 TOPIC_HEALTH = LiveReport(
-    "arrival_date date, message_count bigint, undecodable_count bigint, incomplete_count bigint, "
-    "complete_count bigint, no_fare_count bigint, alert boolean",
-    _daily_health,
-    latest_by(["arrival_date"]),
+    rows=_message_states,
+    identity=_SAME_MESSAGE,
+    schema="arrival_date date, message_count bigint, undecodable_count bigint, "
+    "incomplete_count bigint, complete_count bigint, no_fare_count bigint",
+    locality=lambda: F.year("arrival_date"),
+    summarize=_daily_health,
+    merge=partial(_summed, keys=["arrival_date"]),
+    present=_with_alerts,
 )
 
 #: Each pickup cell's rides and takings in the hour that starts at every quarter of an hour.
 SLIDING_DEMAND = LiveReport(
-    "window_start timestamp, cell_x int, cell_y int, total_ride bigint, total_fare_amount double",
-    _sliding_demand,
-    latest_by(["window_start", "cell_x", "cell_y"]),
+    rows=message_records,
+    identity=_SAME_TRIP,
+    schema=f"window_start timestamp, cell_x int, cell_y int, {_TALLY_SCHEMA}",
+    locality=partial(_month_of, "window_start"),
+    summarize=_sliding_demand,
+    merge=partial(_summed, keys=["window_start", *_CELL]),
+    present=lambda tallied: rollups.to_measures(tallied).drop("average_fare_amount"),
 )
 
 #: Each cell's runs of pickups with no pause over 30 minutes. A late trip can join two runs.
 PICKUP_BURSTS = LiveReport(
-    "cell_x int, cell_y int, first_pickup timestamp, last_pickup timestamp, total_ride bigint",
-    _pickups,
-    _join_bursts,
-    prepare=_bursts_in_batch,
+    rows=message_records,
+    identity=_SAME_TRIP,
+    schema="cell_x int, cell_y int, first_pickup timestamp, last_pickup timestamp, "
+    "total_ride bigint",
+    locality=partial(_month_of, "first_pickup"),
+    summarize=_pickup_stretches,
+    merge=lambda pieces: _join_bursts(pieces, within=_month_of("first_pickup")),
+    present=_across_months,
 )

@@ -6,11 +6,13 @@ Each streams the whole archive into a fresh workspace and returns the final tabl
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelane.models.tariff import Tariff
+from farelane.operators.joins import Lookup
 from farelane.plans.reports import FARES_BY_MONTH
 from farelane.quality.suites import default_suite
-from farelane.schema import CORRECTION_TOPIC, MONTH, TRIP_COLUMNS, TRIP_TOPIC
+from farelane.schema import CORRECTION_TOPIC, MONTH, RAW_FIELDS, TRIP_COLUMNS, TRIP_TOPIC
 from farelane.sources import archive
 from farelane.sources.lines import stream_lines, write_lines
 from farelane.sources.tables import read_table
@@ -30,7 +32,7 @@ def ingest_topic_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table, checkpoint = _new_table(spark)
     source = archive.broker(data_dir)
     ingestion.consume(spark, checkpoint, source, [TRIP_TOPIC], table).awaitTermination()
-    return read_table(spark, table)
+    return read_table(spark, table).select(*TRIP_COLUMNS)
 
 
 def stream_bounded_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +41,7 @@ def stream_bounded_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     replay_in_order(
         archive.trip_messages(spark, data_dir),
         Workspace(spark).path("topics"),
-        lambda broker: ingestion.ingest(read_topic(spark, broker), table, checkpoint, "24 hours"),
+        lambda messages: ingestion.ingest(messages, table, checkpoint, "24 hours"),
     )
     return read_table(spark, table)
 
@@ -56,7 +58,7 @@ def decode_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, checkpoint = _new_folder(spark)
     messages = _messages(spark, data_dir, BOTH_TOPICS)
     ingestion.export_lines(messages, folder, checkpoint).awaitTermination()
-    return spark.read.parquet(folder)
+    return ingestion.exported_lines(spark, folder).read().drop("batch_id")
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +128,7 @@ def stream_fare_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     table, checkpoint = _new_table(spark)
     messages, history = _messages(spark, data_dir), archive.stored_trips(spark, data_dir)
     scoring.alert_on_fares(messages, history, table, checkpoint).awaitTermination()
-    return read_table(spark, table)
+    return read_table(spark, table).drop(*MONTH)
 
 
 def stream_score_fares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,26 +138,40 @@ def stream_score_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     table, checkpoint = _new_table(spark)
     messages = _messages(spark, data_dir)
     scoring.score_fares(messages, model_path, table, checkpoint).awaitTermination()
-    return read_table(spark, table)
+    return read_table(spark, table).drop(*MONTH)
 
 
 def stream_gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gate the trip topic batch by batch; show each month's published and set-aside trips."""
-    root, checkpoint = _new_folder(spark)
-    gate = StreamGate(spark, root, default_suite())
-    replay_in_order(
-        archive.trip_messages(spark, data_dir),
-        Workspace(spark).path("topics"),
-        lambda broker: gate.start(read_topic(spark, broker), checkpoint),
-    )
+    """Gate the trip topic quarter by quarter; show each month's published and set-aside trips."""
+    gate, root = _gated(archive.trip_messages(spark, data_dir))
     return (
-        gate.report(FARES_BY_MONTH)
-        .join(gate.set_aside.read().groupBy(*MONTH).count(), list(MONTH), "full")
+        FARES_BY_MONTH.read(spark, root)
+        .join(gate.set_aside().groupBy(*MONTH).count(), list(MONTH), "full")
         .withColumnRenamed("count", "set_aside_rows")
         .fillna(0, ["total_ride", "set_aside_rows"])
     )
 
 
+def release_set_aside_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate both senders' messages, release what conflicts with nothing and say why the rest stays."""
+    sent = archive.trip_messages(spark, data_dir).union(archive.resent_messages(spark, data_dir))
+    gate, root = _gated(sent)
+    outcomes = gate.release()
+    months = Lookup(FARES_BY_MONTH.read(spark, root).select(*MONTH, "total_ride"), MONTH)
+    rides = F.coalesce("total_ride", F.lit(0)).alias("month_rides")
+    return months.join(outcomes, "left").select(*RAW_FIELDS, "outcome", rides)
+
+
+def _gated(messages: DataFrame) -> tuple[StreamGate, str]:
+    """Replay an archive through a new gate, and return that with its output root."""
+    spark = messages.sparkSession
+    root, checkpoint = _new_folder(spark)
+    gate = StreamGate(spark, root, default_suite())
+    folder = Workspace(spark).path("topics")
+    replay_in_order(messages, folder, lambda stream: gate.start(stream, checkpoint))
+    return gate, root
+
+
 def _messages(
     spark: SparkSession, data_dir: str, topics: tuple[str, ...] = (TRIP_TOPIC,)
 ) -> DataFrame:

@@ -1,14 +1,18 @@
 """Replaying a message archive in the order in which it was sent."""
 
-import math
-from collections.abc import Callable
-from itertools import pairwise
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelane.sources.topics import Broker, FolderBroker, messages_per_batch
+from farelane.functions.times import month_number
+from farelane.operators.records import filter_topics
+from farelane.schema import MESSAGE_SCHEMA, TRIP_TOPIC
+from farelane.sources.datasets import for_folders
+from farelane.sources.folders import watch
+
+QUARTER = 3
 
 _ALL_FILES = 2**31 - 1
 
@@ -16,26 +20,24 @@ _ALL_FILES = 2**31 - 1
 def replay_in_order(
     messages: DataFrame,
     folder: str,
-    start: Callable[[Broker], StreamingQuery],
-    min_batches: int = 3,
+    start: Callable[[DataFrame], StreamingQuery],
+    topics: Sequence[str] = (TRIP_TOPIC,),
+    months_per_batch: int = QUARTER,
 ) -> None:
-    """Deliver an archive to a folder in stretches of ``msg_time``, running a job after each.
+    """Give a job the messages of some topics, one UTC calendar period of ``msg_time`` at a time.
 
     A file stream takes files in no useful order, so this is how to give history to a job that
-    expects time to move forward. Every stretch is one batch, and a larger archive gets more.
+    expects time to move forward. The archive is laid out by period in the new ``folder``, in one
+    pass. Every period that has messages is then one batch, oldest first, whatever the size of the
+    archive or the cluster. ``start`` must use the same checkpoint each time.
     """
-    broker = FolderBroker(folder, files_per_batch=_ALL_FILES)
-    for stretch in _stretches(messages, min_batches):
-        broker.deliver(stretch)
-        start(broker).awaitTermination()
-
-
-def _stretches(messages: DataFrame, at_least: int) -> list[DataFrame]:
-    micros, sent = F.unix_micros("msg_time"), F.col("msg_time")
-    size, first, last = messages.agg(F.count("*"), F.min(micros), F.max(micros)).first()
-    if size == 0:
-        return [messages]
-    count = max(at_least, math.ceil(size / messages_per_batch(messages.sparkSession)))
-    span = last - first + 1
-    cuts = [F.timestamp_micros(F.lit(first + span * step // count)) for step in range(count + 1)]
-    return [messages.where((sent >= start) & (sent < end)) for start, end in pairwise(cuts)]
+    spark, seen = messages.sparkSession, Observation()
+    period = F.floor(month_number(F.unix_seconds("msg_time")) / months_per_batch)
+    laid_out = for_folders(filter_topics(messages, topics).withColumn("period", period), ["period"])
+    observed = laid_out.observe(seen, F.collect_set("period").alias("periods"))
+    observed.write.partitionBy("period").parquet(folder)
+
+    periods = [str(number) for number in sorted(seen.get["periods"])] or ["none"]
+    for count in range(1, len(periods) + 1):
+        so_far = f"{folder}/period={{{','.join(periods[:count])}}}"
+        start(watch(spark, _ALL_FILES).schema(MESSAGE_SCHEMA).parquet(so_far)).awaitTermination()

@@ -8,10 +8,8 @@ from farelane.analytics.fares import paid_rides, usual_fares
 from farelane.functions.geo import CELL_PAIR
 from farelane.models.tariff import Tariff
 from farelane.operators.joins import Lookup
-from farelane.operators.records import message_records, parse_records
-from farelane.schema import RAW_FIELDS
-from farelane.streaming.repeats import distinct_trips, thin_repeats
-from farelane.streaming.sinks import append_stream
+from farelane.schema import MONTH, RAW_FIELDS
+from farelane.streaming.ingestion import append_trips
 
 
 def alert_on_fares(
@@ -25,17 +23,19 @@ def alert_on_fares(
 ) -> StreamingQuery:
     """Append the trips that cost more than ``factor`` times the median between the same cells.
 
-    The medians are computed once for each start. Repeats are dropped after the comparison, so the
-    state holds alerts rather than all trips.
+    The medians are computed once for each start. A trip that is sent again raises no second alert.
     """
-    usual = usual_fares(paid_rides(history)).where(F.col("history_rides") >= min_history)
-    alerts = (
-        Lookup(usual, CELL_PAIR, weight="history_rides")
-        .join(paid_rides(parse_records(thin_repeats(message_records(messages), ["record"]))))
-        .where(F.col("fare") > F.col("usual_fare") * factor)
-        .select(*RAW_FIELDS, F.col("usual_fare").cast("double"), "history_rides")
-    )
-    return append_stream(alerts.dropDuplicates(list(RAW_FIELDS)), table, checkpoint, interval)
+    medians = usual_fares(paid_rides(history)).where(F.col("history_rides") >= min_history)
+    usual = Lookup(medians, CELL_PAIR)
+
+    def alerts(trips: DataFrame) -> DataFrame:
+        return (
+            usual.join(paid_rides(trips))
+            .where(F.col("fare") > F.col("usual_fare") * factor)
+            .select(*RAW_FIELDS, F.col("usual_fare").cast("double"), "history_rides", *MONTH)
+        )
+
+    return append_trips(messages, alerts, table, checkpoint, interval)
 
 
 def score_fares(
@@ -43,5 +43,8 @@ def score_fares(
 ) -> StreamingQuery:
     """Append every trip with the ``expected_fare`` that a saved tariff gives it."""
     tariff = Tariff.load(messages.sparkSession, model_path)
-    scored = tariff.apply(distinct_trips(messages).select(*RAW_FIELDS), "expected_fare")
-    return append_stream(scored, table, checkpoint, interval)
+
+    def scored(trips: DataFrame) -> DataFrame:
+        return tariff.apply(trips.select(*RAW_FIELDS, *MONTH), "expected_fare")
+
+    return append_trips(messages, scored, table, checkpoint, interval)

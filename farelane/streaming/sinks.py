@@ -1,6 +1,6 @@
 """Starting streaming queries that write exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,18 +9,21 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from farelane.filesystem import Location
 from farelane.frames import empty_frame
 from farelane.session import default_settings, is_local
-from farelane.sources.tables import STREAM_LOG, table_location
+from farelane.sources.tables import (
+    STREAM_LOG,
+    append_table,
+    open_table,
+    snapshot_table,
+    table_location,
+)
 from farelane.workspace import scratch_scope
 
 STREAM_SETTINGS = {
-    # State grows with the trips seen, so it belongs on disk, with only its changes uploaded.
+    # A watermark's state can be a day of trips, so it belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No job emits rows when the watermark moves, so expiry can wait for the next batch.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -28,20 +31,45 @@ def append_stream(
     rows: DataFrame, table: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append a stream to a catalog table, which can be queried meanwhile."""
-    folder = table_location(rows.sparkSession, table)
-    writer = _file_writer(rows, folder, checkpoint, interval)
-    Location(rows.sparkSession, folder).make_folder()
-    with _stream_defaults(rows.sparkSession):
+    spark, folder = rows.sparkSession, table_location(rows.sparkSession, table)
+    _refuse_foreign_rows(spark, checkpoint, folder)
+    _refuse_lost_rows(spark, checkpoint, f"{folder}/{STREAM_LOG}")
+    Location(spark, folder).make_folder()
+    writer = _writer(rows, checkpoint, interval).format("parquet").option("path", folder)
+    with _stream_defaults(spark):
         return writer.toTable(table)
 
 
-def append_files(
-    rows: DataFrame, folder: str, checkpoint: str, interval: str | None = None
+def append_missing(
+    stream: DataFrame,
+    table: str,
+    checkpoint: str,
+    interval: str | None = None,
+    *,
+    rows_of: Callable[[DataFrame], DataFrame],
+    missing: Callable[[DataFrame, DataFrame], DataFrame],
+    partition_by: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Append a stream to a folder of Parquet files."""
-    writer = _file_writer(rows, folder, checkpoint, interval)
-    with _stream_defaults(rows.sparkSession):
-        return writer.start()
+    """Append to an ordinary catalog table those rows of each batch that it lacks.
+
+    The table is the stream's only memory, so a batch that is replayed adds just what is left of it.
+
+    Args:
+        rows_of: turns a batch into distinct rows of the table.
+        missing: takes the stored rows and those of a batch, and returns the new ones.
+    """
+    spark = stream.sparkSession
+    _refuse_lost_rows(spark, checkpoint, table_location(spark, table))
+    open_table(spark, table, rows_of(empty_frame(spark, stream.schema)).schema, partition_by)
+    folder = table_location(spark, table)
+
+    def append(batch: DataFrame, _: int) -> None:
+        rows = rows_of(batch)
+        if Location(spark, folder).has_data():
+            rows = missing(snapshot_table(spark, table), rows)
+        append_table(rows, table)
+
+    return _start_batches(stream, append, checkpoint, interval)
 
 
 def for_each_batch(
@@ -51,29 +79,26 @@ def for_each_batch(
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Pass each batch's new or changed rows, and its number, to a function that writes to a folder.
+    """Pass each batch and its number to a function that writes to a folder of the stream's own.
 
     After a stop the last batch may be passed again, so the function must be idempotent.
     """
-    spark = rows.sparkSession
-    _require_matching_checkpoint(spark, checkpoint, folder, output_marker=folder)
-    nothing = empty_frame(spark, rows.schema)
+    _refuse_foreign_rows(rows.sparkSession, checkpoint, folder)
+    _refuse_lost_rows(rows.sparkSession, checkpoint, folder)
+    return _start_batches(rows, handle, checkpoint, interval)
+
+
+def _start_batches(
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    nothing = empty_frame(rows.sparkSession, rows.schema)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         # The union moves the batch to the caller's session, which still has adaptive execution.
         with scratch_scope():
             handle(nothing.union(batch), batch_id)
 
-    writer = _writer(rows, checkpoint, interval).outputMode("update").foreachBatch(handle_batch)
-    with _stream_defaults(spark):
-        return writer.start()
-
-
-def _file_writer(
-    rows: DataFrame, folder: str, checkpoint: str, interval: str | None
-) -> DataStreamWriter:
-    _require_matching_checkpoint(rows.sparkSession, checkpoint, folder, f"{folder}/{STREAM_LOG}")
-    return _writer(rows, checkpoint, interval).format("parquet").option("path", folder)
+    return _writer(rows, checkpoint, interval).foreachBatch(handle_batch).start()
 
 
 def _writer(rows: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
@@ -91,13 +116,14 @@ def _stream_defaults(spark: SparkSession) -> AbstractContextManager:
     return default_settings(spark, settings)
 
 
-def _require_matching_checkpoint(
-    spark: SparkSession, checkpoint: str, folder: str, output_marker: str
-) -> None:
-    """Refuse the two mix-ups after which Spark would skip or hide rows without a word."""
-    has_output = bool(Location(spark, f"{folder}/[^_.]*").matches())
-    if has_output and not Location(spark, f"{checkpoint}/offsets/[0-9]*").matches():
+def _refuse_foreign_rows(spark: SparkSession, checkpoint: str, folder: str) -> None:
+    """A new checkpoint numbers its batches from 0, and they would be taken for written already."""
+    if Location(spark, folder).has_data() and not Location(spark, f"{checkpoint}/offsets/[0-9]*").matches():
         raise ValueError(f"{folder} holds rows that the checkpoint {checkpoint} did not write")
+
+
+def _refuse_lost_rows(spark: SparkSession, checkpoint: str, output: str) -> None:
+    """An old checkpoint would skip, without a word, everything that a new output lacks."""
     has_commits = bool(Location(spark, f"{checkpoint}/commits/[0-9]*").matches())
-    if has_commits and not Location(spark, output_marker).exists():
-        raise ValueError(f"{folder} lacks the rows that the checkpoint {checkpoint} has written")
+    if has_commits and not Location(spark, output).exists():
+        raise ValueError(f"{output} lacks the rows that the checkpoint {checkpoint} has written")

@@ -1,157 +1,187 @@
-"""Parquet tables that a stream extends or updates batch by batch."""
+"""Parquet tables that a stream extends or updates batch by batch.
 
-import math
-from collections.abc import Callable, Sequence
+They are divided into numbered parts, usually by month, and a batch reads and writes only the parts
+that it has rows for. What a stream remembers is thus on shared storage, not on its executors.
+"""
+
+import json
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from farelane.filesystem import Location
 from farelane.frames import empty_frame
+from farelane.operators.novelty import missing_from
+from farelane.sources.datasets import write_partitioned
 from farelane.streaming.sinks import for_each_batch
+from farelane.workspace import materialize, materialize_measured
 
 Transform = Callable[[DataFrame], DataFrame]
+# Gives the value, such as the month, that rows of one part have in common.
+Locality = Callable[[], Column]
 
-REWRITE_BYTES = 1 << 30
-MAX_PENDING_BATCHES = 1000
+_PARTS = 4096
 
 
 class BatchLog:
-    """An append-only table partitioned by ``batch_id``, to which each batch is added once."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.path, self.schema = spark, path, schema
+    """An append-only table to which each batch is added once, however often it is replayed."""
 
-    def folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch_id={batch_id}"
-
-    def batch_ids(self, before: float = math.inf) -> list[int]:
-        """Return the batches that were written in full, oldest first."""
-        markers = Location(self.spark, f"{self.path}/batch_id=*/_SUCCESS").matches()
-        ids = (int(path.split("/")[-2].removeprefix("batch_id=")) for path in markers)
-        return sorted(batch_id for batch_id in ids if batch_id < before)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, locality: Locality = lambda: F.lit(0)
+    ):
+        self._spark, self._path, self._locality = spark, path, locality
+        self._columns = StructType.fromDDL(schema).names
+        self._schema = f"{schema}, part int, batch_id bigint"
 
-    def size(self, batch_ids: Sequence[int]) -> int:
-        return sum(Location(self.spark, self.folder(batch_id)).size() for batch_id in batch_ids)
+    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
+        """Return the rows of some parts, by default all, each with its ``batch_id``."""
+        pattern = "*" if parts is None else f"{{{','.join(map(str, parts))}}}"
+        folders = Location(self._spark, f"{self._path}/part={pattern}").matches()
+        return _read(self._spark, self._path, folders, self._schema).drop("part")
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch, replacing whatever an interrupted attempt at it has left."""
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(self.folder(batch_id))
+        labels = [_part_of(self._locality()).alias("part"), F.lit(batch_id).alias("batch_id")]
+        labelled = rows.select(*self._columns, *labels)
+        write_partitioned(labelled, self._path, ["part", "batch_id"], keep_other_partitions=True)
+
+    def add_new(self, rows: DataFrame, batch_id: int, keys: Sequence[str] = ()) -> DataFrame:
+        """Add, and return, the distinct rows whose keys no earlier batch has.
 
-    def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
-        """Read some batches, by default all that are complete."""
-        folders = [self.folder(i) for i in (self.batch_ids() if batch_ids is None else batch_ids)]
-        schema = f"{self.schema}, batch_id bigint"
-        if not folders:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        The keys, by default all the log's columns, must decide a row's part.
+        """
+        rows, parts = with_parts(rows.distinct(), self._locality())
+        earlier = self.read(parts).where(F.col("batch_id") < batch_id)
+        if not earlier.isEmpty():
+            rows = materialize(missing_from(earlier, rows, keys or self._columns))
+        self.write(rows, batch_id)
+        return rows
 
 
 class LiveTable:
     """A table whose rows a stream inserts and updates.
 
-    ``merge`` reduces rows from several batches, each with its ``batch_id``, to the current ones.
-    Up to ``rewrite_bytes`` the table is rewritten with every batch. Beyond that, changes are
-    stored beside it, and merged on reading, until they reach half its size; so the bytes written
-    stay proportional to the changes however large the table grows.
+    Each part has two slots. A batch merges its changes with the parts they fall in, writes those
+    to their idle slots, and then switches to them in a small manifest. So a stop at any moment
+    leaves the table as it was, reading it is a plain scan, and it never takes more than twice its
+    size. A reader's files stay in place until the batch after next.
+
+    Args:
+        merge: reduces stored rows and changes, which have the same columns, to the current rows.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        merge: Transform,
-        rewrite_bytes: int = REWRITE_BYTES,
+        self, spark: SparkSession, path: str, schema: str, merge: Transform, locality: Locality
     ):
-        self._spark, self._merge, self._rewrite_bytes = spark, merge, rewrite_bytes
-        self._versions = BatchLog(spark, f"{path}/versions", schema)
-        self._changes = BatchLog(spark, f"{path}/changes", schema)
-        self._written: dict[int, str] = {}
+        self._spark, self._path, self._merge, self._locality = spark, path, merge, locality
+        self._schema = f"{schema}, part int, slot int"
 
     def read(self) -> DataFrame:
         """Return the current rows."""
-        version, pending = self._parts()
-        rows = self._stacked(version, pending)
-        return (self._merge(rows) if pending else rows).drop("batch_id")
+        return self._rows(self._manifest()[1])
 
     def update(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply a batch of rows that are already merged among themselves."""
-        version, pending = self._parts()
-        if batch_id in version + pending:
-            # A replay changes nothing here, but the stream's state needs it to be computed.
-            changes.write.format("noop").mode("append").save()
+        """Apply a batch, unless it has been applied before."""
+        applied, slots = self._manifest()
+        if batch_id <= applied:
             return
-        if not version:
-            log, rows = self._versions, changes
-        elif self._rewrite_is_due(version, pending):
-            newest = changes.withColumn("batch_id", F.lit(batch_id))
-            everything = self._stacked(version, pending).unionByName(newest)
-            log, rows = self._versions, self._merge(everything).drop("batch_id")
-        else:
-            log, rows = self._changes, changes
-        log.write(rows, batch_id)
-        self._written[batch_id] = log.folder(batch_id)
-        if version:
-            self._remove_own_folders(before=version[0])
-
-    def _parts(self) -> tuple[list[int], list[int]]:
-        """Return the newest version, if any, and the batches of changes that came after it."""
-        version = self._versions.batch_ids()[-1:]
-        return version, [i for i in self._changes.batch_ids() if version and i > version[0]]
-
-    def _stacked(self, version: list[int], pending: list[int]) -> DataFrame:
-        return self._versions.read(version).unionByName(self._changes.read(pending))
-
-    def _rewrite_is_due(self, version: list[int], pending: list[int]) -> bool:
-        affordable = max(self._rewrite_bytes, 2 * self._changes.size(pending))
-        return self._versions.size(version) <= affordable or len(pending) >= MAX_PENDING_BATCHES
-
-    def _remove_own_folders(self, before: int) -> None:
-        """Free what this run wrote and has since superseded twice; readers may hold the rest."""
-        for batch_id in [i for i in self._written if i < before]:
-            Location(self._spark, self._written.pop(batch_id)).remove()
+        changes, parts = with_parts(changes, self._locality())
+        touched = self._rows({part: slots[part] for part in parts if part in slots})
+        slots |= {part: 1 - slots.get(part, 1) for part in parts}
+        merged = (
+            self._merge(touched.unionByName(changes))
+            .to(touched.schema)
+            .withColumn("part", _part_of(self._locality()))
+            .withColumn("slot", F.col("part").isin([p for p in parts if slots[p]]).cast("int"))
+        )
+        write_partitioned(merged, self._path, ["part", "slot"], keep_other_partitions=True)
+        manifest = json.dumps({"batch_id": batch_id, "slots": sorted(slots.items())})
+        self._manifest_file(batch_id).write_bytes(manifest.encode())
+
+    def _manifest(self) -> tuple[int, dict[int, int]]:
+        """Return the last batch whose manifest was written in full, and each part's slot."""
+        found = [{"batch_id": -1, "slots": []}]
+        for file in filter(Location.exists, map(self._manifest_file, range(2))):
+            with suppress(json.JSONDecodeError):
+                found.append(json.loads(file.read_text()))
+        newest = max(found, key=lambda manifest: manifest["batch_id"])
+        return newest["batch_id"], dict(newest["slots"])
+
+    def _manifest_file(self, batch_id: int) -> Location:
+        return Location(self._spark, f"{self._path}/_manifest_{batch_id % 2}.json")
+
+    def _rows(self, slots: dict[int, int]) -> DataFrame:
+        folders = [f"{self._path}/part={part}/slot={slot}" for part, slot in slots.items()]
+        return _read(self._spark, self._path, folders, self._schema).drop("part", "slot")
+
+
+@dataclass(frozen=True)
+class Identity:
+    """The columns by which a repeated row is recognized, and where it is remembered."""
+
+    schema: str
+    locality: Locality
 
 
 @dataclass(frozen=True)
 class LiveReport:
-    """A streaming computation and the table that holds its current result.
+    """A streaming computation and the table that holds its current result. It keeps no state.
 
     Attributes:
-        changes: turns the input stream into a stream of new or changed rows.
-        merge: reduces the table's rows and newer ones to the current ones.
-        prepare: turns one batch of ``changes`` into rows of the table.
+        rows: turns the input stream into the rows that count.
+        identity: if given, a row counts only the first time that it comes.
+        summarize: turns one batch of such rows into rows of the table.
+        merge: combines rows of the table that share a ``locality``.
+        present: turns the table into the report.
     """
 
+    rows: Transform
+    identity: Identity | None
     schema: str
-    changes: Transform
+    locality: Locality
+    summarize: Transform
     merge: Transform
-    prepare: Transform = lambda batch: batch
+    present: Transform = lambda table: table
 
     def start(
         self, stream: DataFrame, path: str, checkpoint: str, interval: str | None = None
     ) -> StreamingQuery:
-        """Start keeping the table at ``path`` current."""
-        table = LiveTable(stream.sparkSession, path, self.schema, self.merge)
+        """Start keeping the report at ``path`` current."""
+        spark = stream.sparkSession
 
         def update(batch: DataFrame, batch_id: int) -> None:
-            table.update(self.prepare(batch), batch_id)
+            if self.identity is not None:
+                seen = BatchLog(spark, f"{path}/seen", self.identity.schema, self.identity.locality)
+                batch = seen.add_new(batch, batch_id)
+            self._table(spark, path).update(self.summarize(batch), batch_id)
 
-        return for_each_batch(self.changes(stream), update, path, checkpoint, interval)
+        return for_each_batch(self.rows(stream), update, path, checkpoint, interval)
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Return the current rows, whether or not the stream is running."""
-        return LiveTable(spark, path, self.schema, self.merge).read()
+        return self.present(self._table(spark, path).read())
+
+    def _table(self, spark: SparkSession, path: str) -> LiveTable:
+        return LiveTable(spark, f"{path}/table", self.schema, self.merge, self.locality)
+
+
+def _part_of(locality: Column) -> Column:
+    """Return the part for a value. Dirty data can have any number of months, but not of parts."""
+    return F.pmod(F.xxhash64(locality), F.lit(_PARTS)).cast("int")
 
 
-def latest_by(keys: Sequence[str]) -> Transform:
-    """Return the merge in which each key's row from the newest batch wins."""
+def with_parts(rows: DataFrame, locality: Column) -> tuple[DataFrame, list[int]]:
+    """Materialize rows, and list the parts that they fall in."""
+    rows, metrics = materialize_measured(rows, parts=F.collect_set(_part_of(locality)))
+    return rows, metrics["parts"] or []
 
-    def merge(rows: DataFrame) -> DataFrame:
-        values = rows.drop(*keys, "batch_id").columns
-        return rows.groupBy(*keys).agg(*(F.max_by(name, "batch_id").alias(name) for name in values))
 
-    return merge
+def _read(spark: SparkSession, root: str, folders: list[str], schema: str) -> DataFrame:
+    if not folders:
+        return empty_frame(spark, schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*folders)

@@ -52,6 +52,10 @@ class Workspace:
         )
         return f"{self._name}.{name}"
 
+    def reopen(self) -> None:
+        """Go on with an empty database over the same files, as a new application would."""
+        self._name = f"farelane_{uuid.uuid4().hex}"
+
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder and return it without its lineage.

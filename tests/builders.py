@@ -77,6 +77,7 @@ def write_data_folder(folder, **rows):
         "staged_trips": TRIPS,
         "trip_lines": LINES,
         "trip_messages": MESSAGES,
+        "resent_messages": MESSAGES,
         "quality_suites": SUITES,
     }
     for name, schema in schemas.items():

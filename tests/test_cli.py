@@ -9,6 +9,7 @@ from farelane.queries import named_queries
 from farelane.schema import HEADER
 from farelane.sources.tables import read_table
 from farelane.streaming.live_reports import TOP_ROUTES
+from farelane.workspace import Workspace
 from tests.builders import line
 
 
@@ -42,6 +43,26 @@ def test_the_stages_can_be_run_one_by_one(spark, trip_file, table, folder):
     assert [read_table(spark, name).count() for name in (staged, rejects, table)] == [5, 2, 2]
 
 
+def test_commands_share_the_table_without_sharing_a_catalog(spark, trip_file, tmp_path, folder):
+    (tmp_path / "more.csv").write_text("\n".join([line("a", 4), line("c", 2, passengers="1n")]))
+    (tmp_path / "last.csv").write_text("\n".join([line("c", 2), line("d", 8)]))
+    stream, root = {"source": folder("topics"), "checkpoint": folder("checkpoint")}, folder("root")
+    workspace = Workspace(spark)
+
+    def run_afresh(command, **options):
+        workspace.reopen()
+        return run(command, table=workspace.table("trips"), **options)
+
+    assert [run_afresh("backfill", folder=trip_file) for _ in range(2)] == [0, 0]
+    for name, upkeep in (("more.csv", "repair"), ("last.csv", "validate")):
+        assert run("publish-file", path=tmp_path / name, target=stream["source"]) == 0
+        assert (run_afresh("ingest", **stream), run_afresh(upkeep)) == (0, 0)
+    assert run_afresh("fare-reports", root=root) == 0
+    assert [row[2:] for row in FARES_BY_MONTH.read(spark, root).collect()] == [(4, 5.0, 20.0)]
+    assert run_afresh("audit", root=root) == FAILED_CHECKS
+    assert (run_afresh("route-reports", root=root), run_afresh("audit", root=root)) == (0, 0)
+
+
 def test_a_live_report_can_be_kept(spark, trip_file, folder):
     places = {name: folder(name) for name in ("source", "checkpoint", "destination")}
     assert run("publish-file", path=trip_file, target=places["source"]) == 0

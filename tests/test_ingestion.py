@@ -1,22 +1,21 @@
 import os
 from datetime import UTC, datetime, timedelta
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from farelane.sources import archive
+from farelane.models.tariff import Tariff
 from farelane.sources.lines import stream_lines
-from farelane.sources.tables import append_table, read_table, save_table
-from farelane.sources.topics import read_topic
+from farelane.sources.tables import append_table, read_table, rewrite_table, save_table, table_location
 from farelane.streaming import ingestion, queries
 from farelane.streaming.live_reports import MONTHLY_FARES
-from farelane.streaming.repeats import thin_repeats
 from farelane.streaming.replay import replay_in_order
-from farelane.streaming.scoring import alert_on_fares
+from farelane.streaming.scoring import alert_on_fares, score_fares
 from tests import plain
-from tests.builders import later, line, message, read_dataset, trip, trip_frame
-from tests.comparing import rows_of
+from tests.builders import later, line, message, message_frame, read_dataset, trip, trip_frame
+from tests.comparing import data_files, rows_of
 from tests.streams import Feed
 
 
@@ -55,19 +54,74 @@ def test_ingestion_resumes_in_a_catalog_that_has_forgotten_the_table(spark, feed
     assert keys(spark, table) == ["a", "b"]
 
 
-def test_a_checkpoint_and_a_table_that_do_not_belong_together_are_refused(spark, feed, table):
-    feed.deliver([message(0, line("a"))])
+def test_ingestion_keeps_no_state_reads_only_its_months_and_completes_a_torn_batch(spark, feed, table):
+    feed.deliver([message(n, line(n, time=later(days=31 * n))) for n in range(2)])
     ingest(feed, table)
-    with pytest.raises(ValueError, match="did not write"):
-        ingestion.ingest(feed.messages, table, f"{feed.checkpoint}_new")
+    files = sorted(data_files(urlparse(table_location(spark, table)).path))
+    feed.forget_last_commit()
+    files[1].unlink()
+    assert ingest(feed, table).lastProgress["stateOperators"] == []
+
+    # Made-up corruption, so that opening the other month's file would fail the batch.
+    intact = files[0].read_bytes()
+    files[0].write_bytes(b"x" * len(intact))
+    feed.deliver([message(n, line(n, time=later(days=31))) for n in (1, 2, 2)])
+    ingest(feed, table)
+    files[0].write_bytes(intact)
+    assert keys(spark, table) == ["0", "1", "2"]
+
+
+def test_ingestion_continues_any_table_but_not_on_the_checkpoint_of_another(spark, feed, table):
+    save_table(trip_frame(spark, [trip("a")]), table)
+    feed.deliver([message(0, line("a")), message(1, line("b"))])
+    ingest(feed, table)
+    ingestion.ingest(feed.messages, table, f"{feed.checkpoint}_new").awaitTermination()
+    assert keys(spark, table) == ["a", "b"]
     with pytest.raises(ValueError, match="lacks the rows"):
         ingest(feed, f"{table}_new")
-    with pytest.raises(ValueError, match="written by a stream"):
-        append_table(trip_frame(spark, [trip("b")]), table)
+
+
+def test_a_table_with_a_stream_log_belongs_to_that_stream_and_its_checkpoint(spark, feed, table):
+    feed.deliver([message(0, line("a"))])
+    ingestion.stage(feed.messages, table, feed.checkpoint).awaitTermination()
+    with pytest.raises(ValueError, match="did not write"):
+        ingestion.stage(feed.messages, table, f"{feed.checkpoint}_new")
+    with pytest.raises(ValueError, match="lacks the rows"):
+        ingestion.stage(feed.messages, f"{table}_new", feed.checkpoint)
+    for change in (
+        lambda: append_table(trip_frame(spark, [trip("b")]), table),
+        lambda: rewrite_table(spark, table, lambda rows: rows),
+        lambda: ingest(feed, table),
+    ):
+        with pytest.raises(ValueError, match="written by a stream"):
+            change()
 
     save_table(trip_frame(spark, [trip("b")]), f"{table}_batch")
     with pytest.raises(ValueError, match="did not write"):
-        ingestion.ingest(feed.messages, f"{table}_batch", f"{feed.checkpoint}_new")
+        ingestion.stage(feed.messages, f"{table}_batch", f"{feed.checkpoint}_new")
+
+
+def test_every_message_gives_a_trip_or_is_quarantined_and_never_both(spark, feed, table, awkward_data):
+    sent = [m for m in read_dataset(awkward_data, "trip_messages") if m["topic"] == "transactions"]
+    feed.deliver(sent)
+    ingest(feed, table)
+    rejects = ingestion.quarantine(feed.messages, f"{table}_bad", f"{feed.checkpoint}_bad")
+    rejects.awaitTermination()
+    trips = set(map(plain.raw, rows_of(read_table(spark, table))))
+    bad = {(r.partition_id, r.msg_offset) for r in read_table(spark, f"{table}_bad").collect()}
+    for each in sent:
+        is_stored = plain.raw(plain.parse(plain.decode(each["value"]))) in trips
+        assert is_stored != ((each["partition_id"], each["msg_offset"]) in bad)
+
+
+def test_scoring_resumes_with_the_saved_model(spark, feed, table, folder):
+    Tariff.fit(trip_frame(spark, [trip("only", 12)])).save(spark, folder("model"))
+    for sent in ("ab", "bc"):
+        feed.deliver([message(0, line(key, 99)) for key in sent])
+        score_fares(feed.messages, folder("model"), table, feed.checkpoint).awaitTermination()
+        feed.forget_last_commit()
+    scored = read_table(spark, table).select("key", "expected_fare").collect()
+    assert sorted(map(tuple, scored)) == [("a", 12), ("b", 12), ("c", 12)]
 
 
 def test_a_staging_table_can_be_queried_while_its_stream_runs(spark, feed, table):
@@ -131,8 +185,8 @@ def test_a_watermark_forgets_old_trips_without_admitting_them_again(spark, feed,
         [sent("first", 0, 50), sent("too_late", 1, 50)],
     ):
         feed.deliver(delivery)
-        progress = ingest(feed, table, watermark="24 hours").lastProgress
-        removed += progress["stateOperators"][0]["numRowsRemoved"]
+        batches = ingest(feed, table, watermark="24 hours").recentProgress
+        removed += sum(batch["stateOperators"][0]["numRowsRemoved"] for batch in batches)
     assert keys(spark, table) == ["first", "just_in_time", "newer"]
     assert removed == 1
 
@@ -158,21 +212,26 @@ def test_bounded_ingest_has_every_timely_trip_once_and_invents_none(request, spa
     assert required <= set(found) <= allowed
 
 
-def test_a_replay_never_splits_a_stretch_into_batches(spark, small_data, folder, table):
-    messages = archive.trip_messages(spark, small_data).repartition(4)
+def test_a_replay_goes_by_calendar_quarters_and_leaves_a_day_of_state(spark, folder, table):
+    days = [0, 1, 20, 30, 300, 300.5, 301.2]
+    sent = [message(n, line(n, time=later(days=day)), later(days=day)) for n, day in enumerate(days)]
+    reset = datetime(1970, 1, 1, tzinfo=UTC)
+    sent += [message(90, line("stray"), reset), message(91, "", later(days=900), "foreign")]
     runs = []
 
-    def start(broker):
-        runs.append(ingestion.stage(read_topic(spark, broker), table, folder("checkpoint")))
+    def start(messages):
+        runs.append(ingestion.ingest(messages, table, folder("checkpoint"), "24 hours"))
         return runs[-1]
 
     with patch("farelane.sources.folders.BATCH_BYTES_PER_CORE", 1):
-        replay_in_order(messages, folder("topics"), start, min_batches=2)
-    assert [run.lastProgress["batchId"] for run in runs] == [0, 1]
+        replay_in_order(message_frame(spark, sent), folder("topics"), start)
+    assert [run.recentProgress[0]["numInputRows"] for run in runs] == [1, 3, 1, 3]
+    assert runs[-1].lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+    assert len(keys(spark, table)) == len(days)
 
 
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
     key = F.when(F.col("id") % 1000 == 0, F.col("id")).alias("key")
-    thinned = thin_repeats(spark.range(100_000, numPartitions=2).select(key), ["key"]).collect()
+    thinned = ingestion.thin_repeats(spark.range(100_000, numPartitions=2).select(key)).collect()
     assert {row.key for row in thinned} == {None, *range(0, 100_000, 1000)}
     assert len(thinned) <= 110

@@ -1,19 +1,24 @@
 import random
+from collections import Counter, defaultdict
+from datetime import UTC, datetime
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
+from farelane.filesystem import Location
 from farelane.frames import small_frame
 from farelane.plans.reports import MAIN_REPORTS
 from farelane.quality.suites import default_suite
 from farelane.schema import TRIP_COLUMNS, TRIP_TOPIC
 from farelane.statements import statement_for
 from farelane.streaming import live_reports, queries
-from farelane.streaming.corrections import CURRENT_TRIPS, FareChanges
+from farelane.streaming.corrections import CURRENT_TRIPS, FareChanges, matching_fares
 from farelane.streaming.gate import StreamGate
-from farelane.streaming.tables import LiveTable, latest_by
+from farelane.streaming.tables import LiveTable
 from tests import plain
-from tests.builders import line, message, read_dataset
-from tests.comparing import assert_same_rows, rows_of, stated_rows
+from tests.builders import later, line, message, read_dataset, write_data_folder
+from tests.comparing import assert_same_rows, data_files, final_plan, rows_of, stated_rows
 from tests.streams import Feed
 
 
@@ -50,6 +55,15 @@ def test_order_batching_and_crashes_change_nothing(spark, awkward_data, tmp_path
     assert_same_rows(rows_of(report.read(spark, feed.output)), expected)
 
 
+def test_a_burst_runs_on_across_the_end_of_a_month(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    times = ["2012-03-31 23:10:00", "2012-03-31 23:40:00", "2012-04-01 00:10:00", "2012-04-01 00:41:00"]
+    feed.deliver([message(0, line("a", time=time)) for time in times])
+    live_reports.PICKUP_BURSTS.start(feed.messages, feed.output, feed.checkpoint).awaitTermination()
+    bursts = live_reports.PICKUP_BURSTS.read(spark, feed.output).orderBy("first_pickup").collect()
+    assert [row.total_ride for row in bursts] == [3, 1]
+
+
 def test_corrections_win_whenever_they_arrive(spark, awkward_data, tmp_path):
     feed = Feed(spark, tmp_path, queries.BOTH_TOPICS)
     run_roughly(
@@ -73,63 +87,135 @@ def test_corrections_are_matched_across_batches(request, spark, tmp_path, data):
     assert_same_rows(rows_of(changes.read()), expected)
 
 
-def test_a_large_table_collects_changes_until_a_rewrite_pays(spark, tmp_path):
+def test_the_pairs_of_one_busy_key_are_made_by_many_tasks(spark):
+    spans = spark.range(2000).selectExpr(
+        *("'hot' AS key", "0L AS week", "id >= 1000 AS is_correction", "string(id) AS fare_amount"),
+        *("id AS first_sent", "id AS last_sent"),
+    )
+    pair = F.col("old_fare_amount").cast("bigint") * 2000 + F.col("new_fare_amount").cast("bigint")
+    made = matching_fares(spans).select(F.spark_partition_id().alias("task"), pair.alias("pair"))
+    pairs = made.toArrow()
+    assert len(pairs) == len(pairs["pair"].unique()) == 1_000_000
+    assert max(pairs["task"].value_counts().field("counts").to_pylist()) <= 250_000
+
+
+def running_sums(spark, path):
+    """Return a function that adds to a table of sums by id, laid out by tens, in a new run."""
     schema = "id bigint, value bigint"
-    table = LiveTable(spark, str(tmp_path), schema, latest_by(["id"]), rewrite_bytes=0)
-    rng, expected = random.Random(6), {}
 
-    def update(batch_id, ids):
-        changes = {n: rng.choice([None, rng.getrandbits(60)]) for n in ids}
-        table.update(small_frame(spark, list(changes.items()), schema).coalesce(1), batch_id)
-        expected.update(changes)
-        assert dict(table.read().collect()) == expected
-        return sorted(str(path.relative_to(tmp_path)) for path in tmp_path.glob("*/*"))
+    def update(batch_id, *rows):
+        table = LiveTable(
+            spark,
+            str(path),
+            schema,
+            lambda merged: merged.groupBy("id").agg(F.sum("value").alias("value")),
+            lambda: F.floor(F.col("id") / 10),
+        )
+        table.update(small_frame(spark, rows, schema), batch_id)
+        return table.read()
+
+    return update
+
 
-    update(0, range(5000))
-    assert update(1, [1, 2, 9000]) == ["changes/batch_id=1", "versions/batch_id=0"]
-    update(2, range(2, 4000))
-    assert "versions/batch_id=3" in update(3, [1])
-    assert update(4, [2]) == ["changes/batch_id=4", "versions/batch_id=3"]
+def test_a_batch_touches_only_its_parts_and_old_versions_do_not_pile_up(spark, tmp_path):
+    update = running_sums(spark, tmp_path)
+    update(0, (25, 7))
+    untouched = data_files(tmp_path)
+    for batch_id in (1, 2, 3, 3, 4):
+        current = update(batch_id, (1, 1), (batch_id, 10))
+    assert dict(current.collect()) == {1: 14, 2: 10, 3: 10, 4: 10, 25: 7}
+    assert "Exchange" not in final_plan(current)
+    assert untouched.items() <= data_files(tmp_path).items()
+    assert len(data_files(tmp_path)) == 3
 
 
 def test_a_half_written_batch_is_invisible_and_then_replaced(spark, tmp_path):
-    schema = "id bigint, value bigint"
-    table = LiveTable(spark, str(tmp_path), schema, latest_by(["id"]))
-    table.update(small_frame(spark, [(1, 1)], schema), 0)
-    table.update(small_frame(spark, [(1, 2)], schema), 1)
-    (tmp_path / "versions/batch_id=1/_SUCCESS").unlink()
-    assert dict(table.read().collect()) == {1: 1}
-    table.update(small_frame(spark, [(1, 2), (2, 2)], schema), 1)
-    assert dict(table.read().collect()) == {1: 2, 2: 2}
+    update = running_sums(spark, tmp_path)
+    update(0, (1, 1))
+    write = Location.write_bytes
+    with patch.object(Location, "write_bytes", lambda file, content: write(file, content[:20])):
+        assert dict(update(1, (1, 1), (30, 5)).collect()) == {1: 1}
+    assert dict(update(1, (1, 1), (2, 2)).collect()) == {1: 2, 2: 2}
 
 
-def test_the_gate_sets_aside_batches_that_repeat_a_key_within_or_across_batches(spark, tmp_path):
+def test_the_gate_sets_aside_batches_that_repeat_a_key_and_releases_the_innocent(spark, tmp_path):
     feed = Feed(spark, tmp_path, [TRIP_TOPIC])
     gate = StreamGate(spark, feed.output, default_suite())
-    batches = [
-        [line("a", 1), line("b", 2)],
-        [line("c", 4), line("c", 8)],
-        [line("a", 16), line("d", 32)],
-        [line("a", 1), line("c", 64)],
-    ]
-    for lines in batches:
+
+    def report_files_after(*lines):
         feed.deliver([message(0, text) for text in lines])
         gate.start(feed.messages, feed.checkpoint).awaitTermination()
-    feed.forget_last_commit()
-    gate.start(feed.messages, feed.checkpoint).awaitTermination()
+        feed.forget_last_commit()
+        return data_files(f"{feed.output}/analytics")
+
+    first = report_files_after(line("a", 1), line("b", 2))
+    assert report_files_after(line("c", 4), line("c", 8)) == first
+    assert report_files_after(line("a", 16), line("d", 32, later(days=31))) == first
+    march = report_files_after(line("a", 1), line("c", 64))
 
     failed = gate.results.read().where("not success").collect()
     assert sorted((row.batch_id, row.unexpected_count) for row in failed) == [(1, 2), (2, 2)]
-    assert sorted(row.key for row in gate.accepted.read().collect()) == ["a", "b", "c"]
-    assert sorted(row.key for row in gate.set_aside.read().collect()) == ["a", "c", "c", "d"]
+    assert sorted(row.key for row in gate.accepted().collect()) == ["a", "b", "c"]
+    assert sorted(row.key for row in gate.set_aside().collect()) == ["a", "c", "c", "d"]
+
+    stop = patch("farelane.streaming.gate.append_partitioned", side_effect=InterruptedError)
+    with stop, pytest.raises(InterruptedError):
+        gate.release()
+    assert Counter(row.outcome for row in gate.release().collect()) == {"key_published": 3, "released": 1}
+    released = data_files(feed.output)
+    assert sorted(row.key for row in gate.release().collect()) == ["a", "c", "c"]
+    assert march.items() <= released.items() == data_files(feed.output).items()
     for report in MAIN_REPORTS:
-        assert [row[-3:] for row in gate.report(report).collect()] == [(3, 67 / 3, 67.0)]
-
-
-def test_the_gate_accounts_for_every_trip(spark, awkward_data):
-    messages = read_dataset(awkward_data, "trip_messages")
-    trips = {plain.raw(row): plain.fare(row) or 0 for _, row in plain.sent_trips(messages)}
-    months = queries.stream_gated_publish(spark, awkward_data).collect()
-    assert sum(row.total_ride + row.set_aside_rows for row in months) == len(trips)
-    takings = sum(row.total_fare_amount or 0 for row in months)
-    assert takings == pytest.approx(float(sum(trips.values())))
+        measures = sorted(row[-3:] for row in report.read(spark, feed.output).collect())
+        assert measures == [(1, 32.0, 32.0), (3, 67 / 3, 67.0)]
+
+
+def gated_by_quarter(messages):
+    """Return the trips that the gate accepts and those that it never does."""
+    quarters, accepted = defaultdict(set), set()
+    for sent, row in plain.sent_trips(messages):
+        quarters[sent["msg_time"].year, (sent["msg_time"].month - 1) // 3].add(plain.raw(row))
+    for _, trips in sorted(quarters.items()):
+        if len({trip[0] for trip in accepted | trips}) == len(accepted | trips):
+            accepted |= trips
+    return accepted, set().union(*quarters.values()) - accepted
+
+
+@pytest.fixture(scope="module")
+def conflicts(awkward_data):
+    """The awkward messages, and a second sender's, which fail two quarters and mend one trip."""
+    sent = [
+        (line("o1", 999), later(days=100)),
+        (line("second_chance"), later(days=100)),
+        (line("second_chance"), later(days=200)),
+        (line("m0", 999), later(days=250)),
+        *((line("twice", fare), later(days=250)) for fare in (1, 2)),
+        (line("reset"), datetime(1970, 1, 1, tzinfo=UTC)),
+    ]
+    resent = [message(n, *content, partition=7) for n, content in enumerate(sent)]
+    return read_dataset(awkward_data, "trip_messages"), resent
+
+
+def test_the_gate_accounts_for_every_trip(contrary_spark, conflicts, tmp_path):
+    messages = [*conflicts[0], *conflicts[1]]
+    accepted, held = gated_by_quarter(messages)
+    data_dir = write_data_folder(tmp_path, trip_messages=messages)
+    months = queries.stream_gated_publish(contrary_spark, data_dir).collect()
+    for column, trips in (("total_ride", accepted), ("set_aside_rows", held)):
+        counts = Counter({row.pickup_year_month: row[column] for row in months})
+        assert counts == Counter(trip[2][:7] for trip in trips) != Counter()
+    takings = sum(plain.fare({"fare_amount": trip[1]}) or 0 for trip in accepted)
+    assert sum(row.total_fare_amount or 0 for row in months) == pytest.approx(float(takings))
+
+
+def test_a_release_says_why_each_trip_is_held(spark, conflicts, tmp_path):
+    accepted, held = gated_by_quarter([*conflicts[0], *conflicts[1]])
+    taken, uses = {trip[0] for trip in accepted}, Counter(trip[0] for trip in held)
+    outcomes = {trip: "key_repeated" if uses[trip[0]] > 1 else "released" for trip in held}
+    outcomes |= {trip: "key_published" for trip in held if trip[0] in taken}
+    rides = Counter(t[2][:7] for t in accepted | {t for t in held if outcomes[t] == "released"})
+
+    data_dir = write_data_folder(tmp_path, trip_messages=conflicts[0], resent_messages=conflicts[1])
+    found = queries.release_set_aside_trips(spark, data_dir).collect()
+    assert sorted(map(tuple, found)) == sorted((*t, outcomes[t], rides[t[2][:7]]) for t in held)
+    assert len(set(outcomes.values())) == 3

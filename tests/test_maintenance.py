@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from farelane.plans import maintenance
+from farelane.plans import maintenance, queries
 from farelane.plans.loading import new_trips, rebuild_clean_table
 from farelane.schema import MONTH, TRIP_COLUMNS
 from farelane.sources import archive
@@ -75,7 +75,7 @@ def test_the_month_layout_holds_every_row_and_its_manifest_is_right(spark, awkwa
     for month, rows in months.items():
         times = [row["pickup_datetime"] for row in rows]
         expected[month] = (len(rows), len({row["key"] for row in rows}), min(times), max(times), 1)
-    manifest = maintenance.month_manifest(spark, table).collect()
+    manifest = queries.partition_trip_table(spark, awkward_data).collect()
     assert {row[:2]: row[2:] for row in manifest} == expected
 
 

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql.types import StructType
 
 from farelane.analytics import queries as analytics
 from farelane.operators import records, rollups
@@ -32,7 +33,8 @@ def test_a_rollup_reads_only_its_columns_and_combines_before_its_one_shuffle(spa
 
 def test_the_leaderboard_is_cut_down_before_a_month_meets_in_one_task(spark, small_data):
     counts = rollups.routes_by_month(archive.stored_trips(spark, small_data))
-    assert re.search("WindowGroupLimit .* Partial", final_plan(TOP_ROUTES.prepare(counts)))
+    counts = counts.to(StructType.fromDDL(TOP_ROUTES.schema))
+    assert re.search("WindowGroupLimit .* Partial", final_plan(TOP_ROUTES.merge(counts)))
 
 
 @pytest.mark.parametrize(

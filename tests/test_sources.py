@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelane.frames import empty_frame, small_frame
-from farelane.schema import MESSAGE_SCHEMA, MONTH
+from farelane.schema import MESSAGE_SCHEMA, MONTH, TRIP_COLUMNS
 from farelane.session import default_settings
 from farelane.sources import tables
 from farelane.sources.datasets import read_partitioned, write_partitioned
 from farelane.sources.lines import read_lines, write_lines
 from farelane.sources.topics import FolderBroker, broker_at, publish_lines, read_topic
+from farelane.workspace import Workspace
 from tests.builders import START, column_frame, trip, trip_frame
 from tests.comparing import assert_same_rows, data_files, rows_of
 
@@ -46,10 +47,14 @@ def test_a_missing_topic_folder_is_an_error(spark, folder):
 def fluent_mock():
     """A stand-in for Spark's reader or writer that records its options."""
     mock = MagicMock()
-    mock.format.return_value = mock.option.return_value = mock
+    mock.format.return_value = mock.option.return_value = mock.options.return_value = mock
     return mock
 
 
+def options_of(mock):
+    return dict(call.args for call in mock.option.call_args_list) | mock.options.call_args.kwargs
+
+
 def test_kafka_subscription_and_message_layout(spark):
     reader = fluent_mock()
     reader.load.return_value = small_frame(
@@ -59,11 +64,12 @@ def test_kafka_subscription_and_message_layout(spark):
         "timestamp timestamp, timestampType int",
     )
     session = MagicMock(readStream=reader, sparkContext=spark.sparkContext)
-    messages = read_topic(session, "kafka://broker.invalid:9092", ["a", "b"])
+    messages = read_topic(session, "kafka://broker.invalid:9092?security.protocol=SSL", ["a", "b"])
 
-    options = dict(call.args for call in reader.option.call_args_list)
+    options = options_of(reader)
     reader.format.assert_called_once_with("kafka")
     assert options["kafka.bootstrap.servers"] == "broker.invalid:9092"
+    assert options["kafka.security.protocol"] == "SSL"
     assert (options["subscribe"], options["startingOffsets"]) == ("a,b", "earliest")
     assert messages.dtypes == empty_frame(spark, MESSAGE_SCHEMA).dtypes
     assert [row[:3] for row in messages.collect()] == [("a", 3, 9)]
@@ -71,9 +77,12 @@ def test_kafka_subscription_and_message_layout(spark):
 
 def test_kafka_publishing_names_servers_and_topic():
     writer = fluent_mock()
-    broker_at("kafka://broker.invalid:9092").send(MagicMock(write=writer), "trips")
-    options = dict(call.args for call in writer.option.call_args_list)
-    assert options == {"kafka.bootstrap.servers": "broker.invalid:9092", "topic": "trips"}
+    broker_at("kafka://broker.invalid:9092?linger.ms=10").send(MagicMock(write=writer), "trips")
+    assert options_of(writer) == {
+        "kafka.bootstrap.servers": "broker.invalid:9092",
+        "kafka.linger.ms": "10",
+        "topic": "trips",
+    }
     writer.save.assert_called_once_with()
 
 
@@ -122,3 +131,15 @@ def test_a_replaced_external_table_stays_in_its_folder(spark, table, folder):
     tables.register_table(spark, table, folder("data"))
     tables.save_table(trip_frame(spark, [trip("new")]), table)
     assert [row.key for row in spark.read.parquet(folder("data")).collect()] == ["new"]
+
+
+@pytest.mark.parametrize("rows", [[], [trip("a", time="0012-03-04 07")]])
+def test_a_table_is_found_again_by_an_empty_catalog_also_after_it_has_moved(spark, rows):
+    workspace = Workspace(spark)
+    assert not tables.table_exists(spark, workspace.table("trips"))
+    tables.save_table(trip_frame(spark, rows), workspace.table("trips"), MONTH)
+    for copies in (1, 2, 4):
+        workspace.reopen()
+        found = tables.read_table(spark, workspace.table("trips"))
+        assert rows_of(found.select(*TRIP_COLUMNS)) == rows * copies
+        tables.rewrite_table(spark, workspace.table("trips"), lambda trips: trips.union(trips))
