@@ -12,6 +12,8 @@ from importlib import resources
 def statement_for(query: Callable) -> str | None:
     """Return a self-contained statement of a query's result, if SQL can state it."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     own = resources.files(package).joinpath("sql", f"{query.__name__}.sql")
     if not own.is_file():
         return None
