@@ -3,17 +3,19 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from farelane.filesystem import Location
-from farelane.session import is_local
+from farelane.session import default_settings, is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made_in_scope: ContextVar[list[Location] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -80,6 +82,14 @@ def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame
     return materialize(frame.observe(observation, *named)), observation.get
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Have Spark drop each action's shuffle files when it ends, not at some later time.
+
+    This is for steps that only materialize or collect, whose shuffles nothing reads again.
+    """
+    return default_settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"})
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free everything that was materialized inside the block when it ends."""
