@@ -5,7 +5,7 @@ Everything here is a column expression: there is no shuffle and no Python in the
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ BETWEEN_WORDS = r"[\x20\x09-\x0D]"
 BETWEEN_CHARACTERS = ""
 
 _HASH_BITS = 64
+_POSITION_MASK = (1 << 31) - 1
 
 
 @dataclass(frozen=True)
@@ -86,22 +87,21 @@ class Winnower:
         return _let(F.transform(tokens, lambda token: F.xxhash64(token)), grams)
 
     def _winnow(self, grams: Column) -> Column:
-        """Search the windows back to front, where the first least hash is the rightmost."""
-        count = F.size(grams)
-        windows = F.slice(grams, 1, F.greatest(count - (self.window - 1), F.lit(1)))
+        """Rank grams by the leading bits of their hashes, and then by position from the right."""
 
-        def choices(backwards: Column) -> Column:
-            def choice(_: Column, start: Column) -> Column:
-                window = F.slice(backwards, start + 1, self.window)
-                return count - start - F.array_position(window, F.array_min(window))
+        def rank(gram: Column, position: Column) -> Column:
+            return gram.bitwiseOR(_POSITION_MASK) - position
 
-            return F.transform(windows, choice)
-
-        def kept(position: Column) -> Column:
-            position = position.cast("int")
+        def kept(least: Column) -> Column:
+            position = F.bitwise_not(least).bitwiseAND(_POSITION_MASK).cast("int")
             return F.struct(position.alias("position"), F.get(grams, position).alias("hash"))
 
-        return F.transform(F.reverse(F.array_distinct(_let(F.reverse(grams), choices))), kept)
+        minima, covered = F.transform(grams, rank), 1
+        while covered < self.window:
+            step = min(covered, self.window - covered)
+            minima, covered = _let(minima, partial(_widened, step)), covered + step
+        windows = F.greatest(F.size(grams) - (self.window - 1), F.lit(1))
+        return F.transform(F.array_distinct(F.slice(minima, 1, windows)), kept)
 
 
 def likeness(first: Column, second: Column) -> Column:
@@ -124,6 +124,11 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
 
 
+def _widened(step: int, minima: Column) -> Column:
+    """Turn the minima of windows into those of windows that are ``step`` longer."""
+    return F.transform(minima, lambda least, start: F.least(least, F.get(minima, start + step)))
+
+
 def _rotate(value: Column, bits: int) -> Column:
     if bits == 0:
         return value
