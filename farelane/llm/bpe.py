@@ -118,7 +118,9 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     def run(codec: Codec, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "decoded": codec.decode(batch["text"])})
+            yield pa.record_batch(
+                {"doc_id": batch["doc_id"], "decoded": codec.decode(batch["text"])}
+            )
 
     ids = encoded.select("doc_id", encoded["token_ids"].alias("text"))
     return _with_codec(ids, ranks, run, "decoded binary")
@@ -135,7 +137,9 @@ class Codec:
         self._ids = binary_array(np.fromiter(ranks.values(), ID_TYPE), np.arange(len(ranks) + 1))
 
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
-        entries = {"token": pa.array(ranks.values(), pa.int32()), "digits": [t.hex() for t in ranks]}
+        entries = {
+            "token": pa.array(ranks.values(), pa.int32()), "digits": [t.hex() for t in ranks]
+        }
         self._database.from_arrow(pa.table(entries)).create("vocabulary")
         self._database.sql(LIST_MERGES).create("merges")
 

@@ -17,7 +17,7 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the judgements on some documents: ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1."""
+    """Read some documents' labels: ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1."""
     return spark.read.parquet(dataset_path(data_dir, "labels"))
 
 

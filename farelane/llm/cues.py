@@ -54,7 +54,9 @@ def cues_in(texts: pa.Array, cues: Sequence[Cue]) -> pa.ListArray:
             wanted = pa.array([cues[number].value for number in numbers[kind]], words.type)
             places = pc.index_in(_terms(words, kind), wanted).fill_null(-1).to_numpy()[codes]
             hits = np.flatnonzero(places >= 0)
-            found.append((owners[hits] + span.start) * len(cues) + np.take(numbers[kind], places[hits]))
+            found.append(
+                (owners[hits] + span.start) * len(cues) + np.take(numbers[kind], places[hits])
+            )
         for number in numbers[PATTERN]:
             rows = pc.indices_nonzero(pc.match_substring_regex(texts[span], cues[number].value))
             found.append((rows.to_numpy().astype(np.int64) + span.start) * len(cues) + number)
@@ -64,7 +66,7 @@ def cues_in(texts: pa.Array, cues: Sequence[Cue]) -> pa.ListArray:
 
 
 def term_counts(texts: pa.Array, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Yield each ``kind`` and ``value`` of term, with the ``texts`` and ``toxic`` ones having it."""
+    """Yield each ``kind`` and ``value`` of term, counting its ``texts`` and ``toxic`` ones."""
     owners, codes, words = _words(texts)
     for kind in TERM_KINDS:
         terms = _terms(words, kind).dictionary_encode()

@@ -59,7 +59,9 @@ _ANSWERS_PER_BATCH = 256
 _MESSAGE_SCHEMA = (
     "block bigint, cells binary, roster array<struct<doc_id bigint, lang string, n_tokens bigint>>"
 )
-_ROSTER_TYPE = pa.list_(pa.struct({"doc_id": pa.int64(), "lang": pa.string(), "n_tokens": pa.int64()}))
+_ROSTER_TYPE = pa.list_(
+    pa.struct({"doc_id": pa.int64(), "lang": pa.string(), "n_tokens": pa.int64()})
+)
 _MESSAGE_FIELDS = pa.schema({"block": pa.int64(), "cells": pa.binary(), "roster": _ROSTER_TYPE})
 
 
@@ -114,7 +116,8 @@ class TrigramModel:
 
         The end of a text is predicted too, so a null or empty text has a perplexity as well.
         """
-        spark, vocabulary, tables, lanes = docs.sparkSession, self.vocabulary, self.tables, self.lanes
+        spark = docs.sparkSession
+        vocabulary, tables, lanes = self.vocabulary, self.tables, self.lanes
         fold = (1 - _fold(True)) if self.cross_fitted else _fold(False)
         # A fixed order makes a task that is run again cut the same blocks.
         texts = docs.select(
@@ -148,7 +151,9 @@ class TrigramModel:
             .sortWithinPartitions("lane", F.asc_nulls_first("block"))
             .mapInArrow(answer, _MESSAGE_SCHEMA)
             .groupBy("block")
-            .applyInArrow(_sum_answers, "doc_id bigint, lang string, n_tokens bigint, perplexity double")
+            .applyInArrow(
+                _sum_answers, "doc_id bigint, lang string, n_tokens bigint, perplexity double"
+            )
         )
 
 
@@ -192,10 +197,11 @@ class _Tables:
         return cls(discounts(*trigram_spectrum[1:5]), bigram_discounts, unigram, total, weight)
 
     def bigram(self, context: np.ndarray, token: np.ndarray, count: np.ndarray) -> np.ndarray:
-        """Return the probability of a token after a fold's token, given how many precede the two."""
+        """Return a token's probability after a fold's token, given how many precede the two."""
         kept = count - self.bigram_discounts[np.minimum(count, 3)]
         lower = self.unigram[context & ~_TOKEN_MASK | token]
-        return kept / np.maximum(self.context_total[context], 1) + self.context_weight[context] * lower
+        total = np.maximum(self.context_total[context], 1)
+        return kept / total + self.context_weight[context] * lower
 
 
 class _Shard:
@@ -225,7 +231,7 @@ class _Shard:
 
     def log_probabilities(self, pairs: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Return each trigram's contribution to its text's log probability, in whole units."""
-        ratio = look_up(*self._unseen, pairs, 1) + look_up(*self._seen, pairs << TOKEN_BITS | tokens, 0)
+        ratio = look_up(*self._unseen, pairs, 1) + look_up(*self._seen, _key(pairs, tokens), 0)
         second = pairs & _TOKEN_MASK
         bigram = self._tables.bigram(pairs >> TOKEN_BITS, second, look_up(*self._bigrams, pairs, 0))
         return np.rint(np.log(ratio * np.where(second == BEGIN, 1, bigram)) * _UNITS_PER_NAT)
@@ -298,8 +304,9 @@ def _statistics(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         suffixes, _, trigram_counts = expand(_COUNT_TYPES, cells)
         pairs, counts = tally(suffixes)
         contexts = pairs >> TOKEN_BITS
-        tallied = [np.minimum(trigram_counts, 5), np.minimum(counts, 5), _second(pairs)]
-        tallied += [suffixes >> TOKEN_BITS, *(contexts[np.minimum(counts, 3) == n] for n in (1, 2, 3))]
+        spectra = [np.minimum(trigram_counts, 5), np.minimum(counts, 5)]
+        followers = [contexts[np.minimum(counts, 3) == n] for n in (1, 2, 3)]
+        tallied = [*spectra, _second(pairs), suffixes >> TOKEN_BITS, *followers]
         sums += [np.bincount(values, minlength=sums.shape[1]) for values in tallied]
     entries = np.flatnonzero(sums)
     yield pa.record_batch({"entry": entries, "amount": sums.flat[entries]})
@@ -321,7 +328,9 @@ def _requests(
     rows, *trigram = _trigrams(block, vocabulary)
     postings, times = tally(_key(*trigram) << _ROW_BITS | rows)
     keys, owners = postings >> _ROW_BITS, postings & (1 << _ROW_BITS) - 1
-    dealt = _dealt(len(lanes), _REQUEST_TYPES, keys >> TOKEN_BITS, keys & _TOKEN_MASK, owners, times)
+    dealt = _dealt(
+        len(lanes), _REQUEST_TYPES, keys >> TOKEN_BITS, keys & _TOKEN_MASK, owners, times
+    )
 
     turn, shards = number + (number >> 32), dealt["shard"].to_numpy()
     chosen = [*(bounds_of(lanes)[shards] + turn % lanes[shards]), turn % lanes.sum()]
@@ -337,7 +346,9 @@ def _requests(
 
 def _answers(batches: Iterable[pa.RecordBatch], tables: _Tables) -> Iterator[pa.RecordBatch]:
     """Load each lane's counts, which come first, and answer its requests one at a time."""
-    messages = (row for batch in batches for i in range(len(batch)) for row in batch[i : i + 1].to_pylist())
+    messages = (
+        row for batch in batches for i in range(len(batch)) for row in batch[i : i + 1].to_pylist()
+    )
     for _, lane in groupby(messages, key=lambda message: message["lane"]):
         counts, shard, answers = [], None, []
         for message in lane:

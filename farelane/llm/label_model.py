@@ -48,7 +48,8 @@ class LabelModel:
         positive = np.where(labels == UNKNOWN, guess, labels).astype(float)
         for _ in range(_ITERATIONS):
             model = cls._most_likely(votes.astype(float), weights * [1 - positive, positive])
-            previous, positive = positive, np.where(labels == UNKNOWN, model.posterior(votes), labels)
+            previous = positive
+            positive = np.where(labels == UNKNOWN, model.posterior(votes), labels)
             if np.abs(positive - previous).max(initial=0) < _TOLERANCE:
                 break
         return model
@@ -75,7 +76,7 @@ class LabelModel:
         spread = np.sqrt(np.maximum(covariance.diagonal(), 1))
         correlations = covariance / np.outer(spread, spread)
         information = (joint * np.log(joint / independent)).sum(axis=(0, 2, 4))
-        parents = _spanning_forest(np.where(abs(correlations) >= _LEAST_CORRELATION, information, 0))
+        parents = _spanning_forest(information * (abs(correlations) >= _LEAST_CORRELATION))
 
         given_parent = joint[:, parents, :, voters]
         given_parent[parents < 0] = given_parent[parents < 0].sum(axis=2, keepdims=True)

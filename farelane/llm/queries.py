@@ -34,7 +34,8 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens and show where each piece went."""
     tokenizer = corpus.tokenizer_file(packing.DEFAULT_TOKENIZER)
     pieces = packing.cut_documents(corpus.documents(spark, data_dir), tokenizer)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+    digested = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return packing.pack_pieces(digested)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every run of 35 words that occurs twice, and show what each document has left."""
-    cut = substrings.remove_repeated_windows(corpus.documents(spark, data_dir).select("doc_id", "text"))
+    texts = corpus.documents(spark, data_dir).select("doc_id", "text")
+    cut = substrings.remove_repeated_windows(texts)
     words = F.array_remove(F.split(corpus.text_or_empty(), BETWEEN_WORDS), "")
     digest = F.sha2(F.array_join(words, " "), 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest)

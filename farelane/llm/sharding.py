@@ -45,9 +45,10 @@ def assign_shards(
     )
 
     inside = Window.partitionBy("part").orderBy("key", "tie_break")
-    end = F.col("bytes_before") + F.sum("bytes").over(inside.rowsBetween(Window.unboundedPreceding, 0))
-    twice_middle = (2 * end - F.col("bytes")).cast("decimal(20,0)")
-    share = F.call_function("div", twice_middle * shards, F.greatest(2 * F.col("all_bytes"), F.lit(1)))
+    so_far = F.sum("bytes").over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    twice_middle = (2 * (F.col("bytes_before") + so_far) - F.col("bytes")).cast("decimal(20,0)")
+    twice_total = F.greatest(2 * F.col("all_bytes"), F.lit(1))
+    share = F.call_function("div", twice_middle * shards, twice_total)
     placed = ranged.join(F.broadcast(_partition_offsets(ranged)), "part").select(
         "row",
         F.least(share, F.lit(shards - 1)).cast("int").alias("shard"),

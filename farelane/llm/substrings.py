@@ -130,7 +130,9 @@ class _Passes:
         """Count, within the block, the windows that the merged sketch takes to be repeated."""
         _, hashes = self._windows(Words.of(docs["text"]))
         high, low = hashes[:, self._estimated_repeated(hashes, estimates)].astype(np.int64)
-        windows = pa.table({"high": high, "low": low, "block": pa.repeat(docs["block"][0], len(low))})
+        windows = pa.table(
+            {"high": high, "low": low, "block": pa.repeat(docs["block"][0], len(low))}
+        )
         counted = windows.group_by(windows.column_names, use_threads=False)
         return counted.aggregate([([], "count_all")]).rename_columns({"count_all": "count"})
 
@@ -149,8 +151,9 @@ class _Passes:
         steps[repeated] += 1
         steps[repeated + self.window] -= 1
         removed = np.cumsum(steps[:-1]) > 0
+        texts = _without(docs["text"], words, removed)
         return (
-            docs.set_column(docs.column_names.index("text"), "text", _without(docs["text"], words, removed))
+            docs.set_column(docs.column_names.index("text"), "text", texts)
             .drop_columns("block")
             .append_column("n_words", [words.counts()])
             .append_column("n_removed", [np.diff(bounds_of(removed)[words.bounds])])

@@ -19,7 +19,16 @@ from pyspark.sql import functions as F
 
 from farelane.llm.arrays import bounded, grouped
 from farelane.llm.corpus import text_or_empty
-from farelane.llm.cues import LEXICONS, PATTERN, PATTERNS, TERM_KINDS, WORD, Cue, cues_in, term_counts
+from farelane.llm.cues import (
+    LEXICONS,
+    PATTERN,
+    PATTERNS,
+    TERM_KINDS,
+    WORD,
+    Cue,
+    cues_in,
+    term_counts,
+)
 from farelane.llm.label_model import UNKNOWN, LabelModel, sigmoid
 from farelane.operators.joins import Lookup
 from farelane.shipping import ship_library
@@ -96,8 +105,12 @@ class ToxicityModel:
         rows = sample.orderBy("label", "cues").toArrow()
         truth = rows["label"].to_numpy()
         targets = np.where(truth == UNKNOWN, label_model.posterior(_unpacked(rows, voters)), truth)
-        weights, bias = _fit_classifier(rows["cues"].combine_chunks(), targets, rows["count"].to_numpy())
-        return cls({cues[number]: weight for number, weight in weights.items()}, bias, voters, label_model)
+        weights, bias = _fit_classifier(
+            rows["cues"].combine_chunks(), targets, rows["count"].to_numpy()
+        )
+        return cls(
+            {cues[number]: weight for number, weight in weights.items()}, bias, voters, label_model
+        )
 
     def score(self, text: Column) -> Column:
         """Return the probability that a whole text is toxic. A null text scores as an empty one."""
@@ -144,7 +157,9 @@ def _telling_terms(labelled: DataFrame, count: int) -> dict[Cue, float]:
     return {Cue(row.kind, row.value): row.precision for row in best.limit(count).collect()}
 
 
-def _mined_lexicons(toxic_texts: list[list[int]], precisions: dict[Cue, float]) -> dict[str, list[Cue]]:
+def _mined_lexicons(
+    toxic_texts: list[list[int]], precisions: dict[Cue, float]
+) -> dict[str, list[Cue]]:
     """Make lexicons of the terms that are among the best explanations of several toxic texts.
 
     That leaves out the harmless rare words of a toxic text that was copied many times.

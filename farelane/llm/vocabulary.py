@@ -20,6 +20,13 @@ TOKEN_BITS = 15
 BEGIN, END, LOWER_CASE, CAPITALIZED, UPPER_CASE, NUMBER, OTHER_WORD, SIGNS = range(8)
 RESERVED = SIGNS + 1
 
+_SHAPES = {
+    LOWER_CASE: pc.utf8_is_lower,
+    CAPITALIZED: pc.utf8_is_title,
+    UPPER_CASE: pc.utf8_is_upper,
+    NUMBER: pc.utf8_is_digit,
+    OTHER_WORD: pc.utf8_is_alnum,
+}
 # A token is a run of ASCII punctuation, or a run of anything else but white space.
 _CLASSES = bytes(
     0 if byte in WHITE_SPACE else 2 if chr(byte) in string.punctuation else 1 for byte in range(256)
@@ -66,9 +73,8 @@ class Vocabulary:
         ids = pc.index_in(words.values, self.tokens).fill_null(-1).to_numpy() + RESERVED
         unknown = np.flatnonzero(ids < RESERVED)
         spelled = words.values.take(unknown).cast(pa.large_string())
-        tests = (pc.utf8_is_lower, pc.utf8_is_title, pc.utf8_is_upper, pc.utf8_is_digit, pc.utf8_is_alnum)
-        shapes = [test(spelled).to_numpy(zero_copy_only=False) for test in tests]
-        ids[unknown] = np.select(shapes, [LOWER_CASE, CAPITALIZED, UPPER_CASE, NUMBER, OTHER_WORD], SIGNS)
+        fits = [test(spelled).to_numpy(zero_copy_only=False) for test in _SHAPES.values()]
+        ids[unknown] = np.select(fits, list(_SHAPES), SIGNS)
         return ids, words.counts()
 
 

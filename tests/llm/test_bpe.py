@@ -18,7 +18,9 @@ RANKS = bpe.read_ranks(corpus.tokenizer_file(queries.MULTILINGUAL_RANKS))
 
 
 def library(ranks):
-    encoding = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: np.array(encoding.encode_ordinary(text or ""), "<u4").tobytes()
 
 

@@ -94,7 +94,9 @@ def test_odd_documents_are_cut_packed_and_joined(spark, name):
 
 def test_pieces_without_id_or_length_are_placed_and_no_pieces_give_no_rows(spark):
     schema = "doc_id bigint, piece int, length bigint"
-    rows = packing.pack_pieces(small_frame(spark, [(None, None, 5), (1, 0, None)], schema)).collect()
+    rows = packing.pack_pieces(
+        small_frame(spark, [(None, None, 5), (1, 0, None)], schema)
+    ).collect()
     assert [row[3:] for row in rows] == [(0, 0), (0, 0)]
     assert packing.pack_pieces(small_frame(spark, [], schema)).collect() == []
 

@@ -24,7 +24,9 @@ def planted(large_data):
     good = {row["doc_id"] for row in labels if (row["quality"], row["toxic"]) == (1, 0)}
     docs = [d for d in read_dataset(large_data, "documents") if d["doc_id"] in good and d["lang"] == "en"]
     docs = [d for d in docs if d["doc_id"] > 5000 and 3000 < d["n_chars"] < 5000]
-    clean, rude, twin, left, right, passage = (" ".join(d["text"].split()[100:300]) for d in docs[:6])
+    clean, rude, twin, left, right, passage = (
+        " ".join(d["text"].split()[100:300]) for d in docs[:6]
+    )
     return {
         -1: clean,
         -2: f"{rude} idiot moron stupid",
@@ -41,7 +43,9 @@ def planted(large_data):
 def test_every_stage_takes_effect(spark, sample_data, planted, tmp_path):
     added = [{"doc_id": n, "text": text, "lang": "en"} for n, text in planted.items()]
     docs = read_dataset(sample_data, "documents") + added
-    data_dir = data_folder(tmp_path, sample_data, documents=docs, labels=read_dataset(sample_data, "labels"))
+    data_dir = data_folder(
+        tmp_path, sample_data, documents=docs, labels=read_dataset(sample_data, "labels")
+    )
 
     pieces = corpus_pipeline.run(spark, data_dir).collect()
     tokenizer = Tokenizer.from_file(corpus.tokenizer_file(packing.DEFAULT_TOKENIZER))
@@ -73,4 +77,6 @@ def test_cutting_drops_only_documents_that_lose_every_word(spark, small_data):
     texts = [prose(1, 40), f"{prose(1, 40)} rest", None, " "]
     docs = text_frame(spark, texts).selectExpr("*", "7L AS n_chars", "'stray' AS n_removed")
     rows = corpus_pipeline.cut_repeated_passages(spark, docs, small_data).collect()
-    assert sorted(map(tuple, rows)) == [(1, "rest", 4, "stray"), (2, None, None, "stray"), (3, " ", 1, "stray")]
+    assert sorted(map(tuple, rows)) == [
+        (1, "rest", 4, "stray"), (2, None, None, "stray"), (3, " ", 1, "stray")
+    ]

@@ -34,7 +34,8 @@ class TextbookModel:
         followers, discount = self.followers[gram[:-1]], self.discounts[len(gram)]
         if not followers:
             return lower
-        count, freed = followers.get(gram[-1], 0), sum(discount[min(c, 3)] for c in followers.values())
+        count = followers.get(gram[-1], 0)
+        freed = sum(discount[min(c, 3)] for c in followers.values())
         return (count - discount[min(count, 3)] + freed * lower) / sum(followers.values())
 
 
@@ -102,6 +103,8 @@ def test_without_trusted_text_nothing_with_words_is_rejected(spark):
 
 def test_the_query_keeps_good_documents_and_rejects_most_junk(spark, sample_data):
     kept = {row.doc_id: row.kept for row in queries.quality_verdicts(spark, sample_data).collect()}
-    outcomes = Counter((r["quality"], kept[r["doc_id"]]) for r in read_dataset(sample_data, "labels"))
+    outcomes = Counter(
+        (r["quality"], kept[r["doc_id"]]) for r in read_dataset(sample_data, "labels")
+    )
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, False] >= 1.5 * outcomes[0, True]

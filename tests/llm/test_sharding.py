@@ -29,7 +29,9 @@ def test_shards_follow_the_prefix_sums_across_partitions(spark, folder):
     texts = [*ODD_TEXTS, *("x" * rng.randrange(300) for _ in range(500)), "y" * 50_000, "z"]
     docs = text_frame(spark, texts, [None, *range(1, len(texts))]).repartition(5)
     with default_settings(spark, MANY_PARTITIONS):
-        assigned = assign_shards(with_strays(docs, "shard", "slot", "part", "row"), 7, record_size())
+        assigned = assign_shards(
+            with_strays(docs, "shard", "slot", "part", "row"), 7, record_size()
+        )
         write_shards(assigned, folder("shards"))
     rows = assigned.orderBy("doc_id").collect()
     assert assigned.columns == ["doc_id", "text", "part", "row", "shard", "slot"]
@@ -39,7 +41,9 @@ def test_shards_follow_the_prefix_sums_across_partitions(spark, folder):
 
 
 def test_a_flood_of_one_row_is_spread_evenly(spark):
-    docs = spark.range(1200, numPartitions=3).select(F.lit(1).alias("doc_id"), F.lit("a").alias("text"))
+    docs = spark.range(1200, numPartitions=3).select(
+        F.lit(1).alias("doc_id"), F.lit("a").alias("text")
+    )
     with default_settings(spark, MANY_PARTITIONS):
         rows = assign_shards(docs, 4, record_size()).collect()
     assert sorted(row[2:] for row in rows) == [(s, slot) for s in range(4) for slot in range(300)]

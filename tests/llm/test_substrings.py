@@ -55,7 +55,9 @@ def test_a_corpus_without_windows_is_unchanged(spark, texts):
 def test_the_query_matches_counting_every_window_and_shuffles_the_texts_once(spark, sample_data):
     docs = read_dataset(sample_data, "documents")
     kept = kept_words([doc["text"] for doc in docs], 35)
-    digests = {d["doc_id"]: sha256(" ".join(own).encode()).hexdigest() for d, own in zip(docs, kept)}
+    digests = {
+        d["doc_id"]: sha256(" ".join(own).encode()).hexdigest() for d, own in zip(docs, kept)
+    }
     result = queries.repeated_passages(spark, sample_data)
     assert {row.doc_id: row.kept_sha256 for row in result.collect()} == digests
     assert final_plan(result).count("FileScan") == 1

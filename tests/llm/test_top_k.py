@@ -58,4 +58,6 @@ def test_the_query_equals_brute_force(spark, sample_data):
         for row in read_dataset(sample_data, "embeddings")
     }
     expected = best_by_brute_force([n for n in vectors if n % 50 == 0], vectors, 5)
-    assert sorted(map(tuple, queries.nearest_vectors(spark, sample_data).collect())) == list(expected)
+    assert sorted(
+        map(tuple, queries.nearest_vectors(spark, sample_data).collect())
+    ) == list(expected)

@@ -34,7 +34,9 @@ def test_the_label_model_finds_accuracies_and_echoes_without_any_label():
     assert model.accuracies == pytest.approx([truth[fired].mean() for fired in votes.T], abs=0.04)
     assert model.correlations[4, 5] > 0.99
     assert abs(model.correlations[0, 1]) < 0.05
-    echoes, witnesses = model.posterior(np.array([[0, 0, 0, 0, 1, 1, 1], [1, 1, 1, 0, 0, 0, 0]]) > 0)
+    echoes, witnesses = model.posterior(
+        np.array([[0, 0, 0, 0, 1, 1, 1], [1, 1, 1, 0, 0, 0, 0]]) > 0
+    )
     assert echoes < 0.05 < 0.95 < witnesses
 
 
@@ -50,12 +52,16 @@ def test_abuse_in_an_unknown_language_is_learned_from_a_few_labels(spark):
     # Made-up words of abuse, which share a stem.
     abuse = [f"zorgl{ending}" for ending in ("ix", "um", "ok", "esh", "ant")]
     texts = [f"{filler(rng)} {rng.choice(abuse) if n % 5 == 0 else ''}" for n in range(400)]
-    labels = [(n, int(n % 5 == 0)) for n in range(100)] + [(None, 1), (101, None), (9999, 1), (5, 0)]
+    labels = [(n, int(n % 5 == 0)) for n in range(100)] + [
+        (None, 1), (101, None), (9999, 1), (5, 0)
+    ]
     docs = with_strays(text_frame(spark, texts + ODD_TEXTS), "label", "toxic", "cues")
     model = ToxicityModel.train(docs, small_frame(spark, labels, LABEL_SCHEMA), training_rows=300)
 
     asked = [*ODD_TEXTS, filler(rng, 30_000), filler(rng, 30_000) + " Zorglum!", "zorglery"]
-    scores = [row[0] for row in text_frame(spark, asked).select(model.score(F.col("text"))).collect()]
+    scores = [
+        row[0] for row in text_frame(spark, asked).select(model.score(F.col("text"))).collect()
+    ]
     assert 0 < max(scores[:-2]) < 0.1
     assert min(scores[-2:]) > 0.9
     assert scores[0] == scores[1]
@@ -80,7 +86,9 @@ def test_the_query_is_accurate_on_held_out_documents(spark, large_data):
     truth = {row["doc_id"]: row["toxic"] for row in read_dataset(large_data, "labels")}
     rows = queries.toxicity_scores(spark, large_data).collect()
     assert all(row.predicted == (row.score >= 0.5) and 0 <= row.score <= 1 for row in rows)
-    pairs = [(truth[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in truth]
+    pairs = [
+        (truth[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in truth
+    ]
     toxic, flagged = np.array(pairs, bool).T
     assert flagged[toxic].mean() > 0.85
     assert toxic[flagged].mean() > 0.95
