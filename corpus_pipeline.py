@@ -34,7 +34,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
     carried = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
     cut = substrings.remove_repeated_windows(carried)
     left = cut.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
-    return left.select("text", "others.*").withColumn("n_chars", F.length("text")).to(docs.schema.toNullable())
+    measured = left.select("text", "others.*").withColumn("n_chars", F.length("text"))
+    return measured.to(docs.schema.toNullable())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
