@@ -78,7 +78,7 @@ class Tariff:
             return readings.withColumn(name, F.lit(None).cast("double"))
         months = np.arange(self.periods[0], self.periods[-1] + 1)
         own = np.searchsorted(self.periods, months, "right") - 1
-        rows = zip(months, np.take(self.period_base, own), np.take(self.period_per_km, own), strict=True)
+        rows = zip(months, *np.array([self.period_base, self.period_per_km])[:, own], strict=True)
         schema = "_month bigint, _base double, _per_km double"
         # Years have four digits, so there are at most 120,000 months.
         prices = F.broadcast(small_frame(readings.sparkSession, list(rows), schema))
@@ -118,8 +118,8 @@ def predict_fares(
 def _sums(trips: DataFrame, outlier_ratio: float) -> DataFrame:
     """Reduce trips, in one scan, to the weighted sums that a straight line is fitted from."""
     plausible = priced(trips).where((F.col("fare") > 0) & (F.col("fare") <= MAX_PLAUSIBLE_FARE))
-    length, fare = F.col("km") / _TYPICAL_KM, F.col("fare").cast("double")
-    moments = {"rides": F.lit(1.0), "x": length, "xx": length * length, "y": fare, "xy": length * fare}
+    x, fare = F.col("km") / _TYPICAL_KM, F.col("fare").cast("double")
+    moments = {"rides": F.lit(1.0), "x": x, "xx": x * x, "y": fare, "xy": x * fare}
     cells = (
         located(timed(plausible), PICKUP, DROPOFF)
         .withColumn("km", distance_km())
@@ -157,10 +157,12 @@ def _solve(gram: np.ndarray, target: np.ndarray, prior: float) -> tuple[np.ndarr
     """
     coupling = gram.transpose(0, 2, 1, 3).reshape(len(gram), 2, -1)
     solved = np.concatenate([target.sum(axis=1)[..., None], coupling], axis=2)
-    evidence, pull, inverses = np.diag([0, _RATE_RIDGE * gram[..., 0, 0].sum()]), prior * np.eye(2), []
+    evidence = np.diag([0, _RATE_RIDGE * gram[..., 0, 0].sum()])
+    pull, inverses = prior * np.eye(2), []
     for period, own in enumerate(gram.sum(axis=1)):
         inverses.append(np.linalg.inv(evidence + own + (pull if period < len(gram) - 1 else 0)))
-        solved[period] = inverses[-1] @ (solved[period] + (prior * solved[period - 1] if period else 0))
+        carried = prior * solved[period - 1] if period else 0
+        solved[period] = inverses[-1] @ (solved[period] + carried)
         evidence = prior * inverses[-1] @ (evidence + own)
     for period in reversed(range(len(gram) - 1)):
         solved[period] += prior * inverses[period] @ solved[period + 1]

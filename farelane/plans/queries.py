@@ -188,7 +188,7 @@ def file_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_stages_separately(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill twice, ingest, validate and publish, each from an empty catalog, and log each stage."""
+    """Backfill twice, ingest, validate and publish, each from an empty catalog, and log it."""
     workspace, files = Workspace(spark), archive.restore_files(spark, data_dir)
     root, checkpoint = workspace.path("output"), workspace.path("checkpoint")
 
@@ -207,7 +207,8 @@ def run_stages_separately(spark: SparkSession, data_dir: str) -> DataFrame:
             loading.backfill(spark, files, table)
             written = left = stored_rows()
         elif stage == "ingest":
-            consume(spark, checkpoint, archive.broker(data_dir), [TRIP_TOPIC], table).awaitTermination()
+            source = archive.broker(data_dir)
+            consume(spark, checkpoint, source, [TRIP_TOPIC], table).awaitTermination()
             left = stored_rows()
             written = left - found
         elif stage == "validate":

@@ -76,9 +76,9 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 def register_table(spark: SparkSession, name: str, path: str) -> None:
     """Enter existing Parquet files in the catalog, uncopied, with partition values as text."""
-    folder = Location(spark, path)
-    if not folder.is_file() and not folder.has_data() and _columns_file(spark, path).exists():
-        _create_table(spark, name, folder.uri(), **json.loads(_columns_file(spark, path).read_text()))
+    folder, note = Location(spark, path), _columns_file(spark, path)
+    if not folder.is_file() and not folder.has_data() and note.exists():
+        _create_table(spark, name, folder.uri(), **json.loads(note.read_text()))
         return
     with default_settings(spark, {_INFER_PARTITION_TYPES: "false"}):
         spark.catalog.createTable(name, path=folder.uri(), source="parquet")
@@ -93,7 +93,9 @@ def open_table(
         _refuse_stream_table(spark, name)
         _recover_partitions(spark, name)
     else:
-        _create_table(spark, name, table_location(spark, name), schema.toNullable().toDDL(), partition_by)
+        _create_table(
+            spark, name, table_location(spark, name), schema.toNullable().toDDL(), partition_by
+        )
         _note_columns(spark, name)
 
 
@@ -198,7 +200,9 @@ def _note_columns(spark: SparkSession, name: str) -> None:
     """Write down the columns of a table that has no files from which they could be read."""
     layout = table_layout(spark, name)
     if not Location(spark, layout.location).has_data():
-        note = {"columns": spark.table(name).schema.toDDL(), "partition_by": layout.partition_columns}
+        note = {
+            "columns": spark.table(name).schema.toDDL(), "partition_by": layout.partition_columns
+        }
         _columns_file(spark, layout.location).write_bytes(json.dumps(note).encode())
 
 

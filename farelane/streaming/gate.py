@@ -12,7 +12,7 @@ from farelane.operators.records import message_records, parse_records
 from farelane.plans.loading import publish_additions
 from farelane.quality.suites import UNIQUE, Suite
 from farelane.quality.validation import REPORT_SCHEMA, Verdict, run_suite
-from farelane.schema import RAW_FIELDS, TRIP_COLUMNS, TRIP_SCHEMA
+from farelane.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from farelane.sources.datasets import append_partitioned, read_partitioned
 from farelane.streaming.sinks import for_each_batch
 from farelane.streaming.tables import BatchLog
@@ -67,7 +67,8 @@ class StreamGate:
         held = materialize(self.set_aside())
         taken = possible_matches(self.accepted().select("key"), held, ["key"])
         uses = stacked(held.select("key"), taken.withColumn("published", F.lit(True)))
-        reason = F.when(F.count("published") > 0, "key_published").when(F.count("*") > 1, "key_repeated")
+        is_published, is_repeated = F.count("published") > 0, F.count("*") > 1
+        reason = F.when(is_published, "key_published").when(is_repeated, "key_repeated")
         conflicts = Lookup(uses.groupBy("key").agg(reason.alias("outcome")).dropna(), ["key"])
 
         verdict = self._admit(conflicts.join(held, "anti"))

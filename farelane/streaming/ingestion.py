@@ -138,7 +138,7 @@ def exported_lines(spark: SparkSession, folder: str) -> BatchLog:
 
 
 def offset_range() -> Column:
-    """Return what messages sent at about the same time have in common: their leading offset bits."""
+    """Return the leading offset bits, which messages sent at about the same time share."""
     return F.shiftright("msg_offset", _OFFSET_RANGE_BITS)
 
 

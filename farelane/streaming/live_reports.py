@@ -24,7 +24,9 @@ BURST_GAP = 30 * MINUTE
 
 _CELL = ("cell_x", "cell_y")
 _TALLY_SCHEMA = "total_ride bigint, fare_sum decimal(38,4), fare_count bigint"
-_SAME_TRIP = Identity("record string", lambda: F.left(field(F.col("record"), "pickup_datetime"), F.lit(7)))
+_SAME_TRIP = Identity(
+    "record string", lambda: F.left(field(F.col("record"), "pickup_datetime"), F.lit(7))
+)
 _SAME_MESSAGE = Identity(MESSAGE_ID_SCHEMA, offset_range)
 
 

@@ -153,7 +153,7 @@ def stream_gated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def release_set_aside_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gate both senders' messages, release what conflicts with nothing and say why the rest stays."""
+    """Gate both senders, release the trips that conflict with nothing and say why the rest stay."""
     sent = archive.trip_messages(spark, data_dir).union(archive.resent_messages(spark, data_dir))
     gate, root = _gated(sent)
     outcomes = gate.release()

@@ -118,12 +118,13 @@ def _stream_defaults(spark: SparkSession) -> AbstractContextManager:
 
 def _refuse_foreign_rows(spark: SparkSession, checkpoint: str, folder: str) -> None:
     """A new checkpoint numbers its batches from 0, and they would be taken for written already."""
-    if Location(spark, folder).has_data() and not Location(spark, f"{checkpoint}/offsets/[0-9]*").matches():
+    has_started = Location(spark, f"{checkpoint}/offsets").has_data()
+    if Location(spark, folder).has_data() and not has_started:
         raise ValueError(f"{folder} holds rows that the checkpoint {checkpoint} did not write")
 
 
 def _refuse_lost_rows(spark: SparkSession, checkpoint: str, output: str) -> None:
     """An old checkpoint would skip, without a word, everything that a new output lacks."""
-    has_commits = bool(Location(spark, f"{checkpoint}/commits/[0-9]*").matches())
+    has_commits = Location(spark, f"{checkpoint}/commits").has_data()
     if has_commits and not Location(spark, output).exists():
         raise ValueError(f"{output} lacks the rows that the checkpoint {checkpoint} has written")

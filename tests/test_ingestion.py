@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from farelane.models.tariff import Tariff
 from farelane.sources.lines import stream_lines
-from farelane.sources.tables import append_table, read_table, rewrite_table, save_table, table_location
+from farelane.sources.tables import (
+    append_table,
+    read_table,
+    rewrite_table,
+    save_table,
+    table_location,
+)
 from farelane.streaming import ingestion, queries
 from farelane.streaming.live_reports import MONTHLY_FARES
 from farelane.streaming.replay import replay_in_order
@@ -54,7 +60,9 @@ def test_ingestion_resumes_in_a_catalog_that_has_forgotten_the_table(spark, feed
     assert keys(spark, table) == ["a", "b"]
 
 
-def test_ingestion_keeps_no_state_reads_only_its_months_and_completes_a_torn_batch(spark, feed, table):
+def test_ingestion_keeps_no_state_reads_only_its_months_and_completes_a_torn_batch(
+    spark, feed, table
+):
     feed.deliver([message(n, line(n, time=later(days=31 * n))) for n in range(2)])
     ingest(feed, table)
     files = sorted(data_files(urlparse(table_location(spark, table)).path))
@@ -101,7 +109,9 @@ def test_a_table_with_a_stream_log_belongs_to_that_stream_and_its_checkpoint(spa
         ingestion.stage(feed.messages, f"{table}_batch", f"{feed.checkpoint}_new")
 
 
-def test_every_message_gives_a_trip_or_is_quarantined_and_never_both(spark, feed, table, awkward_data):
+def test_every_message_gives_a_trip_or_is_quarantined_and_never_both(
+    spark, feed, table, awkward_data
+):
     sent = [m for m in read_dataset(awkward_data, "trip_messages") if m["topic"] == "transactions"]
     feed.deliver(sent)
     ingest(feed, table)
@@ -214,7 +224,9 @@ def test_bounded_ingest_has_every_timely_trip_once_and_invents_none(request, spa
 
 def test_a_replay_goes_by_calendar_quarters_and_leaves_a_day_of_state(spark, folder, table):
     days = [0, 1, 20, 30, 300, 300.5, 301.2]
-    sent = [message(n, line(n, time=later(days=day)), later(days=day)) for n, day in enumerate(days)]
+    sent = [
+        message(n, line(n, time=later(days=day)), later(days=day)) for n, day in enumerate(days)
+    ]
     reset = datetime(1970, 1, 1, tzinfo=UTC)
     sent += [message(90, line("stray"), reset), message(91, "", later(days=900), "foreign")]
     runs = []

@@ -57,7 +57,9 @@ def test_order_batching_and_crashes_change_nothing(spark, awkward_data, tmp_path
 
 def test_a_burst_runs_on_across_the_end_of_a_month(spark, tmp_path):
     feed = Feed(spark, tmp_path)
-    times = ["2012-03-31 23:10:00", "2012-03-31 23:40:00", "2012-04-01 00:10:00", "2012-04-01 00:41:00"]
+    times = [
+        "2012-03-31 23:10:00", "2012-03-31 23:40:00", "2012-04-01 00:10:00", "2012-04-01 00:41:00"
+    ]
     feed.deliver([message(0, line("a", time=time)) for time in times])
     live_reports.PICKUP_BURSTS.start(feed.messages, feed.output, feed.checkpoint).awaitTermination()
     bursts = live_reports.PICKUP_BURSTS.read(spark, feed.output).orderBy("first_pickup").collect()
@@ -161,7 +163,9 @@ def test_the_gate_sets_aside_batches_that_repeat_a_key_and_releases_the_innocent
     stop = patch("farelane.streaming.gate.append_partitioned", side_effect=InterruptedError)
     with stop, pytest.raises(InterruptedError):
         gate.release()
-    assert Counter(row.outcome for row in gate.release().collect()) == {"key_published": 3, "released": 1}
+    assert Counter(
+        row.outcome for row in gate.release().collect()
+    ) == {"key_published": 3, "released": 1}
     released = data_files(feed.output)
     assert sorted(row.key for row in gate.release().collect()) == ["a", "c", "c"]
     assert march.items() <= released.items() == data_files(feed.output).items()

@@ -68,7 +68,11 @@ def test_later_fares_never_leak_into_predictions(spark):
 
 def test_a_tariff_follows_a_price_rise_over_any_number_of_months(spark):
     def ride(month):
-        return trip(month, 10 if month < 150 else 20, f"{1990 + month // 12}-{month % 12 + 1:02}-05 07:00:00")
+        return trip(
+            month,
+            10 if month < 150 else 20,
+            f"{1990 + month // 12}-{month % 12 + 1:02}-05 07:00:00",
+        )
 
     tariff = Tariff.fit(trip_frame(spark, [ride(month) for month in range(300)] * 10))
     prices = tariff.apply(trip_frame(spark, map(ride, [0, 120, 180, 299, 400])), "price").collect()
@@ -220,7 +224,9 @@ def test_planted_oddities_get_high_scores_for_the_right_reason(spark, sample_dat
 
 
 def test_a_one_off_route_between_two_common_cells_is_the_most_unusual(spark):
-    a, b, c, d = (("-73.985", "40.755"), ("-73.955", "40.755"), ("-73.955", "40.785"), ("-73.985", "40.778"))
+    a, b, c, d = (
+        ("-73.985", "40.755"), ("-73.955", "40.755"), ("-73.955", "40.785"), ("-73.985", "40.778")
+    )
     trips = [trip(n, 10, later(), *((a, b) if n % 2 else (c, d))) for n in range(1000)]
     scored = unusual_trip_scores(trip_frame(spark, [*trips, trip("odd", 10, later(), a, d)]))
     first, second = scored.orderBy(scored.unusual_score.desc()).take(2)
