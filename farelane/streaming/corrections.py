@@ -131,9 +131,8 @@ def matching_fares(spans: DataFrame) -> DataFrame:
     offered = spans.withColumn("weeks_apart", F.explode(apart))
     offered = offered.withColumn("week", F.col("week") + F.col("weeks_apart"))
     sides = {"new": F.col("is_correction"), "old": ~F.col("is_correction")}
-    counts = offered.groupBy("key", "week").agg(
-        *(F.ceil(F.count_if(own) / _SLICE_FARES).alias(f"{side}_slices") for side, own in sides.items())
-    )
+    slices = [F.ceil(F.count_if(sides[s]) / _SLICE_FARES).alias(f"{s}_slices") for s in sides]
+    counts = offered.groupBy("key", "week").agg(*slices)
     busy = Lookup(counts.where("new_slices * old_slices > 1"), ["key", "week"])
     sliced = busy.join(offered, "left").fillna(1, ["new_slices", "old_slices"])
     tile = ["key", "week", "old_slice", "new_slice"]
