@@ -41,6 +41,8 @@ from farelane.workspace import materialize
 _FOLDS = 2
 _TOKEN_MASK = (1 << TOKEN_BITS) - 1
 _ROW_BITS = 16
+# Further tasks get copies of shards, since finer shards would make every block's messages small.
+_SHARDS_FOR_SPEED = 256
 _STATISTICS_SHAPE = (7, _FOLDS << TOKEN_BITS)
 # What is taken off counts of 1, 2 and more when the text is too small to estimate it.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -94,7 +96,8 @@ class TrigramModel:
         texts = trusted.select(text_or_empty().alias("text"), _fold(cross_fit).alias("fold"))
         learned, tokens = Vocabulary.learn(texts, vocabulary_size)
         vocabulary = spark.sparkContext.broadcast(learned)
-        shards = max(math.ceil(tokens / shard_tokens), shuffle_partitions(spark))
+        tasks = shuffle_partitions(spark)
+        shards = max(math.ceil(tokens / shard_tokens), min(tasks, _SHARDS_FOR_SPEED))
 
         def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_count_block(block, vocabulary.value, shards) for block in bounded(batches))
@@ -107,7 +110,8 @@ class TrigramModel:
         traffic = np.zeros(shards)
         for shard, shard_traffic in by_suffix.select("shard", "tokens").collect():
             traffic[shard] = shard_traffic
-        lanes = np.maximum(np.rint(traffic / max(traffic.mean(), 1)), 1).astype(np.int64)
+        fair_share = max(traffic.sum(), 1) / max(shards, tasks)
+        lanes = np.maximum(np.rint(traffic / fair_share), 1).astype(np.int64)
         tables = spark.sparkContext.broadcast(_Tables.of(by_suffix, learned.size))
         return cls(vocabulary, tables, by_suffix, lanes, cross_fit)
 

@@ -22,8 +22,8 @@ def planted(large_data):
     """Good documents from another corpus, with made-up faults for each stage to find."""
     labels = read_dataset(large_data, "labels")
     good = {row["doc_id"] for row in labels if (row["quality"], row["toxic"]) == (1, 0)}
-    docs = [d for d in read_dataset(large_data, "documents") if d["doc_id"] in good and d["lang"] == "en"]
-    docs = [d for d in docs if d["doc_id"] > 5000 and 3000 < d["n_chars"] < 5000]
+    docs = [d for d in read_dataset(large_data, "documents") if d["doc_id"] in good]
+    docs = [d for d in docs if d["lang"] == "en" and d["doc_id"] > 5000 and d["n_chars"] > 3000]
     clean, rude, twin, left, right, passage = (
         " ".join(d["text"].split()[100:300]) for d in docs[:6]
     )
