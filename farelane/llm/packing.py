@@ -1,10 +1,10 @@
 """Tokenized documents packed into training sequences, cutting only those that cannot fit one."""
 
 import math
+import os
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import partial
-from itertools import chain
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +24,7 @@ from farelane.workspace import materialize_measured
 SEQUENCE_LENGTH = 2048
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_CALL_BYTES = 1 << 18
+_CALL_BYTES = 1 << 14
 
 
 def cut_documents(
@@ -46,10 +46,7 @@ def cut_documents(
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = _tokenizer(definition.value)
         for batch in bounded(batches, SHARING_BYTES):
             for rows, ids in _tokenized(batch["text"], tokenizer):
                 yield _pieces(batch["doc_id"][rows], ids, capacity, separator)
@@ -92,13 +89,15 @@ def pack_pieces(
         placed = placed.append_column("sequence_id", [first_id + numbers * pools])
         return placed.append_column("offset", [offsets])
 
-    dealt = stored.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(pools)))
+    dealt = stored.withColumn(
+        "sequence_id", F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(pools))
+    )
     schema = StructType(dealt.schema.fields[:]).add("offset", "long")
     return dealt.groupBy("sequence_id").applyInArrow(place, schema)
 
 
 def as_sequences(packed: DataFrame) -> DataFrame:
-    """Join packed pieces into rows of ``sequence_id``, ``token_ids``, ``doc_ids`` and ``offsets``."""
+    """Join packed pieces into rows of ``sequence_id``, ``token_ids``, ``doc_ids``, ``offsets``."""
     members = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     ids = F.aggregate("members.token_ids", F.lit(b""), lambda head, tail: F.concat(head, tail))
     return (
@@ -113,6 +112,17 @@ def as_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> Tokenizer:
+    """Load a tokenizer once in each worker, confined to the one core that a task has."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def _tokenized(texts: pa.Array, tokenizer: Tokenizer) -> Iterator[tuple[slice, pa.Array]]:
     splitter, encode = tokenizer.pre_tokenizer, partial(_encode, tokenizer)
     follows_split_pattern = (
@@ -128,12 +138,13 @@ def _tokenized(texts: pa.Array, tokenizer: Tokenizer) -> Iterator[tuple[slice, p
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    """Encode texts as the words of one input: each on its own, but with one call for many."""
     parts = []
     for span in text_spans(texts, _CALL_BYTES):
         strings = texts[span].to_numpy(zero_copy_only=False).tolist()
-        ids = [each.ids for each in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        flat = np.fromiter(chain.from_iterable(ids), ID_TYPE)
-        parts.append(binary_array(flat, bounds_of(list(map(len, ids)))))
+        encoding = tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(strings))
+        parts.append(binary_array(np.array(encoding.ids, ID_TYPE), bounds_of(counts)))
     return pa.chunked_array(parts, pa.large_binary()).combine_chunks()
 
 

@@ -4,6 +4,7 @@ Ids travel as one byte string of little-endian unsigned 32-bit integers, the for
 training jobs map them into memory.
 """
 
+import string
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,7 +18,14 @@ ID_TYPE = np.dtype("<u4")
 # Equal chunks are encoded once within this much text.
 SHARING_BYTES = 32 << 20
 
-_IS_SPACE = bytes(byte in WHITE_SPACE for byte in range(256))
+_SPACE, _SIGN, _LETTER, _OTHER = range(4)
+_KINDS = bytes(
+    _SPACE if byte in WHITE_SPACE
+    else _LETTER if chr(byte) in string.ascii_letters
+    else _SIGN if 0x20 < byte < 0x7F
+    else _OTHER
+    for byte in range(256)
+)
 
 
 def encode_by_chunks(
@@ -25,14 +33,16 @@ def encode_by_chunks(
 ) -> Iterator[tuple[slice, pa.Array]]:
     """Yield runs of rows with their texts' ids, calling ``encode`` on the distinct chunks only.
 
-    A chunk ends where white space follows something else. No match of :data:`SPLIT_PATTERN`
-    crosses such a place, so a text's ids are those of its chunks, end to end.
+    A chunk ends where white space follows something else, or a sign follows a letter. No match of
+    :data:`SPLIT_PATTERN` crosses such a place, so a text's ids are its chunks', end to end.
     """
-    coded, bounds = _chunks(texts)
-    ids = encode(coded.dictionary.cast(pa.large_string()))
-    for rows in text_spans(texts):
-        own = bounds[rows.start : rows.stop + 1]
-        yield rows, concatenated(ids.take(coded.indices[own[0] : own[-1]]), own - own[0])
+    spans = list(text_spans(texts))
+    chunks, bounds = zip(*(_chunks(texts[rows]) for rows in spans), strict=True)
+    coded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
+    ids, first = encode(coded.dictionary.cast(pa.large_string())), 0
+    for rows, own in zip(spans, bounds, strict=True):
+        yield rows, concatenated(ids.take(coded.indices.slice(first, own[-1])), own)
+        first += own[-1]
 
 
 def concatenated(parts: pa.Array, bounds: np.ndarray) -> pa.Array:
@@ -41,14 +51,14 @@ def concatenated(parts: pa.Array, bounds: np.ndarray) -> pa.Array:
     return binary_array(data, part_bounds[bounds])
 
 
-def _chunks(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Return the chunks of all texts, and the bounds of each text's chunks."""
     data, text_bounds = text_bytes(texts)
+    kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
     cuts = np.zeros(len(data) + 1, bool)
-    # Visible ASCII and the two-byte characters from U+00C0 on are certain not to be white space.
-    cuts[1:] = (data > 0x20) & (data < 0x7F)
-    cuts[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    cuts[:-1] &= np.frombuffer(data.tobytes().translate(_IS_SPACE), bool)
+    cuts[1:-1] = (kinds[1:] < kinds[:-1]) & (kinds[:-1] != _OTHER)
+    # No two-byte character from U+00C0 on is white space.
+    cuts[2:-1] |= (kinds[2:] == _SPACE) & (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
     cuts[text_bounds] = True
     bounds = np.flatnonzero(cuts)
-    return binary_array(data, bounds).dictionary_encode(), np.searchsorted(bounds, text_bounds)
+    return binary_array(data, bounds).cast(pa.binary()), np.searchsorted(bounds, text_bounds)
