@@ -12,7 +12,7 @@ from farelane.frames import stacked
 from farelane.functions.geo import CELL_GRID, place_position
 from farelane.operators.graphs import both_ways
 from farelane.operators.joins import Lookup
-from farelane.workspace import materialize_measured
+from farelane.workspace import materialize, materialize_measured
 
 
 def travel_regions(trips: DataFrame) -> DataFrame:
@@ -26,8 +26,10 @@ def travel_regions(trips: DataFrame) -> DataFrame:
 
     cells = links.select(F.col("source").alias("cell")).distinct()
     regions = _as_regions(cells.withColumn("region", F.col("cell")))
+    between = links
     while True:
-        merged = _as_regions(_merge_step(links, regions, ends))
+        between = materialize(_contracted(between, regions))
+        merged = _as_regions(_merge_step(between, regions, ends))
         if merged.metrics["regions"] == regions.metrics["regions"]:
             return _describe(flows, _as_regions(_reassign_cells(links, regions, ends)))
         regions = merged
@@ -44,9 +46,14 @@ def _with_regions(links: DataFrame, regions: Lookup) -> DataFrame:
     return regions.join(from_region, names=["target", "other"])
 
 
-def _merge_step(links: DataFrame, regions: Lookup, ends: int) -> DataFrame:
+def _contracted(links: DataFrame, regions: Lookup) -> DataFrame:
+    """Sum the links between cells, or between earlier regions, into links between regions."""
+    summed = _with_regions(links, regions).groupBy("region", "other").agg(F.sum("weight"))
+    return summed.toDF("source", "target", "weight")
+
+
+def _merge_step(between: DataFrame, regions: Lookup, ends: int) -> DataFrame:
     """Let each region join its best partner, if that is the larger one and is staying put."""
-    between = _with_regions(links, regions).groupBy("region", "other").agg(F.sum("weight"))
     sized = between.toDF("region", "other", "weight").withColumns(
         {
             "size": F.sum("weight").over(Window.partitionBy("region")),
