@@ -4,6 +4,7 @@ Each runs its job in a fresh workspace and returns what it reads back from there
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from farelane.frames import empty_frame, small_frame
 from farelane.operators.records import trips_from_lines
 from farelane.operators.rollups import fares_by_hour as hourly_fares
 from farelane.plans import end_to_end, gates, loading, maintenance, reports
+from farelane.plans.reports import FARE_REPORTS, ROUTE_REPORTS
 from farelane.quality.suites import default_suite
 from farelane.quality.validation import Verdict, validate_table
 from farelane.schema import MONTH, TRIP_COLUMNS, TRIP_TOPIC
@@ -192,35 +194,34 @@ def run_stages_separately(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace, files = Workspace(spark), archive.restore_files(spark, data_dir)
     root, checkpoint = workspace.path("output"), workspace.path("checkpoint")
 
+    def table_afresh() -> str:
+        workspace.reopen()
+        return workspace.table("trips")
+
     def stored_rows() -> int:
-        table = workspace.table("trips")
+        table = table_afresh()
         return read_table(spark, table).count() if table_exists(spark, table) else 0
 
-    log, valid, found = [], True, stored_rows()
-    stages = ("backfill", "backfill", "ingest", "validate", "fare_reports", "route_reports")
-    for number, stage in enumerate(stages, start=1):
-        workspace.reopen()
-        table, status, written, left = workspace.table("trips"), "done", 0, found
-        if not valid:
-            status = "skipped"
-        elif stage == "backfill":
-            loading.backfill(spark, files, table)
-            written = left = stored_rows()
-        elif stage == "ingest":
-            source = archive.broker(data_dir)
-            consume(spark, checkpoint, source, [TRIP_TOPIC], table).awaitTermination()
-            left = stored_rows()
-            written = left - found
-        elif stage == "validate":
-            valid = validate_table(spark, table).success
-            status = "done" if valid else "failed"
-        elif stage == "fare_reports":
-            reports.publish_fare_reports(spark, table, root)
-            written = reports.read_reports(spark, root, reports.FARE_REPORTS).count()
-        else:
-            reports.publish_route_reports(spark, table, root)
-            written = reports.read_reports(spark, root, reports.ROUTE_REPORTS).count()
-        log.append((number, stage, status, found, written))
+    def ingest(table: str) -> None:
+        consume(spark, checkpoint, archive.broker(data_dir), [TRIP_TOPIC], table).awaitTermination()
+
+    stages = [
+        *[("backfill", partial(loading.backfill, spark, files), ())] * 2,
+        ("ingest", ingest, ()),
+        ("validate", partial(validate_table, spark), ()),
+        ("fare_reports", partial(reports.publish_fare_reports, spark, root=root), FARE_REPORTS),
+        ("route_reports", partial(reports.publish_route_reports, spark, root=root), ROUTE_REPORTS),
+    ]
+    log, status, found = [], "done", stored_rows()
+    for number, (name, stage, published) in enumerate(stages, start=1):
+        if status != "done":
+            log.append((number, name, "skipped", found, 0))
+            continue
+        verdict, left = stage(table_afresh()), stored_rows()
+        status = "done" if verdict is None or verdict.success else "failed"
+        added = left if name == "backfill" else left - found
+        written = reports.read_reports(spark, root, published).count() if published else added
+        log.append((number, name, status, found, written))
         found = left
     schema = "stage_no int, stage string, status string, rows_found bigint, rows_written bigint"
     return small_frame(spark, log, schema)

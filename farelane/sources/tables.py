@@ -35,7 +35,7 @@ class TableLayout:
 
 
 def table_layout(spark: SparkSession, name: str) -> TableLayout:
-    """Look a table up in the catalog."""
+    """Look a table up in the catalog, entering it first if only its folder is left."""
     table_exists(spark, name)
     section, partition_columns, details = None, [], {}
     for label, value, _ in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect():
@@ -125,8 +125,10 @@ def save_table(frame: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
     """
     spark = frame.sparkSession
     writer = for_folders(frame, partition_by).write.format("parquet").partitionBy(*partition_by)
-    if table_exists(spark, name) and (layout := table_layout(spark, name)).is_external:
-        writer = writer.option("path", layout.location)
+    folder = table_location(spark, name)
+    is_managed = table_exists(spark, name) and not table_layout(spark, name).is_external
+    if not is_managed and Location(spark, folder).exists():
+        writer = writer.option("path", folder)
     writer.mode("overwrite").saveAsTable(name)
     _note_columns(spark, name)
 
@@ -161,8 +163,7 @@ def rewrite_table(spark: SparkSession, name: str, rewrite: Callable[[DataFrame],
     writer = content.write.format("parquet").partitionBy(*layout.partition_columns)
     writer.option("path", folder).saveAsTable(successor)
     _note_columns(spark, successor)
-    note = f"{_default_location(spark, name)}.moved/{len(_move_notes(spark, name)):06}"
-    Location(spark, note).write_bytes(folder.encode())
+    _note_move(spark, name, folder)
 
     backup = f"{name}_before_{edition}"
     spark.sql(f"ALTER TABLE {name} RENAME TO {backup}")
@@ -170,6 +171,8 @@ def rewrite_table(spark: SparkSession, name: str, rewrite: Callable[[DataFrame],
     if layout.partition_columns:
         # Renaming moves a managed table's folder, and not every catalog updates the partitions.
         spark.sql(f"REPAIR TABLE {backup} SYNC PARTITIONS")
+    if layout.is_external:
+        _note_move(spark, backup, layout.location)
     return backup
 
 
@@ -184,6 +187,11 @@ def _move_notes(spark: SparkSession, name: str) -> list[str]:
     return Location(spark, f"{_default_location(spark, name)}.moved/[0-9]*").matches()
 
 
+def _note_move(spark: SparkSession, name: str, folder: str) -> None:
+    note = f"{_default_location(spark, name)}.moved/{len(_move_notes(spark, name)):06}"
+    Location(spark, note).write_bytes(folder.encode())
+
+
 def _create_table(
     spark: SparkSession, name: str, folder: str, columns: str, partition_by: Sequence[str]
 ) -> None:

@@ -1,6 +1,6 @@
 """Corrections: trips that are sent anew, under the same key, on a topic of their own."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,7 @@ from farelane.operators.records import message_records, parse_records, split_fie
 from farelane.schema import CORRECTION_TOPIC, RAW_FIELDS, TRIP_SCHEMA
 from farelane.session import shuffle_partitions
 from farelane.streaming.sinks import for_each_batch
-from farelane.streaming.tables import BatchLog, LiveReport, with_parts
+from farelane.streaming.tables import BatchLog, LiveReport, key_prefix, with_parts
 from farelane.workspace import materialize
 
 MATCH_MICROS = WEEK * 1_000_000
@@ -22,11 +22,6 @@ _SLICE_FARES = 128
 _MATCH = ["key", "old_fare_amount", "new_fare_amount"]
 
 
-def _key_prefix() -> Column:
-    """Keys usually begin with the pickup month, so a batch has few different beginnings."""
-    return F.left("key", F.lit(len("yyyy-MM")))
-
-
 def _versions(messages: DataFrame) -> DataFrame:
     return message_records(messages, "topic", *_PRECEDENCE[1:]).select(
         field(F.col("record"), "key").alias("key"),
@@ -51,7 +46,7 @@ CURRENT_TRIPS = LiveReport(
     identity=None,
     schema=f"{TRIP_SCHEMA}, source_topic string, is_correction boolean, msg_time timestamp, "
     "partition_id bigint, msg_offset bigint",
-    locality=_key_prefix,
+    locality=key_prefix,
     summarize=lambda versions: parse_records(_winners(versions)),
     merge=_winners,
 )
@@ -73,13 +68,13 @@ class FareChanges:
             f"{path}/spans",
             "key string, week bigint, is_correction boolean, fare_amount string, "
             "first_sent bigint, last_sent bigint",
-            _key_prefix,
+            key_prefix,
         )
         self._matches = BatchLog(
             spark,
             f"{path}/matches",
             "key string, old_fare_amount string, new_fare_amount string, fare_change double",
-            _key_prefix,
+            key_prefix,
         )
 
     def start(
@@ -96,7 +91,7 @@ class FareChanges:
 
     def _add_batch(self, sent: DataFrame, batch_id: int) -> None:
         """Match a batch's spans. Of the history, only that of its keys is shuffled."""
-        spans, parts = with_parts(_weekly_spans(sent), _key_prefix())
+        spans, parts = with_parts(_weekly_spans(sent), key_prefix())
         earlier = self._spans.read(parts).where(F.col("batch_id") < batch_id).drop("batch_id")
         known = materialize(_merged_spans(spans.union(possible_matches(earlier, spans, ["key"]))))
         change = amount(F.col("new_fare_amount")) - amount(F.col("old_fare_amount"))

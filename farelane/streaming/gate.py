@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from farelane.frames import stacked
-from farelane.operators.joins import Lookup, possible_matches
+from farelane.operators.joins import Lookup
 from farelane.operators.novelty import unstored_trips
 from farelane.operators.records import message_records, parse_records
 from farelane.plans.loading import publish_additions
@@ -15,7 +15,7 @@ from farelane.quality.validation import REPORT_SCHEMA, Verdict, run_suite
 from farelane.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from farelane.sources.datasets import append_partitioned, read_partitioned
 from farelane.streaming.sinks import for_each_batch
-from farelane.streaming.tables import BatchLog
+from farelane.streaming.tables import BatchLog, KeyIndex
 from farelane.workspace import materialize, materialize_measured
 
 RELEASED = "released"
@@ -29,7 +29,7 @@ class StreamGate:
     was set aside gets a new chance when it is sent again, or through :meth:`release`.
 
     The four main reports lie under the root, and a passing batch rewrites their months that it
-    adds to. Finding collisions takes a scan of the accepted keys, which favours large batches.
+    adds to. Keys are looked up in an index; any other unique column takes a scan.
 
     Attributes:
         results: the outcome of every check on every batch.
@@ -38,6 +38,7 @@ class StreamGate:
     def __init__(self, spark: SparkSession, root: str, suite: Suite):
         self._spark, self._root, self._suite = spark, root, suite
         self._accepted_path = f"{root}/accepted"
+        self._keys = KeyIndex(spark, f"{root}/accepted_keys")
         self._failed = BatchLog(spark, f"{root}/set_aside", TRIP_SCHEMA)
         self.results = BatchLog(spark, f"{root}/results", REPORT_SCHEMA)
 
@@ -65,7 +66,7 @@ class StreamGate:
         ``checks_failed`` if those trips together still fail the suite. Held trips stay set aside.
         """
         held = materialize(self.set_aside())
-        taken = possible_matches(self.accepted().select("key"), held, ["key"])
+        taken = self._sharing("key", held, self.accepted().select("key"))
         uses = stacked(held.select("key"), taken.withColumn("published", F.lit(True)))
         is_published, is_repeated = F.count("published") > 0, F.count("*") > 1
         reason = F.when(is_published, "key_published").when(is_repeated, "key_repeated")
@@ -76,7 +77,7 @@ class StreamGate:
         return outcomes.fillna({"outcome": RELEASED if verdict.success else "checks_failed"})
 
     def _add_batch(self, records: DataFrame, batch_id: int) -> None:
-        if not self.results.read().where(F.col("batch_id") == batch_id).isEmpty():
+        if self.results.has(batch_id):
             return
         trips = unstored_trips(self.accepted(), parse_records(records.distinct()))
         verdict = self._admit(trips)
@@ -87,25 +88,31 @@ class StreamGate:
     def _admit(self, trips: DataFrame) -> Verdict:
         """Accept new trips if they pass.
 
-        The reports are written first: until a trip is stored as accepted, a rerun after a stop
-        still takes it for new and rewrites its month.
+        Reports and index are written first: until a trip is stored as accepted, a rerun after a
+        stop still takes it for new and rewrites its month.
         """
         accepted = self.accepted()
         trips, metrics = materialize_measured(trips, rows=F.count("*"))
         verdict = run_suite(self._with_collisions(trips, accepted), self._suite)
         if verdict.success and metrics["rows"]:
             publish_additions(trips, accepted, self._root)
+            self._keys.add(trips)
             append_partitioned(trips, self._accepted_path)
         return verdict
 
     def _with_collisions(self, trips: DataFrame, accepted: DataFrame) -> DataFrame:
         """Add the accepted trips that share with the new ones a value that must be unique."""
         unique = {check.column for check in self._suite.checks if check.kind == UNIQUE}
-        checked = trips
-        for column in sorted(unique.intersection(TRIP_COLUMNS)):
-            values = Lookup(trips.select(column).distinct(), [column])
-            # One narrow scan finds collisions; whole rows are read only if there are any.
-            taken = Lookup(values.join(accepted.select(column), "semi"), [column])
-            if taken.row_count:
-                checked = checked.unionByName(materialize(taken.join(accepted, "semi")))
-        return checked if checked is trips else checked.distinct()
+        others = [
+            self._sharing(column, trips, accepted) for column in TRIP_COLUMNS if column in unique
+        ]
+        return trips.unionByName(stacked(*others).distinct()) if others else trips
+
+    def _sharing(self, column: str, trips: DataFrame, accepted: DataFrame) -> DataFrame:
+        """Return the accepted rows with a value of the trips, reading them only if any has."""
+        if column == "key":
+            shared = self._keys.known(trips)
+        else:
+            shared = Lookup(trips.select(column).distinct(), [column]).join(accepted.select(column))
+        taken = Lookup(shared, [column])
+        return materialize(taken.join(accepted, "semi")) if taken.row_count else accepted.limit(0)

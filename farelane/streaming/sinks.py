@@ -13,7 +13,7 @@ from farelane.sources.tables import (
     STREAM_LOG,
     append_table,
     open_table,
-    snapshot_table,
+    read_table,
     table_location,
 )
 from farelane.workspace import scratch_scope
@@ -66,7 +66,7 @@ def append_missing(
     def append(batch: DataFrame, _: int) -> None:
         rows = rows_of(batch)
         if Location(spark, folder).has_data():
-            rows = missing(snapshot_table(spark, table), rows)
+            rows = missing(read_table(spark, table), rows)
         append_table(rows, table)
 
     return _start_batches(stream, append, checkpoint, interval)

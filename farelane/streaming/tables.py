@@ -16,8 +16,9 @@ from pyspark.sql.types import StructType
 
 from farelane.filesystem import Location
 from farelane.frames import empty_frame
+from farelane.operators.joins import Lookup
 from farelane.operators.novelty import missing_from
-from farelane.sources.datasets import write_partitioned
+from farelane.sources.datasets import append_partitioned, write_partitioned
 from farelane.streaming.sinks import for_each_batch
 from farelane.workspace import materialize, materialize_measured
 
@@ -40,9 +41,11 @@ class BatchLog:
 
     def read(self, parts: Iterable[int] | None = None) -> DataFrame:
         """Return the rows of some parts, by default all, each with its ``batch_id``."""
-        pattern = "*" if parts is None else f"{{{','.join(map(str, parts))}}}"
-        folders = Location(self._spark, f"{self._path}/part={pattern}").matches()
-        return _read(self._spark, self._path, folders, self._schema).drop("part")
+        return _read_parts(self._spark, self._path, parts, self._schema)
+
+    def has(self, batch_id: int) -> bool:
+        """Tell whether any rows of a batch have been written."""
+        return bool(Location(self._spark, f"{self._path}/part=*/batch_id={batch_id}").matches())
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch, replacing whatever an interrupted attempt at it has left."""
@@ -63,6 +66,26 @@ class BatchLog:
         return rows
 
 
+class KeyIndex:
+    """Trip keys laid out by their beginnings. Adding a key twice does no harm."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+
+    def add(self, trips: DataFrame) -> None:
+        keys = trips.select("key", _part_of(key_prefix()).alias("part"))
+        append_partitioned(keys, self._path, ["part"])
+
+    def known(self, trips: DataFrame) -> DataFrame:
+        """Return the distinct keys of some trips that are in the index."""
+        parts = F.collect_set(_part_of(key_prefix()))
+        wanted = Lookup(trips.select("key").distinct(), ["key"], parts=parts)
+        stored = _read_parts(
+            self._spark, self._path, wanted.metrics["parts"] or (), "key string, part int"
+        )
+        return wanted.join(stored, "semi").distinct()
+
+
 class LiveTable:
     """A table whose rows a stream inserts and updates.
 
@@ -170,9 +193,9 @@ class LiveReport:
         return LiveTable(spark, f"{path}/table", self.schema, self.merge, self.locality)
 
 
-def _part_of(locality: Column) -> Column:
-    """Return the part for a value. Dirty data can have any number of months, but not of parts."""
-    return F.pmod(F.xxhash64(locality), F.lit(_PARTS)).cast("int")
+def key_prefix() -> Column:
+    """Trip keys usually begin with the pickup month, so a batch has few different beginnings."""
+    return F.left("key", F.lit(len("yyyy-MM")))
 
 
 def with_parts(rows: DataFrame, locality: Column) -> tuple[DataFrame, list[int]]:
@@ -181,6 +204,19 @@ def with_parts(rows: DataFrame, locality: Column) -> tuple[DataFrame, list[int]]
     return rows, metrics["parts"] or []
 
 
+def _part_of(locality: Column) -> Column:
+    """Return the part for a value. Dirty data can have any number of months, but not of parts."""
+    return F.pmod(F.xxhash64(locality), F.lit(_PARTS)).cast("int")
+
+
+def _read_parts(
+    spark: SparkSession, root: str, parts: Iterable[int] | None, schema: str
+) -> DataFrame:
+    pattern = "*" if parts is None else f"{{{','.join(map(str, parts))}}}"
+    folders = Location(spark, f"{root}/part={pattern}").matches()
+    return _read(spark, root, folders, schema).drop("part")
+
+
 def _read(spark: SparkSession, root: str, folders: list[str], schema: str) -> DataFrame:
     if not folders:
         return empty_frame(spark, schema)

@@ -3,7 +3,6 @@ from pyspark.sql import functions as F
 
 from farelane.operators.joins import BROADCAST_SETTING, Lookup
 from farelane.session import default_settings
-from farelane.streaming.sinks import append_files
 from tests.comparing import assert_same_rows, final_plan, rows_of
 
 UNASSISTED = {BROADCAST_SETTING: "0", "spark.sql.adaptive.enabled": "false"}
@@ -52,7 +51,8 @@ def test_a_key_that_turns_hot_only_in_a_stream_is_spread_too(spark, folder):
     evenly = spark.range(1000).toDF("key").withColumn("rows", F.lit(1))
     with default_settings(spark, UNASSISTED):
         tasks = Lookup(evenly, ["key"], "rows").join(stream).select(F.spark_partition_id())
-        append_files(tasks.toDF("task"), folder("out"), folder("checkpoint")).awaitTermination()
+        writer = tasks.toDF("task").writeStream.trigger(availableNow=True)
+        writer.start(folder("out"), checkpointLocation=folder("checkpoint")).awaitTermination()
     loads = [row[1] for row in spark.read.parquet(folder("out")).groupBy("task").count().collect()]
     assert sum(loads) == 30_000
     assert max(loads) < 10_000

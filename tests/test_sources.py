@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from farelane.filesystem import Location
 from farelane.frames import empty_frame, small_frame
 from farelane.schema import MESSAGE_SCHEMA, MONTH, TRIP_COLUMNS
 from farelane.session import default_settings
@@ -136,10 +137,13 @@ def test_a_replaced_external_table_stays_in_its_folder(spark, table, folder):
 @pytest.mark.parametrize("rows", [[], [trip("a", time="0012-03-04 07")]])
 def test_a_table_is_found_again_by_an_empty_catalog_also_after_it_has_moved(spark, rows):
     workspace = Workspace(spark)
+    Location(spark, workspace.path("tables/trips/_temporary")).make_folder()
     assert not tables.table_exists(spark, workspace.table("trips"))
     tables.save_table(trip_frame(spark, rows), workspace.table("trips"), MONTH)
     for copies in (1, 2, 4):
         workspace.reopen()
         found = tables.read_table(spark, workspace.table("trips"))
         assert rows_of(found.select(*TRIP_COLUMNS)) == rows * copies
-        tables.rewrite_table(spark, workspace.table("trips"), lambda trips: trips.union(trips))
+        backup = tables.rewrite_table(spark, workspace.table("trips"), lambda old: old.union(old))
+    workspace.reopen()
+    assert tables.read_table(spark, workspace.table(backup.split(".")[1])).count() == 4 * len(rows)
