@@ -66,8 +66,11 @@ class LabelModel:
         """Return the best model for rows whose weight is divided between the two classes."""
         voters = np.arange(votes.shape[1])
         states = np.stack([1 - votes, votes], axis=2).reshape(len(votes), 2 * len(voters))
+        mass = by_class.sum(axis=1) + _SMOOTHING
+        # Smoothing each class by its share keeps a voter that never fires from favouring either.
+        smoothing = _SMOOTHING * mass[:, None] / mass.sum()
         # By class, one voter and its state, and another voter and its state.
-        joint = np.stack([states.T * own @ states for own in by_class]) + _SMOOTHING
+        joint = np.stack([states.T * own @ states for own in by_class]) + smoothing[..., None]
         joint = joint.reshape(2, len(voters), 2, len(voters), 2)
         first, second = joint.sum(axis=4, keepdims=True), joint.sum(axis=2, keepdims=True)
         independent = first * second / first.sum(axis=2, keepdims=True)
@@ -82,7 +85,7 @@ class LabelModel:
         given_parent[parents < 0] = given_parent[parents < 0].sum(axis=2, keepdims=True)
         chances = (given_parent[..., 1] / given_parent.sum(axis=3)).transpose(1, 0, 2)
 
-        mass, firings = by_class.sum(axis=1) + _SMOOTHING, by_class @ votes + _SMOOTHING
+        firings = by_class @ votes + smoothing
         accuracies = firings[1] / firings.sum(axis=0)
         return cls(mass[1] / mass.sum(), parents, chances, accuracies, correlations)
 
