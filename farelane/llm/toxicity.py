@@ -32,7 +32,7 @@ from farelane.llm.cues import (
 from farelane.llm.label_model import UNKNOWN, LabelModel, sigmoid
 from farelane.operators.joins import Lookup
 from farelane.shipping import ship_library
-from farelane.workspace import materialize
+from farelane.workspace import materialize_measured
 
 THRESHOLD = 0.5
 BUILT_IN_VOTERS: Mapping[str, Sequence[Cue]] = {
@@ -48,6 +48,7 @@ _CONFIDENCE_Z = 1.645
 _CREDITS_PER_TEXT = 2
 _PENALTY = 0.3
 _SWEEPS = 60
+_LOTS = 1 << 52
 
 
 @dataclass(frozen=True)
@@ -87,30 +88,26 @@ class ToxicityModel:
         ship_library(docs.sparkSession)
         verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("label"))
         known = Lookup(verdicts.where(F.col("label").isin(0, 1)), ["doc_id"])
-        texts = known.join(docs.select("doc_id", text_or_empty().alias("text")), "left")
+        drawn = Lookup(_sampled(known.frame, known.row_count, mining_rows), ["doc_id"])
+        texts = docs.select("doc_id", text_or_empty().alias("text"))
 
-        labelled = _sampled(texts.where(F.col("label").isNotNull()), known.frame, mining_rows)
-        precisions = _telling_terms(labelled, mined_terms)
+        precisions = _telling_terms(drawn.join(texts), mined_terms)
         cues = list(dict.fromkeys([*precisions, *(cue for own in voters.values() for cue in own)]))
-        found = F.arrow_udf(lambda batch: cues_in(batch, cues), "array<int>")("text")
-        label = F.coalesce("label", F.lit(UNKNOWN)).alias("label")
-        evidence = materialize(texts.select("doc_id", label, found.alias("cues")))
+        found = F.arrow_udf(lambda batch: cues_in(batch, cues), "array<int>")("text").alias("cues")
+        evidence, metrics = materialize_measured(texts.select("doc_id", found), rows=F.count("*"))
 
-        toxic = _sampled(evidence.where(F.col("label") == 1), known.frame, mining_rows)
+        toxic = drawn.join(evidence).where(F.col("label") == 1).distinct()
         voters = {**voters, **_mined_lexicons(toxic.toArrow()["cues"].to_pylist(), precisions)}
-        voted = evidence.withColumn("votes", _votes(voters, cues))
+        voted = known.join(evidence, "left").fillna({"label": UNKNOWN})
+        voted = voted.withColumn("votes", _votes(voters, cues))
         label_model = _fit_label_model(voted, voters)
 
-        sample = _sampled(voted, evidence, training_rows).groupBy("label", "votes", "cues").count()
-        rows = sample.orderBy("label", "cues").toArrow()
-        truth = rows["label"].to_numpy()
+        sample = _sampled(voted, metrics["rows"], training_rows)
+        rows = sample.groupBy("label", "votes", "cues").count().orderBy("label", "cues").toArrow()
+        truth, counts = rows["label"].to_numpy(), rows["count"].to_numpy()
         targets = np.where(truth == UNKNOWN, label_model.posterior(_unpacked(rows, voters)), truth)
-        weights, bias = _fit_classifier(
-            rows["cues"].combine_chunks(), targets, rows["count"].to_numpy()
-        )
-        return cls(
-            {cues[number]: weight for number, weight in weights.items()}, bias, voters, label_model
-        )
+        weights, bias = _fit_classifier(rows["cues"].combine_chunks(), targets, counts)
+        return cls({cues[n]: weight for n, weight in weights.items()}, bias, voters, label_model)
 
     def score(self, text: Column) -> Column:
         """Return the probability that a whole text is toxic. A null text scores as an empty one."""
@@ -130,11 +127,10 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.where(ToxicityModel.train(docs, labels).score(F.col("text")) < THRESHOLD)
 
 
-def _sampled(rows: DataFrame, population: DataFrame, count: int) -> DataFrame:
-    """Keep the rows of the ``count`` ids in the population that have the lowest hashes."""
-    lot = F.xxhash64(F.col("doc_id").cast("string"))
-    drawn = population.select(lot.alias("lot")).orderBy("lot").limit(count)
-    return rows.where(lot <= F.lit(drawn.agg(F.max("lot")).first()[0]))
+def _sampled(rows: DataFrame, population: int, count: int) -> DataFrame:
+    """Keep at most ``count`` rows by a hash of their ids, thinning them out before they meet."""
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(_LOTS)) / _LOTS
+    return rows.where(lot * population < 2 * count).orderBy(lot, "doc_id").limit(count)
 
 
 def _telling_terms(labelled: DataFrame, count: int) -> dict[Cue, float]:
