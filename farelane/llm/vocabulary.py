@@ -32,6 +32,7 @@ _CLASSES = bytes(
     0 if byte in WHITE_SPACE else 2 if chr(byte) in string.punctuation else 1 for byte in range(256)
 )
 _COUNTING_BYTES = 8 << 20
+_FLOORS = [4**power for power in range(16)]
 
 
 @dataclass(frozen=True)
@@ -57,8 +58,12 @@ class Vocabulary:
         totals, metrics = materialize_measured(
             counts.groupBy("token").agg(F.sum("both").alias("both"), rarer.alias("rarer")),
             tokens=F.sum("both"),
+            reaching=F.array(*(F.count_if(F.col("rarer") >= floor) for floor in _FLOORS)),
         )
-        frequent = totals.where("rarer > 0").orderBy(F.desc("rarer"), "token")
+        # The highest floor that leaves enough tokens keeps every task from sending its own best.
+        enough = [f for f, count in zip(_FLOORS, metrics["reaching"], strict=True) if count >= size]
+        candidates = totals.where(F.col("rarer") >= max(enough, default=1))
+        frequent = candidates.orderBy(F.desc("rarer"), "token")
         tokens = [row.token for row in frequent.limit(size - RESERVED).collect()]
         return cls(pa.array(tokens, pa.large_binary())), metrics["tokens"] or 0
 
