@@ -129,7 +129,7 @@ def save_table(frame: DataFrame, name: str, partition_by: Sequence[str] = ()) ->
     is_managed = table_exists(spark, name) and not table_layout(spark, name).is_external
     if not is_managed and Location(spark, folder).exists():
         writer = writer.option("path", folder)
-    writer.mode("overwrite").saveAsTable(name)
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").saveAsTable(name)
     _note_columns(spark, name)
 
 
@@ -208,9 +208,8 @@ def _note_columns(spark: SparkSession, name: str) -> None:
     """Write down the columns of a table that has no files from which they could be read."""
     layout = table_layout(spark, name)
     if not Location(spark, layout.location).has_data():
-        note = {
-            "columns": spark.table(name).schema.toDDL(), "partition_by": layout.partition_columns
-        }
+        columns = spark.table(name).schema.toDDL()
+        note = {"columns": columns, "partition_by": layout.partition_columns}
         _columns_file(spark, layout.location).write_bytes(json.dumps(note).encode())
 
 

@@ -134,6 +134,15 @@ def test_a_replaced_external_table_stays_in_its_folder(spark, table, folder):
     assert [row.key for row in spark.read.parquet(folder("data")).collect()] == ["new"]
 
 
+def test_a_replaced_table_loses_its_other_months_whatever_the_overwrite_mode(contrary_spark):
+    workspace = Workspace(contrary_spark)
+    for row in (trip("old", time="2011-01-01 00"), trip("new")):
+        workspace.reopen()
+        tables.save_table(trip_frame(contrary_spark, [row]), workspace.table("trips"), MONTH)
+    stored = tables.snapshot_table(contrary_spark, workspace.table("trips"))
+    assert [row.key for row in stored.collect()] == ["new"]
+
+
 @pytest.mark.parametrize("rows", [[], [trip("a", time="0012-03-04 07")]])
 def test_a_table_is_found_again_by_an_empty_catalog_also_after_it_has_moved(spark, rows):
     workspace = Workspace(spark)
