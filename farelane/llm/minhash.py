@@ -111,15 +111,15 @@ def distance(first: Column, second: Column) -> Column:
     return F.aggregate(F.zip_with(first, second, errors), F.lit(0), lambda total, n: total + n)
 
 
-def first_met_at(key: int, signature: np.ndarray, others: np.ndarray, limit: int) -> np.ndarray:
-    """Find the other signatures within ``limit`` that share no key of an earlier table.
+def first_met_at(keys: np.ndarray, differences: np.ndarray, limit: int) -> np.ndarray:
+    """Find the pairs within ``limit`` that share no key of an earlier table than the given one.
 
-    Close signatures share many keys; this picks one bucket to answer for each pair.
+    Close signatures share many keys; this picks one bucket to answer for each pair. A pair is
+    given as the exclusive or of its signatures.
     """
-    difference = others ^ signature
-    flags = (((difference & _LOWER_BITS) + _LOWER_BITS) | difference) & _TOP_BITS
-    errors = np.bitwise_count(flags)
+    carried = ((differences & _LOWER_BITS) + _LOWER_BITS) | differences
+    errors = np.bitwise_count(carried & _TOP_BITS)
     close = np.flatnonzero(errors.sum(axis=1) <= limit)
-    chunk, digit = divmod(key >> _KEY_BITS, DIGITS_PER_CHUNK)
-    not_sooner = (errors[close, :chunk] > 1).all(axis=1)
-    return close[not_sooner & ((digit == 0) | (errors[close, chunk] == 1))]
+    chunks, digits = np.divmod(keys[close] >> _KEY_BITS, DIGITS_PER_CHUNK)
+    not_sooner = (errors[close] <= 1).argmax(axis=1) == chunks
+    return close[not_sooner & ((digits == 0) | (errors[close, chunks] == 1))]

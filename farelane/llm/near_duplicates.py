@@ -8,9 +8,9 @@ full shingle sets.
 A bucket of thousands of near copies must not be expanded into pairs, so the work has three steps:
 
 1. Documents with equal shingle sets are represented by one of them.
-2. Each member of a bucket is tried against the bucket's first member, which connects most groups.
-3. Buckets that still span several groups are cut into bounded tiles, which try the pairs across
-   groups and return only the links that connect something new. So no connection is lost.
+2. Each member of a bucket is tried against the bucket's leader, which connects most groups.
+3. Buckets whose members still span several groups are cut into bounded tiles, which try the pairs
+   across groups and return only the links that connect something new. So no connection is lost.
 """
 
 import math
@@ -21,11 +21,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.llm import minhash
-from farelane.llm.arrays import bounded
+from farelane.llm.arrays import bounded, bounds_of, run_starts, spans_of, tally
 from farelane.llm.corpus import text_or_empty, without_ids
 from farelane.llm.minhash import Similarity
 from farelane.operators.graphs import connected_components
@@ -35,6 +35,10 @@ from farelane.workspace import materialize, materialize_measured
 
 # What a document counts for in a tile besides its shingles, which bounds the tile's rows as well.
 _ROW_SHINGLES = 1000
+# A bucket is crowded if a sample of one document in a hundred has more than ten of its members.
+_ONE_IN, _CROWD = 100, 10
+_PAIRS_AT_ONCE = 4096
+_TILE = ("key", "row", "column")
 _LINK_SCHEMA = "source bigint, target bigint"
 
 
@@ -56,15 +60,16 @@ def near_duplicate_groups(
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     signed = materialize(
         texts.mapInArrow(
-            partial(_sign, similarity), "doc_id bigint, n_shingles bigint, digest binary, signature array<bigint>"
+            partial(_sign, similarity),
+            "doc_id bigint, n_shingles bigint, digest binary, signature array<bigint>",
         )
     )
-    firsts = signed.where(F.col("digest").isNotNull()).groupBy("digest")
-    copied = Lookup(
-        firsts.agg(F.min("doc_id").alias("original"), F.count("*").alias("copies")).where("copies > 1"),
-        ["digest"],
-    )
+    original = F.when(F.count("*") > 1, F.min("doc_id")).alias("original")
+    copied = Lookup(signed.groupBy("digest").agg(original).dropna(), ["digest"])
     traced = copied.join(signed, "left").withColumn("original", F.coalesce("original", "doc_id"))
+    if not copied.is_broadcast:
+        # Every step would otherwise repeat the shuffle.
+        traced = materialize(traced)
     originals = traced.where(F.col("digest").isNotNull() & (F.col("original") == F.col("doc_id")))
 
     index = _Index(originals, texts, similarity, task_shingles)
@@ -77,7 +82,9 @@ def near_duplicate_groups(
     grouped = groups.join(traced, "left", names=["original", "group"])
     component = F.coalesce("group", "original")
     kept = component.eqNullSafe(F.col("doc_id"))
-    return grouped.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    return grouped.select(
+        "doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept")
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -86,26 +93,24 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 class _Index:
-    """The buckets that hold more than one signature, and the documents in them."""
+    """The buckets that hold more than one signature: each one's leader, and its other members."""
 
-    def __init__(self, signed: DataFrame, texts: DataFrame, similarity: Similarity, task_shingles: int):
+    def __init__(
+        self, signed: DataFrame, texts: DataFrame, similarity: Similarity, task_shingles: int
+    ):
         self._texts, self._similarity, self._task_shingles = texts, similarity, task_shingles
-        chunks = signed.select("doc_id", F.posexplode("signature").alias("number", "chunk"))
-        keys = F.explode(minhash.index_keys(F.col("number"), F.col("chunk"))).alias("key")
-        entries = chunks.select("doc_id", keys)
-        buckets = entries.groupBy("key").agg(
-            F.min("doc_id").alias("leader"), F.count("*").alias("size")
-        )
-        shared = Lookup(buckets.where("size > 1"), ["key"], weight="size")
-        self._members = materialize(shared.join(entries).drop("size"))
-        self._signed = Lookup(signed.select("doc_id", "n_shingles", "signature"), ["doc_id"])
+        self._signed = signed.select("doc_id", "n_shingles", "signature")
+        self._members = materialize(_bucket_members(self._signed))
 
     def links_to_leaders(self) -> DataFrame:
         """Try every member of a bucket against its leader: as many pairs as members, at most."""
-        pairs = self._members.select(F.col("doc_id").alias("source"), F.col("leader").alias("target"))
-        pairs = pairs.where("source != target").distinct()
-        for end in ("source", "target"):
-            pairs = self._signed.join(pairs, names=[end, f"{end}_size", f"{end}_signature"])
+        pairs = self._members.select("doc_id", "leader").distinct().toDF("source", "target")
+        sources, targets = (
+            self._signed.toDF(end, f"{end}_size", f"{end}_signature") for end in pairs.columns
+        )
+        # A document is a member of few buckets, but a leader can have any number of members.
+        leaders = targets.join(pairs.groupBy("target").count(), "target")
+        pairs = Lookup(leaders, ["target"], weight="count").join(pairs.join(sources, "source"))
         apart = minhash.distance(F.col("source_signature"), F.col("target_signature"))
         close, metrics = materialize_measured(
             pairs.where(apart <= self._similarity.max_distance).select(
@@ -126,11 +131,10 @@ class _Index:
         Tiles are screened by signature first, so that only documents with a close partner in
         another group have their text fetched.
         """
-        keys, tiles, similarity = ["key", "row", "column"], self._tiles(groups), self._similarity
-        suspects = tiles.groupBy(keys).applyInArrow(
-            lambda tile: _screen(similarity, tile), tiles.schema
-        )
-        fetched = self._with_texts(suspects).groupBy(keys)
+        tiles, similarity = self._tiles(groups), self._similarity
+        in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "slice")
+        suspects = in_order.mapInArrow(partial(_screen, similarity), tiles.schema)
+        fetched = self._with_texts(suspects).groupBy(*_TILE)
         return fetched.applyInArrow(lambda tile: _span(similarity, tile), _LINK_SCHEMA)
 
     def _tiles(self, groups: Lookup) -> DataFrame:
@@ -140,9 +144,8 @@ class _Index:
         """
         group = F.coalesce("group", "doc_id")
         members = groups.join(self._members.drop("leader"), "left").withColumn("group", group)
-        sizes = Lookup(self._signed.frame.drop("signature"), ["doc_id"])
         loads = (
-            sizes.join(members)
+            members.join(self._signed, "doc_id")
             .groupBy("key", "group")
             .agg(F.sum(F.col("n_shingles") + _ROW_SHINGLES).alias("load"))
         )
@@ -155,10 +158,11 @@ class _Index:
 
         spread, mixed = F.xxhash64("doc_id"), F.col("mixed_slices")
         in_largest = F.col("group") == F.col("largest")
-        own = F.when(in_largest, mixed + F.pmod(spread, "own_slices")).otherwise(F.pmod(spread, mixed))
+        beyond_mixed = mixed + F.pmod(spread, "own_slices")
+        own = F.when(in_largest, beyond_mixed).otherwise(F.pmod(spread, mixed))
         partners = F.when(in_largest, mixed).otherwise(mixed + F.col("own_slices"))
         return (
-            self._signed.join(placed)
+            placed.join(self._signed, "doc_id")
             .select("*", own.alias("slice"), _each_below(partners).alias("partner"))
             .select(
                 "key",
@@ -172,6 +176,26 @@ class _Index:
         return Lookup(wanted, ["doc_id"]).join(self._texts)
 
 
+def _bucket_members(signed: DataFrame) -> DataFrame:
+    """Return the ``key``, ``doc_id`` and ``leader`` of every entry in a bucket but its leader's.
+
+    Any member can lead. A bucket that stands out in a sample of the documents takes its leader from
+    there, and is never gathered in one task.
+    """
+
+    def entries(rows: DataFrame) -> DataFrame:
+        chunks = rows.select("doc_id", F.posexplode("signature").alias("number", "chunk"))
+        keys = minhash.index_keys(F.col("number"), F.col("chunk"))
+        return chunks.select("doc_id", F.explode(keys).alias("key"))
+
+    sampled = entries(signed.where(F.xxhash64("doc_id") % _ONE_IN == 0)).groupBy("key")
+    leaders = sampled.agg(F.when(F.count("*") > _CROWD, F.min("doc_id")).alias("leader"))
+    marked = Lookup(leaders.dropna(), ["key"]).join(entries(signed), "left")
+    spread = F.when(F.col("leader").isNotNull(), F.col("doc_id"))
+    leader = F.coalesce("leader", F.min("doc_id").over(Window.partitionBy("key", spread)))
+    return marked.withColumn("leader", leader).where("doc_id != leader")
+
+
 def _sign(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Describe each shingle set. Rows that can have no links get no digest."""
     for batch in bounded(batches):
@@ -201,38 +225,66 @@ def _confirm(similarity: Similarity, pairs: pa.Table, texts: pa.Table) -> pa.Tab
     return pairs.select(["source", "target"]).filter(pa.array(verdicts, pa.bool_()))
 
 
-def _screen(similarity: Similarity, tile: pa.Table) -> pa.Table:
-    """Keep the members that have a close signature in another group."""
-    suspect = np.zeros(len(tile), bool)
-    for member, partners in _close_pairs(similarity, tile):
-        suspect[member] = suspect[partners] = True
-    return tile.filter(suspect)
+def _screen(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the members that have a close signature in another group of their tile."""
+    for tiles in _whole_tiles(batches):
+        suspect = np.zeros(len(tiles), bool)
+        for pairs in _close_pairs(similarity, tiles):
+            suspect[pairs] = True
+        yield from tiles.filter(suspect).to_batches()
 
 
 def _span(similarity: Similarity, tile: pa.Table) -> pa.Table:
     """Return a spanning forest of the links between the tile's groups."""
+    tile = tile.sort_by("slice")
     sets, groups, links = _sets(similarity, tile), tile["group"].to_numpy().copy(), []
-    for member, partners in _close_pairs(similarity, tile):
-        for partner in partners[groups[partners] != groups[member]].tolist():
-            ends = groups[member], groups[partner]
-            if ends[0] != ends[1] and similarity.holds(sets[member], sets[partner]):
+    for pairs in _close_pairs(similarity, tile):
+        for first, second in pairs[:, groups[pairs[0]] != groups[pairs[1]]].T.tolist():
+            ends = groups[first], groups[second]
+            if ends[0] != ends[1] and similarity.holds(sets[first], sets[second]):
                 links.append(ends)
                 groups[groups == ends[1]] = ends[0]
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["source", "target"])
 
 
-def _close_pairs(similarity: Similarity, tile: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
-    """Yield each member of one slice with its close partners of other groups in the other."""
-    key, row, column = (tile[name][0].as_py() for name in ("key", "row", "column"))
-    slices, groups = tile["slice"].to_numpy(), tile["group"].to_numpy()
-    signatures = tile["signature"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    few, many = sorted((np.flatnonzero(slices == side) for side in (row, column)), key=len)
-    others, limit = signatures[many], similarity.max_distance
-    for member in few.tolist():
-        partners = many[minhash.first_met_at(key, signatures[member], others, limit)]
-        partners = partners[(groups[partners] != groups[member]) & ((row != column) | (partners < member))]
-        if len(partners):
-            yield member, partners
+def _close_pairs(similarity: Similarity, tiles: pa.Table) -> Iterator[np.ndarray]:
+    """Yield, a few at a time, the pairs of rows from different groups that each tile answers for.
+
+    Rows are ordered by tile and slice, so a row's partners are a run at the end of its tile.
+    """
+    keys, rows, slices, groups = (tiles[n].to_numpy() for n in ("key", "row", "slice", "group"))
+    signatures = tiles["signature"].combine_chunks().flatten().to_numpy()
+    signatures = signatures.reshape(-1, similarity.chunks)
+    starts = _tile_starts(tiles)
+    sizes = np.diff(starts, append=len(tiles))
+    stops, in_columns = starts + sizes, bounds_of(slices == tiles["column"].to_numpy())
+    column_starts = np.repeat(stops - (in_columns[stops] - in_columns[starts]), sizes)
+    firsts = np.maximum(column_starts, np.arange(len(tiles)) + 1)
+    counts = np.where(slices == rows, np.repeat(stops, sizes) - firsts, 0)
+
+    for span in spans_of(counts, _PAIRS_AT_ONCE):
+        own = np.repeat(np.arange(span.start, span.stop), counts[span])
+        shifts = np.repeat(firsts[span] - bounds_of(counts[span])[:-1], counts[span])
+        pairs = np.stack([own, np.arange(len(own)) + shifts])
+        pairs = pairs[:, groups[pairs[0]] != groups[pairs[1]]]
+        differences = signatures[pairs[0]] ^ signatures[pairs[1]]
+        yield pairs[:, minhash.first_met_at(keys[pairs[0]], differences, similarity.max_distance)]
+
+
+def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut ordered batches anew, between tiles."""
+    unfinished: list[pa.RecordBatch] = []
+    for batch in batches:
+        tiles = pa.Table.from_batches([*unfinished, batch])
+        last = _tile_starts(tiles)[-1]
+        unfinished = tiles[last:].to_batches()
+        yield tiles[:last]
+    if unfinished:
+        yield pa.Table.from_batches(unfinished)
+
+
+def _tile_starts(tiles: pa.Table) -> np.ndarray:
+    return tally(np.concatenate([run_starts(tiles[name].to_numpy()) for name in _TILE]))[0]
 
 
 def _sets(similarity: Similarity, rows: pa.Table) -> list[np.ndarray]:
@@ -242,7 +294,9 @@ def _sets(similarity: Similarity, rows: pa.Table) -> list[np.ndarray]:
 def _groups(links: DataFrame) -> Lookup:
     """Name the ``group`` of every linked ``doc_id`` after its smallest member."""
     members = connected_components(links)
-    names = members.groupBy("component").agg(F.min("node").alias("group"), F.count("*").alias("size"))
+    names = members.groupBy("component").agg(
+        F.min("node").alias("group"), F.count("*").alias("size")
+    )
     named = Lookup(names, ["component"], weight="size").join(members)
     return Lookup(named.select(F.col("node").alias("doc_id"), "group"), ["doc_id"])
 

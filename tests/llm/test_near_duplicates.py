@@ -24,14 +24,18 @@ def groups_by_brute_force(texts):
         for shingle in sets[doc_id]:
             holders[shingle].append(doc_id)
     group = {doc_id: doc_id for doc_id in sets}
-    for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
+    for a, b in {
+        pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)
+    }:
         if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
             kept, merged = sorted([group[a], group[b]])
             group = {doc_id: kept if own == merged else own for doc_id, own in group.items()}
     return [(n, len(sets[n]), group[n], group[n] == n) for n in sets]
 
 
-@pytest.mark.parametrize(("session", "task_shingles"), [("spark", 10**6), ("contrary_spark", 20_000)])
+@pytest.mark.parametrize(
+    ("session", "task_shingles"), [("spark", 10**6), ("contrary_spark", 20_000)]
+)
 def test_chains_clouds_and_borderline_pairs_equal_brute_force(request, session, task_shingles):
     stream = prose("chain", 400).split()
     texts = [
@@ -50,6 +54,12 @@ def test_chains_clouds_and_borderline_pairs_equal_brute_force(request, session,
     assert sorted(map(tuple, found)) == groups_by_brute_force(dict(enumerate(texts)))
 
 
+def test_thousands_of_near_copies_form_one_group(spark):
+    texts = [f"{prose(1, 60)} tail{n}" for n in range(3000)]
+    groups = near_duplicate_groups(text_frame(spark, [*texts, prose(2, 60)]).coalesce(2))
+    assert dict(groups.groupBy("component_id").count().collect()) == {0: 3000, 3000: 1}
+
+
 def test_signatures_within_the_distance_share_a_key_and_meet_in_exactly_one_bucket(spark):
     rng, similarity = np.random.default_rng(5), Similarity()
     base = rng.integers(0, 2**60, similarity.chunks)
@@ -64,11 +74,13 @@ def test_signatures_within_the_distance_share_a_key_and_meet_in_exactly_one_buck
 
     rows = [(base.tolist(), other.tolist()) for other in pairs]
     frame = small_frame(spark, rows, "a array<bigint>, b array<bigint>")
-    found = frame.select(minhash.distance(frame.a, frame.b), F.array_intersect(keys("a"), keys("b")))
+    found = frame.select(
+        minhash.distance(frame.a, frame.b), F.array_intersect(keys("a"), keys("b"))
+    )
     for other, (distance, shared) in zip(pairs, found.collect(), strict=True):
         assert distance == (0 if other is base else similarity.max_distance)
-        meetings = [minhash.first_met_at(key, base, other[None], distance) for key in shared]
-        assert sum(map(len, meetings)) == 1
+        differences = np.tile(base ^ other, (len(shared), 1))
+        assert len(minhash.first_met_at(np.array(shared), differences, distance)) == 1
 
 
 def test_signature_distances_follow_the_binomial_law_at_the_threshold():
