@@ -8,14 +8,12 @@ Most windows of words are unique, and grouping them all would shuffle many times
    are grouped, by a 128-bit hash of their words, which exposes the sketch's false alarms.
 3. Each block cuts out the words under its remaining windows.
 
-The sketch is as wide as the corpus is long, so it filters equally well at any size. No machine
-holds it: blocks send their non-zero cells only, and each range of cells is merged in its own task.
-The texts are shuffled once, and all three passes read that shuffle.
+The sketch is as wide as the corpus is long, so it filters equally well at any size. The texts are
+shuffled once, and all three passes read that shuffle.
 """
 
 import math
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,20 +28,13 @@ from farelane.llm.arrays import (
     Words,
     binary_array,
     bounds_of,
-    compress,
-    expand,
-    run_starts,
-    tally,
     text_bytes,
     window_hashes,
 )
 from farelane.llm.corpus import text_or_empty
+from farelane.llm.count_min import SKETCH_SCHEMA, CountMin
 from farelane.shipping import ship_library
 
-# A cell's place in its range, and whether the block alone has counted it twice.
-_CELL_TYPES = ("<u4", "u1")
-_RANGE_BITS = 25
-
 
 def remove_repeated_windows(
     docs: DataFrame,
@@ -71,20 +62,18 @@ def remove_repeated_windows(
         raise ValueError("window and depth must be at least 1")
     ship_library(docs.sparkSession)
     size = docs.agg(F.sum(F.octet_length(text_or_empty()) + ROW_BYTES)).first()[0] or 1
-    passes = _Passes(window, depth, math.ceil(size * cells_per_byte))
+    sketch = CountMin(depth, math.ceil(size * cells_per_byte), math.ceil(size / block_bytes))
+    passes = _Passes(window, sketch)
 
     kept = docs.drop("n_words", "n_removed")
     names = ["text" if name == "text" else f"column_{i}" for i, name in enumerate(kept.columns)]
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(size / block_bytes)))
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(sketch.sources))
     dealt = kept.select("*", block).toDF(*names, "block")
     blocks = dealt.groupBy("block")
 
-    sketches = blocks.applyInArrow(
-        lambda rows: passes.sketch(rows), "cell_range bigint, block bigint, cells binary"
-    )
-    estimates = sketches.groupBy("cell_range").applyInArrow(
-        _merge_range, "cell_range bigint, block bigint, reached binary"
-    )
+    sketches = blocks.applyInArrow(lambda rows: passes.count(rows), SKETCH_SCHEMA)
+    # Both later passes read this shuffle, so the sketches are merged only once.
+    estimates = sketch.merge(sketches).withColumnRenamed("source", "block").repartition("block")
 
     suspects = blocks.cogroup(estimates.groupBy("block")).applyInArrow(
         lambda rows, answers: passes.suspects(rows, answers),
@@ -109,27 +98,17 @@ class _Passes:
     """What each pass does to one block of documents. None depends on the order of its rows."""
 
     window: int
-    depth: int
-    width: int
+    sketch: CountMin
 
-    def sketch(self, docs: pa.Table) -> pa.Table:
-        """Return the block's non-zero counters, which stop at two, for each range of cells."""
+    def count(self, docs: pa.Table) -> pa.Table:
+        """Return the block's own sketch of its windows."""
         _, hashes = self._windows(Words.of(docs["text"]))
-        cells, counts = tally(self._cells(hashes))
-        spans = _range_spans(cells)
-        places = cells & ((1 << _RANGE_BITS) - 1)
-        packed = [compress(_CELL_TYPES, places[span], counts[span] > 1) for span in spans]
-        columns = {
-            "cell_range": cells[[span.start for span in spans]] >> _RANGE_BITS,
-            "block": pa.repeat(docs["block"][0], len(spans)),
-            "cells": pa.array(packed, pa.binary()),
-        }
-        return pa.table(columns)
+        return self.sketch.sketch(docs["block"][0].as_py(), hashes)
 
     def suspects(self, docs: pa.Table, estimates: pa.Table) -> pa.Table:
         """Count, within the block, the windows that the merged sketch takes to be repeated."""
         _, hashes = self._windows(Words.of(docs["text"]))
-        high, low = hashes[:, self._estimated_repeated(hashes, estimates)].astype(np.int64)
+        high, low = hashes[:, self.sketch.estimated_repeated(hashes, estimates)].astype(np.int64)
         windows = pa.table(
             {"high": high, "low": low, "block": pa.repeat(docs["block"][0], len(low))}
         )
@@ -141,7 +120,7 @@ class _Passes:
         words = Words.of(docs["text"])
         starts, hashes = self._windows(words)
         is_estimate = verdicts["cell_range"].is_valid()
-        suspect = self._estimated_repeated(hashes, verdicts.filter(is_estimate))
+        suspect = self.sketch.estimated_repeated(hashes, verdicts.filter(is_estimate))
         alarms = verdicts.filter(pc.invert(is_estimate))
         unique = np.stack([alarms["high"].to_numpy(), alarms["low"].to_numpy()])
         cleared = pc.is_in(_as_keys(hashes[:, suspect]), _as_keys(unique))
@@ -165,41 +144,6 @@ class _Passes:
         starts = np.flatnonzero(np.arange(len(limits)) + self.window <= limits)
         return starts, window_hashes(words.hashes(lanes=2), self.window).take(starts, axis=1)
 
-    def _cells(self, hashes: np.ndarray) -> np.ndarray:
-        """Return each window's cell in the first row of the sketch, then in the second, and on."""
-        rows, width = np.arange(self.depth, dtype=np.uint64)[:, None], np.uint64(self.width)
-        return ((hashes[0] + rows * hashes[1]) % width + rows * width).view(np.int64).ravel()
-
-    def _estimated_repeated(self, hashes: np.ndarray, estimates: pa.Table) -> np.ndarray:
-        """Tell for each window whether the least of its merged counters is two."""
-        cells = self._cells(hashes)
-        order = np.argsort(cells)
-        firsts = run_starts(cells[order])
-        distinct = cells[order[firsts]]
-        answers = np.zeros(len(distinct), bool)
-        bitmaps = estimates.sort_by("cell_range")["reached"].to_pylist()
-        for span, bitmap in zip(_range_spans(distinct), bitmaps, strict=True):
-            answers[span] = np.unpackbits(np.frombuffer(bitmap, np.uint8))[: span.stop - span.start]
-        reached = np.empty(len(cells), bool)
-        reached[order] = np.repeat(answers, np.diff(firsts, append=len(cells)))
-        return reached.reshape(self.depth, -1).all(axis=0)
-
-
-def _merge_range(sketches: pa.Table) -> pa.Table:
-    """Add up the blocks' counters in one range, and tell each block which of its own reach two."""
-    counters, asked = np.zeros(1 << _RANGE_BITS, np.uint8), []
-    for cells in sketches["cells"].to_pylist():
-        places, twice = expand(_CELL_TYPES, cells)
-        counters[places] = np.minimum(counters[places] + 1 + twice, 2)
-        asked.append(places.astype(np.int32))
-    bitmaps = [np.packbits(counters[places] == 2).tobytes() for places in asked]
-    return sketches.drop_columns("cells").append_column("reached", pa.array(bitmaps, pa.binary()))
-
-
-def _range_spans(cells: np.ndarray) -> list[slice]:
-    """Cut ascending cells where their range changes."""
-    return [slice(*ends) for ends in pairwise([*run_starts(cells >> _RANGE_BITS), len(cells)])]
-
 
 def _as_keys(hashes: np.ndarray) -> pa.Array:
     return binary_array(hashes.T.flatten(), np.arange(0, hashes.size + 1, 2))

@@ -1,10 +1,15 @@
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from farelane.llm import queries
+from farelane.llm.count_min import CountMin
 from farelane.llm.substrings import remove_repeated_windows
+from farelane.shipping import ship_library
 from tests.builders import read_dataset
 from tests.comparing import final_plan
 from tests.llm.builders import ODD_TEXTS, prose, text_frame, with_strays, words
@@ -33,6 +38,24 @@ def test_the_result_is_exact_however_crowded_or_wide_the_sketch(contrary_spark,
     assert [row.text for row in rows[: len(ODD_TEXTS)]] == ODD_TEXTS
 
 
+@pytest.mark.parametrize("team_bits", [1, 10])
+def test_sketches_merged_in_any_number_of_levels_equal_one_dense_sketch(spark, team_bits):
+    rng, sketch = np.random.default_rng(3), CountMin(2, 1000, sources=7, team_bits=team_bits)
+    items = rng.integers(0, 2**63, (2, 3000), np.uint64)
+    sources = [items[:, rng.integers(0, 3000, 30 * n)] for n in range(sketch.sources)]
+    messages = pa.concat_tables([sketch.sketch(n, own) for n, own in enumerate(sources)])
+    ship_library(spark)
+    answers = sketch.merge(spark.createDataFrame(messages)).toArrow()
+    found = [
+        sketch.estimated_repeated(own, answers.filter(pc.field("source") == n))
+        for n, own in enumerate(sources)
+    ]
+    first, second = np.hstack(sources)
+    rows = [(hashes % 1000).astype(int) for hashes in (first, first + second)]
+    estimates = np.min([np.bincount(cells)[cells] for cells in rows], axis=0)
+    assert np.array_equal(np.concatenate(found), estimates > 1)
+
+
 def test_layout_other_columns_and_repeated_rows(spark):
     texts = [" keep\n\na b\tc  this ", "a b c", "x y z", "x y z", "p q", "r"]
     docs = with_strays(text_frame(spark, texts, [None, 1, 2, 2, 3, 4]), "block", "n_words", "a.b")
