@@ -7,9 +7,10 @@ vector's score is the sum of its entries in all lists.
    that every true result reaches.
 2. A sum of m entries reaches the bar only if one of them reaches a m-th of it. That cutoff is sent
    to all lists, which return the entries at or above it.
-3. Vectors whose upper bound still reaches the bar have their missing entries resolved.
+3. The vectors so found have their other entries looked up. Those that reach the bar are ranked.
 
-Lists are never stored: a task works out its part for a block of queries and a block of vectors.
+Lists are never stored. A task works out its stretch of all lists, for a block of queries and a
+block of vectors. So the lookups are local, and only a few rows for each query are shuffled.
 """
 
 import math
@@ -19,17 +20,18 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from farelane.operators.joins import Lookup
 from farelane.shipping import ship_library
-from farelane.workspace import materialize
+from farelane.workspace import materialize_measured
 
 # With squared norms below this, no sum of products can leave 64 bits.
 _MAX_SQUARED_NORM = float(1 << 61)
 _EXACT_IN_DOUBLES = 1 << 53
-_NO_BAR = -(1 << 62)
+# A bar is a score, and the id of the vector that holds it and wins ties against greater ids.
+_NO_BAR = {"bar": -(1 << 62), "holder": 0}
 _QUERIES_AT_ONCE = 64
 _ENTRY_SCHEMA = "query_id bigint, vec_id bigint, score bigint"
 
@@ -73,42 +75,23 @@ def top_k(
     if k < 1 or slices < 1:
         raise ValueError("k and slices must be at least 1")
     ship_library(vectors.sparkSession)
-    asked = Lookup(_usable(queries).toDF("query_id", "query"), ["query_id"])
-    stored = Lookup(_first_copies(_usable(vectors), k + 1), ["vec_id"])
-    blocks = (math.ceil(asked.row_count / query_block), math.ceil(stored.row_count / vector_block))
-    scan = partial(_scan_lists, stored.frame, slices, *(max(count, 1) for count in blocks))
-
-    def resolved(pairs: DataFrame) -> DataFrame:
-        both = stored.join(asked.join(pairs.select("query_id", "vec_id")))
-        return both.select("query_id", "vec_id", _inner_product("query", "vector").alias("score"))
-
-    head_length = max(head_length, k + 1)
-    heads = _best(scan(asked.frame, partial(_list_heads, head_length)), head_length * slices)
-    nominees = materialize(heads.select("query_id", "vec_id").distinct())
-    kth = _best(resolved(nominees), k).where(F.col("rank") == k)
-    bars = Lookup(
-        kth.select("query_id", F.col("score").alias("bar"), F.col("vec_id").alias("holder")),
-        ["query_id"],
-    )
-
-    def with_bars(rows: DataFrame) -> DataFrame:
-        return bars.join(rows, "left").fillna({"bar": _NO_BAR, "holder": 0})
-
-    entries = scan(with_bars(asked.frame), partial(_reaching_cutoff, slices))
-    seen = materialize(
-        entries.groupBy("query_id", "vec_id").agg(
-            F.sum("score").alias("score"), (slices - F.count("*")).alias("missing")
-        )
-    )
-
-    needed = F.col("bar") + (F.col("vec_id") > F.col("holder")).cast("bigint")
-    below_cutoff = F.call_function("div", needed - 1 - F.pmod(needed - 1, slices), F.lit(slices))
-    hopeful = with_bars(seen.where(F.col("missing") > 0)).where(
-        F.col("score") + F.col("missing") * below_cutoff >= needed
-    )
-    complete = seen.where(F.col("missing") == 0).drop("missing")
-    best = _best(complete.unionByName(resolved(hopeful)), k)
-    return best.select("query_id", "rank", "vec_id", "score")
+    asked, query_blocks = _stored(_usable(queries).toDF("query_id", "query"), query_block)
+    stored, vector_blocks = _stored(_first_copies(_usable(vectors), k + 1), vector_block)
+    scan = partial(_scan_lists, stored, slices, query_blocks, vector_blocks)
+
+    unbarred = asked.withColumns({name: F.lit(value) for name, value in _NO_BAR.items()})
+    nominees = scan(unbarred, partial(_list_heads, max(head_length, k + 1)))
+    kth = _best(nominees, k).where(F.col("rank") == k).select("query_id", "score", "vec_id")
+    bars = Lookup(kth.toDF("query_id", "bar", "holder"), ["query_id"])
+
+    contenders = scan(bars.join(asked, "left").fillna(_NO_BAR), partial(_reaching_cutoff, slices))
+    return _best(contenders, k).select("query_id", "rank", "vec_id", "score")
+
+
+def _stored(rows: DataFrame, block_size: int) -> tuple[DataFrame, int]:
+    """Materialize rows, and say how many blocks they need."""
+    rows, metrics = materialize_measured(rows, rows=F.count("*"))
+    return rows, max(math.ceil(metrics["rows"] / block_size), 1)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -132,11 +115,6 @@ def _best(entries: DataFrame, count: int) -> DataFrame:
     return entries.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
 
 
-def _inner_product(first: str, second: str) -> Column:
-    products = F.zip_with(first, second, lambda a, b: F.coalesce(a * b, F.lit(0)))
-    return F.aggregate(products, F.lit(0).cast("bigint"), lambda total, product: total + product)
-
-
 def _scan_lists(
     vectors: DataFrame,
     slices: int,
@@ -145,50 +123,41 @@ def _scan_lists(
     queries: DataFrame,
     select: _Selector,
 ) -> DataFrame:
-    """Bring every block of queries to every block of vectors, by slice, and pick entries."""
+    """Bring every block of queries to every block of vectors, and score what the lists yield."""
 
-    def tiled(rows: DataFrame, column: str, query_block: Column, vector_block: Column) -> DataFrame:
-        sliced = rows.withColumn("slice", _each_of(slices))
-        own_part = F.filter(column, lambda _, place: place % slices == F.col("slice"))
-        return (
-            sliced.withColumn(column, own_part)
-            .withColumn("query_block", query_block)
-            .withColumn("vector_block", vector_block)
-        )
+    def tiled(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
+        dealt = rows.withColumn(own, F.pmod(F.xxhash64(key), F.lit(counts[own])).cast("int"))
+        everywhere = F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1)))
+        return dealt.withColumn(other, everywhere).groupBy(*counts)
 
     def scan(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        return _scan_tile(asked, stored, select)
-
-    tile = ["query_block", "vector_block", "slice"]
-    left = tiled(queries, "query", _one_of(query_blocks, "query_id"), _each_of(vector_blocks))
-    right = tiled(vectors, "vector", _each_of(query_blocks), _one_of(vector_blocks, "vec_id"))
-    return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(scan, _ENTRY_SCHEMA)
-
-
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
+        return _scan_tile(asked, stored.sort_by("vec_id"), slices, select)
 
-def _one_of(count: int, key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
+    counts = {"query_block": query_blocks, "vector_block": vector_blocks}
+    left = tiled(queries, "query_id", "query_block", "vector_block")
+    right = tiled(vectors, "vec_id", "vector_block", "query_block")
+    return left.cogroup(right).applyInArrow(scan, _ENTRY_SCHEMA)
 
 
-def _scan_tile(asked: pa.Table, stored: pa.Table, select: _Selector) -> pa.Table:
-    stored = stored.sort_by("vec_id")
-    query_ids, vec_ids = asked["query_id"].to_numpy(), stored["vec_id"].to_numpy()
+def _scan_tile(asked: pa.Table, stored: pa.Table, slices: int, select: _Selector) -> pa.Table:
+    """Resolve the vectors that any list selects, and return those that reach the bar."""
+    query_ids, bars, holders = (asked[name].to_numpy() for name in ("query_id", *_NO_BAR))
+    vec_ids = stored["vec_id"].to_numpy()
     left, right = _matrix(asked["query"]), _matrix(stored["vector"])
     width = min(left.shape[1], right.shape[1])
-    left, right = left[:, :width], right[:, :width].T
     if int(abs(left).max(initial=0)) * int(abs(right).max(initial=0)) * width < _EXACT_IN_DOUBLES:
         left, right = left.astype(np.float64), right.astype(np.float64)
+    parts = [slice(width * n // slices, width * (n + 1) // slices) for n in range(slices)]
 
     found = [np.empty((3, 0), np.int64)]
     for first in range(0, len(asked) if len(stored) else 0, _QUERIES_AT_ONCE):
         span = slice(first, first + _QUERIES_AT_ONCE)
-        scores = (left[span] @ right).astype(np.int64)
-        rows, columns = np.nonzero(select(scores, asked[span], vec_ids))
-        entries = np.stack([query_ids[span][rows], vec_ids[columns], scores[rows, columns]])
-        found.append(entries[:, entries[0] != entries[1]])
+        lists = [(left[span, part] @ right[:, part].T).astype(np.int64) for part in parts]
+        rows, columns = np.any([select(own, asked[span], vec_ids) for own in lists], 0).nonzero()
+        scores, ids = sum(own[rows, columns] for own in lists), vec_ids[columns]
+        rows += first
+        reaching = (scores >= bars[rows] + (ids > holders[rows])) & (ids != query_ids[rows])
+        found.append(np.stack([query_ids[rows], ids, scores])[:, reaching])
     return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
 
 
