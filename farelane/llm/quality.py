@@ -7,7 +7,7 @@ from farelane.llm.corpus import without_ids
 from farelane.llm.kneser_ney import TrigramModel
 from farelane.operators.joins import Lookup
 from farelane.operators.ordering import exact_percentiles
-from farelane.workspace import materialize
+from farelane.workspace import freeing_shuffles, materialize
 
 # Log perplexities are counted to this many decimal places when quantiles are taken.
 _DECIMALS = 3
@@ -30,7 +30,8 @@ def judge_quality(
     other columns are ignored and no rows give no rows. Without any trusted text, all texts are
     equally likely and are kept.
     """
-    scored = materialize(TrigramModel.train(trusted, cross_fit=True).perplexities(docs))
+    with freeing_shuffles(docs.sparkSession):
+        scored = materialize(TrigramModel.train(trusted, cross_fit=True).perplexities(docs))
     # Unlike the language itself, this key is never null.
     keyed = scored.withColumn("language", F.to_json(F.array("lang")))
     texts = keyed.where("n_tokens > 0").select("language", "perplexity").distinct()
@@ -48,5 +49,5 @@ def judge_quality(
 
 
 def drop_low_quality(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Keep, with all their columns, the documents whose id :func:`judge_quality` does not reject."""
+    """Keep, with all their columns, the documents whose id is not rejected."""
     return without_ids(docs, judge_quality(docs, trusted).where(~F.col("kept")))
