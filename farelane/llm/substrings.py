@@ -9,7 +9,8 @@ Most windows of words are unique, and grouping them all would shuffle many times
 3. Each block cuts out the words under its remaining windows.
 
 The sketch is as wide as the corpus is long, so it filters equally well at any size. The texts are
-shuffled once, and all three passes read that shuffle.
+shuffled once, and all three passes read that shuffle. A row whose copies would overflow a block is
+cut where it lies, and only one witness of its text joins the blocks.
 """
 
 import math
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farelane.frames import stacked
 from farelane.llm.arrays import (
     ROW_BYTES,
     SLICE_BYTES,
@@ -33,7 +35,10 @@ from farelane.llm.arrays import (
 )
 from farelane.llm.corpus import text_or_empty
 from farelane.llm.count_min import SKETCH_SCHEMA, CountMin
+from farelane.llm.repeats import repeated_values
+from farelane.llm.winnowing import BETWEEN_WORDS
 from farelane.shipping import ship_library
+from farelane.workspace import materialize_measured
 
 
 def remove_repeated_windows(
@@ -61,14 +66,43 @@ def remove_repeated_windows(
     if window < 1 or depth < 1:
         raise ValueError("window and depth must be at least 1")
     ship_library(docs.sparkSession)
-    size = docs.agg(F.sum(F.octet_length(text_or_empty()) + ROW_BYTES)).first()[0] or 1
-    sketch = CountMin(depth, math.ceil(size * cells_per_byte), math.ceil(size / block_bytes))
-    passes = _Passes(window, sketch)
-
     kept = docs.drop("n_words", "n_removed")
     names = ["text" if name == "text" else f"column_{i}" for i, name in enumerate(kept.columns)]
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(sketch.sources))
-    dealt = kept.select("*", block).toDF(*names, "block")
+    rows = kept.select("*", F.xxhash64("doc_id", "text")).toDF(*names, "lot")
+
+    row_bytes = (F.octet_length(text_or_empty()) + ROW_BYTES).alias("bytes")
+    sizes, metrics = materialize_measured(rows.select("lot", row_bytes), size=F.sum("bytes"))
+    size = metrics["size"] or 1
+    sketch = CountMin(depth, math.ceil(size * cells_per_byte), math.ceil(size / block_bytes))
+
+    floods = repeated_values(sizes, "lot", F.col("bytes"), block_bytes)
+    if floods.row_count:
+        copies = floods.join(rows, "semi")
+        witnesses = copies.select("lot", "text", F.lit(True).alias("witness")).distinct()
+        judged = _cut_in_blocks(stacked(floods.join(rows, "anti"), witnesses), window, sketch)
+        cut = stacked(judged.where(F.col("witness").isNull()), _cut_copies(copies, window))
+    else:
+        cut = _cut_in_blocks(rows, window, sketch)
+    return cut.select(*names, "n_words", "n_removed").toDF(*kept.columns, "n_words", "n_removed")
+
+
+def _cut_copies(copies: DataFrame, window: int) -> DataFrame:
+    """Every window of a repeated text is repeated, so one that has a window loses all words."""
+    words = F.array_remove(F.split(text_or_empty(), BETWEEN_WORDS), "")
+    has_window = F.col("n_words") >= window
+    indent = F.regexp_extract("text", rf"\A{BETWEEN_WORDS}*", 0)
+    return copies.withColumn("n_words", F.size(words).cast("bigint")).withColumns(
+        {
+            "n_removed": F.when(has_window, F.col("n_words")).otherwise(0),
+            "text": F.when(has_window, indent).otherwise(F.col("text")),
+        }
+    )
+
+
+def _cut_in_blocks(docs: DataFrame, window: int, sketch: CountMin) -> DataFrame:
+    """Deal the documents into blocks by their ``lot``, and make the three passes."""
+    passes = _Passes(window, sketch)
+    dealt = docs.withColumn("block", F.pmod("lot", F.lit(sketch.sources))).drop("lot")
     blocks = dealt.groupBy("block")
 
     sketches = blocks.applyInArrow(lambda rows: passes.count(rows), SKETCH_SCHEMA)
@@ -77,7 +111,7 @@ def remove_repeated_windows(
 
     suspects = blocks.cogroup(estimates.groupBy("block")).applyInArrow(
         lambda rows, answers: passes.suspects(rows, answers),
-        "high bigint, low bigint, block bigint, count bigint"
+        "high bigint, low bigint, block bigint, count bigint",
     )
     false_alarms = (
         suspects.groupBy("high", "low")
@@ -87,10 +121,9 @@ def remove_repeated_windows(
 
     verdicts = estimates.unionByName(false_alarms, allowMissingColumns=True)
     schema = StructType(dealt.schema.fields[:-1]).add("n_words", "long").add("n_removed", "long")
-    cut = blocks.cogroup(verdicts.groupBy("block")).applyInArrow(
+    return blocks.cogroup(verdicts.groupBy("block")).applyInArrow(
         lambda rows, answers: passes.cut(rows, answers), schema
     )
-    return cut.toDF(*kept.columns, "n_words", "n_removed")
 
 
 @dataclass(frozen=True)

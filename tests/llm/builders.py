@@ -3,7 +3,12 @@
 import random
 import re
 
+import duckdb
+from pyspark.sql import functions as F
+
 from farelane.frames import small_frame
+from farelane.sources.archive import dataset_path
+from farelane.statements import statement_for
 
 # Null, empty and blank texts, unusual white space, and characters of every UTF-8 length.
 ODD_TEXTS = [
@@ -42,3 +47,17 @@ def text_frame(spark, texts, ids=None):
 def with_strays(frame, *names):
     """Add columns under names that an operator uses itself."""
     return frame.selectExpr("*", *(f"'stray' AS `{name}`" for name in names))
+
+
+def copies(spark, doc_id, text, count):
+    """Repeat one row, over four partitions."""
+    row = [F.lit(doc_id).cast("bigint").alias("doc_id"), F.lit(text).cast("string").alias("text")]
+    return spark.range(count, numPartitions=4).select(row)
+
+
+def stated(query, data_dir):
+    """Return the sorted rows of a query's SQL statement."""
+    with duckdb.connect() as database:
+        for name in ("documents", "embeddings"):
+            database.read_parquet(dataset_path(data_dir, name)).create_view(name)
+        return sorted(database.sql(statement_for(query)).fetchall())

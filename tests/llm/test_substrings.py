@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql import functions as F
 
 from farelane.llm import queries
 from farelane.llm.count_min import CountMin
@@ -12,7 +13,7 @@ from farelane.llm.substrings import remove_repeated_windows
 from farelane.shipping import ship_library
 from tests.builders import read_dataset
 from tests.comparing import final_plan
-from tests.llm.builders import ODD_TEXTS, prose, text_frame, with_strays, words
+from tests.llm.builders import ODD_TEXTS, copies, prose, stated, text_frame, with_strays, words
 
 
 def kept_words(texts, window):
@@ -69,6 +70,26 @@ def test_layout_other_columns_and_repeated_rows(spark):
     ]
 
 
+@pytest.mark.parametrize("session", ["spark", "contrary_spark"])
+def test_a_flood_of_one_row_stays_spread_and_still_repeats_other_texts(request, session):
+    spark = request.getfixturevalue(session)
+    docs = text_frame(spark, ["keep a b c this", "p q r"])
+    for doc_id, text in [(7, "\n a b c d "), (None, "p q"), (None, None)]:
+        docs = docs.union(copies(spark, doc_id, text, 400))
+    cut = remove_repeated_windows(with_strays(docs, "lot", "witness"), 3, block_bytes=20_000)
+    rows = cut.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter((row.doc_id, row.text, row.n_words, row.n_removed) for row in rows) == {
+        (0, "keep this", 5, 3): 1,
+        (1, "p q r", 3, 0): 1,
+        (7, "\n ", 4, 4): 400,
+        (None, "p q", 2, 0): 400,
+        (None, None, 0, 0): 400,
+    }
+    assert {(row.lot, row.witness) for row in rows} == {("stray", "stray")}
+    if session == "spark":
+        assert max(Counter(row.task for row in rows if row.doc_id == 7).values()) == 100
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_a_corpus_without_windows_is_unchanged(spark, texts):
     rows = remove_repeated_windows(text_frame(spark, texts)).orderBy("doc_id").collect()
@@ -83,4 +104,5 @@ def test_the_query_matches_counting_every_window_and_shuffles_the_texts_once(spa
     }
     result = queries.repeated_passages(spark, sample_data)
     assert {row.doc_id: row.kept_sha256 for row in result.collect()} == digests
+    assert sorted(map(tuple, result.collect())) == stated(queries.repeated_passages, sample_data)
     assert final_plan(result).count("FileScan") == 1
