@@ -28,6 +28,7 @@ from farelane.llm import minhash
 from farelane.llm.arrays import bounded, bounds_of, run_starts, spans_of, tally
 from farelane.llm.corpus import text_or_empty, without_ids
 from farelane.llm.minhash import Similarity
+from farelane.llm.repeats import each_once, repeated_values
 from farelane.operators.graphs import connected_components
 from farelane.operators.joins import Lookup
 from farelane.shipping import ship_library
@@ -71,6 +72,10 @@ def near_duplicate_groups(
         # Every step would otherwise repeat the shuffle.
         traced = materialize(traced)
     originals = traced.where(F.col("digest").isNotNull() & (F.col("original") == F.col("doc_id")))
+    repeated = repeated_values(signed, "doc_id")
+    if repeated.row_count:
+        # All copies of a row would otherwise follow its id into one task.
+        originals, texts = materialize(each_once(originals, repeated)), each_once(texts, repeated)
 
     index = _Index(originals, texts, similarity, task_shingles)
     links = materialize(index.links_to_leaders())

@@ -12,7 +12,16 @@ from farelane.llm import minhash, queries
 from farelane.llm.minhash import Similarity
 from farelane.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.builders import read_dataset
-from tests.llm.builders import ODD_TEXTS, edited, prose, text_frame, with_strays, words
+from tests.llm.builders import (
+    ODD_TEXTS,
+    copies,
+    edited,
+    prose,
+    stated,
+    text_frame,
+    with_strays,
+    words,
+)
 
 
 def groups_by_brute_force(texts):
@@ -60,6 +69,13 @@ def test_thousands_of_near_copies_form_one_group(spark):
     assert dict(groups.groupBy("component_id").count().collect()) == {0: 3000, 3000: 1}
 
 
+def test_floods_of_two_similar_rows_are_compared_once(spark):
+    floods = [copies(spark, n, f"{prose(1, 20)} tail{n}", 30_000) for n in (5, 6)]
+    docs = text_frame(spark, [prose(2, 20)]).union(floods[0]).union(floods[1])
+    groups = near_duplicate_groups(docs).groupBy("doc_id", "component_id").count()
+    assert sorted(map(tuple, groups.collect())) == [(0, 0, 1), (5, 5, 30_000), (6, 5, 30_000)]
+
+
 def test_signatures_within_the_distance_share_a_key_and_meet_in_exactly_one_bucket(spark):
     rng, similarity = np.random.default_rng(5), Similarity()
     base = rng.integers(0, 2**60, similarity.chunks)
@@ -105,3 +121,4 @@ def test_the_query_equals_brute_force(spark, sample_data):
     texts = {doc["doc_id"]: doc["text"] for doc in read_dataset(sample_data, "documents")}
     found = queries.near_duplicate_groups(spark, sample_data).collect()
     assert sorted(map(tuple, found)) == groups_by_brute_force(texts)
+    assert sorted(map(tuple, found)) == stated(queries.near_duplicate_groups, sample_data)
