@@ -17,6 +17,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from farelane.llm import bin_completion
 from farelane.llm.arrays import binary_array, bounded, bounds_of, text_bytes, text_spans
 from farelane.llm.corpus import text_or_empty
+from farelane.llm.repeats import repeated_values
 from farelane.llm.tokens import ID_TYPE, SHARING_BYTES, encode_by_chunks
 from farelane.shipping import ship_library
 from farelane.workspace import materialize_measured
@@ -70,14 +71,14 @@ def pack_pieces(
 
     Every ``length`` must be at most ``capacity``; a null one counts as 0. Pieces of equal length
     are placed in the order of their ids, so the result does not depend on the partitioning.
-    Repeated rows are placed separately. Other columns are kept, unless named like the added ones.
+    Only rows that agree in id, piece and length, such as repeated ones, are dealt by where they
+    were read, and are placed separately. Other columns are kept, unless named like the added ones.
 
     Args:
         steps_per_piece: bounds the search; what it returns is never worse than best-fit.
     """
     ship_library(pieces.sparkSession)
-    stored, metrics = materialize_measured(pieces.drop("sequence_id", "offset"), rows=F.count("*"))
-    pools = max(math.ceil(metrics["rows"] / pool_size), 1)
+    dealt, pools = _in_pools(pieces.drop("sequence_id", "offset"), pool_size)
 
     def place(pool: pa.Table) -> pa.Table:
         order = pool.select(["doc_id", "piece"]).append_column("row", [np.arange(len(pool))])
@@ -89,9 +90,6 @@ def pack_pieces(
         placed = placed.append_column("sequence_id", [first_id + numbers * pools])
         return placed.append_column("offset", [offsets])
 
-    dealt = stored.withColumn(
-        "sequence_id", F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(pools))
-    )
     schema = StructType(dealt.schema.fields[:]).add("offset", "long")
     return dealt.groupBy("sequence_id").applyInArrow(place, schema)
 
@@ -112,6 +110,24 @@ def as_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _in_pools(pieces: DataFrame, pool_size: int) -> tuple[DataFrame, int]:
+    """Add each piece's pool as its ``sequence_id``, and count the pools.
+
+    The working columns borrow the names of the result's, which no other column can have.
+    """
+    lot = F.xxhash64("doc_id", "piece", "length").alias("sequence_id")
+    serial = F.monotonically_increasing_id().alias("offset")
+    stored, metrics = materialize_measured(pieces.select("*", lot, serial), rows=F.count("*"))
+    pools = max(math.ceil(metrics["rows"] / pool_size), 1)
+
+    repeated = repeated_values(stored, "sequence_id")
+    if repeated.row_count:
+        redrawn = repeated.join(stored, "semi").withColumn("sequence_id", F.xxhash64("offset"))
+        stored = repeated.join(stored, "anti").union(redrawn).to(stored.schema)
+    pool = F.pmod("sequence_id", F.lit(pools))
+    return stored.withColumn("sequence_id", pool).drop("offset"), pools
+
+
 @lru_cache(maxsize=1)
 def _tokenizer(definition: str) -> Tokenizer:
     """Load a tokenizer once in each worker, confined to the one core that a task has."""

@@ -1,6 +1,6 @@
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate, chain
 
 import numpy as np
@@ -101,6 +101,14 @@ def test_pieces_without_id_or_length_are_placed_and_no_pieces_give_no_rows(spark
     assert packing.pack_pieces(small_frame(spark, [], schema)).collect() == []
 
 
+def test_a_flood_of_one_piece_is_dealt_into_all_pools(spark):
+    pieces = spark.range(2000, numPartitions=3).selectExpr("7 doc_id", "0 piece", "4L length")
+    rows = packing.pack_pieces(pieces, capacity=16, pool_size=200).collect()
+    pools = Counter(row.sequence_id % 10 for row in rows)
+    assert len(rows) == 2000 and max(pools.values()) < 300
+    assert len(sequences_of(rows, 16)) < 500 + len(pools)
+
+
 def test_the_query_packs_the_corpus_into_the_fewest_sequences(spark, sample_data):
     docs = [(doc["doc_id"], doc["text"]) for doc in read_dataset(sample_data, "documents")]
     pieces = expected_pieces(corpus.tokenizer_file(packing.DEFAULT_TOKENIZER), docs, 2048)
