@@ -74,7 +74,8 @@ class ToxicityModel:
 
         The labels may be few or none. Null labels, and labels of null or unknown ids, are ignored;
         of conflicting ones, toxic wins. A null text is empty, other columns are ignored, and
-        without any sign of toxicity every text scores near 0.
+        without any sign of toxicity every text scores near 0. Repeated rows all vote, but count
+        once among the classifier's rows.
 
         Args:
             voters: up to ten, by name; each fires on a text that has any of its cues.
@@ -96,7 +97,7 @@ class ToxicityModel:
         found = F.arrow_udf(lambda batch: cues_in(batch, cues), "array<int>")("text").alias("cues")
         evidence, metrics = materialize_measured(texts.select("doc_id", found), rows=F.count("*"))
 
-        toxic = drawn.join(evidence).where(F.col("label") == 1).distinct()
+        toxic = _sampled(drawn.join(evidence).where("label = 1"), drawn.row_count, mining_rows)
         voters = {**voters, **_mined_lexicons(toxic.toArrow()["cues"].to_pylist(), precisions)}
         voted = known.join(evidence, "left").fillna({"label": UNKNOWN})
         voted = voted.withColumn("votes", _votes(voters, cues))
@@ -128,9 +129,15 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _sampled(rows: DataFrame, population: int, count: int) -> DataFrame:
-    """Keep at most ``count`` rows by a hash of their ids, thinning them out before they meet."""
-    lot = F.pmod(F.xxhash64("doc_id"), F.lit(_LOTS)) / _LOTS
-    return rows.where(lot * population < 2 * count).orderBy(lot, "doc_id").limit(count)
+    """Keep at most ``count`` rows by a hash of their ids, thinning them out before they meet.
+
+    Copies count once and rows without an id are drawn by content, so neither crowds out the rest.
+    """
+    has_id = F.col("doc_id").isNotNull()
+    hashed = F.when(has_id, F.xxhash64("doc_id")).otherwise(F.xxhash64(*rows.columns))
+    lot = F.pmod(hashed, F.lit(_LOTS)) / _LOTS
+    thinned = rows.where(lot * population < 2 * count).distinct()
+    return thinned.orderBy(lot, *rows.columns).limit(count)
 
 
 def _telling_terms(labelled: DataFrame, count: int) -> dict[Cue, float]:

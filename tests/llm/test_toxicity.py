@@ -12,7 +12,7 @@ from farelane.llm.cues import PATTERN, PATTERNS, WORD, Cue, cues_in
 from farelane.llm.label_model import UNKNOWN, LabelModel
 from farelane.llm.toxicity import ToxicityModel, drop_toxic
 from tests.builders import read_dataset
-from tests.llm.builders import ODD_TEXTS, text_frame, with_strays
+from tests.llm.builders import ODD_TEXTS, copies, text_frame, with_strays
 
 LABEL_SCHEMA = "doc_id bigint, toxic int"
 
@@ -77,6 +77,15 @@ def test_the_built_in_voters_alone_teach_a_classifier(spark):
     assert [row.doc_id for row in kept.collect()] == [*(n for n in range(160) if n % 8), None, None]
 
 
+def test_a_flood_of_empty_rows_does_not_crowd_out_the_training_rows(spark):
+    # Made-up abuse.
+    texts = ["stupid idiot scum" if n % 8 == 0 else "good day" for n in range(400)]
+    docs = text_frame(spark, texts).union(copies(spark, None, None, 200))
+    model = ToxicityModel.train(docs, small_frame(spark, [], LABEL_SCHEMA), training_rows=200)
+    rude, kind = text_frame(spark, texts[:2]).select(model.score(F.col("text"))).collect()
+    assert kind[0] < 0.1 and rude[0] > 0.9
+
+
 def test_held_out_labels_are_never_learned_from(spark, sample_data):
     ids = [row.doc_id for row in corpus.training_labels(spark, sample_data).collect()]
     assert ids and all(zlib.crc32(str(doc_id).encode()) % 5 for doc_id in ids)
