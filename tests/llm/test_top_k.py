@@ -8,7 +8,7 @@ from farelane.frames import small_frame
 from farelane.llm import queries
 from farelane.llm.top_k import quantized, top_k
 from tests.builders import read_dataset
-from tests.llm.builders import with_strays
+from tests.llm.builders import stated, with_strays
 
 
 def best_by_brute_force(asked, vectors, k):
@@ -58,6 +58,5 @@ def test_the_query_equals_brute_force(spark, sample_data):
         for row in read_dataset(sample_data, "embeddings")
     }
     expected = best_by_brute_force([n for n in vectors if n % 50 == 0], vectors, 5)
-    assert sorted(
-        map(tuple, queries.nearest_vectors(spark, sample_data).collect())
-    ) == list(expected)
+    found = sorted(map(tuple, queries.nearest_vectors(spark, sample_data).collect()))
+    assert found == list(expected) == stated(queries.nearest_vectors, sample_data)
