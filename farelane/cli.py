@@ -55,6 +55,7 @@ OPTIONS: dict[str, dict] = {
     "partitioned_table": {"help": "the table to write"},
     "suite_path": {"help": "a JSON quality suite; by default the 15 standard checks"},
     "root": {"help": "the output root; reports go to its analytics folder"},
+    "incremental": {"help": "rewrite only the months that gained trips", "action": "store_true"},
     "report": {"help": "the report to keep current", "choices": list(LIVE_REPORTS)},
     "destination": {"help": "the folder that the stream keeps its tables in"},
     "name": {"help": "the query; list-queries shows them all"},
@@ -148,11 +149,14 @@ def publish(
     root: str,
     suite_path: str | None = None,
     quarantine_table: str | None = None,
+    incremental: bool = False,
 ) -> Verdict:
     """Replace the four reports if the table is valid, optionally setting repeated keys aside."""
     suite = load_suite(spark, suite_path)
     if quarantine_table is None:
-        return gates.publish_if_valid(spark, table, suite, root)
+        return gates.publish_if_valid(spark, table, suite, root, incremental)
+    if incremental:
+        raise SystemExit("a quarantine can withdraw published trips, so it cannot be incremental")
     return gates.quarantine_and_publish(spark, table, quarantine_table, suite, root)
 
 

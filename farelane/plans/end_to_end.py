@@ -22,6 +22,7 @@ def consume_validate_publish(
     root: str,
     topics: Sequence[str] = (TRIP_TOPIC,),
     suite_path: str | None = None,
+    incremental: bool = False,
 ) -> Verdict:
     """Ingest what is new on the topics, then replace the four reports if the table is valid.
 
@@ -29,7 +30,7 @@ def consume_validate_publish(
     """
     suite = load_suite(spark, suite_path)
     consume(spark, checkpoint, source, topics, table).awaitTermination()
-    return publish_if_valid(spark, table, suite, root)
+    return publish_if_valid(spark, table, suite, root, incremental)
 
 
 def file_to_reports(
@@ -42,6 +43,7 @@ def file_to_reports(
     root: str,
     topic: str = TRIP_TOPIC,
     suite_path: str | None = None,
+    incremental: bool = False,
 ) -> Verdict:
     """Publish trip files to a topic and run the consumer. A rerun resends, but adds no trips."""
     publish_file(spark, path, topic, broker)
@@ -53,4 +55,5 @@ def file_to_reports(
         root=root,
         topics=[topic],
         suite_path=suite_path,
+        incremental=incremental,
     )

@@ -4,12 +4,13 @@ Each works on one snapshot of the table, so the reports describe the rows that w
 """
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.operators.months import Months
-from farelane.plans.reports import write_reports
+from farelane.plans.reports import catch_up_reports, write_reports
 from farelane.quality.diagnostics import key_conflicts
 from farelane.quality.suites import Suite
 from farelane.quality.validation import Verdict, run_suite, validate
@@ -21,10 +22,18 @@ from farelane.workspace import materialize, scratch_scope
 log = logging.getLogger(__name__)
 
 
-def publish_if_valid(spark: SparkSession, table: str, suite: Suite, root: str) -> Verdict:
-    """Replace the four reports if the table passes the suite; otherwise touch nothing."""
+def publish_if_valid(
+    spark: SparkSession, table: str, suite: Suite, root: str, incremental: bool = False
+) -> Verdict:
+    """Replace the four reports if the table passes the suite; otherwise touch nothing.
+
+    Args:
+        incremental: the table only ever gains trips, so rewrite just the months that have grown.
+            The checks still cover all of it.
+    """
     trips = snapshot_table(spark, table)
-    return _act_on(run_suite(trips, suite), trips, root)
+    publish = catch_up_reports if incremental else write_reports
+    return _act_on(run_suite(trips, suite), trips, root, publish)
 
 
 def publish_valid_months(spark: SparkSession, table: str, suite: Suite, root: str) -> DataFrame:
@@ -71,12 +80,14 @@ def quarantine_and_publish(
     _, verdict = in_parallel(
         spark, [lambda: save_table(set_aside, quarantine_table), lambda: run_suite(rest, suite)]
     )
-    return _act_on(verdict, rest, root)
+    return _act_on(verdict, rest, root, write_reports)
 
 
-def _act_on(verdict: Verdict, trips: DataFrame, root: str) -> Verdict:
+def _act_on(
+    verdict: Verdict, trips: DataFrame, root: str, publish: Callable[[DataFrame, str], None]
+) -> Verdict:
     if verdict.success:
-        write_reports(trips, root)
+        publish(trips, root)
     for failure in verdict.failures:
         log.warning("not publishing to %s: %s", root, failure.asDict())
     return verdict

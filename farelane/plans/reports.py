@@ -12,12 +12,13 @@ from farelane.frames import stacked
 from farelane.functions.geo import CELL_PAIR, DROPOFF, PICKUP, cell_pair
 from farelane.functions.measures import MEASURE_SCHEMA, summed_tallies
 from farelane.operators import rollups
+from farelane.operators.months import Months
 from farelane.operators.readings import located
 from farelane.schema import DATED_HOUR, MONTH, ROUTE
 from farelane.session import in_parallel
 from farelane.sources.datasets import read_partitioned, write_partitioned
 from farelane.sources.tables import read_table
-from farelane.workspace import materialize, scratch_scope
+from farelane.workspace import materialize, materialize_measured, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -96,6 +97,34 @@ def write_reports(trips: DataFrame, root: str, keep_other_months: bool = False)
     in_parallel(trips.sparkSession, [partial(job, trips, root, keep_other_months) for job in jobs])
 
 
+@scratch_scope()
+def catch_up_reports(trips: DataFrame, root: str) -> None:
+    """Rewrite only the months for which any of the four reports counts too few rides.
+
+    This is for a table that has only gained trips since it was published: a trip that was changed
+    in place goes unnoticed. Finding the months reads no column but the month and the reports' ride
+    counts. Nothing is remembered between runs, so a rerun completes what a stop has left undone.
+    If a month has lost trips, or a trip has no month, the reports are replaced in full.
+    """
+    names = [report.name for report in MAIN_REPORTS]
+    published = [
+        report.read(trips.sparkSession, root).select(*MONTH, F.col("total_ride").alias(report.name))
+        for report in MAIN_REPORTS
+    ]
+    rides = stacked(trips.select(*MONTH, F.lit(1).alias("stored")), *published)
+    totals = rides.groupBy(*MONTH).agg(*(F.sum(name).alias(name) for name in ["stored", *names]))
+    has_grown, has_shrunk = F.least(*names) < F.col("stored"), F.greatest(*names) > F.col("stored")
+    is_irregular = has_shrunk | F.concat(*MONTH).isNull()
+    months, metrics = materialize_measured(
+        totals.fillna(0), grown=F.count_if(has_grown), irregular=F.count_if(is_irregular)
+    )
+    if metrics["irregular"]:
+        write_reports(trips, root)
+    elif metrics["grown"]:
+        grown = Months(months.where(has_grown))
+        write_reports(grown.rows_within(trips), root, keep_other_months=True)
+
+
 def publish_fare_reports(spark: SparkSession, table: str, root: str) -> None:
     """Replace both fare reports from a trip table."""
     write_fare_reports(read_table(spark, table), root)

@@ -11,6 +11,7 @@ from farelane.sources.tables import read_table
 from farelane.streaming.live_reports import TOP_ROUTES
 from farelane.workspace import Workspace
 from tests.builders import line
+from tests.comparing import data_files
 
 
 def run(command, *before, **options):
@@ -33,6 +34,17 @@ def test_a_whole_run_can_be_repeated(spark, trip_file, table, folder):
         assert [tuple(row) for row in months] == [("2012", "2012-03", 2, 5.0, 10.0)]
 
 
+def test_an_incremental_rerun_leaves_the_reports_alone(spark, trip_file, table, folder):
+    flags = [f"--{name}={folder(name)}" for name in ("broker", "checkpoint", "root")]
+    arguments = ["run-all", "--incremental", f"--path={trip_file}", f"--table={table}", *flags]
+    assert main(arguments) == 0
+    published = data_files(folder("root"))
+    assert main(arguments) == 0
+    assert len(published) == 4 and data_files(folder("root")) == published
+    with pytest.raises(SystemExit, match="cannot be incremental"):
+        main(["publish", "--incremental", "--quarantine-table=aside", flags[-1]])
+
+
 def test_the_stages_can_be_run_one_by_one(spark, trip_file, table, folder):
     topics, staged, rejects = folder("topics"), f"{table}_staged", f"{table}_rejects"
     assert run("publish-file", path=trip_file, target=topics) == 0

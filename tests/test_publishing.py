@@ -5,6 +5,7 @@ import pytest
 
 from farelane.plans import end_to_end, gates, loading, reports
 from farelane.quality.suites import default_suite, parse_suite
+from farelane.schema import MONTH
 from farelane.sources.tables import read_table, save_table
 from farelane.sources.topics import FolderBroker
 from tests.builders import line, message, message_frame, trip, trip_frame
@@ -67,6 +68,32 @@ def test_a_failing_run_touches_nothing(spark, root, table):
     assert data_files(root) == before
 
 
+def test_an_incremental_run_rewrites_only_the_months_that_grew_even_after_a_stop(
+    spark, root, table
+):
+    may = files_of(root, "2012-05")
+    times = {"may": MAY, "june": JUNE, "late": JUNE, "july": JULY}
+    trips = trip_frame(spark, [trip(key, time=time) for key, time in times.items()])
+    save_table(trips, table, partition_by=MONTH)
+    # As if a stop had come between the fare reports and the route reports.
+    reports.write_fare_reports(trips.where("key != 'may'"), root, keep_other_months=True)
+
+    assert gates.publish_if_valid(spark, table, default_suite(), root, incremental=True)
+    assert published_rides(spark, root) == {"2012-05": 1, "2012-06": 2, "2012-07": 1}
+    assert files_of(root, "2012-05") == may
+    current = data_files(root)
+    assert gates.publish_if_valid(spark, table, default_suite(), root, incremental=True)
+    assert data_files(root) == current
+
+
+def test_catching_up_replaces_everything_if_a_month_shrank_or_is_null(contrary_spark, root):
+    june = trip("june", time=JUNE)
+    reports.catch_up_reports(trip_frame(contrary_spark, [june]), root)
+    assert published_rides(contrary_spark, root) == {"2012-06": 1}
+    reports.catch_up_reports(trip_frame(contrary_spark, [june, {"key": "timeless"}]), root)
+    assert published_rides(contrary_spark, root) == {"2012-06": 1, "": 1}
+
+
 def test_a_failing_month_keeps_its_earlier_output(spark, root, table):
     before = files_of(root, "2012-05")
     trips = [trip("a", 1, MAY), trip("a", 2, MAY), trip("a", 3, JUNE), trip("b", 3, JUNE)]
