@@ -1,5 +1,7 @@
 """The quality gate, applied to each batch of a running stream."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,10 +15,11 @@ from farelane.plans.loading import publish_additions
 from farelane.quality.suites import UNIQUE, Suite
 from farelane.quality.validation import REPORT_SCHEMA, Verdict, run_suite
 from farelane.schema import TRIP_COLUMNS, TRIP_SCHEMA
+from farelane.session import in_parallel
 from farelane.sources.datasets import append_partitioned, read_partitioned
 from farelane.streaming.sinks import for_each_batch
 from farelane.streaming.tables import BatchLog, KeyIndex
-from farelane.workspace import materialize, materialize_measured
+from farelane.workspace import materialize
 
 RELEASED = "released"
 
@@ -65,38 +68,37 @@ class StreamGate:
         its key, ``key_repeated`` if another set-aside trip has, and otherwise ``released``, or
         ``checks_failed`` if those trips together still fail the suite. Held trips stay set aside.
         """
-        held = materialize(self.set_aside())
-        taken = self._sharing("key", held, self.accepted().select("key"))
+        held, accepted = materialize(self.set_aside()), self.accepted()
+        taken = self._sharing("key", held, accepted.select("key"))
         uses = stacked(held.select("key"), taken.withColumn("published", F.lit(True)))
         is_published, is_repeated = F.count("published") > 0, F.count("*") > 1
         reason = F.when(is_published, "key_published").when(is_repeated, "key_repeated")
         conflicts = Lookup(uses.groupBy("key").agg(reason.alias("outcome")).dropna(), ["key"])
 
-        verdict = self._admit(conflicts.join(held, "anti"))
+        verdict = self._admit(materialize(conflicts.join(held, "anti")), accepted)
         outcomes = conflicts.join(held, "left")
         return outcomes.fillna({"outcome": RELEASED if verdict.success else "checks_failed"})
 
     def _add_batch(self, records: DataFrame, batch_id: int) -> None:
         if self.results.has(batch_id):
             return
-        trips = unstored_trips(self.accepted(), parse_records(records.distinct()))
-        verdict = self._admit(trips)
+        accepted = self.accepted()
+        trips = materialize(unstored_trips(accepted, parse_records(records.distinct())))
+        verdict = self._admit(trips, accepted)
         if not verdict.success:
             self._failed.write(trips, batch_id)
         self.results.write(verdict.to_frame(self._spark), batch_id)
 
-    def _admit(self, trips: DataFrame) -> Verdict:
+    def _admit(self, trips: DataFrame, accepted: DataFrame) -> Verdict:
         """Accept new trips if they pass.
 
         Reports and index are written first: until a trip is stored as accepted, a rerun after a
         stop still takes it for new and rewrites its month.
         """
-        accepted = self.accepted()
-        trips, metrics = materialize_measured(trips, rows=F.count("*"))
         verdict = run_suite(self._with_collisions(trips, accepted), self._suite)
-        if verdict.success and metrics["rows"]:
-            publish_additions(trips, accepted, self._root)
-            self._keys.add(trips)
+        if verdict.success and not trips.isEmpty():
+            publish = partial(publish_additions, trips, accepted, self._root)
+            in_parallel(self._spark, [publish, partial(self._keys.add, trips)])
             append_partitioned(trips, self._accepted_path)
         return verdict
 
