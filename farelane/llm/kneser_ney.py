@@ -1,13 +1,14 @@
 """An interpolated modified Kneser-Ney trigram model (Chen and Goodman, 1998), held in shards.
 
-Counts are sharded by a pair of adjacent tokens. A pair has at most one trigram for each token of
-the vocabulary, so the shards stay even however frequent a word is. Only what has one entry for
-each token is broadcast.
-
-Scoring is a join. Each block of documents sends its trigrams, counted by document, to the shard of
-their first two tokens, and each shard sends back its part of every document's log probability.
-The texts themselves are not shuffled. A shard with more than its share of the traffic is repeated
-in several lanes.
+Every token is counted under its own hash. Counts are sharded by a pair of adjacent tokens, so the
+shards stay even however frequent a word is. What has one entry for each token is a joined table.
+
+A text's probability is that of as many unseen words, times a factor for each of its tokens, pairs
+and trigrams that the model knows. Scoring is therefore a join. Each block of documents sends its
+n-grams, counted by document, to their shards, and each shard sends back its part of every
+document's log probability. The texts themselves are not shuffled. A shard with more than its share
+of the traffic is repeated in several lanes. Hashes do not compress, so much text is scored in
+turns, each of which shuffles only what concerns some of the shards.
 """
 
 import math
@@ -17,7 +18,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,59 +32,69 @@ from farelane.llm.arrays import (
     look_up,
     run_starts,
     tally,
+    window_hashes,
 )
 from farelane.llm.corpus import text_or_empty
-from farelane.llm.vocabulary import BEGIN, END, TOKEN_BITS, Vocabulary, text_half
+from farelane.llm.vocabulary import BEGIN, END, encode, text_half
+from farelane.operators.joins import Lookup
 from farelane.session import shuffle_partitions
+from farelane.shipping import ship_library
 from farelane.workspace import materialize
 
-# An n-gram is an integer: its fold, followed by TOKEN_BITS for each token.
+# The lowest bit of a token's id is its fold, so the folds have no n-gram in common.
 _FOLDS = 2
-_TOKEN_MASK = (1 << TOKEN_BITS) - 1
 _ROW_BITS = 16
-# Further tasks get copies of shards, since finer shards would make every block's messages small.
-_SHARDS_FOR_SPEED = 256
-_STATISTICS_SHAPE = (7, _FOLDS << TOKEN_BITS)
+_BYTES_PER_TOKEN = 6
+# Only a model's size calls for more shards, since finer ones make every block's messages small.
+_SHARDS_FOR_SPEED = 24
+# Every turn tokenizes the documents again.
+_MOST_TURNS = 4
 # What is taken off counts of 1, 2 and more when the text is too small to estimate it.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# A pair, the third token, the trigram's count and, where there is a fourth, its suffix's count.
-_COUNT_TYPES = ("<u4", "<u2", "<u8")
-_LINKED_COUNT_TYPES = (*_COUNT_TYPES, "<u2")
-# A pair, the third token, the document's row in its block, and how often it has that trigram.
-_REQUEST_TYPES = ("<u4", "<u2", "<u2", "<u4")
+# The ids of a cell's tokens, then by their places the second, third and first token, and a count.
+_TOKEN_TYPES = ("<i8",)
+_COUNT_TYPES = ("<u4", "<u4", "<u4", "<u8")
+_COUNT_SCHEMA = "fold bigint, shard bigint, traffic bigint, tokens binary, cells binary"
+# The bigrams that end in a token; of those it begins, the total and how many count 1, 2 and more.
+_STATISTICS = ("preceders", "total", "ones", "twos", "more")
+_STATISTIC_TYPES = ("<i8",) * len(_STATISTICS)
+_TABLE_TYPES = (*_TOKEN_TYPES, *_STATISTIC_TYPES)
+# A token's statistics are summed in its home. A row without a shard holds a home's whole table.
+_STATISTIC_SCHEMA = "fold bigint, shard bigint, home bigint, statistics binary"
+# A trigram's first pair, its key, its count and its suffix's probability, as the bits of a float.
+# With count 0, the key of a token or pair, nothing, and its factor.
+_ENTRY_TYPES = ("<i8", "<i8", "<u8", "<u4")
+_ENTRY_SCHEMA = "shard int, cells binary"
+# An n-gram's key, the document's row in its block, and how often it has that n-gram.
+_REQUEST_TYPES = ("<i8", "<u2", "<u4")
 # A row, and its part of the log probability. Whole units add up the same in any order.
 _ANSWER_TYPES = ("<u2", "<i8")
 _UNITS_PER_NAT = 1 << 16
 _ANSWERS_PER_BATCH = 256
 
 # A message has either cells or, once for each block, the roster of the block's documents.
-_MESSAGE_SCHEMA = (
-    "block bigint, cells binary, roster array<struct<doc_id bigint, lang string, n_tokens bigint>>"
-)
-_ROSTER_TYPE = pa.list_(
-    pa.struct({"doc_id": pa.int64(), "lang": pa.string(), "n_tokens": pa.int64()})
-)
+_ROSTER_SCHEMA = "doc_id bigint, lang string, digest binary, fold bigint, n_tokens bigint"
+_MESSAGE_SCHEMA = f"block bigint, cells binary, roster array<struct<{_ROSTER_SCHEMA}>>"
+_CARRIED = {"doc_id": pa.int64(), "lang": pa.string(), "digest": pa.binary(), "fold": pa.int64()}
+_ROSTER_TYPE = pa.list_(pa.struct({**_CARRIED, "n_tokens": pa.int64()}))
 _MESSAGE_FIELDS = pa.schema({"block": pa.int64(), "cells": pa.binary(), "roster": _ROSTER_TYPE})
 
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """Trigram counts in the shared folder, and the small tables that go with them."""
+    """Trigram counts and token statistics in the shared folder, and their smoothing."""
 
-    vocabulary: Broadcast
-    tables: Broadcast
     counts: DataFrame
+    tokens: DataFrame
+    shard_statistics: DataFrame
+    smoothing: "_Smoothing"
     lanes: np.ndarray
     cross_fitted: bool
 
     @classmethod
     def train(
-        cls,
-        trusted: DataFrame,
-        vocabulary_size: int = 16384,
-        cross_fit: bool = False,
-        shard_tokens: int = 2_000_000,
+        cls, trusted: DataFrame, cross_fit: bool = False, shard_tokens: int = 2_000_000
     ) -> "TrigramModel":
         """Count the trigrams of every whole ``text``. Null is empty; no text gives a flat model.
 
@@ -93,71 +104,109 @@ class TrigramModel:
             shard_tokens: about how much training text one shard, and so one task, answers for.
         """
         spark = trusted.sparkSession
+        ship_library(spark)
         texts = trusted.select(text_or_empty().alias("text"), _fold(cross_fit).alias("fold"))
-        learned, tokens = Vocabulary.learn(texts, vocabulary_size)
-        vocabulary = spark.sparkContext.broadcast(learned)
-        tasks = shuffle_partitions(spark)
-        shards = max(math.ceil(tokens / shard_tokens), min(tasks, _SHARDS_FOR_SPEED))
+        size = _text_bytes(texts)
+        needed = math.ceil(size / _BYTES_PER_TOKEN / shard_tokens / _MOST_TURNS) * _MOST_TURNS
+        shards = max(needed, min(shuffle_partitions(spark), _SHARDS_FOR_SPEED))
 
         def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_count_block(block, vocabulary.value, shards) for block in bounded(batches))
+            return (_count_block(block, shards) for block in bounded(batches))
 
         by_suffix = materialize(
-            texts.mapInArrow(count, "shard int, cells binary")
-            .groupBy("shard")
-            .applyInArrow(_merge_counts, "shard int, tokens bigint, cells binary")
+            texts.mapInArrow(count, _COUNT_SCHEMA)
+            .groupBy("fold", "shard")
+            .applyInArrow(_merge_counts, _COUNT_SCHEMA)
         )
         traffic = np.zeros(shards)
-        for shard, shard_traffic in by_suffix.select("shard", "tokens").collect():
-            traffic[shard] = shard_traffic
-        fair_share = max(traffic.sum(), 1) / max(shards, tasks)
+        for shard, shard_traffic in by_suffix.select("shard", "traffic").collect():
+            traffic[shard] += shard_traffic
+        fair_share = max(traffic.sum(), 1) / shards
         lanes = np.maximum(np.rint(traffic / fair_share), 1).astype(np.int64)
-        tables = spark.sparkContext.broadcast(_Tables.of(by_suffix, learned.size))
-        return cls(vocabulary, tables, by_suffix, lanes, cross_fit)
 
-    def perplexities(self, docs: DataFrame) -> DataFrame:
+        def by_home(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_token_statistics(row, shards) for row in _each(batches))
+
+        statistics = materialize(
+            by_suffix.mapInArrow(by_home, _STATISTIC_SCHEMA)
+            .groupBy("fold", "home")
+            .applyInArrow(_sum_statistics, _STATISTIC_SCHEMA)
+        )
+        schema = ", ".join(f"{name} bigint" for name in ("token", *_STATISTICS))
+        tokens = materialize(statistics.where("shard IS NULL").mapInArrow(_token_table, schema))
+        shard_statistics = statistics.where("shard IS NOT NULL")
+        smoothing = _Smoothing.of(by_suffix, tokens)
+        return cls(by_suffix, tokens, shard_statistics, smoothing, lanes, cross_fit)
+
+    def perplexities(self, docs: DataFrame, turn_bytes: int = 96 << 20) -> DataFrame:
         """Return each row's ``doc_id``, ``lang``, ``n_tokens`` and ``perplexity``.
 
-        The end of a text is predicted too, so a null or empty text has a perplexity as well.
+        The end of a text is predicted too, so a null or empty text has a perplexity as well. A
+        word that was never seen gets only the share that backing off gives to all words alike.
+
+        Args:
+            turn_bytes: how much text calls for another turn. Turns change no result.
         """
-        spark = docs.sparkSession
-        vocabulary, tables, lanes = self.vocabulary, self.tables, self.lanes
-        fold = (1 - _fold(True)) if self.cross_fitted else _fold(False)
-        # A fixed order makes a task that is run again cut the same blocks.
         texts = docs.select(
             F.col("doc_id").cast("bigint"),
             F.col("lang").cast("string"),
             text_or_empty().alias("text"),
-            fold.alias("fold"),
-        ).sortWithinPartitions("doc_id", "lang", "text")
+            F.unhex(F.sha2(text_or_empty(), 256)).alias("digest"),
+            ((1 - _fold(True)) if self.cross_fitted else _fold(False)).alias("fold"),
+        )
+        turns = min(math.ceil(_text_bytes(texts) / turn_bytes), _MOST_TURNS)
+        if turns == 1:
+            scored = self._ask(texts, F.lit(True), self.lanes)
+        else:
+            folds = [F.col("fold") == fold for fold in range(_FOLDS if self.cross_fitted else 1)]
+            answers = []
+            for turn in range(turns):
+                lanes = np.where(np.arange(len(self.lanes)) % turns == turn, self.lanes, 0)
+                answers.append(stacked(*(materialize(self._ask(texts, f, lanes)) for f in folds)))
+            parts = stacked(*(answer.select("digest", "units").distinct() for answer in answers))
+            sums = Lookup(parts.groupBy("digest").agg(F.sum("units").alias("units")), ["digest"])
+            scored = sums.join(answers[0].drop("units"))
+        unseen = F.get(F.lit(self.smoothing.unseen.tolist()), F.col("fold").cast("int"))
+        gain = F.col("units") / _UNITS_PER_NAT / (F.col("n_tokens") + 1)
+        perplexity = (F.exp(-gain) / unseen).alias("perplexity")
+        return scored.select("doc_id", "lang", "n_tokens", perplexity)
+
+    def _ask(self, texts: DataFrame, in_fold: Column, lanes: np.ndarray) -> DataFrame:
+        """Return the fold's rosters, with the ``units`` from those shards that have lanes."""
+        spark, smoothing = texts.sparkSession, self.smoothing
 
         def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first_block = TaskContext.get().partitionId() << 32
             for number, block in enumerate(bounded(batches), first_block):
-                yield _requests(block, number, vocabulary.value, lanes)
+                yield _requests(block, number, lanes)
 
-        def by_context(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_regroup(cells, len(lanes)) for cells in _each(batches, "cells"))
+        def by_context(shard: pa.Table) -> pa.Table:
+            return pa.Table.from_batches([_regroup(shard, smoothing, lanes)])
+
+        def by_token(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_token_entries(batch, smoothing, lanes) for batch in batches)
 
         def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _answers(batches, tables.value)
+            return _answers(batches, smoothing)
 
+        shards = stacked(self.counts, self.shard_statistics).where(in_fold).groupBy("fold", "shard")
+        tokens = self.tokens.withColumn("fold", F.col("token").bitwiseAND(1)).where(in_fold)
         shard_lanes = list(enumerate(np.repeat(np.arange(len(lanes)), lanes).tolist()))
-        counts = (
-            self.counts.select("cells")
-            .mapInArrow(by_context, "shard int, cells binary")
+        entries = (
+            shards.applyInArrow(by_context, _ENTRY_SCHEMA)
+            .union(tokens.mapInArrow(by_token, _ENTRY_SCHEMA))
             .join(F.broadcast(small_frame(spark, shard_lanes, "lane int, shard int")), "shard")
             .drop("shard")
         )
+        # A fixed order makes a task that is run again cut the same blocks.
+        ordered = texts.where(in_fold).sortWithinPartitions("doc_id", "lang", "digest")
         return (
-            stacked(texts.mapInArrow(ask, f"lane int, {_MESSAGE_SCHEMA}"), counts)
-            .repartitionById(shuffle_partitions(spark), "lane")
+            stacked(ordered.mapInArrow(ask, f"lane int, {_MESSAGE_SCHEMA}"), entries)
+            .repartitionById(min(shuffle_partitions(spark), len(shard_lanes)), "lane")
             .sortWithinPartitions("lane", F.asc_nulls_first("block"))
             .mapInArrow(answer, _MESSAGE_SCHEMA)
             .groupBy("block")
-            .applyInArrow(
-                _sum_answers, "doc_id bigint, lang string, n_tokens bigint, perplexity double"
-            )
+            .applyInArrow(_sum_answers, f"{_ROSTER_SCHEMA}, units bigint")
         )
 
 
@@ -172,197 +221,286 @@ def discounts(ones: int, twos: int, threes: int, fours: int) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class _Tables:
-    """The discounts, and for each fold and token what the lower orders need."""
+class _Smoothing:
+    """The discounts, and for each fold its number of bigrams and an unseen word's probability."""
 
     trigram_discounts: np.ndarray
     bigram_discounts: np.ndarray
-    unigram: np.ndarray
-    context_total: np.ndarray
-    context_weight: np.ndarray
+    unigram_discounts: np.ndarray
+    mass: np.ndarray
+    unseen: np.ndarray
 
     @classmethod
-    def of(cls, by_suffix: DataFrame, vocabulary_size: int) -> "_Tables":
-        """Sum the shards' statistics, which have a few entries for each token of the vocabulary."""
-        parts = by_suffix.select("cells").mapInArrow(_statistics, "entry bigint, amount bigint")
-        summed = parts.groupBy("entry").agg(F.sum("amount").alias("amount")).toArrow()
-        statistics = np.zeros(_STATISTICS_SHAPE)
-        statistics.flat[summed["entry"].to_numpy()] = summed["amount"].to_numpy()
-        trigram_spectrum, bigram_spectrum, preceders, total, *followers = statistics
-
-        bigram_discounts = discounts(*bigram_spectrum[1:5])
-        weight = np.where(total > 0, bigram_discounts[1:] @ followers / np.maximum(total, 1), 1)
-
-        counts = preceders.astype(np.int64).reshape(_FOLDS, -1)
-        taken = discounts(*np.bincount(counts.ravel(), minlength=5)[1:5])[np.minimum(counts, 3)]
-        mass = counts.sum(axis=1, keepdims=True)
-        shared = np.where(mass > 0, taken.sum(axis=1, keepdims=True), 1) / vocabulary_size
-        unigram = ((counts - taken + shared) / np.maximum(mass, 1)).ravel()
-        return cls(discounts(*trigram_spectrum[1:5]), bigram_discounts, unigram, total, weight)
-
-    def bigram(self, context: np.ndarray, token: np.ndarray, count: np.ndarray) -> np.ndarray:
-        """Return a token's probability after a fold's token, given how many precede the two."""
-        kept = count - self.bigram_discounts[np.minimum(count, 3)]
-        lower = self.unigram[context & ~_TOKEN_MASK | token]
-        total = np.maximum(self.context_total[context], 1)
-        return kept / total + self.context_weight[context] * lower
+    def of(cls, by_suffix: DataFrame, tokens: DataFrame) -> "_Smoothing":
+        """Estimate from the spectra, which say how many n-grams have each small count."""
+        spectra = np.zeros((3, _FOLDS, 6))
+        mass = np.zeros(_FOLDS)
+        predicted = tokens.where("preceders > 0")
+        parts = stacked(
+            predicted.selectExpr(
+                "1L AS n", "token & 1 AS fold", "least(preceders, 5) AS times", "1L AS grams", "*"
+            ),
+            by_suffix.mapInArrow(_spectra, "n bigint, fold bigint, times bigint, grams bigint"),
+        )
+        summed = parts.groupBy("n", "fold", "times").agg(F.sum("grams"), F.sum("preceders"))
+        for n, fold, times, grams, preceders in summed.collect():
+            spectra[n - 1, fold, times] = grams
+            mass[fold] += preceders or 0
+        unigram, bigram, trigram = (discounts(*own[1:5]) for own in spectra.sum(axis=1))
+
+        # The uniform share is spread over all tokens of either fold, and one that is unseen.
+        size = predicted.select(F.shiftright("token", 1)).distinct().count() + 1
+        taken = np.where(mass > 0, spectra[0] @ unigram[np.minimum(np.arange(6), 3)], 1)
+        mass = np.maximum(mass, 1)
+        return cls(trigram, bigram, unigram, mass, taken / mass / size)
+
+    def unigram(self, tokens: np.ndarray, preceders: np.ndarray) -> np.ndarray:
+        """Return each token's probability without any context."""
+        kept = preceders - self.unigram_discounts[np.minimum(preceders, 3)]
+        return kept / self.mass[tokens & 1] + self.unseen[tokens & 1]
+
+    def weight(self, total: np.ndarray, followers: list[np.ndarray]) -> np.ndarray:
+        """Return the share that each token, as a context, leaves to the unigrams."""
+        taken = sum(d * count for d, count in zip(self.bigram_discounts[1:], followers))
+        return np.where(total > 0, taken / np.maximum(total, 1), 1)
 
 
 class _Shard:
-    """The trigrams that begin with the pairs of one shard, and those pairs as bigrams.
+    """The factors of one shard's tokens and pairs, and of the trigrams that those pairs begin.
 
-    A trigram's probability is its last two tokens' bigram probability times a ratio. The ratio
-    is looked up here; the bigram is left to the next trigram of the text, which begins with it.
+    An n-gram's factor is its probability over what backing off alone would give it, times the
+    share that it leaves to the lower order when it is the context of the next token.
     """
 
-    def __init__(self, parts: list[bytes], tables: _Tables):
-        self._tables = tables
-        pairs, tokens, counts, suffix_counts = _expand_all(_LINKED_COUNT_TYPES, parts)
-        keys = pairs << TOKEN_BITS | tokens
-        order = np.argsort(keys)
-        bigrams, trigrams = order[counts[order] == 0], order[counts[order] > 0]
-        self._bigrams = pairs[bigrams], suffix_counts[bigrams]
-
-        pairs, counts = pairs[trigrams], counts[trigrams]
-        starts = run_starts(pairs)
-        context = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(pairs)))
-        taken = tables.trigram_discounts[np.minimum(counts, 3)]
-        totals = np.bincount(context, counts)
-        weights = np.bincount(context, taken) / totals
-        lower = tables.bigram(_second(pairs), tokens[trigrams], suffix_counts[trigrams])
-        self._unseen = pairs[starts], weights
-        self._seen = keys[trigrams], (counts - taken) / totals[context] / lower
-
-    def log_probabilities(self, pairs: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """Return each trigram's contribution to its text's log probability, in whole units."""
-        ratio = look_up(*self._unseen, pairs, 1) + look_up(*self._seen, _key(pairs, tokens), 0)
-        second = pairs & _TOKEN_MASK
-        bigram = self._tables.bigram(pairs >> TOKEN_BITS, second, look_up(*self._bigrams, pairs, 0))
-        return np.rint(np.log(ratio * np.where(second == BEGIN, 1, bigram)) * _UNITS_PER_NAT)
+    def __init__(self, parts: list[bytes], smoothing: _Smoothing):
+        entries = _expand_all(_ENTRY_TYPES, parts)
+        shorter, _, _, given = entries[:, entries[2] == 0]
+        pairs, trigrams, counts, lower = entries[:, entries[2] > 0]
+        contexts, context = np.unique(pairs, return_inverse=True)
+        classes, discount = np.minimum(counts, 3), smoothing.trigram_discounts
+        taken = sum(discount[n] * np.bincount(context, classes == n) for n in (1, 2, 3))
+        factors = [
+            _floats(given),
+            taken / np.bincount(context, counts),
+            1 + (counts - discount[classes]) / taken[context] / _floats(lower),
+        ]
+        keys = np.hstack([shorter, contexts, trigrams])
+        self._keys, places = np.unique(keys, return_inverse=True)
+        self._units = np.bincount(places, np.rint(np.log(np.hstack(factors)) * _UNITS_PER_NAT))
+
+    def log_factors(self, keys: np.ndarray) -> np.ndarray:
+        """Return each n-gram's contribution to its text's log probability, in whole units."""
+        return look_up(self._keys, self._units, keys, 0)
 
 
 def _fold(cross_fit: bool) -> Column:
     return text_half() if cross_fit else F.lit(0).cast("bigint")
 
 
-def _trigrams(block: pa.RecordBatch, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
-    """Return the row, fold and three tokens of each trigram, with two marks around every text."""
-    tokens, counts = vocabulary.encode(block["text"])
+def _text_bytes(texts: DataFrame) -> int:
+    """Return the size of all texts, and 1 at least."""
+    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+
+
+def _trigrams(block: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Return the row and three tokens of each trigram, with two marks around every text."""
+    tokens, counts = encode(block["text"])
     rows, bounds = np.repeat(np.arange(len(block)), counts + 2), bounds_of(counts + 2)
-    third = np.insert(tokens, np.repeat(np.cumsum(counts), 2), END)
+    folds = block["fold"].to_numpy()
+    third = np.insert(tokens, np.repeat(np.cumsum(counts), 2), END) & ~1 | folds[rows]
     second = np.roll(third, 1)
-    second[bounds[:-1]] = BEGIN
+    second[bounds[:-1]] = BEGIN & ~1 | folds
     first = np.roll(second, 1)
-    first[bounds[:-1]] = BEGIN
-    return rows, block["fold"].to_numpy()[rows], first, second, third
+    first[bounds[:-1]] = BEGIN & ~1 | folds
+    return rows, first, second, third
 
 
-def _key(fold: np.ndarray, *tokens: np.ndarray) -> np.ndarray:
-    for token in tokens:
-        fold = fold << TOKEN_BITS | token
-    return fold
+def _key(head: np.ndarray, token: np.ndarray) -> np.ndarray:
+    """Return the hash of an n-gram from that of its beginning and its last token."""
+    return window_hashes(np.stack([head, token]).view(np.uint64).T, 2)[:, 0].view(np.int64)
 
 
-def _second(pairs: np.ndarray) -> np.ndarray:
-    """Return the fold and second token of each pair."""
-    return _key(pairs >> 2 * TOKEN_BITS, pairs & _TOKEN_MASK)
+def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+    return (keys >> 32 & 0xFFFFFFFF) * shards >> 32
 
 
-def _dealt(
-    shards: int, types: tuple[str, ...], pairs: np.ndarray, *others: np.ndarray
-) -> pa.RecordBatch:
-    """Pack columns, ascending by pair, into one row for each shard that the pairs belong to."""
-    shard_of_pairs = (pairs * 0x9E3779B1 & 0xFFFFFFFF) * shards >> 32
+def _bits(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.float32).view(np.uint32)
+
+
+def _floats(bits: np.ndarray) -> np.ndarray:
+    return bits.astype(np.uint32).view(np.float32).astype(np.float64)
+
+
+def _dealt(lanes: np.ndarray, *tables: list[np.ndarray]) -> pa.RecordBatch:
+    """Pack entries into one row for each shard that they belong to and that has a lane."""
+    wanted = (np.flatnonzero(lanes[_shard_of(table[0], len(lanes))]) for table in tables)
+    entries = np.hstack([[column[own] for column in table] for table, own in zip(tables, wanted)])
+    entries = entries[:, np.argsort(entries[0])]
     rows = [
-        {"shard": shard, "cells": compress(types, pairs[own], *(column[own] for column in others))}
-        for shard, own in grouped(shard_of_pairs)
+        {"shard": shard, "cells": compress(_ENTRY_TYPES, *entries[:, own])}
+        for shard, own in grouped(_shard_of(entries[0], len(lanes)))
     ]
     return pa.RecordBatch.from_pylist(rows, pa.schema({"shard": pa.int32(), "cells": pa.binary()}))
 
 
-def _count_block(block: pa.RecordBatch, vocabulary: Vocabulary, shards: int) -> pa.RecordBatch:
+def _count_row(fold: int, shard: int, trigrams: np.ndarray, counts: np.ndarray) -> dict:
+    """Add up the counts of equal trigrams, given as second, third and first tokens."""
+    tokens, places = np.unique(trigrams.ravel(), return_inverse=True)
+    places = places.reshape(3, -1)
+    _, suffixes = np.unique(places[0] * len(tokens) + places[1], return_inverse=True)
+    keys = suffixes * len(tokens) + places[2]
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    totals = np.add.reduceat(counts[order], starts)
+    return {
+        "fold": fold,
+        "shard": shard,
+        "traffic": int(totals.sum()),
+        "tokens": compress(_TOKEN_TYPES, tokens),
+        "cells": compress(_COUNT_TYPES, *places[:, order[starts]], totals),
+    }
+
+
+def _counted(row: dict) -> list[np.ndarray]:
+    """Return the token ids and the four columns that :func:`_count_row` packed."""
+    return [*expand(_TOKEN_TYPES, row["tokens"]), *expand(_COUNT_TYPES, row["cells"])]
+
+
+def _count_block(block: pa.RecordBatch, shards: int) -> pa.RecordBatch:
     """Count a block's trigrams, by their last two tokens, whose preceders are to be counted."""
-    _, fold, first, second, third = _trigrams(block, vocabulary)
-    keys, counts = tally(_key(fold, second, third, first)[second != END])
-    return _dealt(shards, _COUNT_TYPES, keys >> TOKEN_BITS, keys & _TOKEN_MASK, counts)
+    _, first, second, third = _trigrams(block)
+    trigrams = np.stack([second, third, first])[:, second >> 1 != END >> 1]
+    slots = _shard_of(_key(*trigrams[:2]), shards) * _FOLDS + (trigrams[0] & 1)
+    rows = [
+        _count_row(slot % _FOLDS, slot // _FOLDS, trigrams[:, own], np.ones_like(own))
+        for slot, own in grouped(slots)
+    ]
+    return pa.RecordBatch.from_pylist(rows)
 
 
 def _merge_counts(parts: pa.Table) -> pa.Table:
-    suffixes, firsts, counts = _expand_all(_COUNT_TYPES, parts["cells"].to_pylist())
-    keys = suffixes << TOKEN_BITS | firsts
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
-    distinct, totals = order[starts], np.add.reduceat(counts[order], starts)
-    cells = compress(_COUNT_TYPES, suffixes[distinct], firsts[distinct], totals)
-    return pa.table({"shard": parts["shard"][:1], "tokens": [totals.sum()], "cells": [cells]})
+    rows = parts.to_pylist()
+    columns = np.hstack(
+        [[*tokens[np.stack(places)], counts] for tokens, *places, counts in map(_counted, rows)]
+    )
+    merged = _count_row(rows[0]["fold"], rows[0]["shard"], columns[:3], columns[3])
+    return pa.Table.from_pylist([merged])
+
+
+def _bigrams(second: np.ndarray, third: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Return the places of each suffix's two tokens, and its count: the tokens that precede it."""
+    starts = run_starts(second << 32 | third)
+    return second[starts], third[starts], np.diff(starts, append=len(second))
+
+
+def _token_statistics(row: dict, shards: int) -> pa.RecordBatch:
+    """Send a shard's part of the statistics of every token that it has to that token's home."""
+    tokens, second, third, _, _ = _counted(row)
+    contexts, ends, counts = _bigrams(second, third)
+    tallied = [ends, second, *(contexts[np.minimum(counts, 3) == n] for n in (1, 2, 3))]
+    table = np.stack([tokens, *(np.bincount(places, minlength=len(tokens)) for places in tallied)])
+    sender = {"fold": row["fold"], "shard": row["shard"]}
+    parts = [
+        {**sender, "home": home, "statistics": compress(_TABLE_TYPES, *table[:, own])}
+        for home, own in grouped(_shard_of(tokens, shards))
+    ]
+    return pa.RecordBatch.from_pylist(parts)
 
 
-def _statistics(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sum up shards in the rows that :meth:`_Tables.of` names.
+def _sum_statistics(parts: pa.Table) -> pa.Table:
+    """Return a home's table, and for each shard the sums of the tokens that it sent."""
+    rows = parts.to_pylist()
+    sent = [expand(_TABLE_TYPES, row["statistics"]) for row in rows]
+    ids, *amounts = np.hstack(sent)
+    tokens, places = np.unique(ids, return_inverse=True)
+    sums = np.stack([np.bincount(places, amount) for amount in amounts]).astype(np.int64)
+    for row, own in zip(rows, np.split(places, np.cumsum([len(part[0]) for part in sent]))):
+        row["statistics"] = compress(_STATISTIC_TYPES, *sums[:, own])
+    whole = {**rows[0], "shard": None, "statistics": compress(_TABLE_TYPES, tokens, *sums)}
+    return pa.Table.from_pylist([*rows, whole], parts.schema)
+
+
+def _token_table(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in _each(batches):
+        yield pa.record_batch(expand(_TABLE_TYPES, row["statistics"]), ["token", *_STATISTICS])
 
-    A bigram's count is the number of tokens that precede it, and a token's the number of bigrams
-    that end in it. A spectrum says how many n-grams have each count.
-    """
-    sums = np.zeros(_STATISTICS_SHAPE, np.int64)
-    for cells in _each(batches, "cells"):
-        suffixes, _, trigram_counts = expand(_COUNT_TYPES, cells)
-        pairs, counts = tally(suffixes)
-        contexts = pairs >> TOKEN_BITS
-        spectra = [np.minimum(trigram_counts, 5), np.minimum(counts, 5)]
-        followers = [contexts[np.minimum(counts, 3) == n] for n in (1, 2, 3)]
-        tallied = [*spectra, _second(pairs), suffixes >> TOKEN_BITS, *followers]
-        sums += [np.bincount(values, minlength=sums.shape[1]) for values in tallied]
-    entries = np.flatnonzero(sums)
-    yield pa.record_batch({"entry": entries, "amount": sums.flat[entries]})
-
-
-def _regroup(cells: bytes, shards: int) -> pa.RecordBatch:
-    """Send trigrams to the shard of their first two tokens, and bigrams, as count 0, to theirs."""
-    suffixes, firsts, counts = expand(_COUNT_TYPES, cells)
-    bigrams, bigram_counts = tally(suffixes)
-    pairs = _key(suffixes >> 2 * TOKEN_BITS, firsts, suffixes >> TOKEN_BITS & _TOKEN_MASK)
-    trigram_rows = [pairs, suffixes & _TOKEN_MASK, counts, np.repeat(bigram_counts, bigram_counts)]
-    rows = np.hstack([trigram_rows, [bigrams, bigrams * 0, bigrams * 0, bigram_counts]])
-    return _dealt(shards, _LINKED_COUNT_TYPES, *rows[:, np.argsort(rows[0])])
 
+def _spectra(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for row in _each(batches):
+        _, second, third, _, trigram_counts = _counted(row)
+        for n, counts in ((2, _bigrams(second, third)[2]), (3, trigram_counts)):
+            times, grams = tally(np.minimum(counts, 5))
+            kind = {"n": np.full_like(times, n), "fold": np.full_like(times, row["fold"])}
+            yield pa.record_batch({**kind, "times": times, "grams": grams})
 
-def _requests(
-    block: pa.RecordBatch, number: int, vocabulary: Vocabulary, lanes: np.ndarray
+
+def _token_entries(
+    batch: pa.RecordBatch, smoothing: _Smoothing, lanes: np.ndarray
 ) -> pa.RecordBatch:
-    rows, *trigram = _trigrams(block, vocabulary)
-    postings, times = tally(_key(*trigram) << _ROW_BITS | rows)
-    keys, owners = postings >> _ROW_BITS, postings & (1 << _ROW_BITS) - 1
-    dealt = _dealt(
-        len(lanes), _REQUEST_TYPES, keys >> TOKEN_BITS, keys & _TOKEN_MASK, owners, times
-    )
+    tokens, preceders, total, *followers = (batch[n].to_numpy() for n in ("token", *_STATISTICS))
+    gain = smoothing.unigram(tokens, preceders) / smoothing.unseen[tokens & 1]
+    factors = _bits(gain * smoothing.weight(total, followers))
+    return _dealt(lanes, [tokens, tokens * 0, tokens * 0, factors])
+
 
-    turn, shards = number + (number >> 32), dealt["shard"].to_numpy()
-    chosen = [*(bounds_of(lanes)[shards] + turn % lanes[shards]), turn % lanes.sum()]
-    roster = block.select(["doc_id", "lang"]).append_column("n_tokens", np.bincount(rows) - 2)
+def _regroup(shard: pa.Table, smoothing: _Smoothing, lanes: np.ndarray) -> pa.RecordBatch:
+    """Send trigrams to the shard of their first two tokens, and bigrams, as count 0, to theirs."""
+    (row,) = shard.select(["tokens", "cells"]).drop_null().to_pylist()
+    tokens, second, third, first, counts = _counted(row)
+    replies = shard.sort_by("home")["statistics"].drop_null().to_pylist()
+    sent = np.hstack([own for _, own in grouped(_shard_of(tokens, len(lanes)))])
+    preceders, total, *followers = _expand_all(_STATISTIC_TYPES, replies)[:, np.argsort(sent)]
+    contexts, ends, bigram_counts = _bigrams(second, third)
+    shared = smoothing.weight(total, followers)[contexts]
+    shared *= smoothing.unigram(tokens, preceders)[ends]
+    kept = bigram_counts - smoothing.bigram_discounts[np.minimum(bigram_counts, 3)]
+    lower = kept / total[contexts] + shared
+
+    pairs, bigrams = _key(tokens[first], tokens[second]), _key(tokens[contexts], tokens[ends])
+    trigram_rows = [pairs, _key(pairs, tokens[third]), counts, _bits(lower).repeat(bigram_counts)]
+    bigram_rows = [bigrams, bigrams * 0, bigrams * 0, _bits(lower / shared)]
+    return _dealt(lanes, trigram_rows, bigram_rows)
+
+
+def _requests(block: pa.RecordBatch, number: int, lanes: np.ndarray) -> pa.RecordBatch:
+    rows, first, second, third = _trigrams(block)
+    pairs = _key(first, second)
+    by_token, by_pair = (dict(grouped(_shard_of(keys, len(lanes)))) for keys in (second, pairs))
+    shards, cells = np.flatnonzero(lanes), []
+    shards = shards[np.isin(shards, [*by_token, *by_pair])]
+    for shard in shards.tolist():
+        alone, paired = (places.get(shard, rows[:0]) for places in (by_token, by_pair))
+        grams = np.hstack([second[alone], pairs[paired], _key(pairs[paired], third[paired])])
+        keys, places = np.unique(grams, return_inverse=True)
+        postings, times = tally(places << _ROW_BITS | rows[np.hstack([alone, paired, paired])])
+        owners = postings & (1 << _ROW_BITS) - 1
+        cells.append(compress(_REQUEST_TYPES, keys[postings >> _ROW_BITS], owners, times))
+
+    choice = number + (number >> 32)
+    chosen = [*(bounds_of(lanes)[shards] + choice % lanes[shards]), choice % lanes.sum()]
+    roster = block.select(list(_CARRIED)).append_column("n_tokens", np.bincount(rows) - 2)
     columns = {
         "lane": pa.array(chosen, pa.int32()),
         "block": np.full(len(chosen), number),
-        "cells": pa.concat_arrays([dealt["cells"], pa.nulls(1, pa.binary())]),
-        "roster": pa.array([None] * len(dealt) + [roster.to_pylist()], _ROSTER_TYPE),
+        "cells": pa.array([*cells, None], pa.binary()),
+        "roster": pa.array([None] * len(cells) + [roster.to_pylist()], _ROSTER_TYPE),
     }
     return pa.record_batch(columns)
 
 
-def _answers(batches: Iterable[pa.RecordBatch], tables: _Tables) -> Iterator[pa.RecordBatch]:
-    """Load each lane's counts, which come first, and answer its requests one at a time."""
-    messages = (
-        row for batch in batches for i in range(len(batch)) for row in batch[i : i + 1].to_pylist()
-    )
-    for _, lane in groupby(messages, key=lambda message: message["lane"]):
-        counts, shard, answers = [], None, []
+def _answers(batches: Iterable[pa.RecordBatch], smoothing: _Smoothing) -> Iterator[pa.RecordBatch]:
+    """Load each lane's entries, which come first, and answer its requests one at a time."""
+    for _, lane in groupby(_each(batches), key=lambda message: message["lane"]):
+        entries, shard, answers = [], None, []
         for message in lane:
             if message["block"] is None:
-                counts.append(message["cells"])
+                entries.append(message["cells"])
                 continue
             if message["cells"] is not None:
-                shard = shard or _Shard(counts, tables)
-                pairs, tokens, rows, times = expand(_REQUEST_TYPES, message["cells"])
-                sums = np.bincount(rows, shard.log_probabilities(pairs, tokens) * times)
+                shard = shard or _Shard(entries, smoothing)
+                keys, rows, times = expand(_REQUEST_TYPES, message["cells"])
+                sums = np.bincount(rows, shard.log_factors(keys) * times)
                 touched = np.flatnonzero(sums)
                 message["cells"] = compress(_ANSWER_TYPES, touched, sums[touched])
             answers.append(message)
@@ -375,14 +513,12 @@ def _answers(batches: Iterable[pa.RecordBatch], tables: _Tables) -> Iterator[pa.
 def _sum_answers(messages: pa.Table) -> pa.Table:
     docs = pa.Table.from_struct_array(messages["roster"].combine_chunks().flatten())
     rows, parts = _expand_all(_ANSWER_TYPES, messages["cells"].drop_null().to_pylist())
-    log_probability = np.bincount(rows, parts, len(docs)) / _UNITS_PER_NAT
-    predicted = docs["n_tokens"].to_numpy() + 1
-    return docs.append_column("perplexity", [np.exp(-log_probability / predicted)])
+    return docs.append_column("units", [np.bincount(rows, parts, len(docs)).astype(np.int64)])
 
 
 def _expand_all(types: tuple[str, ...], parts: list[bytes]) -> np.ndarray:
     return np.hstack([np.empty((len(types), 0), np.int64), *(expand(types, p) for p in parts)])
 
 
-def _each(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[bytes]:
-    return (value.as_py() for batch in batches for value in batch[column])
+def _each(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (batch[i : i + 1].to_pylist()[0] for batch in batches for i in range(len(batch)))

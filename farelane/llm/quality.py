@@ -25,7 +25,7 @@ def judge_quality(
     once in the quartiles, and at most a quarter of a language's texts may be junk.
 
     A text that is null or has no tokens is rejected and does not count. A null language is a
-    language of its own, and one without trusted text is still judged by the shapes of its words.
+    language of its own, and in one without trusted text nearly all words are equally unlikely.
     A perplexity equal to the cutoff is kept. A null id is passed on, repeated rows are repeated,
     other columns are ignored and no rows give no rows. Without any trusted text, all texts are
     equally likely and are kept.

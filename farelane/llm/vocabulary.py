@@ -1,101 +1,31 @@
-"""A closed vocabulary for n-gram models: frequent tokens, and the shapes of all others."""
+"""An open vocabulary for n-gram models: every token is known by a hash of its spelling."""
 
 import string
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farelane.llm.arrays import WHITE_SPACE, Words, bounded
+from farelane.llm.arrays import WHITE_SPACE, Words
 from farelane.llm.corpus import text_or_empty
-from farelane.shipping import ship_library
-from farelane.workspace import materialize_measured
 
-TOKEN_BITS = 15
-# The marks around a text, then the stand-ins for tokens outside the vocabulary.
-BEGIN, END, LOWER_CASE, CAPITALIZED, UPPER_CASE, NUMBER, OTHER_WORD, SIGNS = range(8)
-RESERVED = SIGNS + 1
+# The marks around a text. No token is spelled with a space.
+BEGIN, END = (xxhash.xxh3_64_intdigest(mark) >> 1 for mark in (b" begin", b" end"))
 
-_SHAPES = {
-    LOWER_CASE: pc.utf8_is_lower,
-    CAPITALIZED: pc.utf8_is_title,
-    UPPER_CASE: pc.utf8_is_upper,
-    NUMBER: pc.utf8_is_digit,
-    OTHER_WORD: pc.utf8_is_alnum,
-}
 # A token is a run of ASCII punctuation, or a run of anything else but white space.
 _CLASSES = bytes(
     0 if byte in WHITE_SPACE else 2 if chr(byte) in string.punctuation else 1 for byte in range(256)
 )
-_COUNTING_BYTES = 8 << 20
-_FLOORS = [4**power for power in range(16)]
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The tokens that have ids of their own, most frequent first. Case is kept."""
-
-    tokens: pa.Array
-
-    @classmethod
-    def learn(cls, docs: DataFrame, size: int) -> tuple["Vocabulary", int]:
-        """Return the vocabulary of at most ``size`` ids for all ``text``, and its token count.
-
-        The texts are split in two by a hash, and a token is ranked by the half that has fewer of
-        it. So the words of one text stay out however often it is copied, and the stand-ins are
-        seen in training too.
-        """
-        if not RESERVED < size <= 1 << TOKEN_BITS:
-            raise ValueError(f"the size must be from {RESERVED + 1} to {1 << TOKEN_BITS}")
-        ship_library(docs.sparkSession)
-        halves = docs.select("text", text_half().alias("half"))
-        counts = halves.mapInArrow(_count_tokens, "token binary, both bigint, second bigint")
-        rarer = F.least(F.sum("second"), F.sum("both") - F.sum("second"))
-        totals, metrics = materialize_measured(
-            counts.groupBy("token").agg(F.sum("both").alias("both"), rarer.alias("rarer")),
-            tokens=F.sum("both"),
-            reaching=F.array(*(F.count_if(F.col("rarer") >= floor) for floor in _FLOORS)),
-        )
-        # The highest floor that leaves enough tokens keeps every task from sending its own best.
-        enough = [f for f, count in zip(_FLOORS, metrics["reaching"], strict=True) if count >= size]
-        candidates = totals.where(F.col("rarer") >= max(enough, default=1))
-        frequent = candidates.orderBy(F.desc("rarer"), "token")
-        tokens = [row.token for row in frequent.limit(size - RESERVED).collect()]
-        return cls(pa.array(tokens, pa.large_binary())), metrics["tokens"] or 0
-
-    @property
-    def size(self) -> int:
-        """The number of ids that can follow in a text, which is all but the first mark."""
-        return RESERVED + len(self.tokens) - 1
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Return the ids of all texts end to end, and how many each text has."""
-        words = Words.of(texts, _CLASSES)
-        ids = pc.index_in(words.values, self.tokens).fill_null(-1).to_numpy() + RESERVED
-        unknown = np.flatnonzero(ids < RESERVED)
-        spelled = words.values.take(unknown).cast(pa.large_string())
-        fits = [test(spelled).to_numpy(zero_copy_only=False) for test in _SHAPES.values()]
-        ids[unknown] = np.select(fits, list(_SHAPES), SIGNS)
-        return ids, words.counts()
+def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the 64-bit ids of all texts end to end, and how many each text has. Case is kept."""
+    words = Words.of(texts, _CLASSES)
+    return words.hashes(1)[0].view(np.int64), words.counts()
 
 
 def text_half() -> Column:
     """Return 0 or 1 by a hash of the ``text``, so that exact copies fall in the same half."""
     return F.pmod(F.xxhash64(text_or_empty()), F.lit(2))
-
-
-def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in bounded(batches, _COUNTING_BYTES):
-        words = Words.of(batch["text"], _CLASSES)
-        coded = words.values.dictionary_encode()
-        codes, halves = coded.indices.to_numpy(), np.repeat(batch["half"], words.counts())
-        columns = {
-            "token": coded.dictionary.cast(pa.binary()),
-            "both": np.bincount(codes),
-            "second": np.bincount(codes, halves).astype(np.int64),
-        }
-        yield pa.record_batch(columns)

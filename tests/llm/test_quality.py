@@ -1,5 +1,6 @@
 import math
 import random
+import string
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -7,12 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelane.frames import small_frame
-from farelane.llm import queries, vocabulary
+from farelane.llm import corpus, queries
 from farelane.llm.kneser_ney import TrigramModel
 from farelane.llm.quality import judge_quality
-from farelane.llm.vocabulary import BEGIN, END, Vocabulary
+from farelane.llm.vocabulary import BEGIN, END, encode
 from tests.builders import read_dataset
-from tests.llm.builders import ODD_TEXTS, text_frame, with_strays
+from tests.llm.builders import ODD_TEXTS, prose, text_frame, with_strays
 
 
 class TextbookModel:
@@ -39,7 +40,8 @@ class TextbookModel:
         return (count - discount[min(count, 3)] + freed * lower) / sum(followers.values())
 
 
-def test_sharded_perplexities_equal_the_definition(contrary_spark, small_data):
+@pytest.mark.parametrize("turn_bytes", [1 << 20, 15_000])
+def test_sharded_perplexities_equal_the_definition(contrary_spark, small_data, turn_bytes):
     texts = [doc["text"][:700] for doc in read_dataset(small_data, "documents")]
     trusted, asked = [*texts[:150], None, "hot pair " * 20_000], [*texts[140:170], *ODD_TEXTS]
     asked.append("hot pair " * 50)
@@ -48,35 +50,50 @@ def test_sharded_perplexities_equal_the_definition(contrary_spark, small_data):
     model = TrigramModel.train(text_frame(session, trusted))
 
     def trigrams(text):
-        ids = [BEGIN, BEGIN, *model.vocabulary.value.encode(pa.array([text], pa.string()))[0], END]
+        ids = [BEGIN, BEGIN, *encode(pa.array([text], pa.string()))[0], END]
         return list(zip(ids, ids[1:], ids[2:]))
 
-    size = model.vocabulary.value.size
-    textbook = TextbookModel([gram for text in trusted for gram in trigrams(text)], size)
-    assert sum(textbook.probability((BEGIN, BEGIN, n + 1)) for n in range(size)) == pytest.approx(1)
+    grams = [gram for text in trusted for gram in trigrams(text)]
+    tokens = {"unseen", *(gram[-1] for gram in grams)}
+    textbook = TextbookModel(grams, len(tokens))
+    assert sum(textbook.probability((BEGIN, BEGIN, token)) for token in tokens) == pytest.approx(1)
     assert model.lanes.max() > 1
 
     docs = text_frame(session, asked).withColumn("lang", F.lit("en"))
-    for text, row in zip(asked, model.perplexities(docs).orderBy("doc_id").collect(), strict=True):
+    rows = model.perplexities(docs, turn_bytes).orderBy("doc_id").collect()
+    for text, row in zip(asked, rows, strict=True):
         logs = [math.log(textbook.probability(gram)) for gram in trigrams(text)]
         assert row.n_tokens == len(logs) - 1
         assert row.perplexity == pytest.approx(math.exp(-sum(logs) / len(logs)), rel=1e-4)
 
 
-def test_tokens_outside_the_vocabulary_keep_their_shape():
-    known = Vocabulary(pa.array([b"the", b"."], pa.large_binary()))
-    ids, counts = known.encode(pa.array(["the Été été. ÉTÉ!! 42 路线", None]))
-    assert counts.tolist() == [8, 0]
-    assert ids.tolist() == [
-        vocabulary.RESERVED,
-        vocabulary.CAPITALIZED,
-        vocabulary.LOWER_CASE,
-        vocabulary.RESERVED + 1,
-        vocabulary.UPPER_CASE,
-        vocabulary.SIGNS,
-        vocabulary.NUMBER,
-        vocabulary.OTHER_WORD,
-    ]
+def test_every_trusted_word_is_counted_however_many_there_are(spark):
+    pairs = [f"a{n} b{n}" for n in range(35_000)]
+    model = TrigramModel.train(text_frame(spark, [" ".join(pairs)]))
+    docs = text_frame(spark, ["never seen", *pairs]).withColumn("lang", F.lit("en"))
+    unseen, *seen = (row.perplexity for row in model.perplexities(docs).orderBy("doc_id").collect())
+    assert len(seen) == len(pairs) and 10 * max(seen) < unseen
+
+
+def test_scoring_in_turns_changes_no_row(spark):
+    texts = [*(prose(n, 100, vocabulary=300) for n in range(40)), *ODD_TEXTS]
+    docs = text_frame(spark, texts * 2, [None, *range(1, len(texts))] * 2)
+    docs = docs.withColumn("lang", F.lit(None))
+    model = TrigramModel.train(docs, cross_fit=True)
+    expected = Counter(model.perplexities(docs).collect())
+    assert Counter(model.perplexities(docs, turn_bytes=25_000).collect()) == expected
+    assert expected.total() == 2 * len(texts)
+
+
+def test_text_of_random_words_is_rejected(spark, sample_data):
+    rng = random.Random(5)
+    # Gibberish, made up for the test.
+    words = ["".join(rng.choices(string.ascii_lowercase, k=8)) for _ in range(800)]
+    rows = [(-1 - n, lang, " ".join(words[n::4])) for n, lang in enumerate("en de fr es".split())]
+    docs = corpus.documents(spark, sample_data).select("doc_id", "lang", "text")
+    docs = docs.union(small_frame(spark, rows, "doc_id bigint, lang string, text string"))
+    verdicts = judge_quality(docs, corpus.trusted_documents(spark, sample_data))
+    assert [row.kept for row in verdicts.where("doc_id < 0").collect()] == [False] * 4
 
 
 def test_each_language_has_its_own_cutoff_which_copies_do_not_move(spark):
