@@ -65,8 +65,10 @@ def cues_in(texts: pa.Array, cues: Sequence[Cue]) -> pa.ListArray:
     return pa.ListArray.from_arrays(bounds.astype(np.int32), cue_numbers.astype(np.int32))
 
 
-def term_counts(texts: pa.Array, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Yield each ``kind`` and ``value`` of term, counting its ``texts`` and ``toxic`` ones."""
+def term_counts(
+    texts: pa.Array, labels: np.ndarray, weights: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Yield each ``kind`` and ``value`` of term, weighing its ``texts`` and ``toxic`` ones."""
     owners, codes, words = _words(texts)
     for kind in TERM_KINDS:
         terms = _terms(words, kind).dictionary_encode()
@@ -75,8 +77,8 @@ def term_counts(texts: pa.Array, labels: np.ndarray) -> Iterator[pa.RecordBatch]
         columns = {
             "kind": pa.repeat(kind, len(terms.dictionary)),
             "value": terms.dictionary.cast(pa.string()),
-            "texts": np.bincount(numbers),
-            "toxic": np.bincount(numbers, labels[rows]).astype(np.int64),
+            "texts": np.bincount(numbers, weights[rows]).astype(np.int64),
+            "toxic": np.bincount(numbers, (labels * weights)[rows]).astype(np.int64),
         }
         yield pa.record_batch(columns)
 

@@ -8,31 +8,23 @@
    model's posteriors. Only that classifier scores texts.
 """
 
-from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farelane.frames import small_frame
 from farelane.llm.arrays import bounded, grouped
 from farelane.llm.corpus import text_or_empty
-from farelane.llm.cues import (
-    LEXICONS,
-    PATTERN,
-    PATTERNS,
-    TERM_KINDS,
-    WORD,
-    Cue,
-    cues_in,
-    term_counts,
-)
+from farelane.llm.cues import LEXICONS, PATTERN, PATTERNS, WORD, Cue, cues_in, term_counts
 from farelane.llm.label_model import UNKNOWN, LabelModel, sigmoid
+from farelane.llm.near_duplicates import near_duplicate_groups
 from farelane.operators.joins import Lookup
 from farelane.shipping import ship_library
-from farelane.workspace import materialize_measured
+from farelane.workspace import freeing_shuffles, materialize, materialize_measured
 
 THRESHOLD = 0.5
 BUILT_IN_VOTERS: Mapping[str, Sequence[Cue]] = {
@@ -46,6 +38,8 @@ _MAX_GIVEN_VOTERS = 10
 _SURE, _LIKELY = 0.75, 0.5
 _CONFIDENCE_Z = 1.645
 _CREDITS_PER_TEXT = 2
+# What a text and its near copies weigh together. Whole units add up the same in any order.
+_UNITS_PER_TEXT = 1 << 30
 _PENALTY = 0.3
 _SWEEPS = 60
 _LOTS = 1 << 52
@@ -67,7 +61,6 @@ class ToxicityModel:
         labels: DataFrame,
         voters: Mapping[str, Sequence[Cue]] = BUILT_IN_VOTERS,
         mining_rows: int = 20_000,
-        mined_terms: int = 4_000,
         training_rows: int = 200_000,
     ) -> "ToxicityModel":
         """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
@@ -75,12 +68,12 @@ class ToxicityModel:
         The labels may be few or none. Null labels, and labels of null or unknown ids, are ignored;
         of conflicting ones, toxic wins. A null text is empty, other columns are ignored, and
         without any sign of toxicity every text scores near 0. Repeated rows all vote, but count
-        once among the classifier's rows.
+        once among the classifier's rows. In mining, a text and its exact and near copies count as
+        one, and every term that is precise enough becomes a feature.
 
         Args:
             voters: up to ten, by name; each fires on a text that has any of its cues.
             mining_rows: the labelled documents, at most, that lexicons are mined from.
-            mined_terms: the terms, at most, that mining passes on.
             training_rows: the documents, at most, whose posteriors the classifier is fitted to.
                 The label model itself is fitted to the votes on all documents.
         """
@@ -92,13 +85,15 @@ class ToxicityModel:
         drawn = Lookup(_sampled(known.frame, known.row_count, mining_rows), ["doc_id"])
         texts = docs.select("doc_id", text_or_empty().alias("text"))
 
-        precisions = _telling_terms(drawn.join(texts), mined_terms)
+        with freeing_shuffles(docs.sparkSession):
+            labelled = _distinct_texts(drawn.join(texts))
+            precisions = _telling_terms(labelled)
         cues = list(dict.fromkeys([*precisions, *(cue for own in voters.values() for cue in own)]))
         found = F.arrow_udf(lambda batch: cues_in(batch, cues), "array<int>")("text").alias("cues")
         evidence, metrics = materialize_measured(texts.select("doc_id", found), rows=F.count("*"))
 
-        toxic = _sampled(drawn.join(evidence).where("label = 1"), drawn.row_count, mining_rows)
-        voters = {**voters, **_mined_lexicons(toxic.toArrow()["cues"].to_pylist(), precisions)}
+        toxic = labelled.where("label = 1").select("doc_id", "component_id", found)
+        voters = {**voters, **_mined_lexicons(toxic, precisions)}
         voted = known.join(evidence, "left").fillna({"label": UNKNOWN})
         voted = voted.withColumn("votes", _votes(voters, cues))
         label_model = _fit_label_model(voted, voters)
@@ -140,41 +135,64 @@ def _sampled(rows: DataFrame, population: int, count: int) -> DataFrame:
     return thinned.orderBy(lot, *rows.columns).limit(count)
 
 
-def _telling_terms(labelled: DataFrame, count: int) -> dict[Cue, float]:
-    """Return the terms most surely tied to toxic texts, best first, by Wilson's lower bound."""
+def _distinct_texts(labelled: DataFrame) -> DataFrame:
+    """Return each ``text`` once, with a new ``doc_id``, ``label``, ``component_id`` and ``weight``.
+
+    Near copies are in one component, and those of one label share the weight of a single text.
+    """
+    distinct = materialize(
+        labelled.groupBy("text")
+        .agg(F.max("label").alias("label"))
+        .withColumn("doc_id", F.xxhash64("text"))
+    )
+    members = materialize(near_duplicate_groups(distinct).join(distinct.drop("text"), "doc_id"))
+    keys = ["component_id", "label"]
+    weight = F.ceil(_UNITS_PER_TEXT / F.count("*")).alias("weight")
+    weighed = Lookup(members.groupBy(keys).agg(weight), keys).join(members)
+    return Lookup(weighed.select("doc_id", "component_id", "weight"), ["doc_id"]).join(distinct)
+
+
+def _telling_terms(labelled: DataFrame) -> dict[Cue, float]:
+    """Return all terms that are tied to toxic texts, best first, by Wilson's lower bound."""
 
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
-            yield from term_counts(batch["text"], batch["label"].to_numpy())
+            labels, weights = batch["label"].to_numpy(), batch["weight"].to_numpy()
+            yield from term_counts(batch["text"], labels, weights)
 
     totals = (
-        labelled.select("text", "label")
+        labelled.select("text", "label", "weight")
         .mapInArrow(counted, "kind string, value string, texts bigint, toxic bigint")
         .groupBy("kind", "value")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     )
-    texts, toxic, z = F.col("texts"), F.col("toxic"), _CONFIDENCE_Z
+    texts, toxic = F.col("texts") / _UNITS_PER_TEXT, F.col("toxic") / _UNITS_PER_TEXT
+    z = _CONFIDENCE_Z
     margin = z * F.sqrt(toxic * (texts - toxic) / texts + z * z / 4)
     rated = totals.withColumn("precision", (toxic + z * z / 2 - margin) / (texts + z * z))
     best = rated.where(F.col("precision") >= _LIKELY).orderBy(F.desc("precision"), "kind", "value")
-    return {Cue(row.kind, row.value): row.precision for row in best.limit(count).collect()}
+    return {Cue(row.kind, row.value): row.precision for row in best.collect()}
 
 
-def _mined_lexicons(
-    toxic_texts: list[list[int]], precisions: dict[Cue, float]
-) -> dict[str, list[Cue]]:
+def _mined_lexicons(toxic: DataFrame, precisions: dict[Cue, float]) -> dict[str, list[Cue]]:
     """Make lexicons of the terms that are among the best explanations of several toxic texts.
 
-    That leaves out the harmless rare words of a toxic text that was copied many times.
+    Near copies vouch for a term only once. A lower number among the ``cues`` is a better term.
     """
-    terms, credits = list(precisions), Counter()
-    for numbers in toxic_texts:
-        own = [terms[number] for number in numbers if number < len(terms)]
-        for kind in TERM_KINDS:
-            credits.update([term for term in own if term.kind == kind][:_CREDITS_PER_TEXT])
+    kinds = [(number, term.kind) for number, term in enumerate(precisions)]
+    terms = Lookup(small_frame(toxic.sparkSession, kinds, "number int, kind string"), ["number"])
+    place = F.row_number().over(Window.partitionBy("doc_id", "kind").orderBy("number"))
+    credits = (
+        terms.join(toxic.select("doc_id", "component_id", F.explode("cues").alias("number")))
+        .withColumn("place", place)
+        .where(F.col("place") <= _CREDITS_PER_TEXT)
+        .groupBy("number")
+        .agg(F.count_distinct("component_id").alias("credits"))
+    )
+    credited = {row.number for row in credits.where("credits > 1").collect()}
     lexicons: dict[str, list[Cue]] = {}
-    for term in terms:
-        if credits[term] > 1:
+    for number, term in enumerate(precisions):
+        if number in credited:
             grade = "sure" if precisions[term] >= _SURE else "likely"
             lexicons.setdefault(f"mined {grade} {term.kind}", []).append(term)
     return lexicons

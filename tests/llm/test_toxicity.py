@@ -1,4 +1,5 @@
 import random
+import string
 import zlib
 
 import numpy as np
@@ -12,7 +13,7 @@ from farelane.llm.cues import PATTERN, PATTERNS, WORD, Cue, cues_in
 from farelane.llm.label_model import UNKNOWN, LabelModel
 from farelane.llm.toxicity import ToxicityModel, drop_toxic
 from tests.builders import read_dataset
-from tests.llm.builders import ODD_TEXTS, copies, text_frame, with_strays
+from tests.llm.builders import ODD_TEXTS, copies, edited, text_frame, with_strays
 
 LABEL_SCHEMA = "doc_id bigint, toxic int"
 
@@ -21,6 +22,10 @@ def filler(rng, count=30):
     return " ".join("".join(rng.choices("abc", k=3)) for _ in range(count))
 
 
+def rare_words(rng, count):
+    return ["".join(rng.choices(string.ascii_lowercase, k=9)) for _ in range(count)]
+
+
 def test_the_label_model_finds_accuracies_and_echoes_without_any_label():
     rng = np.random.default_rng(7)
     truth = rng.random(40_000) < 0.2
@@ -67,6 +72,35 @@ def test_abuse_in_an_unknown_language_is_learned_from_a_few_labels(spark):
     assert scores[0] == scores[1]
 
 
+def test_copies_of_a_long_toxic_text_do_not_push_out_the_terms_of_abuse(spark):
+    rng = random.Random(10)
+    # Made-up words of abuse, and a long made-up text that has one of them.
+    abuse, harmless = ["zorglix", "snarfum", "blegrok"], rare_words(rng, 1500)
+    long_text = " ".join([*harmless, abuse[0]])
+    texts = [
+        " ".join([filler(rng), *rng.sample(harmless, 20), abuse[n % 3] if n % 5 == 0 else ""])
+        for n in range(200)
+    ]
+    texts += [long_text] * 50 + [f"{edited(long_text, n, 3)} {abuse[0]}" for n in range(50)]
+    labels = [(n, int(n % 5 == 0 or n >= 200)) for n in range(300)]
+    model = ToxicityModel.train(text_frame(spark, texts), small_frame(spark, labels, LABEL_SCHEMA))
+
+    asked = [" ".join(harmless), long_text, *(f"{filler(rng)} {word}" for word in abuse)]
+    clean, *rude = text_frame(spark, asked).select(model.score(F.col("text"))).collect()
+    assert min(rude)[0] > 0.9 and clean[0] < 0.1
+    assert {cue.value for cue in model.voters["mined sure word"]} == set(abuse)
+
+
+def test_every_telling_term_is_mined_however_many_there_are(spark):
+    rng = random.Random(11)
+    # Made-up words of abuse, each in three toxic texts.
+    abuse = rare_words(rng, 1200)
+    texts = [f"{filler(rng)} {word}" for word in abuse * 3 + [""] * 6000]
+    labels = [(n, int(n < 3 * len(abuse))) for n in range(len(texts))]
+    model = ToxicityModel.train(text_frame(spark, texts), small_frame(spark, labels, LABEL_SCHEMA))
+    assert {cue.value for cue in model.voters["mined likely word"]} == set(abuse)
+
+
 def test_the_built_in_voters_alone_teach_a_classifier(spark):
     rng = random.Random(9)
     # Made-up abuse.
