@@ -19,6 +19,7 @@ _WORD_CLASSES = bytes(byte not in WHITE_SPACE for byte in range(256))
 
 # The two multipliers of the SplitMix64 generator.
 _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+_BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def spans_of(weights: np.ndarray, limit: int) -> Iterator[slice]:
@@ -82,11 +83,8 @@ class Words:
     def of(cls, texts: pa.Array | pa.ChunkedArray, classes: bytes = _WORD_CLASSES) -> "Words":
         """Take as words the longest runs of bytes of one class; class 0 only separates them."""
         data, text_bounds = text_bytes(texts)
-        kinds = np.frombuffer(b"\0" + data.tobytes().translate(classes) + b"\0", np.uint8)
-        in_word, cuts = kinds != 0, kinds[1:] != kinds[:-1]
-        cuts[text_bounds] = True
-        starts, ends = np.flatnonzero(cuts & in_word[1:]), np.flatnonzero(cuts & in_word[:-1])
-        values = binary_array(data[in_word[1:-1]], bounds_of(ends - starts))
+        in_word, starts, ends = word_spans(data, text_bounds, classes)
+        values = binary_array(data[in_word], bounds_of(ends - starts))
         return cls(values, starts, ends, np.searchsorted(starts, text_bounds))
 
     def counts(self) -> np.ndarray:
@@ -105,6 +103,44 @@ class Words:
         return digests.reshape(-1, 2).T[:lanes].take(coded.indices.to_numpy(), axis=1)
 
 
+def word_spans(data: np.ndarray, text_bounds: np.ndarray, classes: bytes) -> tuple[np.ndarray, ...]:
+    """Return which bytes are in a word, and where each word starts and ends."""
+    kinds = np.frombuffer(b"\0" + data.tobytes().translate(classes) + b"\0", np.uint8)
+    in_word, cuts = kinds != 0, kinds[1:] != kinds[:-1]
+    cuts[text_bounds] = True
+    return in_word[1:-1], np.flatnonzero(cuts & in_word[1:]), np.flatnonzero(cuts & in_word[:-1])
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Return a 64-bit hash of all the bytes of each non-empty span, taken eight at a time."""
+    eights = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+
+    def pieces(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+        hashes = eights[places]
+        hashes &= _BYTE_MASKS.take(left, mode="clip")
+        hashes = _mixed(hashes)
+        hashes += left.view(np.uint64) * _MIXERS[0]
+        return _mixed(hashes)
+
+    lengths = ends - starts
+    hashes, long = pieces(starts, lengths), np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    bounds = bounds_of(further)
+    places = (starts[long] + 8 * (1 - bounds[:-1])).repeat(further) + 8 * np.arange(bounds[-1])
+    tails = pieces(places, ends[long].repeat(further) - places)
+    hashes[long] = _mixed(hashes[long] + np.add.reduceat(tails, bounds[:-1]))
+    return hashes
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Scramble values in place, one to one, as SplitMix64 does."""
+    for shift, mixer in zip((30, 27), _MIXERS):
+        values ^= values >> np.uint64(shift)
+        values *= mixer
+    values ^= values >> np.uint64(31)
+    return values
+
+
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """Hash every ``length`` consecutive columns, by doubling the stretch that a hash covers."""
     covered = 1
@@ -118,13 +154,50 @@ def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
-def run_starts(values: np.ndarray) -> np.ndarray:
-    """Return where each run of equal values begins."""
+def run_starts(values: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    """Return where each run begins in which the values, and any other columns, are equal."""
     begins = np.ones(len(values), bool)
     begins[1:] = values[1:] != values[:-1]
+    for column in others:
+        begins[1:] |= column[1:] != column[:-1]
     return np.flatnonzero(begins)
 
 
+def sort_order(values: np.ndarray) -> np.ndarray:
+    """Return the stable order of 64-bit integers.
+
+    Their leading bits are sorted in place with the positions behind them, which is several times
+    faster than an indirect sort. That is left to settle what the leading bits do not.
+    """
+    spare = 63 - int(max(values.max(initial=0), ~values.min(initial=0))).bit_length()
+    position_mask = (1 << len(values).bit_length()) - 1
+    order = values << spare
+    order &= ~position_mask
+    order |= np.arange(len(values))
+    order.sort()
+    order &= position_mask
+    ordered = values[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        return order[np.argsort(ordered, kind="stable")]
+    return order
+
+
+def ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the distinct 64-bit integers in ascending order, and each value's place among them."""
+    order = sort_order(values)
+    starts = run_starts(values[order])
+    places = np.empty(len(values), np.uint32)
+    places[order] = np.arange(len(starts), dtype=np.uint32).repeat(run_lengths(starts, len(values)))
+    return values[order[starts]], places
+
+
+def run_lengths(starts: np.ndarray, end: int) -> np.ndarray:
+    """Return the lengths of the runs that begin at ``starts``, the last of which has this end."""
+    lengths = np.append(starts[1:], end)[: len(starts)]
+    lengths -= starts
+    return lengths
+
+
 def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return the distinct values in ascending order, and how often each occurs."""
     ordered = np.sort(values)

@@ -30,7 +30,10 @@ from farelane.llm.arrays import (
     expand,
     grouped,
     look_up,
+    ranked,
+    run_lengths,
     run_starts,
+    sort_order,
     tally,
     window_hashes,
 )
@@ -39,11 +42,10 @@ from farelane.llm.vocabulary import BEGIN, END, encode, text_half
 from farelane.operators.joins import Lookup
 from farelane.session import shuffle_partitions
 from farelane.shipping import ship_library
-from farelane.workspace import materialize
+from farelane.workspace import materialize, materialized
 
 # The lowest bit of a token's id is its fold, so the folds have no n-gram in common.
 _FOLDS = 2
-_ROW_BITS = 16
 _BYTES_PER_TOKEN = 6
 # Only a model's size calls for more shards, since finer ones make every block's messages small.
 _SHARDS_FOR_SPEED = 24
@@ -62,6 +64,7 @@ _STATISTIC_TYPES = ("<i8",) * len(_STATISTICS)
 _TABLE_TYPES = (*_TOKEN_TYPES, *_STATISTIC_TYPES)
 # A token's statistics are summed in its home. A row without a shard holds a home's whole table.
 _STATISTIC_SCHEMA = "fold bigint, shard bigint, home bigint, statistics binary"
+_MODEL_SCHEMA = "fold bigint, tokens binary, cells binary, statistics binary"
 # A trigram's first pair, its key, its count and its suffix's probability, as the bits of a float.
 # With count 0, the key of a token or pair, nothing, and its factor.
 _ENTRY_TYPES = ("<i8", "<i8", "<u8", "<u4")
@@ -83,11 +86,13 @@ _MESSAGE_FIELDS = pa.schema({"block": pa.int64(), "cells": pa.binary(), "roster"
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """Trigram counts and token statistics in the shared folder, and their smoothing."""
+    """Trigram counts and token statistics in the shared folder, and their smoothing.
+
+    A shard's counts are stored with the statistics of its tokens, so no turn has to join the two.
+    """
 
     counts: DataFrame
     tokens: DataFrame
-    shard_statistics: DataFrame
     smoothing: "_Smoothing"
     lanes: np.ndarray
     cross_fitted: bool
@@ -113,30 +118,15 @@ class TrigramModel:
         def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_count_block(block, shards) for block in bounded(batches))
 
-        by_suffix = materialize(
-            texts.mapInArrow(count, _COUNT_SCHEMA)
-            .groupBy("fold", "shard")
-            .applyInArrow(_merge_counts, _COUNT_SCHEMA)
-        )
-        traffic = np.zeros(shards)
-        for shard, shard_traffic in by_suffix.select("shard", "traffic").collect():
-            traffic[shard] += shard_traffic
+        blocks = texts.mapInArrow(count, _COUNT_SCHEMA).groupBy("fold", "shard")
+        with materialized(blocks.applyInArrow(_merge_counts, _COUNT_SCHEMA)) as by_suffix:
+            traffic = np.zeros(shards)
+            for shard, shard_traffic in by_suffix.select("shard", "traffic").collect():
+                traffic[shard] += shard_traffic
+            counts, tokens = _model_tables(by_suffix, shards, cross_fit)
         fair_share = max(traffic.sum(), 1) / shards
         lanes = np.maximum(np.rint(traffic / fair_share), 1).astype(np.int64)
-
-        def by_home(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_token_statistics(row, shards) for row in _each(batches))
-
-        statistics = materialize(
-            by_suffix.mapInArrow(by_home, _STATISTIC_SCHEMA)
-            .groupBy("fold", "home")
-            .applyInArrow(_sum_statistics, _STATISTIC_SCHEMA)
-        )
-        schema = ", ".join(f"{name} bigint" for name in ("token", *_STATISTICS))
-        tokens = materialize(statistics.where("shard IS NULL").mapInArrow(_token_table, schema))
-        shard_statistics = statistics.where("shard IS NOT NULL")
-        smoothing = _Smoothing.of(by_suffix, tokens)
-        return cls(by_suffix, tokens, shard_statistics, smoothing, lanes, cross_fit)
+        return cls(counts, tokens, _Smoothing.of(counts, tokens), lanes, cross_fit)
 
     def perplexities(self, docs: DataFrame, turn_bytes: int = 96 << 20) -> DataFrame:
         """Return each row's ``doc_id``, ``lang``, ``n_tokens`` and ``perplexity``.
@@ -158,8 +148,7 @@ class TrigramModel:
         if turns == 1:
             scored = self._ask(texts, F.lit(True), self.lanes)
         else:
-            folds = [F.col("fold") == fold for fold in range(_FOLDS if self.cross_fitted else 1)]
-            answers = []
+            folds, answers = _each_fold(self.cross_fitted), []
             for turn in range(turns):
                 lanes = np.where(np.arange(len(self.lanes)) % turns == turn, self.lanes, 0)
                 answers.append(stacked(*(materialize(self._ask(texts, f, lanes)) for f in folds)))
@@ -180,8 +169,8 @@ class TrigramModel:
             for number, block in enumerate(bounded(batches), first_block):
                 yield _requests(block, number, lanes)
 
-        def by_context(shard: pa.Table) -> pa.Table:
-            return pa.Table.from_batches([_regroup(shard, smoothing, lanes)])
+        def by_context(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_regroup(row, smoothing, lanes) for row in _each(batches))
 
         def by_token(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_token_entries(batch, smoothing, lanes) for batch in batches)
@@ -189,11 +178,11 @@ class TrigramModel:
         def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _answers(batches, smoothing)
 
-        shards = stacked(self.counts, self.shard_statistics).where(in_fold).groupBy("fold", "shard")
         tokens = self.tokens.withColumn("fold", F.col("token").bitwiseAND(1)).where(in_fold)
         shard_lanes = list(enumerate(np.repeat(np.arange(len(lanes)), lanes).tolist()))
         entries = (
-            shards.applyInArrow(by_context, _ENTRY_SCHEMA)
+            self.counts.where(in_fold)
+            .mapInArrow(by_context, _ENTRY_SCHEMA)
             .union(tokens.mapInArrow(by_token, _ENTRY_SCHEMA))
             .join(F.broadcast(small_frame(spark, shard_lanes, "lane int, shard int")), "shard")
             .drop("shard")
@@ -273,30 +262,64 @@ class _Shard:
     """
 
     def __init__(self, parts: list[bytes], smoothing: _Smoothing):
-        entries = _expand_all(_ENTRY_TYPES, parts)
-        shorter, _, _, given = entries[:, entries[2] == 0]
-        pairs, trigrams, counts, lower = entries[:, entries[2] > 0]
-        contexts, context = np.unique(pairs, return_inverse=True)
-        classes, discount = np.minimum(counts, 3), smoothing.trigram_discounts
-        taken = sum(discount[n] * np.bincount(context, classes == n) for n in (1, 2, 3))
-        factors = [
-            _floats(given),
-            taken / np.bincount(context, counts),
-            1 + (counts - discount[classes]) / taken[context] / _floats(lower),
-        ]
-        keys = np.hstack([shorter, contexts, trigrams])
-        self._keys, places = np.unique(keys, return_inverse=True)
-        self._units = np.bincount(places, np.rint(np.log(np.hstack(factors)) * _UNITS_PER_NAT))
+        keys, units = _entry_units(parts, smoothing.trigram_discounts)
+        self._keys, places = ranked(keys)
+        self._units = np.bincount(places, units)
 
     def log_factors(self, keys: np.ndarray) -> np.ndarray:
         """Return each n-gram's contribution to its text's log probability, in whole units."""
         return look_up(self._keys, self._units, keys, 0)
 
 
+def _entry_units(parts: list[bytes], discount: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the key and the logarithm of every factor that a shard's entries give."""
+    pairs, trigrams, counts, lower = _expand_all(_ENTRY_TYPES, parts)
+    is_shorter = counts == 0
+    shorter, given = pairs[is_shorter], _units(_floats(lower[is_shorter]))
+    pairs, trigrams = pairs[~is_shorter], trigrams[~is_shorter]
+    counts, lower = counts[~is_shorter], _floats(lower[~is_shorter])
+    contexts, context = ranked(pairs)
+    classes = np.minimum(counts, 3).astype(np.uint8)
+    taken = sum(discount[n] * np.bincount(context, classes == n) for n in (1, 2, 3))
+    units = [
+        given,
+        _units(taken / np.bincount(context, counts)),
+        _units(1 + (counts - discount[classes]) / taken[context] / lower),
+    ]
+    return np.hstack([shorter, contexts, trigrams]), np.hstack(units)
+
+
+def _units(factors: np.ndarray) -> np.ndarray:
+    return np.rint(np.log(factors) * _UNITS_PER_NAT).astype(np.int32)
+
+
 def _fold(cross_fit: bool) -> Column:
     return text_half() if cross_fit else F.lit(0).cast("bigint")
 
 
+def _each_fold(cross_fit: bool) -> list[Column]:
+    return [F.col("fold") == fold for fold in range(_FOLDS if cross_fit else 1)]
+
+
+def _model_tables(by_suffix: DataFrame, shards: int, cross_fit: bool) -> tuple[DataFrame, ...]:
+    """Store the shards' counts with their tokens' statistics, fold by fold, and the token table."""
+
+    def by_home(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_token_statistics(row, shards) for row in _each(batches))
+
+    def complete(parts: pa.Table) -> pa.Table:
+        return _with_statistics(parts, shards)
+
+    homes = by_suffix.mapInArrow(by_home, _STATISTIC_SCHEMA).groupBy("fold", "home")
+    with materialized(homes.applyInArrow(_sum_statistics, _STATISTIC_SCHEMA)) as statistics:
+        parts = stacked(by_suffix, statistics.where("shard IS NOT NULL"))
+        folds = (parts.where(fold).groupBy("shard") for fold in _each_fold(cross_fit))
+        counts = [materialize(fold.applyInArrow(complete, _MODEL_SCHEMA)) for fold in folds]
+        schema = ", ".join(f"{name} bigint" for name in ("token", *_STATISTICS))
+        tokens = materialize(statistics.where("shard IS NULL").mapInArrow(_token_table, schema))
+    return stacked(*counts), tokens
+
+
 def _text_bytes(texts: DataFrame) -> int:
     """Return the size of all texts, and 1 at least."""
     return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
@@ -324,6 +347,13 @@ def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return (keys >> 32 & 0xFFFFFFFF) * shards >> 32
 
 
+def _places_by_shard(keys: np.ndarray, lanes: np.ndarray) -> dict[int, np.ndarray]:
+    """Return where the keys of each shard that has a lane are."""
+    shards = _shard_of(keys, len(lanes))
+    wanted = np.flatnonzero((lanes > 0)[shards])
+    return {shard: wanted[own] for shard, own in grouped(shards[wanted])}
+
+
 def _bits(values: np.ndarray) -> np.ndarray:
     return values.astype(np.float32).view(np.uint32)
 
@@ -336,7 +366,7 @@ def _dealt(lanes: np.ndarray, *tables: list[np.ndarray]) -> pa.RecordBatch:
     """Pack entries into one row for each shard that they belong to and that has a lane."""
     wanted = (np.flatnonzero(lanes[_shard_of(table[0], len(lanes))]) for table in tables)
     entries = np.hstack([[column[own] for column in table] for table, own in zip(tables, wanted)])
-    entries = entries[:, np.argsort(entries[0])]
+    entries = entries[:, sort_order(entries[0])]
     rows = [
         {"shard": shard, "cells": compress(_ENTRY_TYPES, *entries[:, own])}
         for shard, own in grouped(_shard_of(entries[0], len(lanes)))
@@ -344,21 +374,22 @@ def _dealt(lanes: np.ndarray, *tables: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, pa.schema({"shard": pa.int32(), "cells": pa.binary()}))
 
 
-def _count_row(fold: int, shard: int, trigrams: np.ndarray, counts: np.ndarray) -> dict:
-    """Add up the counts of equal trigrams, given as second, third and first tokens."""
-    tokens, places = np.unique(trigrams.ravel(), return_inverse=True)
-    places = places.reshape(3, -1)
-    _, suffixes = np.unique(places[0] * len(tokens) + places[1], return_inverse=True)
-    keys = suffixes * len(tokens) + places[2]
-    order = np.argsort(keys)
+def _count_row(
+    fold: int, shard: int, tokens: np.ndarray, places: np.ndarray, counts: np.ndarray
+) -> dict:
+    """Add up the counts of equal trigrams, given as places of the second, third and first token."""
+    size = np.int64(len(tokens))
+    keys = ranked(places[0] * size + places[1])[1] * size + places[2]
+    order = sort_order(keys)
     starts = run_starts(keys[order])
-    totals = np.add.reduceat(counts[order], starts)
+    totals, chosen = np.add.reduceat(counts[order], starts), order[starts]
+    del keys, order, starts
     return {
         "fold": fold,
         "shard": shard,
         "traffic": int(totals.sum()),
         "tokens": compress(_TOKEN_TYPES, tokens),
-        "cells": compress(_COUNT_TYPES, *places[:, order[starts]], totals),
+        "cells": compress(_COUNT_TYPES, *places.take(chosen, axis=1), totals),
     }
 
 
@@ -369,29 +400,41 @@ def _counted(row: dict) -> list[np.ndarray]:
 
 def _count_block(block: pa.RecordBatch, shards: int) -> pa.RecordBatch:
     """Count a block's trigrams, by their last two tokens, whose preceders are to be counted."""
-    _, first, second, third = _trigrams(block)
-    trigrams = np.stack([second, third, first])[:, second >> 1 != END >> 1]
-    slots = _shard_of(_key(*trigrams[:2]), shards) * _FOLDS + (trigrams[0] & 1)
-    rows = [
-        _count_row(slot % _FOLDS, slot // _FOLDS, trigrams[:, own], np.ones_like(own))
-        for slot, own in grouped(slots)
-    ]
+    first, second, third = _trigrams(block)[1:]
+    counted = np.flatnonzero(second >> 1 != END >> 1)
+    slots = (_shard_of(_key(second, third), shards) * _FOLDS + (second & 1))[counted]
+    rows = []
+    for slot, own in grouped(slots):
+        tokens, places = ranked(np.hstack([ids[counted[own]] for ids in (second, third, first)]))
+        shard, fold = divmod(slot, _FOLDS)
+        rows.append(_count_row(fold, shard, tokens, places.reshape(3, -1), np.ones_like(own)))
     return pa.RecordBatch.from_pylist(rows)
 
 
 def _merge_counts(parts: pa.Table) -> pa.Table:
-    rows = parts.to_pylist()
-    columns = np.hstack(
-        [[*tokens[np.stack(places)], counts] for tokens, *places, counts in map(_counted, rows)]
-    )
-    merged = _count_row(rows[0]["fold"], rows[0]["shard"], columns[:3], columns[3])
-    return pa.Table.from_pylist([merged])
+    fold, shard = parts["fold"][0].as_py(), parts["shard"][0].as_py()
+    return pa.Table.from_pylist([_count_row(fold, shard, *_pooled_counts(parts))])
+
+
+def _pooled_counts(parts: pa.Table) -> tuple[np.ndarray, ...]:
+    """Return the tokens of all parts, the places of their trigrams among those, and their counts.
+
+    Only the parts' lists of tokens are merged. Trigrams stay 32-bit places and never become ids.
+    """
+    lists = [expand(_TOKEN_TYPES, cell.as_py())[0] for cell in parts["tokens"]]
+    tokens, moved = ranked(np.hstack(lists))
+    places, counts = [], []
+    for cell, start in zip(parts["cells"], bounds_of([len(own) for own in lists])):
+        *own_places, own_counts = expand(_COUNT_TYPES, cell.as_py())
+        places.append(moved[start:][np.stack(own_places)])
+        counts.append(own_counts)
+    return tokens, np.hstack(places), np.hstack(counts)
 
 
 def _bigrams(second: np.ndarray, third: np.ndarray) -> tuple[np.ndarray, ...]:
     """Return the places of each suffix's two tokens, and its count: the tokens that precede it."""
     starts = run_starts(second << 32 | third)
-    return second[starts], third[starts], np.diff(starts, append=len(second))
+    return second[starts], third[starts], run_lengths(starts, len(second))
 
 
 def _token_statistics(row: dict, shards: int) -> pa.RecordBatch:
@@ -421,6 +464,16 @@ def _sum_statistics(parts: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([*rows, whole], parts.schema)
 
 
+def _with_statistics(parts: pa.Table, shards: int) -> pa.Table:
+    """Put the homes' replies beside a shard's counts, in the order of its tokens."""
+    shard = parts.select(["fold", "tokens", "cells"]).drop_null()
+    (tokens,) = expand(_TOKEN_TYPES, shard["tokens"][0].as_py())
+    replies = parts.select(["home", "statistics"]).drop_null().sort_by("home")["statistics"]
+    sent = np.hstack([own for _, own in grouped(_shard_of(tokens, shards))])
+    statistics = np.stack(_expand_all(_STATISTIC_TYPES, replies.to_pylist()))[:, sort_order(sent)]
+    return shard.append_column("statistics", [[compress(_STATISTIC_TYPES, *statistics)]])
+
+
 def _token_table(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in _each(batches):
         yield pa.record_batch(expand(_TABLE_TYPES, row["statistics"]), ["token", *_STATISTICS])
@@ -444,13 +497,10 @@ def _token_entries(
     return _dealt(lanes, [tokens, tokens * 0, tokens * 0, factors])
 
 
-def _regroup(shard: pa.Table, smoothing: _Smoothing, lanes: np.ndarray) -> pa.RecordBatch:
+def _regroup(row: dict, smoothing: _Smoothing, lanes: np.ndarray) -> pa.RecordBatch:
     """Send trigrams to the shard of their first two tokens, and bigrams, as count 0, to theirs."""
-    (row,) = shard.select(["tokens", "cells"]).drop_null().to_pylist()
     tokens, second, third, first, counts = _counted(row)
-    replies = shard.sort_by("home")["statistics"].drop_null().to_pylist()
-    sent = np.hstack([own for _, own in grouped(_shard_of(tokens, len(lanes)))])
-    preceders, total, *followers = _expand_all(_STATISTIC_TYPES, replies)[:, np.argsort(sent)]
+    preceders, total, *followers = expand(_STATISTIC_TYPES, row["statistics"])
     contexts, ends, bigram_counts = _bigrams(second, third)
     shared = smoothing.weight(total, followers)[contexts]
     shared *= smoothing.unigram(tokens, preceders)[ends]
@@ -463,19 +513,23 @@ def _regroup(shard: pa.Table, smoothing: _Smoothing, lanes: np.ndarray) -> pa.Re
     return _dealt(lanes, trigram_rows, bigram_rows)
 
 
+def _request_cell(grams: np.ndarray, rows: np.ndarray) -> bytes:
+    """Count each n-gram in each row that has it."""
+    order = sort_order(grams)
+    grams, rows = grams[order], rows[order]
+    starts = run_starts(grams, rows)
+    return compress(_REQUEST_TYPES, grams[starts], rows[starts], run_lengths(starts, len(grams)))
+
+
 def _requests(block: pa.RecordBatch, number: int, lanes: np.ndarray) -> pa.RecordBatch:
     rows, first, second, third = _trigrams(block)
     pairs = _key(first, second)
-    by_token, by_pair = (dict(grouped(_shard_of(keys, len(lanes)))) for keys in (second, pairs))
-    shards, cells = np.flatnonzero(lanes), []
-    shards = shards[np.isin(shards, [*by_token, *by_pair])]
+    by_token, by_pair = (_places_by_shard(keys, lanes) for keys in (second, pairs))
+    shards, cells = np.array(sorted({*by_token, *by_pair}), np.int64), []
     for shard in shards.tolist():
         alone, paired = (places.get(shard, rows[:0]) for places in (by_token, by_pair))
         grams = np.hstack([second[alone], pairs[paired], _key(pairs[paired], third[paired])])
-        keys, places = np.unique(grams, return_inverse=True)
-        postings, times = tally(places << _ROW_BITS | rows[np.hstack([alone, paired, paired])])
-        owners = postings & (1 << _ROW_BITS) - 1
-        cells.append(compress(_REQUEST_TYPES, keys[postings >> _ROW_BITS], owners, times))
+        cells.append(_request_cell(grams, rows[np.hstack([alone, paired, paired])]))
 
     choice = number + (number >> 32)
     chosen = [*(bounds_of(lanes)[shards] + choice % lanes[shards]), choice % lanes.sum()]
@@ -516,8 +570,10 @@ def _sum_answers(messages: pa.Table) -> pa.Table:
     return docs.append_column("units", [np.bincount(rows, parts, len(docs)).astype(np.int64)])
 
 
-def _expand_all(types: tuple[str, ...], parts: list[bytes]) -> np.ndarray:
-    return np.hstack([np.empty((len(types), 0), np.int64), *(expand(types, p) for p in parts)])
+def _expand_all(types: tuple[str, ...], parts: list[bytes]) -> list[np.ndarray]:
+    """Restore several cells end to end, freeing each column's pieces as soon as it is whole."""
+    pieces = list(zip(np.empty((len(types), 0), np.int64), *(expand(types, p) for p in parts)))
+    return [np.hstack(pieces.pop(0)) for _ in types]
 
 
 def _each(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farelane.llm.arrays import WHITE_SPACE, Words
+from farelane.llm.arrays import WHITE_SPACE, span_hashes, text_bytes, word_spans
 from farelane.llm.corpus import text_or_empty
 
 # The marks around a text. No token is spelled with a space.
@@ -22,8 +22,9 @@ _CLASSES = bytes(
 
 def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Return the 64-bit ids of all texts end to end, and how many each text has. Case is kept."""
-    words = Words.of(texts, _CLASSES)
-    return words.hashes(1)[0].view(np.int64), words.counts()
+    data, bounds = text_bytes(texts)
+    _, starts, ends = word_spans(data, bounds, _CLASSES)
+    return span_hashes(data, starts, ends).view(np.int64), np.diff(np.searchsorted(starts, bounds))
 
 
 def text_half() -> Column:

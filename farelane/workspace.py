@@ -82,6 +82,16 @@ def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame
     return materialize(frame.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """Materialize a frame for the length of the block. What the block materializes outlasts it."""
+    enclosing = _made_in_scope.get()
+    with scratch_scope():
+        stored = materialize(frame)
+        _made_in_scope.set(enclosing)
+        yield stored
+
+
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Have Spark drop each action's shuffle files when it ends, not at some later time.
 

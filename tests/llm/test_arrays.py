@@ -3,7 +3,17 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from farelane.llm.arrays import Words, compress, expand, text_spans, window_hashes
+from farelane.llm.arrays import (
+    Words,
+    bounds_of,
+    compress,
+    expand,
+    ranked,
+    sort_order,
+    span_hashes,
+    text_spans,
+    window_hashes,
+)
 from tests.llm.builders import words
 
 TEXTS = st.lists(st.none() | st.text(" \t\n\x1c\xa0abé路"), max_size=6)
@@ -32,6 +42,23 @@ def test_packed_columns_come_back_unchanged(rows):
     assert np.array_equal(expand(types, compress(types, *columns)), columns)
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(-3, 3) | st.integers(-(2**63), 2**63 - 1)))
+def test_order_and_ranks_are_exact_also_where_only_the_last_bits_differ(numbers):
+    values = np.array(numbers, np.int64)
+    assert np.array_equal(sort_order(values), np.argsort(values, kind="stable"))
+    assert all(map(np.array_equal, ranked(values), np.unique(values, return_inverse=True)))
+
+
+def test_every_byte_of_a_span_counts_in_its_hash_and_none_beside_it():
+    spans = [bytes(length) for length in range(1, 40)]
+    spans += [span[:n] + b"x" + span[n:] for span in spans for n in range(len(span) + 1)]
+    spans += spans[::-1]
+    bounds = bounds_of([len(span) for span in spans])
+    hashes = span_hashes(np.frombuffer(b"".join(spans), np.uint8), bounds[:-1], bounds[1:]).tolist()
+    assert len(set(zip(hashes, spans, strict=True))) == len(set(hashes)) == len(set(spans))
+
+
 def test_spans_bound_the_bytes_and_the_rows_but_never_divide_a_text():
     texts = pa.array(["x" * 5000, *[None] * 20])
     spans = list(text_spans(texts, limit=1000))

@@ -2,6 +2,8 @@ import math
 import random
 import string
 from collections import Counter, defaultdict
+from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -12,6 +14,7 @@ from farelane.llm import corpus, queries
 from farelane.llm.kneser_ney import TrigramModel
 from farelane.llm.quality import judge_quality
 from farelane.llm.vocabulary import BEGIN, END, encode
+from farelane.shipping import ship_library
 from tests.builders import read_dataset
 from tests.llm.builders import ODD_TEXTS, prose, text_frame, with_strays
 
@@ -85,6 +88,15 @@ def test_scoring_in_turns_changes_no_row(spark):
     assert expected.total() == 2 * len(texts)
 
 
+def test_training_leaves_only_the_model_on_disk(spark, tmp_path):
+    ship_library(spark)
+    with patch("farelane.workspace.shared_folder", return_value=tmp_path.as_uri()):
+        texts = text_frame(spark, [prose(n, 100, vocabulary=300) for n in range(20)])
+        model = TrigramModel.train(texts, cross_fit=True)
+    used = {Path(file).name for file in model.counts.inputFiles() + model.tokens.inputFiles()}
+    assert {file.name for file in tmp_path.rglob("*.parquet")} == used != set()
+
+
 def test_text_of_random_words_is_rejected(spark, sample_data):
     rng = random.Random(5)
     # Gibberish, made up for the test.
