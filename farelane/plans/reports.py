@@ -12,6 +12,7 @@ from farelane.frames import stacked
 from farelane.functions.geo import CELL_PAIR, DROPOFF, PICKUP, cell_pair
 from farelane.functions.measures import MEASURE_SCHEMA, summed_tallies
 from farelane.operators import rollups
+from farelane.operators.joins import Lookup
 from farelane.operators.months import Months
 from farelane.operators.readings import located
 from farelane.schema import DATED_HOUR, MONTH, ROUTE
@@ -65,6 +66,10 @@ FARE_REPORTS = (FARES_BY_HOUR, FARES_BY_MONTH)
 ROUTE_REPORTS = (ROUTES_BY_HOUR, ROUTES_BY_MONTH)
 MAIN_REPORTS = (*ROUTE_REPORTS, *FARE_REPORTS)
 
+# A month that is smaller, or gains a larger share of its trips, is quicker to count again in full.
+_LARGE_MONTH_TRIPS = 25_000
+_SMALL_GAIN = 1 / 4
+
 
 @scratch_scope()
 def write_fare_reports(trips: DataFrame, root: str, keep_other_months: bool = False) -> None:
@@ -97,6 +102,70 @@ def write_reports(trips: DataFrame, root: str, keep_other_months: bool = False)
     in_parallel(trips.sparkSession, [partial(job, trips, root, keep_other_months) for job in jobs])
 
 
+@scratch_scope()
+def extend_reports(
+    added: DataFrame, stored: DataFrame, root: str, large_month_trips: int = _LARGE_MONTH_TRIPS
+) -> None:
+    """Add trips that are not stored yet to the four reports of a table that only gains trips.
+
+    A few late trips touch many old months. Where such a month is large, only the routes that
+    gained a trip are counted again, and the other rows of its route reports are carried over.
+    """
+    spark, touched = added.sparkSession, Months(added)
+    earlier = touched.rows_within(stored.select(added.columns))
+    trips = earlier.unionByName(added)
+
+    def write_routes() -> None:
+        months = _months_to_carry(added, earlier, root, large_month_trips)
+        if months:
+            _recount_routes(added, earlier, root, months)
+        else:
+            write_route_reports(trips, root, keep_other_months=True)
+
+    write_fares = partial(write_fare_reports, trips, root, keep_other_months=True)
+    in_parallel(spark, [write_routes, write_fares])
+
+
+def _months_to_carry(added: DataFrame, earlier: DataFrame, root: str, least: int) -> list[str]:
+    """List the large months that gain little and whose route reports count the earlier trips.
+
+    A month that a stop has left half published fails that comparison, and so is rebuilt.
+    """
+    month = "pickup_year_month"
+    rides = stacked(earlier.select(month, F.lit(1).alias("stored")), added.select(month))
+    sizes = rides.groupBy(month).agg(F.count("stored").alias("stored"), F.count("*").alias("rides"))
+    gains_little = F.col("rides") <= F.col("stored") * (1 + _SMALL_GAIN)
+    large = sizes.where((F.col("stored") >= least) & gains_little)
+    stored = dict(large.select(month, "stored").collect())
+    if not stored:
+        return []
+    rows = read_reports(added.sparkSession, root, ROUTE_REPORTS).where(F.col(month).isin([*stored]))
+    counted = set(map(tuple, rows.groupBy("report", month).sum("total_ride").collect()))
+    return [m for m, n in stored.items() if all((r.name, m, n) in counted for r in ROUTE_REPORTS)]
+
+
+def _recount_routes(added: DataFrame, earlier: DataFrame, root: str, months: list[str]) -> None:
+    """Rewrite the route reports, keeping in the listed months the rows of routes without a gain.
+
+    Trips and rows are divided by the same hash, so a collision only has one more route recounted.
+    """
+    is_listed = F.col("pickup_year_month").isin(months)
+    route = F.xxhash64(*ROUTES_BY_MONTH.keys).alias("_route")
+    gained = Lookup(added.where(is_listed).select(route).distinct(), ["_route"])
+
+    def by_gain(rows: DataFrame, how: str) -> DataFrame:
+        return gained.join(rows.where(is_listed).select("*", route), how).drop("_route")
+
+    recounted = stacked(added, earlier.where(~is_listed), by_gain(earlier, "semi"))
+
+    def write(report: Report) -> None:
+        carried = by_gain(report.read(added.sparkSession, root), "anti")
+        rows = rollups.fare_rollup(recounted, report.keys).unionByName(carried)
+        report.write(rows, root, keep_other_months=True)
+
+    in_parallel(added.sparkSession, [partial(write, report) for report in ROUTE_REPORTS])
+
+
 @scratch_scope()
 def catch_up_reports(trips: DataFrame, root: str) -> None:
     """Rewrite only the months for which any of the four reports counts too few rides.

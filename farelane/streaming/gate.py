@@ -11,7 +11,7 @@ from farelane.frames import stacked
 from farelane.operators.joins import Lookup
 from farelane.operators.novelty import unstored_trips
 from farelane.operators.records import message_records, parse_records
-from farelane.plans.loading import publish_additions
+from farelane.plans.reports import extend_reports
 from farelane.quality.suites import UNIQUE, Suite
 from farelane.quality.validation import REPORT_SCHEMA, Verdict, run_suite
 from farelane.schema import TRIP_COLUMNS, TRIP_SCHEMA
@@ -97,7 +97,7 @@ class StreamGate:
         """
         verdict = run_suite(self._with_collisions(trips, accepted), self._suite)
         if verdict.success and not trips.isEmpty():
-            publish = partial(publish_additions, trips, accepted, self._root)
+            publish = partial(extend_reports, trips, accepted, self._root)
             in_parallel(self._spark, [publish, partial(self._keys.add, trips)])
             append_partitioned(trips, self._accepted_path)
         return verdict

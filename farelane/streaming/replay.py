@@ -15,6 +15,8 @@ from farelane.sources.folders import watch
 QUARTER = 3
 
 _ALL_FILES = 2**31 - 1
+# A task reads whole row groups, so only small ones let many tasks decode a period's file.
+_ROW_GROUP_BYTES = 2 << 20
 
 
 def replay_in_order(
@@ -35,7 +37,8 @@ def replay_in_order(
     period = F.floor(month_number(F.unix_seconds("msg_time")) / months_per_batch)
     laid_out = for_folders(filter_topics(messages, topics).withColumn("period", period), ["period"])
     observed = laid_out.observe(seen, F.collect_set("period").alias("periods"))
-    observed.write.partitionBy("period").parquet(folder)
+    writer = observed.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.partitionBy("period").parquet(folder)
 
     periods = [str(number) for number in sorted(seen.get["periods"])] or ["none"]
     for count in range(1, len(periods) + 1):
