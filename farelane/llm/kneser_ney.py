@@ -39,6 +39,7 @@ from farelane.llm.arrays import (
 )
 from farelane.llm.corpus import text_or_empty
 from farelane.llm.vocabulary import BEGIN, END, encode, text_half
+from farelane.llm.workers import tidied, tidy
 from farelane.operators.joins import Lookup
 from farelane.session import shuffle_partitions
 from farelane.shipping import ship_library
@@ -65,6 +66,7 @@ _TABLE_TYPES = (*_TOKEN_TYPES, *_STATISTIC_TYPES)
 # A token's statistics are summed in its home. A row without a shard holds a home's whole table.
 _STATISTIC_SCHEMA = "fold bigint, shard bigint, home bigint, statistics binary"
 _MODEL_SCHEMA = "fold bigint, tokens binary, cells binary, statistics binary"
+_SPECTRUM_SCHEMA = "n bigint, fold bigint, times bigint, grams bigint"
 # A trigram's first pair, its key, its count and its suffix's probability, as the bits of a float.
 # With count 0, the key of a token or pair, nothing, and its factor.
 _ENTRY_TYPES = ("<i8", "<i8", "<u8", "<u4")
@@ -115,11 +117,13 @@ class TrigramModel:
         needed = math.ceil(size / _BYTES_PER_TOKEN / shard_tokens / _MOST_TURNS) * _MOST_TURNS
         shards = max(needed, min(shuffle_partitions(spark), _SHARDS_FOR_SPEED))
 
+        @tidy
         def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_count_block(block, shards) for block in bounded(batches))
 
         blocks = texts.mapInArrow(count, _COUNT_SCHEMA).groupBy("fold", "shard")
-        with materialized(blocks.applyInArrow(_merge_counts, _COUNT_SCHEMA)) as by_suffix:
+        merged = blocks.applyInArrow(lambda parts: tidied(_merge_counts(parts)), _COUNT_SCHEMA)
+        with materialized(merged) as by_suffix:
             traffic = np.zeros(shards)
             for shard, shard_traffic in by_suffix.select("shard", "traffic").collect():
                 traffic[shard] += shard_traffic
@@ -164,17 +168,20 @@ class TrigramModel:
         """Return the fold's rosters, with the ``units`` from those shards that have lanes."""
         spark, smoothing = texts.sparkSession, self.smoothing
 
+        @tidy
         def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first_block = TaskContext.get().partitionId() << 32
             for number, block in enumerate(bounded(batches), first_block):
                 yield _requests(block, number, lanes)
 
+        @tidy
         def by_context(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_regroup(row, smoothing, lanes) for row in _each(batches))
 
         def by_token(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_token_entries(batch, smoothing, lanes) for batch in batches)
 
+        @tidy
         def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _answers(batches, smoothing)
 
@@ -229,7 +236,7 @@ class _Smoothing:
             predicted.selectExpr(
                 "1L AS n", "token & 1 AS fold", "least(preceders, 5) AS times", "1L AS grams", "*"
             ),
-            by_suffix.mapInArrow(_spectra, "n bigint, fold bigint, times bigint, grams bigint"),
+            by_suffix.mapInArrow(tidy(_spectra), _SPECTRUM_SCHEMA),
         )
         summed = parts.groupBy("n", "fold", "times").agg(F.sum("grams"), F.sum("preceders"))
         for n, fold, times, grams, preceders in summed.collect():
@@ -304,11 +311,12 @@ def _each_fold(cross_fit: bool) -> list[Column]:
 def _model_tables(by_suffix: DataFrame, shards: int, cross_fit: bool) -> tuple[DataFrame, ...]:
     """Store the shards' counts with their tokens' statistics, fold by fold, and the token table."""
 
+    @tidy
     def by_home(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_token_statistics(row, shards) for row in _each(batches))
 
     def complete(parts: pa.Table) -> pa.Table:
-        return _with_statistics(parts, shards)
+        return tidied(_with_statistics(parts, shards))
 
     homes = by_suffix.mapInArrow(by_home, _STATISTIC_SCHEMA).groupBy("fold", "home")
     with materialized(homes.applyInArrow(_sum_statistics, _STATISTIC_SCHEMA)) as statistics:

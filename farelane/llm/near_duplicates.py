@@ -29,6 +29,7 @@ from farelane.llm.arrays import bounded, bounds_of, run_starts, spans_of, tally
 from farelane.llm.corpus import text_or_empty, without_ids
 from farelane.llm.minhash import Similarity
 from farelane.llm.repeats import each_once, repeated_values
+from farelane.llm.workers import tidied, tidy
 from farelane.operators.graphs import connected_components
 from farelane.operators.joins import Lookup
 from farelane.shipping import ship_library
@@ -61,7 +62,7 @@ def near_duplicate_groups(
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     signed = materialize(
         texts.mapInArrow(
-            partial(_sign, similarity),
+            tidy(partial(_sign, similarity)),
             "doc_id bigint, n_shingles bigint, digest binary, signature array<bigint>",
         )
     )
@@ -128,7 +129,10 @@ class _Index:
         wanted = dealt.select("task", F.explode(F.array("source", "target")).alias("doc_id"))
         texts = self._with_texts(wanted.distinct())
         tasks_with_texts = dealt.groupBy("task").cogroup(texts.groupBy("task"))
-        return tasks_with_texts.applyInArrow(partial(_confirm, self._similarity), _LINK_SCHEMA)
+        confirm = partial(_confirm, self._similarity)
+        return tasks_with_texts.applyInArrow(
+            lambda pairs, docs: tidied(confirm(pairs, docs)), _LINK_SCHEMA
+        )
 
     def links_across(self, groups: Lookup) -> DataFrame:
         """Link the groups whose members share a bucket.
@@ -138,7 +142,7 @@ class _Index:
         """
         tiles, similarity = self._tiles(groups), self._similarity
         in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "slice")
-        suspects = in_order.mapInArrow(partial(_screen, similarity), tiles.schema)
+        suspects = in_order.mapInArrow(tidy(partial(_screen, similarity)), tiles.schema)
         fetched = self._with_texts(suspects).groupBy(*_TILE)
         return fetched.applyInArrow(lambda tile: _span(similarity, tile), _LINK_SCHEMA)
 

@@ -19,6 +19,7 @@ from farelane.llm.arrays import binary_array, bounded, bounds_of, text_bytes, te
 from farelane.llm.corpus import text_or_empty
 from farelane.llm.repeats import repeated_values
 from farelane.llm.tokens import ID_TYPE, SHARING_BYTES, encode_by_chunks
+from farelane.llm.workers import tidy
 from farelane.shipping import ship_library
 from farelane.workspace import materialize_measured
 
@@ -46,6 +47,7 @@ def cut_documents(
     ship_library(docs.sparkSession)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
 
+    @tidy
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition.value)
         for batch in bounded(batches, SHARING_BYTES):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from farelane.llm.corpus import without_ids
 from farelane.llm.kneser_ney import TrigramModel
+from farelane.llm.workers import small_batches
 from farelane.operators.joins import Lookup
 from farelane.operators.ordering import exact_percentiles
 from farelane.workspace import freeing_shuffles, materialize
@@ -30,7 +31,7 @@ def judge_quality(
     other columns are ignored and no rows give no rows. Without any trusted text, all texts are
     equally likely and are kept.
     """
-    with freeing_shuffles(docs.sparkSession):
+    with freeing_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
         scored = materialize(TrigramModel.train(trusted, cross_fit=True).perplexities(docs))
     # Unlike the language itself, this key is never null.
     keyed = scored.withColumn("language", F.to_json(F.array("lang")))

@@ -37,6 +37,7 @@ from farelane.llm.corpus import text_or_empty
 from farelane.llm.count_min import SKETCH_SCHEMA, CountMin
 from farelane.llm.repeats import repeated_values
 from farelane.llm.winnowing import BETWEEN_WORDS
+from farelane.llm.workers import tidied
 from farelane.shipping import ship_library
 from farelane.workspace import materialize_measured
 
@@ -105,12 +106,12 @@ def _cut_in_blocks(docs: DataFrame, window: int, sketch: CountMin) -> DataFrame:
     dealt = docs.withColumn("block", F.pmod("lot", F.lit(sketch.sources))).drop("lot")
     blocks = dealt.groupBy("block")
 
-    sketches = blocks.applyInArrow(lambda rows: passes.count(rows), SKETCH_SCHEMA)
+    sketches = blocks.applyInArrow(lambda rows: tidied(passes.count(rows)), SKETCH_SCHEMA)
     # Both later passes read this shuffle, so the sketches are merged only once.
     estimates = sketch.merge(sketches).withColumnRenamed("source", "block").repartition("block")
 
     suspects = blocks.cogroup(estimates.groupBy("block")).applyInArrow(
-        lambda rows, answers: passes.suspects(rows, answers),
+        lambda rows, answers: tidied(passes.suspects(rows, answers)),
         "high bigint, low bigint, block bigint, count bigint",
     )
     false_alarms = (
@@ -122,7 +123,7 @@ def _cut_in_blocks(docs: DataFrame, window: int, sketch: CountMin) -> DataFrame:
     verdicts = estimates.unionByName(false_alarms, allowMissingColumns=True)
     schema = StructType(dealt.schema.fields[:-1]).add("n_words", "long").add("n_removed", "long")
     return blocks.cogroup(verdicts.groupBy("block")).applyInArrow(
-        lambda rows, answers: passes.cut(rows, answers), schema
+        lambda rows, answers: tidied(passes.cut(rows, answers)), schema
     )
 
 

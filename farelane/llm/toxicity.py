@@ -22,6 +22,7 @@ from farelane.llm.corpus import text_or_empty
 from farelane.llm.cues import LEXICONS, PATTERN, PATTERNS, WORD, Cue, cues_in, term_counts
 from farelane.llm.label_model import UNKNOWN, LabelModel, sigmoid
 from farelane.llm.near_duplicates import near_duplicate_groups
+from farelane.llm.workers import tidied, tidy
 from farelane.operators.joins import Lookup
 from farelane.shipping import ship_library
 from farelane.workspace import freeing_shuffles, materialize, materialize_measured
@@ -89,7 +90,8 @@ class ToxicityModel:
             labelled = _distinct_texts(drawn.join(texts))
             precisions = _telling_terms(labelled)
         cues = list(dict.fromkeys([*precisions, *(cue for own in voters.values() for cue in own)]))
-        found = F.arrow_udf(lambda batch: cues_in(batch, cues), "array<int>")("text").alias("cues")
+        find = F.arrow_udf(lambda batch: tidied(cues_in(batch, cues)), "array<int>")
+        found = find("text").alias("cues")
         evidence, metrics = materialize_measured(texts.select("doc_id", found), rows=F.count("*"))
 
         toxic = labelled.where("label = 1").select("doc_id", "component_id", found)
@@ -111,7 +113,7 @@ class ToxicityModel:
         cues, weights, bias = list(self.weights), np.array(list(self.weights.values())), self.bias
 
         def probabilities(texts: pa.Array) -> pa.Array:
-            found = cues_in(texts, cues)
+            found = tidied(cues_in(texts, cues))
             rows, numbers = found.value_parent_indices().to_numpy(), found.flatten().to_numpy()
             return pa.array(sigmoid(bias + np.bincount(rows, weights[numbers], len(texts))))
 
@@ -155,6 +157,7 @@ def _distinct_texts(labelled: DataFrame) -> DataFrame:
 def _telling_terms(labelled: DataFrame) -> dict[Cue, float]:
     """Return all terms that are tied to toxic texts, best first, by Wilson's lower bound."""
 
+    @tidy
     def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             labels, weights = batch["label"].to_numpy(), batch["weight"].to_numpy()
