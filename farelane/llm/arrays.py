@@ -42,6 +42,25 @@ def bounded(
             yield batch[span]
 
 
+def gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches for as long as they hold no more than ``limit`` bytes together."""
+    held: list[pa.RecordBatch] = []
+
+    def joined() -> list[pa.RecordBatch]:
+        whole = pa.Table.from_batches(held).combine_chunks().to_batches() if held else []
+        held.clear()
+        return whole
+
+    size = 0
+    for batch in batches:
+        if size + batch.nbytes > limit:
+            yield from joined()
+            size = 0
+        held.append(batch)
+        size += batch.nbytes
+    yield from joined()
+
+
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Return the UTF-8 bytes of all texts end to end, and the bounds of each. Null is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

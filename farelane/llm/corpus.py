@@ -52,14 +52,24 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def text_digest() -> Column:
+    """Return the SHA-256 of the ``text`` column, with null read as the empty text."""
+    return F.unhex(F.sha2(text_or_empty(), 256))
+
+
 def with_ids(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """Keep the documents whose ``doc_id`` is listed, with their columns in order."""
-    return _by_ids(docs, listed, "semi")
+    return _by_key(docs, listed, F.col("doc_id"), "semi")
 
 
 def without_ids(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """Keep the documents whose ``doc_id`` is null or not listed, with their columns in order."""
-    return _by_ids(docs, listed, "anti")
+    return _by_key(docs, listed, F.col("doc_id"), "anti")
+
+
+def without_texts(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """Keep the documents whose ``text`` is not listed, whatever their ids. Null is empty."""
+    return _by_key(docs, listed, text_digest(), "anti")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -67,6 +77,6 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _by_ids(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    ids = Lookup(listed.select("doc_id").distinct(), ["doc_id"])
-    return ids.join(docs.select("doc_id", F.struct("*").alias("row")), how).select("row.*")
+def _by_key(docs: DataFrame, listed: DataFrame, key: Column, how: str) -> DataFrame:
+    keys = Lookup(listed.select(key.alias("key")).distinct(), ["key"])
+    return keys.join(docs.select(key.alias("key"), F.struct("*").alias("row")), how).select("row.*")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.llm.arrays import compress, expand, run_starts, tally
+from farelane.llm.arrays import compress, expand, ranked, run_starts, tally
 
 SKETCH_SCHEMA = "source bigint, cell_range bigint, cells binary"
 
@@ -67,7 +67,7 @@ class CountMin:
 
     def estimated_repeated(self, hashes: np.ndarray, answers: pa.Table) -> np.ndarray:
         """Tell for each item of a source whether the least of its merged counters is two."""
-        cells, places = np.unique(self._cells(hashes), return_inverse=True)
+        cells, places = ranked(self._cells(hashes))
         reached = _read_answers(cells, answers, self._range_bits(level=1))
         return reached[places].reshape(self.depth, -1).all(axis=0)
 
@@ -88,7 +88,7 @@ class _Merged:
     def __init__(self, messages: pa.Table):
         parts = [expand(_CELL_TYPES, cells) for cells in messages["cells"].to_pylist()]
         cells, twice = map(np.concatenate, zip(*parts, strict=True))
-        self.cells, places = np.unique(cells, return_inverse=True)
+        self.cells, places = ranked(cells)
         self.twice = np.bincount(places, 1 + twice) > 1
         self._senders = messages.select(["source", "cell_range"])
         self._places = np.split(places, np.cumsum([len(own) for own, _ in parts])[:-1])

@@ -37,7 +37,7 @@ from farelane.llm.arrays import (
     tally,
     window_hashes,
 )
-from farelane.llm.corpus import text_or_empty
+from farelane.llm.corpus import text_digest, text_or_empty
 from farelane.llm.vocabulary import BEGIN, END, encode, text_half
 from farelane.llm.workers import tidied, tidy
 from farelane.operators.joins import Lookup
@@ -55,6 +55,14 @@ _MOST_TURNS = 4
 # What is taken off counts of 1, 2 and more when the text is too small to estimate it.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# Cells are large, all different and already compressed. Parquet would put a hundred in a page, and
+# its codecs keep buffers the size of their largest page outside the heap until the executor ends.
+_AS_PACKED = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.page.size.row.check.min": "1",
+}
+
 # The ids of a cell's tokens, then by their places the second, third and first token, and a count.
 _TOKEN_TYPES = ("<i8",)
 _COUNT_TYPES = ("<u4", "<u4", "<u4", "<u8")
@@ -123,7 +131,7 @@ class TrigramModel:
 
         blocks = texts.mapInArrow(count, _COUNT_SCHEMA).groupBy("fold", "shard")
         merged = blocks.applyInArrow(lambda parts: tidied(_merge_counts(parts)), _COUNT_SCHEMA)
-        with materialized(merged) as by_suffix:
+        with materialized(merged, _AS_PACKED) as by_suffix:
             traffic = np.zeros(shards)
             for shard, shard_traffic in by_suffix.select("shard", "traffic").collect():
                 traffic[shard] += shard_traffic
@@ -145,7 +153,7 @@ class TrigramModel:
             F.col("doc_id").cast("bigint"),
             F.col("lang").cast("string"),
             text_or_empty().alias("text"),
-            F.unhex(F.sha2(text_or_empty(), 256)).alias("digest"),
+            text_digest().alias("digest"),
             ((1 - _fold(True)) if self.cross_fitted else _fold(False)).alias("fold"),
         )
         turns = min(math.ceil(_text_bytes(texts) / turn_bytes), _MOST_TURNS)
@@ -319,10 +327,11 @@ def _model_tables(by_suffix: DataFrame, shards: int, cross_fit: bool) -> tuple[D
         return tidied(_with_statistics(parts, shards))
 
     homes = by_suffix.mapInArrow(by_home, _STATISTIC_SCHEMA).groupBy("fold", "home")
-    with materialized(homes.applyInArrow(_sum_statistics, _STATISTIC_SCHEMA)) as statistics:
+    summed = homes.applyInArrow(_sum_statistics, _STATISTIC_SCHEMA)
+    with materialized(summed, _AS_PACKED) as statistics:
         parts = stacked(by_suffix, statistics.where("shard IS NOT NULL"))
         folds = (parts.where(fold).groupBy("shard") for fold in _each_fold(cross_fit))
-        counts = [materialize(fold.applyInArrow(complete, _MODEL_SCHEMA)) for fold in folds]
+        counts = [materialize(f.applyInArrow(complete, _MODEL_SCHEMA), _AS_PACKED) for f in folds]
         schema = ", ".join(f"{name} bigint" for name in ("token", *_STATISTICS))
         tokens = materialize(statistics.where("shard IS NULL").mapInArrow(_token_table, schema))
     return stacked(*counts), tokens

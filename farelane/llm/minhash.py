@@ -18,6 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from farelane.llm.arrays import Words, text_spans, window_hashes
+from farelane.llm.workers import tidied
 
 DIGITS_PER_CHUNK = 5
 DIGIT_BITS = 12
@@ -53,15 +54,7 @@ class Similarity:
     def shingle_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Yield each text's distinct shingles as ascending 64-bit hashes. A to Z are lowered."""
         for span in text_spans(texts):
-            words = Words.of(pc.ascii_lower(texts[span]))
-            hashes = words.hashes(lanes=1)[0]
-            shingles = window_hashes(hashes, self.shingle_words)
-            for first, stop in pairwise(words.bounds.tolist()):
-                if stop - first < self.shingle_words:
-                    yield window_hashes(hashes[first:stop], stop - first)
-                else:
-                    own = np.sort(shingles[first : stop - self.shingle_words + 1])
-                    yield own[np.append(True, own[1:] != own[:-1])]
+            yield from self._sets_of(Words.of(pc.ascii_lower(texts[span])))
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
         """Return the chunks of one shingle set."""
@@ -80,6 +73,17 @@ class Similarity:
         shared = np.count_nonzero(first.take(first.searchsorted(second), mode="clip") == second)
         return 100 * shared >= self.percent * (len(first) + len(second) - shared)
 
+    def _sets_of(self, words: Words) -> Iterator[np.ndarray]:
+        """Yield the sets of one slice of texts, whose arrays are freed before the next is begun."""
+        hashes = tidied(words.hashes(lanes=1))[0]
+        shingles = window_hashes(hashes, self.shingle_words)
+        for first, stop in pairwise(words.bounds.tolist()):
+            if stop - first < self.shingle_words:
+                yield window_hashes(hashes[first:stop], stop - first)
+            else:
+                own = np.sort(shingles[first : stop - self.shingle_words + 1])
+                yield own[np.append(True, own[1:] != own[:-1])]
+
     @cached_property
     def _seeds(self) -> np.ndarray:
         """An odd multiplier for each hash function."""

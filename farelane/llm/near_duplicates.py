@@ -29,7 +29,7 @@ from farelane.llm.arrays import bounded, bounds_of, run_starts, spans_of, tally
 from farelane.llm.corpus import text_or_empty, without_ids
 from farelane.llm.minhash import Similarity
 from farelane.llm.repeats import each_once, repeated_values
-from farelane.llm.workers import tidied, tidy
+from farelane.llm.workers import small_batches, tidied, tidy
 from farelane.operators.graphs import connected_components
 from farelane.operators.joins import Lookup
 from farelane.shipping import ship_library
@@ -60,6 +60,17 @@ def near_duplicate_groups(
     """
     ship_library(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    with small_batches(docs.sparkSession):
+        return _grouped_texts(texts, similarity, task_shingles)
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Keep, with all its columns, only the document with the smallest id of each group."""
+    return without_ids(docs, near_duplicate_groups(docs, similarity).where(~F.col("kept")))
+
+
+def _grouped_texts(texts: DataFrame, similarity: Similarity, task_shingles: int) -> DataFrame:
+    """Sign, index and link the texts. The result reads only what was stored on the way."""
     signed = materialize(
         texts.mapInArrow(
             tidy(partial(_sign, similarity)),
@@ -93,11 +104,6 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep, with all its columns, only the document with the smallest id of each group."""
-    return without_ids(docs, near_duplicate_groups(docs, similarity).where(~F.col("kept")))
-
-
 class _Index:
     """The buckets that hold more than one signature: each one's leader, and its other members."""
 
@@ -144,7 +150,7 @@ class _Index:
         in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "slice")
         suspects = in_order.mapInArrow(tidy(partial(_screen, similarity)), tiles.schema)
         fetched = self._with_texts(suspects).groupBy(*_TILE)
-        return fetched.applyInArrow(lambda tile: _span(similarity, tile), _LINK_SCHEMA)
+        return fetched.applyInArrow(lambda tile: tidied(_span(similarity, tile)), _LINK_SCHEMA)
 
     def _tiles(self, groups: Lookup) -> DataFrame:
         """Deal the members of mixed buckets into tiles, each of which pairs two slices.

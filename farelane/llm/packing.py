@@ -15,11 +15,11 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, pre_tokenizers
 
 from farelane.llm import bin_completion
-from farelane.llm.arrays import binary_array, bounded, bounds_of, text_bytes, text_spans
+from farelane.llm.arrays import binary_array, bounded, bounds_of, gathered, text_bytes, text_spans
 from farelane.llm.corpus import text_or_empty
 from farelane.llm.repeats import repeated_values
 from farelane.llm.tokens import ID_TYPE, SHARING_BYTES, encode_by_chunks
-from farelane.llm.workers import tidy
+from farelane.llm.workers import small_batches, tidy
 from farelane.shipping import ship_library
 from farelane.workspace import materialize_measured
 
@@ -50,7 +50,7 @@ def cut_documents(
     @tidy
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition.value)
-        for batch in bounded(batches, SHARING_BYTES):
+        for batch in bounded(gathered(batches, SHARING_BYTES), SHARING_BYTES):
             for rows, ids in _tokenized(batch["text"], tokenizer):
                 yield _pieces(batch["doc_id"][rows], ids, capacity, separator)
 
@@ -80,7 +80,8 @@ def pack_pieces(
         steps_per_piece: bounds the search; what it returns is never worse than best-fit.
     """
     ship_library(pieces.sparkSession)
-    dealt, pools = _in_pools(pieces.drop("sequence_id", "offset"), pool_size)
+    with small_batches(pieces.sparkSession):
+        dealt, pools = _in_pools(pieces.drop("sequence_id", "offset"), pool_size)
 
     def place(pool: pa.Table) -> pa.Table:
         order = pool.select(["doc_id", "piece"]).append_column("row", [np.arange(len(pool))])

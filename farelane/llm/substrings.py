@@ -174,9 +174,10 @@ class _Passes:
 
     def _windows(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Return the first word and the two 64-bit hashes of every window within a document."""
+        hashes = tidied(words.hashes(lanes=2))
         limits = np.repeat(words.bounds[1:], words.counts())
         starts = np.flatnonzero(np.arange(len(limits)) + self.window <= limits)
-        return starts, window_hashes(words.hashes(lanes=2), self.window).take(starts, axis=1)
+        return starts, window_hashes(hashes, self.window).take(starts, axis=1)
 
 
 def _as_keys(hashes: np.ndarray) -> pa.Array:

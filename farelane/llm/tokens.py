@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from farelane.llm.arrays import WHITE_SPACE, binary_array, text_bytes, text_spans
+from farelane.llm.workers import tidied
 
 # Contractions, words, numbers, other signs and white space; each match is encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -38,7 +39,9 @@ def encode_by_chunks(
     """
     spans = list(text_spans(texts))
     chunks, bounds = zip(*(_chunks(texts[rows]) for rows in spans), strict=True)
-    coded = pa.chunked_array(chunks).dictionary_encode().combine_chunks()
+    coded = pa.chunked_array(tidied(chunks)).dictionary_encode()
+    del chunks
+    coded = tidied(coded).combine_chunks()
     ids, first = encode(coded.dictionary.cast(pa.large_string())), 0
     for rows, own in zip(spans, bounds, strict=True):
         yield rows, concatenated(ids.take(coded.indices.slice(first, own[-1])), own)

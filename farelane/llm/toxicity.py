@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from farelane.frames import small_frame
 from farelane.llm.arrays import bounded, grouped
-from farelane.llm.corpus import text_or_empty
+from farelane.llm.corpus import text_or_empty, without_texts
 from farelane.llm.cues import LEXICONS, PATTERN, PATTERNS, WORD, Cue, cues_in, term_counts
 from farelane.llm.label_model import UNKNOWN, LabelModel, sigmoid
 from farelane.llm.near_duplicates import near_duplicate_groups
-from farelane.llm.workers import tidied, tidy
+from farelane.llm.workers import small_batches, tidied, tidy
 from farelane.operators.joins import Lookup
 from farelane.shipping import ship_library
 from farelane.workspace import freeing_shuffles, materialize, materialize_measured
@@ -86,15 +86,19 @@ class ToxicityModel:
         drawn = Lookup(_sampled(known.frame, known.row_count, mining_rows), ["doc_id"])
         texts = docs.select("doc_id", text_or_empty().alias("text"))
 
-        with freeing_shuffles(docs.sparkSession):
+        with freeing_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
             labelled = _distinct_texts(drawn.join(texts))
             precisions = _telling_terms(labelled)
         cues = list(dict.fromkeys([*precisions, *(cue for own in voters.values() for cue in own)]))
         find = F.arrow_udf(lambda batch: tidied(cues_in(batch, cues)), "array<int>")
         found = find("text").alias("cues")
-        evidence, metrics = materialize_measured(texts.select("doc_id", found), rows=F.count("*"))
-
+        searched = texts.select("doc_id", found)
         toxic = labelled.where("label = 1").select("doc_id", "component_id", found)
+        with small_batches(docs.sparkSession):
+            evidence, metrics = materialize_measured(searched, rows=F.count("*"))
+            # Spark would otherwise search twice to explode the cues, with a second worker a core.
+            toxic = materialize(toxic)
+
         voters = {**voters, **_mined_lexicons(toxic, precisions)}
         voted = known.join(evidence, "left").fillna({"label": UNKNOWN})
         voted = voted.withColumn("votes", _votes(voters, cues))
@@ -121,8 +125,13 @@ class ToxicityModel:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Train on the documents and keep, with all their columns, those that score under a half."""
-    return docs.where(ToxicityModel.train(docs, labels).score(F.col("text")) < THRESHOLD)
+    """Train on the documents and keep, with all their columns, those that score under a half.
+
+    Every text is scored here, in small batches, so reading the result needs no Python worker.
+    """
+    score = ToxicityModel.train(docs, labels).score(F.col("text"))
+    with small_batches(docs.sparkSession):
+        return without_texts(docs, docs.where(score >= THRESHOLD))
 
 
 def _sampled(rows: DataFrame, population: int, count: int) -> DataFrame:

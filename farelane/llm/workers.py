@@ -22,16 +22,23 @@ BatchStep = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 # Just under two slices of text, so that no sliver of a third is left over.
 BATCH_BYTES = SLICE_BYTES * 15 // 8
 
+_BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES),
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+
 # Only the GNU C library has this call.
 _TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
 
 
 def small_batches(spark: SparkSession) -> AbstractContextManager:
-    """Have Spark hand rows to Python a few megabytes at a time, unless the session says otherwise.
+    """Have Spark read texts and hand them to Python in small batches, unless told otherwise.
 
-    A task holds its batch several times outside the heap, and wide rows fill the default 64 MB.
+    A task holds its Arrow batch several times outside the heap, and wide rows fill the default
+    64 MB. Thousands of texts read at once take arrays so large that the heap grows to place them.
+    This holds only for actions inside the block, not for a frame that is computed later.
     """
-    return default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+    return default_settings(spark, _BATCH_SETTINGS)
 
 
 def release_memory() -> None:

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -59,14 +59,17 @@ class Workspace:
         self._name = f"farelane_{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute a frame once into the shared folder and return it without its lineage.
 
     The files last until the enclosing :func:`scratch_scope` ends, or else the application.
+
+    Args:
+        options: those of the Parquet writer, where its defaults do not suit the rows.
     """
     spark = frame.sparkSession
     path = f"{shared_folder(spark)}/farelane_scratch_{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.options(**(options or {})).parquet(path)
     made = _made_in_scope.get()
     if made is None:
         Location(spark, path).remove_at_exit()
@@ -83,11 +86,11 @@ def materialize_measured(frame: DataFrame, **metrics: Column) -> tuple[DataFrame
 
 
 @contextmanager
-def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+def materialized(frame: DataFrame, options: Mapping[str, str] | None = None) -> Iterator[DataFrame]:
     """Materialize a frame for the length of the block. What the block materializes outlasts it."""
     enclosing = _made_in_scope.get()
     with scratch_scope():
-        stored = materialize(frame)
+        stored = materialize(frame, options)
         _made_in_scope.set(enclosing)
         yield stored
 

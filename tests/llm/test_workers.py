@@ -3,10 +3,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 
-from farelane.llm import kneser_ney
+from farelane.llm import corpus, kneser_ney, near_duplicates, packing, toxicity
+from farelane.llm.arrays import gathered
+from farelane.llm.cues import cues_in
 from farelane.llm.workers import BATCH_BYTES, small_batches, tidy
-from tests.llm.builders import prose
+from tests.llm.builders import prose, text_frame
 
 
 def resident_mb():
@@ -49,3 +53,72 @@ def test_merging_a_shard_takes_little_memory_for_each_trigram():
         tracemalloc.stop()
     assert merged["traffic"] == 20 * 10_001
     assert peak < 100 * merged["traffic"]
+
+
+def filtered(docs):
+    return toxicity.drop_toxic(docs, docs.limit(0).selectExpr("doc_id", "0 AS toxic"))
+
+
+def packed(docs):
+    tokenizer = corpus.tokenizer_file(packing.DEFAULT_TOKENIZER)
+    return packing.pack_pieces(packing.cut_documents(docs, tokenizer))
+
+
+@pytest.mark.parametrize("operator", [filtered, near_duplicates.drop_near_duplicates, packed])
+def test_operators_take_documents_in_small_batches(spark, operator):
+    small, large = (spark.sparkContext.accumulator(0) for _ in range(2))
+    most_rows = (BATCH_BYTES >> 20) + 1
+
+    def watched(batches):
+        for batch in batches:
+            (small if len(batch) <= most_rows else large).add(1)
+            yield batch.select(["doc_id", "text"])
+
+    megabytes = spark.range(20, numPartitions=1).selectExpr(
+        "id AS doc_id", "concat('text ', id) AS text", "rpad(id, 1048576, 'x') AS cell"
+    )
+    settings = spark.conf.getAll
+    operator(megabytes.mapInArrow(watched, "doc_id bigint, text string"))
+    assert small.value > 0 and large.value == 0
+    assert spark.conf.getAll == settings
+
+
+def test_toxic_texts_are_searched_once_for_each_use(spark, monkeypatch):
+    searched = spark.sparkContext.accumulator(0)
+
+    def counting(texts, cues):
+        searched.add(len(texts))
+        return cues_in(texts, cues)
+
+    monkeypatch.setattr(toxicity, "cues_in", counting)
+    # Made-up abuse.
+    docs = text_frame(spark, [f"{prose(n, 9)} {'stupid idiot' * (n < 10)}" for n in range(40)])
+    kept = toxicity.drop_toxic(docs, docs.selectExpr("doc_id", "int(doc_id < 10) AS toxic"))
+    voting, mining, scoring = 40, 10, 40
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(10, 40))
+    assert searched.value == voting + mining + scoring
+    assert kept.count() == 30 and searched.value == voting + mining + scoring
+
+
+@pytest.mark.parametrize("session", ["spark", "contrary_spark"])
+def test_listed_texts_are_dropped_whatever_their_ids(request, session):
+    spark = request.getfixturevalue(session)
+    docs = text_frame(spark, ["a", "b", "b", "a", "b", None, ""], [1, 1, 1, None, None, 2, 3])
+    kept = corpus.without_texts(docs, text_frame(spark, ["a", "a", None]))
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, "b"), (1, "b"), (None, "b")]
+
+
+def test_packed_counts_are_not_compressed_again(spark):
+    model = kneser_ney.TrigramModel.train(text_frame(spark, [prose(1, 100)]))
+    files = [pq.read_metadata(path) for path in model.counts.inputFiles()]
+    groups = [file.row_group(n) for file in files for n in range(file.num_row_groups)]
+    columns = [group.column(n) for group in groups for n in range(group.num_columns)]
+    assert {(c.compression, c.has_dictionary_page) for c in columns} == {("UNCOMPRESSED", False)}
+
+
+def test_small_batches_are_gathered_in_order_up_to_a_limit():
+    sizes = [9, 2, 2, 1, 0, 3, 2]
+    batches = [pa.record_batch({"n": np.full(size, n)}) for n, size in enumerate(sizes)]
+    found = [batch["n"].to_pylist() for batch in gathered(batches, 4 * 8)]
+    assert found == [[0] * 9, [1, 1, 2, 2], [3, 5, 5, 5], [6, 6]]
+    assert list(gathered([], 1)) == []
